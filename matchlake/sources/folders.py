@@ -1,0 +1,71 @@
+"""Small file operations on whatever file system Spark reads a location from."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A location on any Hadoop file system. Names passed to the methods are relative to it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        path = self._path_class(str(location))
+        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri: str = self._fs.makeQualified(path).toString()
+
+    def locate(self, name: str) -> str:
+        """The full location of a name inside the folder."""
+        return f"{self.uri}/{name}" if name else self.uri
+
+    def exists(self, name: str = "") -> bool:
+        """Whether a file or folder of this name is present."""
+        return self._fs.exists(self._path(name))
+
+    def create(self, name: str = "") -> None:
+        """Make a folder and its parents, where absent."""
+        if not self._fs.mkdirs(self._path(name)):
+            raise OSError(f"Cannot create {self.locate(name)}")
+
+    def data_files(self, name: str = "") -> dict[str, int]:
+        """The size of each data file at or below a name, by full location."""
+        sizes, pending = {}, [self._path(name)]
+        while pending:
+            for status in self._fs.listStatus(pending.pop()):
+                path = status.getPath()
+                if path.getName().startswith(("_", ".")):
+                    continue
+                if status.isDirectory():
+                    pending.append(path)
+                else:
+                    sizes[path.toString()] = status.getLen()
+        return sizes
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._path(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small UTF-8 file that must not exist yet."""
+        stream = self._fs.create(self._path(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename(self, name: str, new_name: str) -> bool:
+        """Move a file or folder and tell whether the file system did so."""
+        return self._fs.rename(self._path(name), self._path(new_name))
+
+    def create_temporary(self, name: str) -> None:
+        """Make a new folder that is removed again when this application ends."""
+        if self.exists(name):
+            raise FileExistsError(self.locate(name))
+        self.create(name)
+        self._fs.deleteOnExit(self._path(name))
+
+    def _path(self, name: str):
+        return self._path_class(self.locate(name))

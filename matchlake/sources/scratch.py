@@ -1,0 +1,57 @@
+"""Intermediate results on shared storage, where they outlive any executor.
+
+Everything goes below the folder that the cluster names in ``spark.checkpoint.dir``.
+"""
+
+import functools
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matchlake.sources.folders import Folder
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="matchlake-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def new_location(spark: SparkSession, purpose: str) -> str:
+    """An unused location on shared storage that lasts until the application ends."""
+    folder = _application_folder(spark.sparkContext.applicationId, shared_root(spark))
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
+
+
+@functools.cache
+def _application_folder(application_id: str, root: str) -> str:
+    shared = Folder(SparkSession.active(), root)
+    name = f"matchlake-{application_id}-{uuid.uuid4().hex[:8]}"
+    shared.create_temporary(name)
+    return shared.locate(name)
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into Parquet and read them back, in another session if one is given.
+
+    For results that several plans read: each prunes its own columns, and sees the real size.
+    """
+    location = new_location(rows.sparkSession, "rows")
+    rows.write.parquet(location)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(location)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint; the lighter choice for the narrow state of a loop."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(new_location(spark, "checkpoints"))
+    return rows.checkpoint()
