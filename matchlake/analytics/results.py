@@ -1,0 +1,69 @@
+"""The building blocks that the analyses share.
+
+A *result* is a finished match between two different teams. Only its full-time goals count, a
+missing count as 0. Unlike gold, the analyses leave out matches that lack a side.
+"""
+
+from pyspark.sql import DataFrame
+
+from matchlake.functions.scoring import HAS_SEASON, IS_RESULT, SEASON, by_outcome, goals, points
+from matchlake.operators.skew import attach
+
+
+def results(matches: DataFrame) -> DataFrame:
+    """The matches that are results, with ``home_goals`` and ``away_goals`` ready for arithmetic."""
+    return matches.where(IS_RESULT).selectExpr(
+        "*", f"{goals('full_time_home')} AS home_goals", f"{goals('full_time_away')} AS away_goals"
+    )
+
+
+def sides(matches: DataFrame, *columns: str) -> DataFrame:
+    """Each match as its home team and as its away team saw it, with some of its columns."""
+    home, away = goals("full_time_home"), goals("full_time_away")
+    seen = matches.selectExpr("*", "explode(array(true, false)) AS is_home").selectExpr(
+        *columns,
+        "if(is_home, home_team_id, away_team_id) AS team_id",
+        "if(is_home, away_team_id, home_team_id) AS opponent_id",
+        "is_home",
+        f"if(is_home, {home}, {away}) AS scored",
+        f"if(is_home, {away}, {home}) AS conceded",
+    )
+    outcome = by_outcome("scored", "conceded", "'W'", "'D'", "'L'")
+    return seen.selectExpr(
+        "*", f"{outcome} AS outcome", f"{points('scored', 'conceded')} AS points"
+    )
+
+
+def appearances(matches: DataFrame, *columns: str) -> DataFrame:
+    """The sides of any matches, once for each distinct team that a match names."""
+    return sides(matches, *columns).where(
+        "team_id IS NOT NULL AND (is_home OR NOT team_id <=> opponent_id)"
+    )
+
+
+def result_sides(matches: DataFrame, *columns: str) -> DataFrame:
+    """Both sides of every result."""
+    return sides(matches.where(IS_RESULT), *columns)
+
+
+def season_sides(matches: DataFrame, *columns: str) -> DataFrame:
+    """Both sides of every result that belongs to a competition and season."""
+    return result_sides(matches.where(HAS_SEASON), *SEASON, *columns)
+
+
+# A line of a league table, as aggregates over sides, and the order of such lines.
+TABLE_LINE = {
+    "played": "count(*)",
+    "points": "sum(points)",
+    "goal_difference": "sum(scored - conceded)",
+}
+TABLE_ORDER = ("points DESC", "goal_difference DESC", "team_id")
+
+
+def with_team_name(rows: DataFrame, teams: DataFrame, id_column: str, name: str) -> DataFrame:
+    """Add the name of the team in ``id_column``; null for a null or unknown id.
+
+    The team table grows with the data, so broadcasting it is left to Spark's size check.
+    """
+    names = teams.selectExpr(f"team_id AS {id_column}", f"team_name AS {name}")
+    return attach(rows, names, [id_column])
