@@ -148,7 +148,8 @@ class TypedReader:
             return f"CASE WHEN {leaf} IS NOT NULL THEN named_struct({parts}) END"
         if isinstance(kind, T.ArrayType):
             item = self._convert("item", f"{path} || '[' || i || ']'", kind.elementType, value)
-            return f"transform({leaf}, (item, i) -> {item})"
+            complete = f"forall({leaf}, item -> item IS NOT NULL)"
+            return f"CASE WHEN {complete} THEN transform({leaf}, (item, i) -> {item}) END"
         if isinstance(kind, T.StringType):
             # An object or array read as text starts with a bracket, but so may a real string.
             nested = f"schema_of_variant(try_variant_get({value}, {path})) <> 'STRING'"

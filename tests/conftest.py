@@ -1,11 +1,13 @@
 """The Spark session and the data folders that the tests share."""
 
+import contextlib
 import os
 from pathlib import Path
 
 import pytest
 
 from matchlake.session import HOT_GROUP_ROWS, SMALL_FILE_BYTES, build_session
+from matchlake.sources.layer import Draft
 from matchlake.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables, write_extract
 
@@ -71,3 +73,33 @@ def awkward(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return write_extract(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_extract(request, data_root):
+    """Each kind of extract in turn; the awkward one as if it were large."""
+    if request.param == "sample":
+        return str(data_root / "sf0.01")
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def failing_writes(monkeypatch):
+    """A context in which every write of one table fails, as it would on broken storage."""
+
+    @contextlib.contextmanager
+    def failing(broken_table):
+        write = Draft._write
+
+        def guarded(draft, table, *arguments, **options):
+            if table == broken_table:
+                raise OSError(f"Cannot write {table}")
+            return write(draft, table, *arguments, **options)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Draft, "_write", guarded)
+            yield
+
+    return failing

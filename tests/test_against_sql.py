@@ -27,3 +27,24 @@ def test_on_awkward_rows_with_hot_keys(spark, awkward, as_if_large, name):
 @each_query
 def test_on_empty_tables(spark, empty, name):
     check(spark, name, empty)
+
+
+@each_query
+def test_the_awkward_rows_give_each_query_something_to_find(awkward, name):
+    assert run_sql(awkward, STATEMENTS[name]).num_rows > 0
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        "if(team_id = 3, wins + 1, wins) AS wins",
+        "if(team_id = 3, NULL, wins) AS wins",
+        "wins::BIGINT AS wins",
+        "avg_goals_scored * 1.00001 AS avg_goals_scored",
+        "last_updated + INTERVAL 1 MICROSECOND AS last_updated",
+    ],
+)
+def test_the_comparison_notices_a_small_difference(spark, awkward, change):
+    altered = f"SELECT * REPLACE ({change}) FROM ({STATEMENTS['gold_team_stats']})"
+    with pytest.raises(AssertionError):
+        assert_same_rows(QUERIES["gold_team_stats"](spark, awkward), run_sql(awkward, altered))
