@@ -11,6 +11,14 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def only_if_set(value: str) -> str:
+    """A column that holds ``value`` and drops the rows in which it is null.
+
+    Unlike a filter on that column, this computes an expensive value only once.
+    """
+    return f"explode(array_compact(array({value})))"
+
+
 def text_literal(text: str) -> str:
     """Quote ``text`` as a SQL string."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -4,20 +4,52 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import types as T
 
+# Spark's parsers stop after the first value and ignore what follows. To be strict, a text is parsed
+# as the first item of an array whose second item holds the text's own hash. That seal is only found
+# in its place if the text was exactly one value.
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', '_misshapen')"
+)
 
-def parse_strict(text: str) -> str:
-    """Text as a VARIANT if it is exactly one JSON value in valid UTF-8, else null.
 
-    Spark's parsers stop after the first value and ignore what follows. The text is therefore
-    parsed as the first item of an array whose second item is the text's own hash, which is only
-    found in that place if nothing came between them.
+def _sealed(text: str) -> str:
+    seal = f"""',{{"seal":', xxhash64({text}), '}}]}}'"""
+    return f"""concat('{{"sealed":[', try_validate_utf8({text}), {seal})"""
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once, and ``body`` with it under ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def is_valid(text: str) -> str:
+    """Whether text is exactly one JSON value, of any kind, in valid UTF-8. Never null."""
+    shape = "sealed ARRAY<STRING>, _misshapen STRING"
+    second = f"get(from_json({_sealed(text)}, '{shape}', {_STRICT}).sealed, 1)"
+    return f"""({second} <=> concat('{{"seal":', xxhash64({text}), '}}'))"""
+
+
+def listed_objects(text: str, key: str) -> str:
+    """The JSON text of each item of the array under ``key``; null for an item that is no object.
+
+    The result is empty if the array is null or missing. It is null if ``text`` is not exactly one
+    JSON object, or if something other than an array is under ``key``.
     """
-    sealed = f"try_parse_json(concat('[', try_validate_utf8({text}), ',', xxhash64({text}), ']'))"
-    intact = f"try_variant_get(sealed, '$[1]', 'bigint') = xxhash64({text})"
-    return (
-        f"transform(array({sealed}), "
-        f"sealed -> CASE WHEN {intact} THEN try_variant_get(sealed, '$[0]') END)[0]"
+    shape = f"sealed ARRAY<STRUCT<{key}: ARRAY<STRING>, seal: STRING>>, _misshapen STRING"
+    intact = (
+        "parsed._misshapen IS NULL AND get(parsed.sealed, 0) IS NOT NULL "
+        f"AND get(parsed.sealed, 1).seal = string(xxhash64({text}))"
     )
+    listed = f"parsed.sealed[0].{key}"
+    by_first_character = f"transform({listed}, item -> if(startswith(item, '{{'), item, NULL))"
+    # A string that starts with a brace reads like an object. Only then is a second parse needed.
+    is_ambiguous = rf"""contains({text}, '"{{') OR contains({text}, r'"\u007')"""
+    values = f"try_variant_get(try_parse_json({text}), '$.{key}', 'ARRAY<VARIANT>')"
+    by_type = f"zip_with({listed}, {values}, (item, value) -> if({is_object('value')}, item, NULL))"
+    objects = f"coalesce(if({is_ambiguous}, {by_type}, {by_first_character}), array())"
+    parsed = f"from_json({_sealed(text)}, '{shape}', {_STRICT})"
+    return _let("parsed", parsed, f"CASE WHEN {intact} THEN {objects} END")
 
 
 def member(value: str, path: str) -> str:
@@ -35,11 +67,6 @@ def is_object(value: str) -> str:
     return f"(try_cast({value} AS STRUCT<_unused: BOOLEAN>) IS NOT NULL)"
 
 
-def is_absent(value: str) -> str:
-    """Whether a VARIANT is missing or an explicit JSON null."""
-    return f"({value} IS NULL OR is_variant_null({value}))"
-
-
 def json_type(value: str) -> str:
     """OBJECT, ARRAY, STRING, NUMBER, BOOLEAN or NULL; SQL null for a missing value."""
     return (
@@ -96,75 +123,66 @@ class TypedReader:
     """Reads JSON objects into a declared struct and tells whether any field was mistyped.
 
     A quoted integer counts as that integer, and a number or boolean in a text field as its text.
-    Any other value of the wrong kind reads as null. ``from_json`` alone does neither, so reading
-    takes two steps: :meth:`leaves` reads every leaf as text and :meth:`fields` converts it.
+    Any other value of the wrong kind reads as null. ``from_json`` alone does neither, so every
+    leaf is first read as text and then converted.
 
     Args:
         schema: The fields to read: structs, arrays of structs, integers and text.
         keys: The JSON key of each field that is not spelt like its name.
     """
 
-    _MISSHAPEN = "_misshapen"
-
     def __init__(self, schema: T.StructType, keys: Mapping[str, str]):
         self._schema = schema
         self._keys = keys
 
-    def leaves(self, text: str) -> str:
-        """Parse the text of one object into the schema's shape, with every leaf as text."""
+    def read_all(self, texts: str) -> str:
+        """An array of objects' texts as structs of ``pos``, ``raw_json``, ``mistyped`` and fields."""
         shape = _respelt(self._schema, self._keys, leaf=T.StringType())
-        shape = shape.add(self._MISSHAPEN, T.StringType()).simpleString()
-        options = f"map('columnNameOfCorruptRecord', '{self._MISSHAPEN}')"
-        return f"from_json({text}, '{shape}', {options})"
-
-    def fields(self, leaves: str, value: str) -> dict[str, str]:
-        """Each top-level field in its declared type, from an object's leaves and its VARIANT."""
-        return {
-            field.name: self._convert(leaf, path, field.dataType, value)
-            for field, leaf, path in self._children(leaves, "'$'", self._schema)
-        }
-
-    def is_mistyped(self, leaves: str, value: str) -> str:
-        """Whether any declared field holds a non-null value of the wrong kind. Never null."""
-        tests = [f"{leaves}.{self._MISSHAPEN} IS NOT NULL"]
-        tests += self._lost_values(leaves, "'$'", self._schema, value)
-        return f"coalesce({' OR '.join(tests)}, false)"
+        shape = shape.add("_misshapen", T.StringType()).simpleString()
+        leaves = f"from_json(text, '{shape}', {_STRICT})"
+        as_text = f"transform({texts}, (text, pos) -> struct(pos, text, {leaves} AS leaves))"
+
+        values = self._convert("source.leaves", "'$'", self._schema)
+        converted = f"transform({as_text}, source -> struct(source, {values} AS typed))"
+
+        lost = self._lost_values("pair.source.leaves", "pair.typed", self._schema)
+        mistyped = " OR ".join(["pair.source.leaves._misshapen IS NOT NULL", *lost])
+        fields = ", ".join(f"pair.typed.{name} AS {name}" for name in self._schema.names)
+        return (
+            f"transform({converted}, pair -> struct(pair.source.pos AS pos, "
+            f"pair.source.text AS raw_json, coalesce({mistyped}, false) AS mistyped, {fields}))"
+        )
 
     def _key(self, field: T.StructField) -> str:
         return self._keys.get(field.name, field.name)
 
-    def _children(
-        self, leaf: str, path: str, kind: T.StructType
-    ) -> Iterator[tuple[T.StructField, str, str]]:
-        for field in kind:
-            yield field, f"{leaf}.{self._key(field)}", f"{path} || '.{self._key(field)}'"
-
-    def _convert(self, leaf: str, path: str, kind: T.DataType, value: str) -> str:
+    def _convert(self, leaf: str, path: str, kind: T.DataType) -> str:
         if isinstance(kind, T.StructType):
-            parts = ", ".join(
-                f"'{field.name}', {self._convert(child, child_path, field.dataType, value)}"
-                for field, child, child_path in self._children(leaf, path, kind)
-            )
-            return f"CASE WHEN {leaf} IS NOT NULL THEN named_struct({parts}) END"
+            parts = []
+            for field in kind:
+                key = self._key(field)
+                value = self._convert(f"{leaf}.{key}", f"{path} || '.{key}'", field.dataType)
+                parts.append(f"{value} AS {field.name}")
+            return f"CASE WHEN {leaf} IS NOT NULL THEN struct({', '.join(parts)}) END"
         if isinstance(kind, T.ArrayType):
-            item = self._convert("item", f"{path} || '[' || i || ']'", kind.elementType, value)
+            item = self._convert("item", f"{path} || '[' || i || ']'", kind.elementType)
             complete = f"forall({leaf}, item -> item IS NOT NULL)"
             return f"CASE WHEN {complete} THEN transform({leaf}, (item, i) -> {item}) END"
         if isinstance(kind, T.StringType):
             # An object or array read as text starts with a bracket, but so may a real string.
-            nested = f"schema_of_variant(try_variant_get({value}, {path})) <> 'STRING'"
-            return f"if(left({leaf}, 1) IN ('{{', '[') AND {nested}, NULL, {leaf})"
+            bracketed = f"startswith({leaf}, '{{') OR startswith({leaf}, '[')"
+            real_kind = f"schema_of_variant(try_variant_get(try_parse_json(source.text), {path}))"
+            return f"if({bracketed}, if({real_kind} = 'STRING', {leaf}, NULL), {leaf})"
         return _digits(leaf, kind)
 
-    def _lost_values(self, leaf: str, path: str, kind: T.DataType, value: str) -> list[str]:
+    def _lost_values(self, leaf: str, value: str, kind: T.DataType) -> Iterator[str]:
+        """Conditions under which something that was sent did not survive the conversion."""
         if isinstance(kind, T.StructType):
-            return [
-                test
-                for field, child, child_path in self._children(leaf, path, kind)
-                for test in self._lost_values(child, child_path, field.dataType, value)
-            ]
+            for field in kind:
+                children = f"{leaf}.{self._key(field)}", f"{value}.{field.name}"
+                yield from self._lost_values(*children, field.dataType)
+            return
+        yield f"({value} IS NULL AND {leaf} IS NOT NULL)"
         if isinstance(kind, T.ArrayType):
-            tests = self._lost_values("item", f"{path} || '[' || i || ']'", kind.elementType, value)
-            lost = " OR ".join(["item IS NULL", *tests])
-            return [f"array_contains(transform({leaf}, (item, i) -> {lost}), true)"]
-        return [f"({leaf} IS NOT NULL AND {self._convert(leaf, path, kind, value)} IS NULL)"]
+            lost = " OR ".join(self._lost_values("sent", "kept", kind.elementType))
+            yield f"array_contains(zip_with({leaf}, {value}, (sent, kept) -> {lost}), true)"

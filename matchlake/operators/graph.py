@@ -9,7 +9,9 @@ from matchlake.operators.skew import HotKeys, attach
 from matchlake.session import shuffle_partitions
 from matchlake.sources.scratch import checkpoint, materialize
 
-_EDGES_PER_PARTITION = 25_000
+_EDGES_PER_PARTITION = 100_000
+# Below this many edges, compiling code for each iteration costs more time than it saves.
+_EDGES_WORTH_COMPILING = 1_000_000
 
 
 class Graph:
@@ -28,10 +30,7 @@ class Graph:
         self._owner = edges.sparkSession
         session = _copy_of(self._owner)
         self.edges = materialize(edges, session)
-        needed = 2 + self.edges.count() // _EDGES_PER_PARTITION
-        session.conf.set("spark.sql.shuffle.partitions", min(needed, shuffle_partitions(session)))
-        session.conf.set("spark.sql.adaptive.enabled", False)
-        session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        _tune_for_iteration(session, self.edges.count())
         self._hubs = HotKeys(self.edges, ["source"])
         keys = self._hubs.salted_keys
         self._laid_out = (
@@ -73,7 +72,7 @@ class Graph:
 
     def export(self, rows: DataFrame) -> DataFrame:
         """Hand a result back to the session that the edges came from."""
-        return materialize(rows, self._owner)
+        return materialize(rows.coalesce(shuffle_partitions(rows.sparkSession)), self._owner)
 
 
 def _copy_of(spark: SparkSession) -> SparkSession:
@@ -85,6 +84,16 @@ def _copy_of(spark: SparkSession) -> SparkSession:
     return session
 
 
+def _tune_for_iteration(session: SparkSession, edges: int) -> None:
+    partitions = min(2 + edges // _EDGES_PER_PARTITION, shuffle_partitions(session))
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.constraintPropagation.enabled", False)
+    if edges < _EDGES_WORTH_COMPILING:
+        session.conf.set("spark.sql.codegen.wholeStage", False)
+
+
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node of its ``component`` and the component's ``size``.
 

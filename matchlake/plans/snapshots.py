@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from matchlake import schemas
 from matchlake.functions import json_values
-from matchlake.functions.columns import named
+from matchlake.functions.columns import only_if_set
 from matchlake.functions.json_values import TypedReader
 from matchlake.functions.times import stamp_in_name
 from matchlake.operators.merge import ARRIVAL
@@ -43,27 +43,17 @@ class LoadRules:
 
 
 def open_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Add the ``matches`` array of each payload, as VARIANT ``elements`` and as JSON ``texts``.
+    """Add the ``texts`` of each payload's ``matches``, with null for an element that is no object.
 
-    ``elements`` is empty if the array is null or missing. It is null, and ``unreadable`` says why,
-    if the payload is not one JSON object or its ``matches`` is something else.
+    If the payload is not one JSON object, or its ``matches`` is neither an array nor null, there
+    are no texts and ``unreadable`` says why.
     """
-    unreadable = f"""CASE
-        WHEN _body IS NULL THEN 'payload is not valid JSON'
-        WHEN NOT {json_values.is_object("_body")} THEN 'payload is not a JSON object'
-        WHEN _items IS NULL AND NOT {json_values.is_absent(json_values.member("_body", "matches"))}
-            THEN 'matches is not an array' END"""
-    return (
-        snapshots.selectExpr("*", f"{json_values.parse_strict('payload')} AS _body")
-        .selectExpr("*", "try_variant_get(_body, '$.matches', 'ARRAY<VARIANT>') AS _items")
-        .selectExpr("*", f"{unreadable} AS unreadable")
-        .selectExpr(
-            *snapshots.columns,
-            "unreadable",
-            "if(unreadable IS NULL, coalesce(_items, array()), NULL) AS elements",
-            "from_json(payload, 'matches ARRAY<STRING>').matches AS texts",
-        )
-    )
+    unreadable = rf"""CASE WHEN texts IS NOT NULL THEN NULL
+        WHEN NOT {json_values.is_valid("payload")} THEN 'payload is not valid JSON'
+        WHEN payload RLIKE r'\A\s*\{{' THEN 'matches is not an array'
+        ELSE 'payload is not a JSON object' END"""
+    listed = snapshots.selectExpr("*", f"{json_values.listed_objects('payload', 'matches')} AS texts")
+    return listed.selectExpr("*", f"{unreadable} AS unreadable")
 
 
 def describe_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -71,68 +61,44 @@ def describe_snapshots(snapshots: DataFrame) -> DataFrame:
     return open_snapshots(snapshots).selectExpr(
         "object_name",
         "bigint(octet_length(payload)) AS size_bytes",
-        "unreadable IS NULL AS readable",
-        "array_size(elements) AS elements",
+        "texts IS NOT NULL AS readable",
+        "array_size(texts) AS elements",
     )
 
 
 def unreadable_snapshots(snapshots: DataFrame) -> DataFrame:
     """The snapshots that every load skips, with the reason."""
-    reasons = open_snapshots(snapshots).selectExpr(
+    return open_snapshots(snapshots).selectExpr(
         "object_name",
         "bigint(octet_length(payload)) AS size_bytes",
-        # A filter would be pushed below the parse and repeat it; a generator stops that.
-        "explode(array(unreadable)) AS reason",
+        f"{only_if_set('unreadable')} AS reason",
     )
-    return reasons.where("reason IS NOT NULL")
 
 
 def _typed_elements(fields: StructType) -> str:
-    """An opened snapshot's elements as structs of ``pos``, ``raw_json``, ``mistyped`` and fields.
-
-    An element that is not an object has a null ``raw_json``, and nulls for all fields.
-    """
-    reader = TypedReader(fields, schemas.JSON_KEYS)
-    text = f"if({json_values.is_object('element')}, get(texts, pos), NULL)"
-    located = f"transform(elements, (element, pos) -> struct(pos, element, {text} AS text))"
-    parsed = f"transform({located}, e -> struct(e, {reader.leaves('e.text')} AS leaves))"
-    typed = ", ".join(
-        f"{value} AS {name}" for name, value in reader.fields("p.leaves", "p.e.element").items()
-    )
-    return (
-        f"transform({parsed}, p -> struct(p.e.pos AS pos, p.e.text AS raw_json, "
-        f"{reader.is_mistyped('p.leaves', 'p.e.element')} AS mistyped, {typed}))"
-    )
+    return TypedReader(fields, schemas.JSON_KEYS).read_all("texts")
 
 
 def explode_documents(snapshots: DataFrame, fields: StructType = schemas.MATCH_FIELDS) -> DataFrame:
-    """One row per element of every readable snapshot, typed but neither filtered nor checked."""
+    """One row per element of every readable snapshot, typed but neither filtered nor checked.
+
+    An element that is not an object has a null ``raw_json`` and nulls for all fields.
+    """
     opened = open_snapshots(snapshots)
     return _one_row_each(opened.selectExpr("object_name", f"{_typed_elements(fields)} AS documents"))
 
 
 def documents_as_json(snapshots: DataFrame) -> DataFrame:
     """One row per element, with the whole document and its referee list kept as JSON text."""
-    elements = open_snapshots(snapshots).selectExpr(
-        "object_name", "posexplode(arrays_zip(elements, texts)) AS (pos, pair)"
-    )
-    listed = "try_variant_get(pair.elements, '$.referees', 'ARRAY<STRUCT<_unused: BOOLEAN>>')"
-    read = elements.select(
-        "object_name",
-        "pos",
-        *named(
-            match_id=json_values.integer(json_values.member("pair.elements", "id")),
-            raw_json=f"if({json_values.is_object('pair.elements')}, pair.texts, NULL)",
-            referees=f"if(forall({listed}, referee -> referee IS NOT NULL), size({listed}), 0)",
-        ),
-    )
-    return read.selectExpr(
+    fields = StructType([schemas.MATCH_FIELDS[name] for name in ("match_id", "referees")])
+    listed = f"if(referees IS NULL, '[]', {REFEREES_JSON})"
+    return explode_documents(snapshots, fields).selectExpr(
         "object_name",
         "pos",
         "match_id",
         "array_size(json_object_keys(raw_json)) AS field_count",
-        "if(raw_json IS NULL, NULL, referees) AS referee_count",
-        f"if(referees > 0, {REFEREES_JSON}, if(raw_json IS NULL, NULL, '[]')) AS referees",
+        "if(raw_json IS NULL, NULL, coalesce(array_size(referees), 0)) AS referee_count",
+        f"if(raw_json IS NULL, NULL, {listed}) AS referees",
         "raw_json",
     )
 
@@ -171,7 +137,8 @@ def screen(snapshots: DataFrame, rules: LoadRules) -> DataFrame:
 
 def faultless_documents(snapshots: DataFrame, rules: LoadRules) -> DataFrame:
     """The kept documents without a fault of their own, and whether their snapshot ``is_loaded``."""
-    faultless = f"filter(typed, doc -> {rules.keep} AND causes[doc.pos] IS NULL)"
+    usable = f"if({rules.keep} AND cause IS NULL, doc, NULL)"
+    faultless = f"zip_with(typed, causes, (doc, cause) -> {usable})"
     examined = _examine(snapshots, rules).selectExpr(
         "object_name", "violations = 0 AS is_loaded", f"{faultless} AS documents"
     )

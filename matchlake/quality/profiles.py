@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from matchlake.functions.columns import named
-from matchlake.functions.json_values import is_object, items, json_type
+from matchlake.functions.json_values import items, json_type
 from matchlake.functions.times import utc_day
 from matchlake.operators.merge import union_all
 from matchlake.plans.snapshots import open_snapshots
@@ -67,10 +67,9 @@ def schema_drift(snapshots: DataFrame) -> DataFrame:
 
     A path joins keys with dots and marks an array's elements with ``[]``, as in ``referees[].id``.
     """
-    pending = open_snapshots(snapshots).selectExpr(
-        "object_name",
-        "string(NULL) AS path",
-        f"explode(filter(elements, element -> {is_object('element')})) AS inside",
+    documents = open_snapshots(snapshots).selectExpr("object_name", "explode_outer(texts) AS text")
+    pending = documents.selectExpr(
+        "object_name", "string(NULL) AS path", "try_parse_json(text) AS inside"
     )
     passes = []
     while True:

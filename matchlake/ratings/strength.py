@@ -86,8 +86,8 @@ def pagerank(matches: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
 def _with_scores(state: DataFrame) -> DataFrame:
     """Whatever did not travel along a link, damped or from the unbeaten, is shared evenly."""
-    even_share = state.selectExpr("(1 - sum(received)) / count(*)").scalar()
-    return state.select("node", *_RECORD, (state["received"] + even_share).alias("score"))
+    even_share = state.selectExpr("try_divide(1 - sum(received), count(*))").first()[0] or 0.0
+    return state.selectExpr("node", *_RECORD, f"received + {even_share}D AS score")
 
 
 def adjusted_ratings(

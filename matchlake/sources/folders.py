@@ -1,6 +1,17 @@
 """Small file operations on whatever file system Spark reads a location from."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_files(files: DataFrame) -> tuple[DataFrame, int]:
+    """The ``uri`` of every file that Spark listed for a scan, and their number.
+
+    ``DataFrame.inputFiles`` would fetch the names into Python one call at a time.
+    """
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("uri"), uris.length()
 
 
 class Folder:

@@ -10,11 +10,14 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake import schemas
-from matchlake.sources.folders import Folder
+from matchlake.sources.folders import Folder, listed_files
 from matchlake.sources.layer import no_rows
 
 DEFAULT_PREFIX = "bronze/matches"
 
+# Left alone, Spark would start a task for every 32 files, however small they are.
+_OBJECTS_PER_TASK = 1000
+
 
 class BronzeFolder:
     """The snapshots under one prefix of a lake. Object names are relative to the lake's root."""
@@ -32,15 +35,13 @@ class BronzeFolder:
         if not self.root.exists(self.prefix):
             return self.spark.sql(no_rows(schemas.SNAPSHOTS))
         files = self._whole_files(self.spark.read)
+        listed, count = listed_files(files)
+        tasks = max(self.spark.sparkContext.defaultParallelism, count // _OBJECTS_PER_TASK)
+        filled = self._as_snapshots(files).coalesce(tasks)
         # Spark lists files of length 0 but never scans them, and they must be reported too.
-        listed = self.spark.createDataFrame(
-            pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-        ).selectExpr(f"{self._object_name('uri')} AS object_name")
-        filled = self._as_snapshots(files)
-        empty = listed.join(filled.select("object_name"), "object_name", "left_anti")
-        return filled.unionByName(
-            empty.selectExpr("object_name", "'' AS payload"), allowMissingColumns=True
-        )
+        names = listed.selectExpr(f"{self._object_name('uri')} AS object_name", "'' AS payload")
+        empty = names.join(filled.select("object_name"), "object_name", "left_anti")
+        return filled.unionByName(empty, allowMissingColumns=True)
 
     def read_stream(self, files_per_batch: int = 100_000) -> DataFrame:
         """Each non-empty object once, as it appears. Objects replaced later are not read again."""

@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from matchlake import schemas
 from matchlake.functions import times
-from matchlake.functions.json_values import parse_strict
-from matchlake.plans.snapshots import explode_documents
+from matchlake.functions.json_values import is_valid
+from matchlake.plans.snapshots import explode_documents, open_snapshots
 from tests.builders import frame, match, rows, snapshots, utc
 
 ISO_SHAPE = re.compile(
@@ -64,10 +64,23 @@ def test_only_exactly_one_json_value_is_valid(spark):
     valid = ["null", " 1 ", '"a"', "[]", '{"a": [1, {"b": null}]}\n', '"\\ud83e\\udd8a"']
     invalid = ["", " ", "1 2", "1,2", "{} x", "{}]", "1],[2", "{'a': 1}", "NaN", "[1,]", "01", '"a']
     texts = [text.encode() for text in valid + invalid] + [b'"\xff"', b"\xef\xbb\xbf{}", None]
-    parsed = frame(spark, "b BINARY", zip(texts)).where(f"{parse_strict('string(b)')} IS NOT NULL")
+    parsed = frame(spark, "b BINARY", zip(texts)).where(is_valid("string(b)"))
     assert rows(parsed.selectExpr("string(b)")) == sorted(zip(valid))
 
 
+def test_only_objects_in_a_readable_payload_are_documents(spark):
+    listed = {
+        '{"seal": [], "_misshapen": 1, "matches": [{}, null, 1, "", [{}]]}': ["{}", *[None] * 4],
+        '{"matches": ["{}", {"a": "{"}]}': [None, '{"a":"{"}'],
+        '{"matches": ["\\u007B}", {}]}': [None, "{}"],
+        ' {"Matches": 1}\n': [],
+    }
+    unreadable = ['""', "1", "[{}]", '{"matches": ""}', '{"matches": {}}', "{},{}", '{"a": "\\x"}']
+    payloads = dict(enumerate([*listed, *unreadable], start=1))
+    opened = open_snapshots(snapshots(spark, payloads))
+    assert dict(rows(opened, "payload", "texts")) == listed | dict.fromkeys(unreadable)
+
+
 def read_value(value, kind):
     """A JSON value in a declared type, and whether anything in it was mistyped."""
     if value is None:

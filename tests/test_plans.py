@@ -50,10 +50,10 @@ def test_gold_reads_five_columns_of_the_finished_matches(extract, plan):
         (rejection_losses, 1),
     ],
 )
-def test_payloads_are_validated_once_inside_the_jvm(spark, data_root, plan, job, shuffles):
+def test_payloads_are_parsed_once_inside_the_jvm(spark, data_root, plan, job, shuffles):
     location = str(data_root / "sf0.001" / "bronze_snapshots.parquet")
     text = plan(job(spark.read.schema(schemas.SNAPSHOTS).parquet(location)))
-    assert text.count("parseJson") == 1
+    assert text.count("from_json(StructField(sealed,ArrayType(StructType") == 1
     assert text.count("Exchange") == shuffles
     assert "Python" not in text
 
