@@ -77,7 +77,8 @@ def fixture_previews(matches: DataFrame, length: int = FORM_LENGTH) -> DataFrame
 def _recent_form(timeline: DataFrame, length: int) -> DataFrame:
     events = timeline.select("team_id", *_FIXTURES_FIRST, "is_home", "points")
     teams = Groups(events, "team_id")
-    after_results = teams.scan(events.where("is_result"), MATCH_ORDER, form=trailing("points", length))
+    played = events.where("is_result")
+    after_results = teams.scan(played, MATCH_ORDER, form=trailing("points", length))
     merged = after_results.unionByName(events.where("NOT is_result"), allowMissingColumns=True)
     fixtures = teams.scan(merged, _FIXTURES_FIRST, known=last_known("form")).where("NOT is_result")
     amounts = {

@@ -9,7 +9,7 @@ from matchlake.operators.skew import attach
 
 
 def referee_stats(matches: DataFrame) -> DataFrame:
-    """Outcomes and goals under each primary referee, and the home wins their competitions suggest."""
+    """Outcomes and goals under each primary referee, beside the home wins to be expected."""
     latest_name = (
         "max(struct(match_date, match_id, referee_primary_name AS name)) "
         "FILTER (WHERE referee_primary_name IS NOT NULL)"

@@ -29,8 +29,6 @@ from matchlake.streaming.runner import Schedule
 Arguments = argparse.Namespace
 Handler = Callable[[SparkSession, Arguments], int | None]
 
-NAMESPACE = "matchlake"
-
 
 def _competition(text: str) -> Competition | None:
     if text == "all":
@@ -69,6 +67,8 @@ _OPTIONS = {
     },
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--interval": {"help": "keep running and look for snapshots this often, as in '5 minutes'"},
+    "--namespace": {"default": "matchlake", "help": "where to register the views (%(default)s)"},
+    "--keep": {"type": int, "default": 2, "help": "versions that must stay readable (%(default)s)"},
     "--to": {"required": True, "help": "location to write to"},
     "--extract": {"required": True, "help": "folder of Parquet tables to read"},
     "--output": {"help": "write the whole result here as Parquet instead of showing its top"},
@@ -166,8 +166,8 @@ def _stream_raw(spark: SparkSession, args: Arguments) -> None:
 def _audit(spark: SparkSession, args: Arguments) -> int:
     """Check keys, required values and that gold agrees with silver; fail if anything is off."""
     checks = audit_warehouse(Warehouse(spark, args.warehouse)).collect()
-    for table, check, violations in sorted(checks):
-        print(f"{table:24}{check:22}{violations}")
+    for table, check, row_count, violations in sorted(checks):
+        print(f"{table:24}{check:22}{violations} violations in {row_count} rows")
     return int(any(row.violations for row in checks))
 
 
@@ -183,6 +183,14 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     Warehouse(spark, args.warehouse).compact(args.table)
 
 
+@_command("unused", "--warehouse", "--keep")
+def _unused(spark: SparkSession, args: Arguments) -> None:
+    """List the table files that can be expired. Nothing is deleted."""
+    for layer in Warehouse(spark, args.warehouse).layers:
+        for location in layer.unused_files(args.keep):
+            print(location)
+
+
 @_command("archive", "--lake", "--prefix", "--to")
 def _archive(spark: SparkSession, args: Arguments) -> None:
     """Pack the bronze objects into an archive by day."""
@@ -197,11 +205,11 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     print(export_matches(CsvExport(spark, args.to), teams, matches))
 
 
-@_command("sql", "statement", "--warehouse", "--output")
+@_command("sql", "statement", "--warehouse", "--namespace", "--output")
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Query the warehouse's tables by name."""
-    Warehouse(spark, args.warehouse).register(NAMESPACE)
-    spark.catalog.setCurrentDatabase(NAMESPACE)
+    Warehouse(spark, args.warehouse).register(args.namespace)
+    spark.catalog.setCurrentDatabase(args.namespace)
     _deliver(spark.sql(args.statement), args)
 
 

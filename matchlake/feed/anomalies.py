@@ -1,6 +1,6 @@
 """Flagging snapshots that do not look like the others, before they are loaded.
 
-Each snapshot is measured in three ways. What is normal is learned from the quantiles of each
+Each snapshot is measured in four ways. What is normal is learned from the quantiles of each
 measure, which a few wild snapshots cannot shift, and a snapshot is scored by how far it lies
 outside the normal band.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from matchlake.functions.columns import named
 from matchlake.functions.documents import is_identified
+from matchlake.functions.scoring import FINISHED
 from matchlake.operators.ordered import Groups, previous
 from matchlake.plans.documents import PLACE
 
@@ -31,7 +32,7 @@ _EXPECTED_FIELDS = (
     "away_team.id",
     "away_team.name",
 )
-_WATCHED_FIELDS = ("status", "utc_date", "home_team.id", "away_team.id", "score.full_time")
+_STATE = "struct(status, utc_date, home_team.id AS home, away_team.id AS away, score.full_time)"
 
 # In a normal distribution, the 10th and 90th percentiles lie this many deviations from the median.
 _DECILE_DEVIATIONS = 1.2816
@@ -43,14 +44,15 @@ class _Signal:
 
     value: str
     noise: str
-    two_sided: bool
+    two_sided: bool = False
 
 
 # A share taken from few documents is noisy, so its least deviation grows as they get fewer.
 _SIGNALS = {
     "size": _Signal("ln(documents)", "0.25D", two_sided=True),
-    "nulls": _Signal("null_share", "0.01D + 0.05D / sqrt(documents)", two_sided=False),
-    "change": _Signal("change_share", "0.02D + 0.5D / sqrt(greatest(repeats, 1))", two_sided=False),
+    "nulls": _Signal("null_share", "0.01D + 0.05D / sqrt(documents)"),
+    "change": _Signal("change_share", "0.02D + 0.5D / sqrt(greatest(repeats, 1))"),
+    "revisions": _Signal("revision_share", "0.02D + 0.5D / sqrt(greatest(settled, 1))"),
 }
 
 
@@ -67,22 +69,23 @@ def measure_snapshots(documents: DataFrame) -> DataFrame:
     """Per snapshot: its documents, their share of missing fields, and how much they changed.
 
     ``repeats`` counts the documents whose match had been seen before, and ``change_share`` is the
-    share of those that differ from that sighting.
+    share of those that differ from that sighting. Much change is normal on a matchday, but not
+    among the ``settled`` matches, last seen as finished; ``revision_share`` is their share.
     """
     missing = " + ".join(f"int({field} IS NULL)" for field in _EXPECTED_FIELDS)
-    watched = ", ".join(f"{field} AS field_{i}" for i, field in enumerate(_WATCHED_FIELDS))
-    states = documents.selectExpr(
-        "match_id", *PLACE, f"{missing} AS missing", f"struct({watched}) AS state"
-    )
+    states = documents.select("match_id", *PLACE, *named(missing=missing, state=_STATE))
     matches = Groups(states, "match_id")
     compared = matches.scan(matches.distinct(states), PLACE, before=previous("state"))
     repeat = f"{is_identified()} AND before IS NOT NULL"
+    settled = f"{repeat} AND before.status = '{FINISHED}'"
     return compared.groupBy("snapshot_ts").agg(
         *named(
             documents="count(*)",
             null_share=f"avg(missing) / {len(_EXPECTED_FIELDS)}",
             repeats=f"count_if({repeat})",
             change_share=f"avg(int(state <> before)) FILTER (WHERE {repeat})",
+            settled=f"count_if({settled})",
+            revision_share=f"avg(int(state <> before)) FILTER (WHERE {settled})",
         )
     )
 
@@ -108,7 +111,7 @@ def flag_anomalies(
 
     ``normal`` may have been learned from other snapshots, such as those already loaded.
     """
-    scores = {f"{name}_score": _score(signal, normal.get(name)) for name, signal in _SIGNALS.items()}
+    scores = {f"{name}_score": _score(_SIGNALS[name], normal.get(name)) for name in _SIGNALS}
     odd = ", ".join(f"if({name}_score > {threshold}D, '{name}', NULL)" for name in _SIGNALS)
     return measured.select("*", *named(**scores)).select(
         "*",

@@ -41,7 +41,7 @@ def _match_states(documents: DataFrame, *fields: str) -> DataFrame:
 
 
 def _changes(states: DataFrame) -> DataFrame:
-    """The rows whose ``state`` differs from that of the match's row ``before``, or that have none."""
+    """Each match's first row, and those whose ``state`` differs from the row ``before``."""
     matches = Groups(states, "match_id")
     compared = matches.scan(
         matches.distinct(states), PLACE, before=previous("struct(snapshot_ts, state)")
@@ -53,10 +53,17 @@ def _versions(states: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Collapse each key's runs of equal ``state`` into numbered versions with their validity."""
     groups = Groups(states, key)
     starts = groups.scan(
-        groups.distinct(states), order, number=position(), size=group_size(), before=previous("state")
+        groups.distinct(states),
+        order,
+        number=position(),
+        size=group_size(),
+        before=previous("state"),
     ).where("NOT state <=> before")
     numbered = groups.scan(
-        starts.drop("before"), order, version=position(), after=following("struct(number, snapshot_ts)")
+        starts.drop("before"),
+        order,
+        version=position(),
+        after=following("struct(number, snapshot_ts)"),
     )
     return numbered.selectExpr(
         key,
@@ -95,10 +102,11 @@ def change_log(documents: DataFrame) -> DataFrame:
     pairs = ", ".join(
         f"'{name}', string(before.state.{name}), string(state.{name})" for name in _LOGGED_FIELDS
     )
+    stacked = f"stack({len(_LOGGED_FIELDS)}, {pairs})"
     fields = (
         _changes(states)
         .where("before IS NOT NULL")
-        .selectExpr("*", f"stack({len(_LOGGED_FIELDS)}, {pairs}) AS (field_name, old_value, new_value)")
+        .selectExpr("*", f"{stacked} AS (field_name, old_value, new_value)")
     )
     return fields.where("NOT old_value <=> new_value").select(
         *PLACE, "field_name", "match_id", "old_value", "new_value"
@@ -140,7 +148,9 @@ def score_corrections(documents: DataFrame) -> DataFrame:
         .groupBy("match_id")
         .agg(
             *named(
-                corrections="count(before)", earliest=f"min({published})", latest=f"max({published})"
+                corrections="count(before)",
+                earliest=f"min({published})",
+                latest=f"max({published})",
             )
         )
         .where("corrections > 0")

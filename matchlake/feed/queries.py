@@ -79,6 +79,6 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every snapshot, scored and flagged for an unusual size, share of nulls or amount of change."""
+    """Every snapshot, scored and flagged for an unusual size, null share or amount of change."""
     measured = materialize(anomalies.measure_snapshots(Extract(spark, data_dir).documents))
     return anomalies.flag_anomalies(measured, anomalies.learn_normal(measured))

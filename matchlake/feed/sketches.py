@@ -22,7 +22,10 @@ _MERGE_FAN_IN = 256
 
 _COVERAGE = "daily_coverage"
 _COVERAGE_SCHEMA = schemas.record(
-    snapshot_day=schemas.DATE, deliveries=schemas.BIGINT, matches=T.BinaryType(), teams=T.BinaryType()
+    snapshot_day=schemas.DATE,
+    deliveries=schemas.BIGINT,
+    matches=T.BinaryType(),
+    teams=T.BinaryType(),
 )
 
 

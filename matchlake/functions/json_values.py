@@ -26,8 +26,9 @@ def _let(name: str, value: str, body: str) -> str:
 def is_valid(text: str) -> str:
     """Whether text is exactly one JSON value, of any kind, in valid UTF-8. Never null."""
     shape = "sealed ARRAY<STRING>, _misshapen STRING"
-    second = f"get(from_json({_sealed(text)}, '{shape}', {_STRICT}).sealed, 1)"
-    return f"""({second} <=> concat('{{"seal":', xxhash64({text}), '}}'))"""
+    seal = f"""concat('{{"seal":', xxhash64({text}), '}}')"""
+    intact = f"parsed._misshapen IS NULL AND get(parsed.sealed, 1) <=> {seal}"
+    return _let("parsed", f"from_json({_sealed(text)}, '{shape}', {_STRICT})", intact)
 
 
 def listed_objects(text: str, key: str) -> str:
@@ -112,7 +113,10 @@ def _respelt(
     """A type with its fields named by their JSON keys and, if given, ``leaf`` for every leaf."""
     if isinstance(kind, T.StructType):
         return T.StructType(
-            [T.StructField(keys.get(f.name, f.name), _respelt(f.dataType, keys, leaf)) for f in kind]
+            [
+                T.StructField(keys.get(f.name, f.name), _respelt(f.dataType, keys, leaf))
+                for f in kind
+            ]
         )
     if isinstance(kind, T.ArrayType):
         return T.ArrayType(_respelt(kind.elementType, keys, leaf))
@@ -136,7 +140,7 @@ class TypedReader:
         self._keys = keys
 
     def read_all(self, texts: str) -> str:
-        """An array of objects' texts as structs of ``pos``, ``raw_json``, ``mistyped`` and fields."""
+        """An array of texts as structs of ``pos``, ``raw_json``, ``mistyped`` and the fields."""
         shape = _respelt(self._schema, self._keys, leaf=T.StringType())
         shape = shape.add("_misshapen", T.StringType()).simpleString()
         leaves = f"from_json(text, '{shape}', {_STRICT})"

@@ -29,7 +29,8 @@ def instant(text: str) -> str:
     """
     zone = f"coalesce(regexp_substr({text}, r'{_ZONE_SUFFIX}'), 'Z')"
     completed = f"concat(string({clock_time(text)}), {zone})"
-    return f"try_cast(if({text} RLIKE r'{_WHOLE_SECONDS_UTC}', {text}, {completed}) AS TIMESTAMP_LTZ)"
+    is_usual = f"{text} RLIKE r'{_WHOLE_SECONDS_UTC}'"
+    return f"try_cast(if({is_usual}, {text}, {completed}) AS TIMESTAMP_LTZ)"
 
 
 def is_malformed(text: str) -> str:

@@ -20,7 +20,7 @@ def fixtures_from(matches: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def outcome_chances(model: GoalRates, fixtures: DataFrame) -> DataFrame:
-    """Add ``p_home``, ``p_draw`` and ``p_away``, taking both scores as independent Poisson counts."""
+    """Add ``p_home``, ``p_draw`` and ``p_away``, for two independent Poisson scores."""
     # Going up through the goal counts: each side's chance of exactly that many and of fewer, and
     # the chances of each outcome with that many as the higher score.
     start = """struct(exp(-expected_home) AS home, exp(-expected_away) AS away,

@@ -92,9 +92,10 @@ def fit_goal_rates(
         iterations: How often each factor is rescaled to its goals over its expected goals.
     """
     known = matches.where(f"match_date < {instant_literal(cutoff)}")
+    by_venue = ("home_goals", "away_goals")
     home, away = (
         results(known)
-        .selectExpr(*(f"greatest(avg({side}_goals), {_FEWEST_GOALS}D)" for side in ("home", "away")))
+        .selectExpr(*(f"greatest(avg({goals}), {_FEWEST_GOALS}D)" for goals in by_venue))
         .first()
     )
     age = micros_between("match_date", instant_literal(cutoff))
@@ -121,7 +122,9 @@ def fit_goal_rates(
             scored="sum(goals_for)", conceded="sum(goals_against)", attack="1D", defence="1D"
         )
         for _ in range(iterations):
-            faced = graph.gather(teams, chances="usual_against * defence", threats="usual_for * attack")
+            faced = graph.gather(
+                teams, chances="usual_against * defence", threats="usual_for * attack"
+            )
             teams = checkpoint(
                 faced.selectExpr(
                     "node",

@@ -43,7 +43,8 @@ def season_points_forecast(
 ) -> DataFrame:
     """Each team's season points as they would have been forecast at ``cutoff``."""
     matches = Extract(spark, data_dir).matches
-    forecast = materialize(forecasts.season_points(fit_goal_rates(matches, cutoff), matches, cutoff))
+    model = fit_goal_rates(matches, cutoff)
+    forecast = materialize(forecasts.season_points(model, matches, cutoff))
     log.info("%s", evaluation.points_error(forecast))
     return forecast.drop("actual_points")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.columns import named
 from matchlake.operators.ordered import Groups, position
 from matchlake.operators.skew import attach
+from matchlake.sources.scratch import materialize
 
 ARRIVAL = "_arrival"
 
@@ -116,12 +117,19 @@ def replace_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str])
     return attach(stored, incoming.select(*keys), keys, "left_anti").unionByName(incoming)
 
 
+def rows_for(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key comes in. For a small batch, no others need be shuffled."""
+    return stored.join(incoming.select(key).distinct(), key, "left_semi")
+
+
 def unseen_first_arrivals(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """The rows to insert when the first write wins: the earliest of each key not yet stored."""
-    return first_arrivals(incoming, key).join(stored.select(key), key, "left_anti")
+    known = rows_for(stored.select(key), incoming, key)
+    return first_arrivals(incoming, key).join(known, key, "left_anti")
 
 
 def with_serial_ids(rows: DataFrame, name: str, after: int) -> DataFrame:
     """Number rows in order of arrival, without gaps, starting above ``after``."""
+    rows = materialize(rows)
     numbered = Groups(rows).scan(rows, [ARRIVAL], **{name: position()})
     return numbered.withColumn(name, F.expr(f"{name} + {after}"))

@@ -171,13 +171,13 @@ def _in_segments(
 ) -> DataFrame:
     segment = [*keys, "_segment"]
     window = _window(segment, order)
+    partitions = shuffle_partitions(rows.sparkSession)
     # Range boundaries come from a sample. Writing the segments fixes them, so that the summaries
     # and the rows still agree if an executor is lost and either is computed again.
     segments = materialize(
-        rows.repartitionByRange(
-            shuffle_partitions(rows.sparkSession), *keys, *map(_sort_key, order)
-        )
+        rows.repartitionByRange(partitions, *keys, *map(_sort_key, order))
         .selectExpr("*", "spark_partition_id() AS _segment")
+        .repartitionById(partitions, "_segment")
         .select(
             "*",
             F.expr(f"lag(false, 1, true) OVER ({window}) AS _first"),

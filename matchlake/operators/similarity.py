@@ -37,7 +37,7 @@ def near_pairs(items: DataFrame) -> DataFrame:
     near = candidates.selectExpr(
         "text_a", "text_b", f"levenshtein(text_a, text_b, {MAX_EDITS}) AS distance"
     ).where("distance > 0")
-    same = texts.where("holders > 1").selectExpr("text AS text_a", "text AS text_b", "0 AS distance")
+    same = texts.where("holders > 1").select(*named(text_a="text", text_b="text", distance="0"))
     return _between_holders(near.union(same), items)
 
 
@@ -56,7 +56,7 @@ def _keys(texts: DataFrame) -> DataFrame:
 
 
 def _deletion_keys(texts: DataFrame) -> DataFrame:
-    """A hash of each text with no, one or two characters deleted. Deleting past the end is a no-op."""
+    """A hash of each text with up to two characters deleted; none is deleted past its end."""
     return (
         texts.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
         .selectExpr("text_id", "i", "overlay(text, '', i, 1) AS rest")
@@ -76,11 +76,12 @@ def _coarse_keys(texts: DataFrame) -> DataFrame:
     def cut(part: str) -> str:
         return f"int(frame * ({part}) div {_PARTS})"
 
+    frames = f"sequence(length(text), length(text) + {MAX_EDITS})"
     before = f"left(text, {cut('i')})"
     between = f"substring(text, {cut('i + 1')} + 1 + shift, {cut('j')} - {cut('i + 1')})"
     after = f"right(text, frame - {cut('j + 1')})"
     return (
-        texts.selectExpr("*", f"explode(sequence(length(text), length(text) + {MAX_EDITS})) AS frame")
+        texts.selectExpr("*", f"explode({frames}) AS frame")
         .selectExpr("*", f"inline(array({choices})) AS (i, j)")
         .selectExpr("*", "explode(array(-1, 0, 1)) AS shift")
         .selectExpr("text_id", f"xxhash64(frame, i, j, {before}, {between}, {after}) AS key")
@@ -96,7 +97,7 @@ def _sharing_a_key(keys: DataFrame) -> DataFrame:
 
 
 def _between_holders(text_pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Turn pairs of texts into pairs of ids. The pairs of a very common text come from all tasks."""
+    """Turn pairs of texts into pairs of ids, sharing out the pairs of a very common text."""
     common = HotKeys(items, ["text"])
     pairs = text_pairs
     for side in ("a", "b"):

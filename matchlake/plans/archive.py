@@ -13,6 +13,8 @@ from matchlake.sources.scratch import materialize
 _TABLE = "snapshots"
 _DAY = utc_day("landed_at")
 _DIGEST = "sha2(payload, 256)"
+# Payloads compress so well that a row group of the usual size would not fit in a reader's memory.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "512"}
 
 
 class ArchiveMismatchError(RuntimeError):
@@ -42,7 +44,7 @@ class Archive:
             rows = rows.unionByName(_reopen_days(draft, missing))
             # Rebalancing gives a small day one file and splits a huge day over many tasks.
             by_day = rows.selectExpr("*", f"{_DAY} AS day").hint("rebalance", "day")
-            draft.append(_TABLE, by_day, partition_by="day", compression="zstd")
+            draft.append(_TABLE, by_day, partition_by="day", **_PARQUET_OPTIONS)
             if damaged := _not_restorable(expected, draft).first():
                 raise ArchiveMismatchError(f"{damaged.object_name} is not restored unchanged")
 

@@ -34,7 +34,7 @@ def with_details(matches: DataFrame) -> DataFrame:
 
 
 def backfill_details(warehouse: Warehouse) -> None:
-    """Add the detail columns to the match table, without a shuffle. Later loads keep them filled."""
+    """Add the detail columns to the match table. Later loads keep them filled."""
 
     def widen(draft: Draft) -> None:
         matches = draft.read(SILVER_MATCHES, bookkeeping=True)

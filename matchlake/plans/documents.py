@@ -41,7 +41,7 @@ def latest_versions(documents: DataFrame, *columns: str) -> DataFrame:
 
 
 def normalize_times(documents: DataFrame) -> DataFrame:
-    """Each document's time texts as instants, its kick-off as a clock time, and a malformed flag."""
+    """Each document's times as instants, its kick-off as a clock time, and a malformed flag."""
     return documents.select(
         *PLACE,
         *named(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from matchlake.analytics.results import appearances
 from matchlake.functions.columns import clock_literal, named
 from matchlake.functions.documents import TRACKED
-from matchlake.functions.scoring import DRAW_POINTS, IS_FINISHED, WIN_POINTS, goals
+from matchlake.functions.scoring import DRAW_POINTS, IS_FINISHED, WIN_POINTS
 from matchlake.operators.merge import union_all
 from matchlake.operators.ordered import Groups
 from matchlake.operators.skew import attach
@@ -219,7 +219,8 @@ def total_changes(matches: DataFrame, documents: DataFrame) -> DataFrame:
     versions = old.join(new, "match_id", "full").selectExpr(
         "stack(2, old, true, new IS NULL, new, false, true) AS (version, before, after)"
     )
-    sides = appearances(finished(versions.select("version.*", "before", "after")), "before", "after")
+    counted = finished(versions.select("version.*", "before", "after"))
+    sides = appearances(counted, "before", "after")
     amounts = {
         "played": "1",
         "scored": "scored",

@@ -35,7 +35,7 @@ from matchlake.sources.warehouse import (
 RUN_TIME = datetime(2026, 6, 1, 2, 0)
 
 
-def table_init(spark: SparkSession, data_dir: str, namespace: str = "matchlake") -> DataFrame:
+def table_init(spark: SparkSession, data_dir: str, namespace: str = "extract_copy") -> DataFrame:
     """Complete a warehouse that has only its silver tables, and describe it through SQL."""
     warehouse = _stored_silver(spark, data_dir)
     warehouse.initialize()

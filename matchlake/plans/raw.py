@@ -9,14 +9,13 @@ from matchlake.functions.columns import clock_literal
 from matchlake.functions.documents import first_cause
 from matchlake.functions.times import clock_time, is_malformed
 from matchlake.operators.merge import ARRIVAL, unseen_first_arrivals, with_serial_ids
-from matchlake.plans import snapshots as snapshot_plans
-from matchlake.plans.snapshots import LoadRules
+from matchlake.plans.snapshots import LoadRules, explode_documents, stage
 from matchlake.session import concurrently
 from matchlake.sources.layer import Draft
-from matchlake.sources.scratch import materialize
 from matchlake.sources.warehouse import KEYS, RAW_MATCHES, RAW_REPORT, Warehouse
 
 _NAMED = schemas.record(name=schemas.STRING)
+_SENT_DATE = "get_json_object(doc.raw_json, '$.utcDate')"
 
 RAW_RULES = LoadRules(
     fields=schemas.record(
@@ -27,11 +26,11 @@ RAW_RULES = LoadRules(
         home_team=_NAMED,
         away_team=_NAMED,
     ),
-    keep="doc.utc_date IS NOT NULL",
+    keep=f"doc.utc_date IS NOT NULL OR (doc.mistyped AND {_SENT_DATE} IS NOT NULL)",
     fault=first_cause(
         {
             "match id is missing or not an integer": "doc.match_id IS NULL",
-            "kick-off time is empty": "doc.utc_date = ''",
+            "kick-off time is empty or not text": "coalesce(doc.utc_date, '') = ''",
             "kick-off time is malformed": is_malformed("doc.utc_date"),
         }
     ),
@@ -40,7 +39,7 @@ RAW_RULES = LoadRules(
 
 def dated_documents(snapshots: DataFrame) -> DataFrame:
     """The documents that the raw load considers, before any snapshot is rejected."""
-    documents = snapshot_plans.explode_documents(snapshots, RAW_RULES.fields)
+    documents = explode_documents(snapshots, RAW_RULES.fields)
     return documents.alias("doc").where(RAW_RULES.keep)
 
 
@@ -74,24 +73,22 @@ def load_raw(warehouse: Warehouse, snapshots: DataFrame, run_time: datetime) ->
 
     Of the stored rows only the two id columns are read, and no stored file is rewritten.
     """
-    screened = materialize(snapshot_plans.screen(snapshots, RAW_RULES))
-    report = snapshot_plans.load_report(screened)
-    documents = snapshot_plans.accepted_documents(screened)
+    staged = stage(snapshots, RAW_RULES)
 
     def insert(draft: Draft) -> None:
         stored = draft.read(RAW_MATCHES)
-        rows = with_ids(stored, new_raw_rows(stored, documents))
+        rows = with_ids(stored, new_raw_rows(stored, staged.documents))
         draft.append(RAW_MATCHES, rows.selectExpr("*", f"{clock_literal(run_time)} AS inserted_at"))
 
     def load(draft: Draft) -> None:
         concurrently(
             warehouse.spark,
             lambda: insert(draft),
-            lambda: draft.overwrite_keys(RAW_REPORT, report, KEYS[RAW_REPORT]),
+            lambda: draft.overwrite_keys(RAW_REPORT, staged.report, KEYS[RAW_REPORT]),
         )
 
-    if snapshot_plans.log_outcomes(screened, "raw"):
+    if staged.outcomes:
         warehouse.raw.update(load)
     else:
         warehouse.raw.create()
-    return report
+    return staged.report

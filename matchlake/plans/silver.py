@@ -24,13 +24,11 @@ from matchlake.functions.documents import (
 from matchlake.functions.json_values import to_source_json
 from matchlake.operators import merge
 from matchlake.operators.merge import ARRIVAL
-from matchlake.plans import snapshots as snapshot_plans
 from matchlake.plans.details import has_details, with_details
 from matchlake.plans.documents import team_sightings, tracked, with_arrival
-from matchlake.plans.snapshots import REFEREES_JSON, LoadRules
+from matchlake.plans.snapshots import REFEREES_JSON, LoadRules, stage
 from matchlake.session import concurrently
 from matchlake.sources.layer import Draft
-from matchlake.sources.scratch import materialize
 from matchlake.sources.warehouse import (
     KEYS,
     SILVER_MATCHES,
@@ -68,21 +66,19 @@ def load_silver(
         run_time: The time for the audit columns.
         competition: The competition to keep, or None for all.
     """
-    screened = materialize(snapshot_plans.screen(snapshots, silver_rules(competition)))
-    report = snapshot_plans.load_report(screened)
-    documents = snapshot_plans.accepted_documents(screened)
+    staged = stage(snapshots, silver_rules(competition))
 
     def load(draft: Draft) -> None:
         concurrently(
             warehouse.spark,
-            lambda: merge_teams(draft, documents, whole_snapshots=True),
-            lambda: merge_matches(draft, documents, run_time, whole_snapshots=True),
-            lambda: draft.overwrite_keys(SILVER_REPORT, report, KEYS[SILVER_REPORT]),
+            lambda: merge_teams(draft, staged.documents, whole_snapshots=True),
+            lambda: merge_matches(draft, staged.documents, run_time, whole_snapshots=True),
+            lambda: draft.overwrite_keys(SILVER_REPORT, staged.report, KEYS[SILVER_REPORT]),
         )
 
-    if snapshot_plans.log_outcomes(screened, "silver"):
+    if staged.outcomes:
         warehouse.silver.update(load)
-    return report
+    return staged.report
 
 
 def load_documents(

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from matchlake import schemas
-from matchlake.functions import json_values
 from matchlake.functions.columns import only_if_set
-from matchlake.functions.json_values import TypedReader
+from matchlake.functions.json_values import TypedReader, is_valid, listed_objects
 from matchlake.functions.times import stamp_in_name
 from matchlake.operators.merge import ARRIVAL
+from matchlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -49,10 +49,10 @@ def open_snapshots(snapshots: DataFrame) -> DataFrame:
     are no texts and ``unreadable`` says why.
     """
     unreadable = rf"""CASE WHEN texts IS NOT NULL THEN NULL
-        WHEN NOT {json_values.is_valid("payload")} THEN 'payload is not valid JSON'
+        WHEN NOT {is_valid("payload")} THEN 'payload is not valid JSON'
         WHEN payload RLIKE r'\A\s*\{{' THEN 'matches is not an array'
         ELSE 'payload is not a JSON object' END"""
-    listed = snapshots.selectExpr("*", f"{json_values.listed_objects('payload', 'matches')} AS texts")
+    listed = snapshots.selectExpr("*", f"{listed_objects('payload', 'matches')} AS texts")
     return listed.selectExpr("*", f"{unreadable} AS unreadable")
 
 
@@ -85,7 +85,8 @@ def explode_documents(snapshots: DataFrame, fields: StructType = schemas.MATCH_F
     An element that is not an object has a null ``raw_json`` and nulls for all fields.
     """
     opened = open_snapshots(snapshots)
-    return _one_row_each(opened.selectExpr("object_name", f"{_typed_elements(fields)} AS documents"))
+    typed = opened.selectExpr("object_name", f"{_typed_elements(fields)} AS documents")
+    return _one_row_each(typed)
 
 
 def documents_as_json(snapshots: DataFrame) -> DataFrame:
@@ -104,13 +105,14 @@ def documents_as_json(snapshots: DataFrame) -> DataFrame:
 
 
 def _examine(snapshots: DataFrame, rules: LoadRules) -> DataFrame:
-    """Each snapshot's ``typed`` elements and, position by position, their ``causes`` of rejection."""
+    """Each snapshot's ``typed`` elements and, in step with them, any ``causes`` of rejection."""
     cause = f"""CASE WHEN doc.raw_json IS NULL THEN 'not a JSON object'
                      WHEN {rules.keep} THEN {rules.fault} END"""
+    located_cause = f"'element ' || doc.pos || ': ' || {cause}"
     return (
         open_snapshots(snapshots)
         .selectExpr("object_name", "unreadable", f"{_typed_elements(rules.fields)} AS typed")
-        .selectExpr("*", f"transform(typed, doc -> 'element ' || doc.pos || ': ' || {cause}) AS causes")
+        .selectExpr("*", f"transform(typed, doc -> {located_cause}) AS causes")
         .selectExpr("*", "coalesce(array_size(array_compact(causes)), 0) AS violations")
     )
 
@@ -155,18 +157,44 @@ def accepted_documents(screened: DataFrame) -> DataFrame:
     return _one_row_each(screened)
 
 
-def log_outcomes(screened: DataFrame, load: str) -> dict[str, int]:
-    """Log and return the number of snapshots with each outcome."""
-    counts = dict(screened.groupBy("outcome").count().collect())
-    level = logging.WARNING if counts.keys() - {LOADED} else logging.INFO
-    log.log(level, "Snapshots of the %s load: %s", load, counts or "none")
-    return counts
+@dataclass(frozen=True)
+class Staged:
+    """Screened snapshots on scratch storage: the report, what to load, and a count per outcome."""
+
+    report: DataFrame
+    documents: DataFrame
+    outcomes: dict[str, int]
+
+
+def stage(snapshots: DataFrame, rules: LoadRules) -> Staged:
+    """Screen snapshots once for all the tables that a load writes, and log the outcomes.
+
+    They are stored with one row per document, so that no row is as large as a snapshot.
+    """
+    rows = materialize(
+        screen(snapshots, rules).selectExpr(
+            *schemas.LOAD_REPORT.names,
+            f"{stamp_in_name('object_name')} AS snapshot_ts",
+            "posexplode_outer(documents) AS (number, document)",
+        )
+    )
+    report = load_report(rows.where("number IS NULL OR number = 0"))
+    outcomes = dict(report.groupBy("outcome").count().collect())
+    level = logging.WARNING if outcomes.keys() - {LOADED} else logging.INFO
+    log.log(level, "Snapshots by outcome: %s", outcomes or "none")
+    documents = _placed(rows.select("object_name", "snapshot_ts", "document.*"))
+    return Staged(report, documents, outcomes)
 
 
 def _one_row_each(snapshots: DataFrame, *columns: str) -> DataFrame:
     stamped = snapshots.selectExpr("*", f"{stamp_in_name('object_name')} AS snapshot_ts")
     # The plain generator would get a size filter pushed below it, which parses everything twice.
-    documents = stamped.selectExpr("object_name", "snapshot_ts", *columns, "inline_outer(documents)")
+    return _placed(
+        stamped.selectExpr("object_name", "snapshot_ts", *columns, "inline_outer(documents)")
+    )
+
+
+def _placed(documents: DataFrame) -> DataFrame:
     return documents.where("pos IS NOT NULL").selectExpr(
         "*", f"struct(snapshot_ts, object_name, bigint(pos) AS pos) AS {ARRIVAL}"
     )

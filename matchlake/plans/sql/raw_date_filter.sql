@@ -1,2 +1,4 @@
 WITH ${raw_accepted}
-SELECT object_name, pos, match_id, f['utcDate'] AS utc_date FROM parsed WHERE utc_date IS NOT NULL
+SELECT object_name, pos, match_id, f['utcDate'] AS utc_date
+FROM parsed
+WHERE (doc ->> 'utcDate') IS NOT NULL

@@ -9,7 +9,6 @@ from matchlake import schemas
 from matchlake.operators.merge import ARRIVAL, last_arrivals
 from matchlake.plans import documents, gold, queries, raw, silver, snapshots
 from matchlake.sources.extract import Extract
-from matchlake.sources.scratch import materialize
 
 _ORIGIN = (f"{ARRIVAL}.object_name", f"int({ARRIVAL}.pos) AS pos")
 
@@ -87,7 +86,7 @@ def raw_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that the raw load would give to each new match."""
     stored = Extract(spark, data_dir).raw_matches
     new_rows = raw.new_raw_rows(stored, _accepted(spark, data_dir, raw.RAW_RULES))
-    numbered = raw.with_ids(stored, materialize(new_rows.select(ARRIVAL, "match_id")))
+    numbered = raw.with_ids(stored, new_rows.select(ARRIVAL, "match_id"))
     return numbered.selectExpr("id", "match_id", *_ORIGIN)
 
 

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from matchlake.functions.columns import named
 from matchlake.operators.constraints import duplicate_keys
 from matchlake.operators.merge import union_all
 from matchlake.plans.gold import team_stats
@@ -65,8 +66,13 @@ def audit_warehouse(warehouse: Warehouse) -> DataFrame:
     offences[GOLD_STANDINGS, "agrees_with_stats"] = _differences(standings, stats)
     offences[GOLD_STANDINGS, "unique_rank"] = duplicate_keys(standings, ["competition_id", "rank"])
     offences[RAW_MATCHES, "unique_id"] = duplicate_keys(tables[RAW_MATCHES], ["id"])
+    sizes = {name: rows.selectExpr("count(*)").scalar() for name, rows in tables.items()}
     return union_all(
-        rows.selectExpr(f"'{name}' AS table_name", f"'{check}' AS check", "count(*) AS violations")
+        rows.selectExpr("count(*) AS violations").select(
+            *named(table_name=f"'{name}'", check=f"'{check}'"),
+            sizes[name].alias("row_count"),
+            "violations",
+        )
         for (name, check), rows in offences.items()
     )
 

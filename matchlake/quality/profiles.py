@@ -63,7 +63,7 @@ def match_profile(matches: DataFrame) -> DataFrame:
 
 
 def schema_drift(snapshots: DataFrame) -> DataFrame:
-    """Every path and JSON type in the documents, at any depth, with where it was first and last seen.
+    """Every path and JSON type in the documents, with where it was first and last seen.
 
     A path joins keys with dots and marks an array's elements with ``[]``, as in ``referees[].id``.
     """
@@ -77,7 +77,9 @@ def schema_drift(snapshots: DataFrame) -> DataFrame:
         for _ in range(_LEVELS_PER_PASS):
             values = _descend(values)
         counted = materialize(
-            values.groupBy("object_name", "path", "json_type", *named(rest="to_json(inside)")).count()
+            values.selectExpr("*", "to_json(inside) AS rest")
+            .groupBy("object_name", "path", "json_type", "rest")
+            .count()
         )
         passes.append(counted)
         deeper = counted.where("rest IS NOT NULL")

@@ -55,7 +55,9 @@ def duplicate_fixtures(matches: DataFrame) -> DataFrame:
     """
     fixture = ("home_team_id", "away_team_id", "match_day")
     dated = matches.where("home_team_id IS NOT NULL AND away_team_id IS NOT NULL").selectExpr(
-        "*", f"{utc_day('match_date')} AS match_day", "struct(full_time_home, full_time_away) AS score"
+        "*",
+        f"{utc_day('match_date')} AS match_day",
+        "struct(full_time_home, full_time_away) AS score",
     )
     repeated = duplicate_keys(
         dated,

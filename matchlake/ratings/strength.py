@@ -132,7 +132,7 @@ def adjusted_ratings(
 
 
 def _descend(state: DataFrame, momentum: float, step: float) -> DataFrame:
-    """Move along the next search ``direction``, whose ``effect`` on the equations is carried along."""
+    """Move along the next search ``direction``, keeping its ``effect`` on the equations."""
     direction = f"(residual / (2 + played) + {momentum}D * direction)"
     effect = f"(residual - pull + {momentum}D * effect)"
     return state.selectExpr(

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matchlake import schemas
+from matchlake.sources.folders import Folder
 from matchlake.sources.objects import BronzeFolder
 from matchlake.sources.scratch import new_location
 from matchlake.sources.warehouse import RAW_MATCHES, SILVER_MATCHES, SILVER_TEAMS, Warehouse
 
+_BYTES_PER_CORE = 2 * 1024 * 1024
+
 _STORED_AS = {
     SILVER_TEAMS: "stored_teams",
     SILVER_MATCHES: "stored_matches",
@@ -29,12 +32,12 @@ class Extract:
     @property
     def responses(self) -> DataFrame:
         """The calls to the source that have not been landed yet."""
-        return self._spread(self._read("api_responses", schemas.RESPONSES), "fetch_id")
+        return self._read_payloads("api_responses", schemas.RESPONSES)
 
     @property
     def snapshots(self) -> DataFrame:
         """The landed bronze objects."""
-        return self._spread(self._read("bronze_snapshots", schemas.SNAPSHOTS), "object_name")
+        return self._read_payloads("bronze_snapshots", schemas.SNAPSHOTS)
 
     @property
     def documents(self) -> DataFrame:
@@ -74,11 +77,12 @@ class Extract:
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self._spark.read.schema(schema).parquet(self._locate(table))
 
-    def _spread(self, rows: DataFrame, key: str) -> DataFrame:
+    def _read_payloads(self, table: str, schema: StructType) -> DataFrame:
         """Use every core for a table of payloads that is too small to be split by its file size.
 
         JSON shrinks some fortyfold in Parquet, so a few megabytes are much parsing. A table with
         enough splits of its own is not shuffled.
         """
-        cores = self._spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+        rows, cores = self._read(table, schema), self._spark.sparkContext.defaultParallelism
+        is_small = Folder(self._spark, self._locate(table)).size() < cores * _BYTES_PER_CORE
+        return rows.repartition(cores) if is_small else rows

@@ -1,5 +1,7 @@
 """Small file operations on whatever file system Spark reads a location from."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -71,12 +73,26 @@ class Folder:
         """Move a file or folder and tell whether the file system did so."""
         return self._fs.rename(self._path(name), self._path(new_name))
 
-    def create_temporary(self, name: str) -> None:
-        """Make a new folder that is removed again when this application ends."""
-        if self.exists(name):
-            raise FileExistsError(self.locate(name))
-        self.create(name)
-        self._fs.deleteOnExit(self._path(name))
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._fs.getContentSummary(self._path("")).getLength()
 
     def _path(self, name: str):
         return self._path_class(self.locate(name))
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside ``parent`` that goes when the application ends.
+
+    It is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._path(""))
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._path(""), True)
+        self._fs.cancelDeleteOnExit(self._path(""))

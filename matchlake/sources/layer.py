@@ -182,6 +182,23 @@ class Layer:
         """The newest rows of one table."""
         return self.current().read(table)
 
+    def unused_files(self, versions: int = 2) -> list[str]:
+        """The layer's own files that neither the newest ``versions`` nor a running writer needs."""
+        if versions < 1:
+            raise ValueError("The newest version is always needed")
+        newest = self.current().number
+        kept = map(self.version, range(max(newest - versions, 0) + 1, newest + 1))
+        needed = {name for v in kept for table in v.tables for name in v.files(table)}
+        # A folder is named after the release it was written for; a later one may be in progress.
+        return sorted(
+            location
+            for table in self.schemas
+            if self.folder.exists(table)
+            for location in self.folder.data_files(table)
+            if location < self.folder.locate(f"{table}/{newest + 1:010d}")
+            and location not in needed
+        )
+
     def create(self) -> Version:
         """Create the absent tables, empty, and leave the others alone."""
         return self.update(lambda draft: None)

@@ -84,7 +84,7 @@ class BronzeFolder:
 
 
 def _object_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that writes objects. It is self-contained, so executors need not import this package.
+    """The task that writes objects; self-contained, so executors need not import this package.
 
     A file gets its name only when it is complete. Readers never see half an object, and a task
     that is run again just writes the same objects again.

@@ -3,16 +3,21 @@
 Everything goes below the folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.sources.folders import Folder
+from matchlake.sources.folders import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -26,17 +31,27 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_location(spark: SparkSession, purpose: str) -> str:
-    """An unused location on shared storage that lasts until the application ends."""
-    folder = _application_folder(spark.sparkContext.applicationId, shared_root(spark))
-    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
+    """An unused location on shared storage that lasts until the scope or the application ends."""
+    application_id = spark.sparkContext.applicationId
+    folder = _scope.get() or _application_folder(application_id, shared_root(spark))
+    return folder.locate(f"{purpose}-{uuid.uuid4().hex}")
 
 
 @functools.cache
-def _application_folder(application_id: str, root: str) -> str:
-    shared = Folder(SparkSession.active(), root)
-    name = f"matchlake-{application_id}-{uuid.uuid4().hex[:8]}"
-    shared.create_temporary(name)
-    return shared.locate(name)
+def _application_folder(application_id: str, root: str) -> TemporaryFolder:
+    return TemporaryFolder(SparkSession.active(), root, f"matchlake-{application_id}")
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends, so that a long job does not leak."""
+    folder = TemporaryFolder(spark, shared_root(spark), "matchlake-scope")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -53,5 +68,5 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint; the lighter choice for the narrow state of a loop."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(new_location(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
     return rows.checkpoint()

@@ -69,7 +69,7 @@ class Warehouse:
             layer.create()
 
     def adopt(self, **locations: str) -> None:
-        """Start empty tables from existing Parquet data, given by table name, without copying it."""
+        """Start empty tables from existing Parquet data, by table name, without copying it."""
 
         def take_over(draft: Draft) -> None:
             for table in locations.keys() & draft.tables.keys():

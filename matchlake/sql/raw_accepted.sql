@@ -6,11 +6,11 @@ raw_rows AS (
            f['homeTeam.name'] AS home_team_name, f['awayTeam.name'] AS away_team_name,
            match_clock AS match_date, f['status'] AS match_status, doc::VARCHAR AS raw_json
     FROM parsed
-    WHERE f['utcDate'] IS NOT NULL
+    WHERE (doc ->> 'utcDate') IS NOT NULL
       AND object_name NOT IN (
           SELECT object_name FROM parsed
           WHERE doc IS NULL
-             OR f['utcDate'] IS NOT NULL AND (match_id IS NULL OR match_clock IS NULL))),
+             OR (doc ->> 'utcDate') IS NOT NULL AND (match_id IS NULL OR match_clock IS NULL))),
 inserted AS (
     SELECT (SELECT coalesce(max(id), 0) FROM stored_raw_matches)
                + row_number() OVER (ORDER BY object_name, pos) AS id, *

@@ -45,6 +45,8 @@ def start_raw_load(
     return schedule.for_each_batch(snapshots, lambda batch: load_raw(warehouse, batch, clock()))
 
 
-def start_team_load(warehouse: Warehouse, documents: DataFrame, schedule: Schedule) -> StreamingQuery:
+def start_team_load(
+    warehouse: Warehouse, documents: DataFrame, schedule: Schedule
+) -> StreamingQuery:
     """Merge the sides of each batch of typed documents into the team table, in any order."""
     return schedule.for_each_batch(documents, lambda batch: load_teams(warehouse, batch))

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from matchlake import schemas
 from matchlake.functions.columns import named
 from matchlake.functions.documents import fault, flat
 from matchlake.functions.scoring import FINISHED
 from matchlake.functions.times import HOUR, instant, micros_between, seconds_between, utc_day
 from matchlake.operators.merge import top_per_key
 from matchlake.plans.documents import tracked
-from matchlake.schemas import BIGINT, INSTANT, INT, STRING, record
+from matchlake.schemas import BIGINT, DATE, DOUBLE, INSTANT, INT, STRING, record
 from matchlake.sources.folders import Folder
 from matchlake.sources.layer import Layer, no_rows
 from matchlake.sources.scratch import checkpoint
@@ -96,7 +95,7 @@ class FeedVolume(_LiveTable):
         "late": f"count_if({micros_between('snapshot_ts', 'landed_at')} > {HOUR})",
         "faulty": f"count({fault()})",
     }
-    schema = record(snapshot_day=schemas.DATE, competition_id=BIGINT, **dict.fromkeys(_COUNTS, BIGINT))
+    schema = record(snapshot_day=DATE, competition_id=BIGINT, **dict.fromkeys(_COUNTS, BIGINT))
 
     def start(self, documents: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of typed documents. A row delivered again counts again."""
@@ -114,14 +113,16 @@ class FetchHealth(_LiveTable):
         calls=BIGINT,
         failed=BIGINT,
         throttled=BIGINT,
-        failure_rate=schemas.DOUBLE,
+        failure_rate=DOUBLE,
         body_bytes=BIGINT,
     )
 
     def start(self, responses: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of responses. A row delivered again counts once."""
         calls = first_deliveries(
-            responses.selectExpr("fetch_id", "fetched_at", "http_status", "octet_length(body) AS size")
+            responses.selectExpr(
+                "fetch_id", "fetched_at", "http_status", "octet_length(body) AS size"
+            )
         )
         totals = calls.groupBy(F.window("fetched_at", "24 hours", "6 hours")).agg(
             *named(
@@ -131,7 +132,9 @@ class FetchHealth(_LiveTable):
                 body_bytes="coalesce(sum(if(http_status = 200, size, 0)), 0)",
             )
         )
-        rates = totals.selectExpr("*", "window.start AS window_start", "failed / calls AS failure_rate")
+        rates = totals.selectExpr(
+            "*", "window.start AS window_start", "failed / calls AS failure_rate"
+        )
         return self._keep_totals(rates.select(*self.schema.names), schedule)
 
 
@@ -166,7 +169,9 @@ class ResultLatency(_LiveTable):
         )
 
         def write(batch: DataFrame) -> None:
-            self._layer.update(lambda draft: draft.merge(self.name, batch, self.keys, self._earliest))
+            self._layer.update(
+                lambda draft: draft.merge(self.name, batch, self.keys, self._earliest)
+            )
 
         return schedule.for_each_batch(sightings, write)
 

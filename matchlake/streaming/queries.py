@@ -32,12 +32,13 @@ def stream_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     warehouse = extract.warehouse(RAW_MATCHES)
     play_back(extract.snapshots, _BY_NAME, partial(loads.start_raw_load, warehouse))
-    appended = warehouse.table(RAW_MATCHES).join(extract.raw_matches.select("id"), "id", "left_anti")
+    stored_ids = extract.raw_matches.select("id")
+    appended = warehouse.table(RAW_MATCHES).join(stored_ids, "id", "left_anti")
     return appended.drop("raw_json", "inserted_at")
 
 
 def stream_team_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the team table current from a stream of documents; each team and when it was last seen."""
+    """Keep the team table current from a stream of documents, with when each was last seen."""
     extract = Extract(spark, data_dir)
     warehouse = extract.warehouse(SILVER_TEAMS)
     play_back(extract.documents, _AS_LANDED, partial(loads.start_team_load, warehouse))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchlake.sources.folders import Folder
-from matchlake.sources.scratch import new_location
+from matchlake.sources.scratch import new_location, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -31,9 +31,13 @@ class Schedule:
     def for_each_batch(
         self, stream: DataFrame, apply: Callable[[DataFrame], object], mode: str = "append"
     ) -> StreamingQuery:
-        """Start calling ``apply`` on each batch of ``stream``."""
-        writer = self.writer(stream).outputMode(mode)
-        return writer.foreachBatch(lambda batch, batch_id: apply(batch)).start()
+        """Start calling ``apply`` on each batch of ``stream``, with scratch space per batch."""
+
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                apply(batch)
+
+        return self.writer(stream).outputMode(mode).foreachBatch(run_batch).start()
 
 
 def play_back(

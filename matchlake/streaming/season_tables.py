@@ -8,7 +8,7 @@ from matchlake import schemas
 from matchlake.analytics.results import TABLE_LINE, TABLE_ORDER, season_sides
 from matchlake.functions.columns import named
 from matchlake.functions.scoring import SEASON
-from matchlake.operators.merge import ARRIVAL
+from matchlake.operators.merge import ARRIVAL, rows_for
 from matchlake.operators.ordered import Groups
 from matchlake.operators.skew import attach
 from matchlake.plans.documents import latest_versions
@@ -71,7 +71,7 @@ class SeasonTables:
         version = f"struct({', '.join(_SCHEMAS[_MATCHES].names)})"
 
         def count(draft: Draft) -> None:
-            counted = draft.read(_MATCHES, bookkeeping=True)
+            counted = rows_for(draft.read(_MATCHES, bookkeeping=True), documents, "match_id")
             changes = materialize(
                 counted.selectExpr("match_id", f"{version} AS old")
                 .join(latest.selectExpr("match_id", f"{version} AS new"), "match_id", "right")

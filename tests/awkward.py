@@ -111,7 +111,9 @@ class _Dice(random.Random):
 
     def moment(self, days):
         return START + timedelta(
-            days=self.choice(days), hours=self.pick(0, 0, 23), microseconds=self.pick(0, 0, 1, 999_999)
+            days=self.choice(days),
+            hours=self.pick(0, 0, 23),
+            microseconds=self.pick(0, 0, 1, 999_999),
         )
 
     def stored_team(self, team_id):
@@ -168,7 +170,7 @@ class _Dice(random.Random):
         team = {
             "id": 0 if self.random() < trouble else self.team_id(),
             "name": self.maybe(self.choice(NAMES[:3] * 9 + NAMES), trouble),
-            **{name: self.pick("x", "y", "", None, None) for name in ("short_name", "tla", "crest")},
+            **{key: self.pick("x", "y", "", None, None) for key in ("short_name", "tla", "crest")},
         }
         return self.maybe(team, 0.05)
 
@@ -211,7 +213,8 @@ class _Dice(random.Random):
                 if self.random() < 0.4:
                     document = last_seen.get(document["match_id"], document)
                 last_seen[document["match_id"]] = document
-                rows.append({"snapshot_ts": snapshot_ts, "pos": pos, "landed_at": landed_at} | document)
+                place = {"snapshot_ts": snapshot_ts, "pos": pos, "landed_at": landed_at}
+                rows.append(place | document)
         return self.with_repeats(rows)
 
     def as_sent(self, value):
@@ -229,7 +232,8 @@ class _Dice(random.Random):
     def payload(self):
         if self.random() < 0.25:
             return self.choice(BROKEN_PAYLOADS)
-        note = {"Note": self.pick(None, "é", {"a": [[{"b": {"c": [1, {"d": None}]}}] * 2], "A": {}})}
+        deep = {"a": [[{"b": {"c": [1, {"d": None}]}}] * 2], "A": {}}
+        note = {"Note": self.pick(None, "é", deep)}
         documents = [self.document(trouble=0.01) | note for _ in range(self.randrange(7))]
         return json.dumps({"matches": [self.as_sent(document) for document in documents]}, indent=2)
 

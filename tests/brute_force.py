@@ -15,7 +15,7 @@ def components(nodes, links):
 
 
 def within(a, b, edits):
-    """Whether ``edits`` insertions, deletions and substitutions can turn one text into the other."""
+    """Whether so many insertions, deletions and substitutions turn one text into the other."""
     shared = len(os.path.commonprefix([a, b]))
     a, b = a[shared:], b[shared:]
     if a == b or edits == 0:

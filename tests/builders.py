@@ -58,10 +58,11 @@ def match(match_id, home=1, away=2, score=(1, 0), status="FINISHED", **fields):
 
 def snapshot(day, content):
     """The snapshot of a day in September 2025, from a list of documents or a ready payload."""
+    is_ready = isinstance(content, str)
     return {
         "object_name": f"bronze/matches/matches_202509{day:02d}T020000Z.json",
         "landed_at": utc(2025, 9, day, 2),
-        "payload": content if isinstance(content, str) else json.dumps({"matches": content}, indent=4),
+        "payload": content if is_ready else json.dumps({"matches": content}, indent=4),
     }
 
 
@@ -87,8 +88,9 @@ def result(match_id, home, away, score=(1, 0), **columns):
 
 def played_results(folder):
     """The results of an extract as (match, home id, away id, home goals, away goals)."""
+    score = ("full_time_home", "full_time_away")
     return [
-        (m, m["home_team_id"], m["away_team_id"], m["full_time_home"] or 0, m["full_time_away"] or 0)
+        (m, m["home_team_id"], m["away_team_id"], *(m[goals] or 0 for goals in score))
         for m in read_records(folder, "stored_matches")
         if m["match_status"] == "FINISHED"
         and None not in (m["home_team_id"], m["away_team_id"])

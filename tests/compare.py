@@ -35,7 +35,8 @@ def assert_same_rows(frame, expected: pa.Table):
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_rows(actual), _rows(expected)):
         if got != wanted:
-            assert got == [pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted]
+            close = [pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted]
+            assert got == close
 
 
 def _columns(table):
@@ -45,7 +46,8 @@ def _columns(table):
 def _rows(table):
     columns = []
     for name, column in zip(table.column_names, table.columns):
-        values = (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
+        is_time = pa.types.is_timestamp(column.type)
+        values = (column.cast(pa.int64()) if is_time else column).to_pylist()
         if name in JSON_COLUMNS:
             values = [text and json.dumps(json.loads(text), sort_keys=True) for text in values]
         columns.append(values)

@@ -38,6 +38,7 @@ def test_jobs_and_upkeep(spark, data_root, tmp_path, run):
         ("replay", *warehouse, *lake),
         ("archive", *lake, "--to", tmp_path / "archive"),
         ("export", *warehouse, "--to", tmp_path / "export"),
+        ("unused", *warehouse, "--keep", 1),
         ("audit", *warehouse),
     ):
         assert run(*command) == 0, command

@@ -111,8 +111,26 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
     ]
 
 
+def test_a_snapshot_that_takes_back_results_is_flagged(spark):
+    documents = [
+        {
+            "snapshot_ts": utc(2026, 1, day),
+            "pos": match_id,
+            "match_id": match_id,
+            "status": "FINISHED" if match_id <= day != 20 else "TIMED",
+        }
+        for day in range(1, 31)
+        for match_id in range(1, 100)
+    ]
+    measured = anomalies.measure_snapshots(frame(spark, schemas.DOCUMENTS, documents))
+    flagged = anomalies.flag_anomalies(measured, anomalies.learn_normal(measured))
+    assert rows(flagged.where("is_anomaly"), "snapshot_ts", "reasons") == [
+        (utc(2026, 1, 20), "revisions")
+    ]
+
+
 def test_every_snapshot_is_scored_and_few_are_flagged(spark, any_extract):
     scored = rows(queries.feed_anomaly_detection(spark, any_extract), "snapshot_ts", "is_anomaly")
-    delivered = {document["snapshot_ts"] for document in read_records(any_extract, "match_documents")}
+    delivered = {row["snapshot_ts"] for row in read_records(any_extract, "match_documents")}
     assert [snapshot_ts for snapshot_ts, _ in scored] == sorted(delivered)
     assert sum(flag for _, flag in scored) <= 0.1 * len(scored)

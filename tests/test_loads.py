@@ -11,8 +11,9 @@ from matchlake.plans import queries
 from matchlake.plans.daily import replay, run_daily
 from matchlake.plans.details import backfill_details
 from matchlake.plans.gold import full_table, refresh_gold
-from matchlake.plans.raw import load_raw
-from matchlake.plans.silver import load_documents, load_silver
+from matchlake.plans.raw import RAW_RULES, load_raw
+from matchlake.plans.silver import load_documents, load_silver, silver_rules
+from matchlake.plans.snapshots import screen
 from matchlake.quality.integrity import audit_warehouse
 from matchlake.session import concurrently
 from matchlake.sources.objects import BronzeFolder
@@ -69,6 +70,26 @@ def test_a_raw_rerun_changes_nothing(spark, warehouse):
     assert rows(warehouse.table("raw_matches")) == before
 
 
+@pytest.mark.parametrize(
+    "flaw, silver, raw",
+    [
+        ({"id": None}, "LOADED", "REJECTED"),
+        ({"id": "8"}, "LOADED", "LOADED"),
+        ({"utcDate": None}, "REJECTED", "LOADED"),
+        ({"utcDate": {"day": 1}}, "REJECTED", "REJECTED"),
+        ({"utcDate": "2025-02-30", "competition": None}, "LOADED", "REJECTED"),
+        ({"lastUpdated": ""}, "LOADED", "LOADED"),
+        ({"homeTeam": team(0)}, "REJECTED", "LOADED"),
+        ({"awayTeam": team(2, name=None)}, "REJECTED", "LOADED"),
+        ({"matchday": "two"}, "REJECTED", "LOADED"),
+    ],
+)
+def test_each_load_has_its_own_reasons_to_reject(spark, flaw, silver, raw):
+    feed = snapshots(spark, {1: [match(7), match(8) | flaw]})
+    outcomes = [screen(feed, rules).first().outcome for rules in (silver_rules(), RAW_RULES)]
+    assert outcomes == [silver, raw]
+
+
 def test_a_late_older_snapshot_only_fills_gaps(spark, warehouse):
     newer = match(7, team(1, name="New", tla="NEW"), None, score=None)
     older = match(7, team(1, name="Old", tla="OLD", crest="old.png"), None, score=(4, 4))
@@ -88,7 +109,8 @@ def test_a_replaced_object_wins_over_its_earlier_content(spark, warehouse):
 
 def test_another_competition_can_be_tracked(spark, warehouse):
     other = match(8, competition={"id": 1, "code": "O'DD"})
-    replay(warehouse, snapshots(spark, {1: [match(7, utcDate=None), other]}), MONDAY, Competition("O'DD", 5))
+    feed = snapshots(spark, {1: [match(7, utcDate=None), other]})
+    replay(warehouse, feed, MONDAY, Competition("O'DD", 5))
     assert rows(warehouse.table("silver_matches"), "match_id") == [(8,)]
     assert rows(warehouse.table("gold_league_standings"), "competition_id") == [(5,), (5,)]
 
@@ -96,7 +118,8 @@ def test_another_competition_can_be_tracked(spark, warehouse):
 def test_a_team_against_itself_and_against_nobody(spark, warehouse):
     feed = snapshots(spark, {1: [match(7, 1, 1, (1, 2)), match(8, 2, None, (2, None))]})
     table = full_table(replay(warehouse, feed, MONDAY).gold)
-    assert rows(table, "team_id", "matches_played", "wins", "losses", "goal_difference", "points") == [
+    columns = ("team_id", "matches_played", "wins", "losses", "goal_difference", "points")
+    assert rows(table, *columns) == [
         (1, 1, 1, 1, -1, 3),
         (2, 1, 1, 0, 2, 3),
     ]
@@ -122,7 +145,7 @@ def test_faulty_typed_documents_are_quarantined_alone(spark, warehouse):
     assert json.loads(raw_json)["utcDate"] == "2025-08-15"
 
 
-def test_a_failed_silver_load_leaves_both_tables_and_starts_no_gold(spark, warehouse, failing_writes):
+def test_a_failed_silver_load_changes_no_table(spark, warehouse, failing_writes):
     replay(warehouse, snapshots(spark, {1: [match(7)]}), MONDAY)
     feed = snapshots(spark, {2: [match(8, 3, 4)]})
     with failing_writes("silver_matches"), pytest.raises(OSError):
@@ -140,7 +163,8 @@ def test_a_failure_between_the_gold_writes_leaves_the_old_pair(spark, warehouse,
 
     def seen():
         tables = ("gold_team_stats", "gold_league_standings")
-        return {r for t in tables for r in rows(warehouse.table(t), "matches_played", "last_updated")}
+        columns = ("matches_played", "last_updated")
+        return {row for table in tables for row in rows(warehouse.table(table), *columns)}
 
     with failing_writes("gold_league_standings"), pytest.raises(OSError):
         refresh_gold(warehouse, TUESDAY)

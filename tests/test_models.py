@@ -36,7 +36,8 @@ def new_fixture_ids(folder):
     return sorted(
         m["match_id"]
         for m in read_records(folder, "stored_matches")
-        if m["match_date"] >= NEW_SEASON and len({m["home_team_id"], m["away_team_id"]} - {None}) == 2
+        if m["match_date"] >= NEW_SEASON
+        and len({m["home_team_id"], m["away_team_id"]} - {None}) == 2
     )
 
 
@@ -47,7 +48,8 @@ def season_totals(folder):
         season = match["competition_id"], match["season_id"]
         for team, lead in ((home, home_goals - away_goals), (away, away_goals - home_goals)):
             if None not in season:
-                points, is_later = 3 if lead > 0 else int(lead == 0), match["match_date"] >= MID_SEASON
+                points = 3 if lead > 0 else int(lead == 0)
+                is_later = match["match_date"] >= MID_SEASON
                 known[(*season, team)] += 0 if is_later else points
                 remaining[(*season, team)] += is_later
                 final[(*season, team)] += points
@@ -69,7 +71,8 @@ def test_every_new_fixture_gets_proper_chances(spark, any_extract):
 def test_forecasts_stay_within_reach(spark, any_extract):
     known, remaining, _ = season_totals(any_extract)
     forecast = rows(queries.season_points_forecast(spark, any_extract))
-    assert [row[:5] for row in forecast] == [(*k, known[k], remaining[k]) for k in sorted(remaining)]
+    expected = [(*key, known[key], remaining[key]) for key in sorted(remaining)]
+    assert [row[:5] for row in forecast] == expected
     assert all(points <= total <= points + 3 * left for *_, points, left, total in forecast)
 
 
@@ -86,7 +89,7 @@ def test_chances_beat_the_outcome_shares(spark, sample):
     shares = np.bincount(np.sign(earlier[:, 1] - earlier[:, 0]) + 1) / len(earlier)
     outcomes = {match_id: np.sign(away - home) + 1 for match_id, (home, away) in later.items()}
     predicted = {row[0]: row[1:] for row in rows(queries.match_outcome_model(spark, sample))}
-    loss = -np.mean(np.log([predicted[match_id][outcome] for match_id, outcome in outcomes.items()]))
+    loss = -np.mean(np.log([predicted[key][outcome] for key, outcome in outcomes.items()]))
     assert loss <= 0.99 * -np.mean(np.log(shares[list(outcomes.values())]))
 
 
@@ -119,7 +122,11 @@ def test_a_saved_model_predicts_and_is_evaluated(spark, tmp_path):
     strengths = frame(spark, "team_id BIGINT, attack DOUBLE, defence DOUBLE", [(1, 2.0, 0.5)])
     GoalRates(1.5, 1.0, strengths).save(str(tmp_path))
     model = GoalRates.load(spark, str(tmp_path))
-    played = [result(1, 1, 2, (1, 1)), result(2, 1, 2, (3, 1)), result(3, 1, 2, (3, 0), match_date=NEW_SEASON)]
+    played = [
+        result(1, 1, 2, (1, 1)),
+        result(2, 1, 2, (3, 1)),
+        result(3, 1, 2, (3, 0), match_date=NEW_SEASON),
+    ]
     matches = frame(spark, schemas.MATCHES, played)
     fixtures = forecasts.fixtures_from(matches, NEW_SEASON)
 
@@ -129,7 +136,7 @@ def test_a_saved_model_predicts_and_is_evaluated(spark, tmp_path):
     def poisson(mean, count):
         return math.exp(-mean) * mean**count / math.factorial(count)
 
-    home_win = sum(poisson(3, home) * poisson(0.5, away) for home in range(40) for away in range(home))
+    home_win = sum(poisson(3, h) * poisson(0.5, a) for h in range(40) for a in range(h))
     loss = evaluation.outcome_loss(forecasts.outcome_chances(model, fixtures), matches, NEW_SEASON)
     assert loss.model == pytest.approx(-math.log(0.99 * home_win + 0.01 / 3))
     assert loss.baseline == pytest.approx(math.log(2))

@@ -81,7 +81,8 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     found = connected_components(
         frame(spark, "node BIGINT", zip(nodes)), frame(spark, "a BIGINT, b BIGINT", links * 2)
     )
-    assert rows(found) == [(n, min(group), len(group)) for n, group in components(nodes, links).items()]
+    groups = components(nodes, links)
+    assert rows(found) == [(node, min(group), len(group)) for node, group in groups.items()]
 
 
 def mutations(dice, text, count):

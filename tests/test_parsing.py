@@ -6,6 +6,7 @@ The documents are made up for the tests and corrupted on purpose.
 import copy
 import itertools
 import json
+import random
 import re
 from datetime import datetime, timezone
 
@@ -36,8 +37,9 @@ def read_time(text):
 
 
 def test_time_text(spark):
-    dates = ("2026-03-08", "2024-02-29", "2025-02-29", "1500-01-01", "0000-01-01", "2025", "2025-1-1")
-    clocks = ("", "T02:30", " 23:59:59", "T00:00:00.5", "T01:02:03.1234567", "T23:59:60", "t10:00", "T10")
+    dates = "2026-03-08 2024-02-29 2025-02-29 1500-01-01 0000-01-01 2025 2025-1-1".split()
+    clocks = ("", "T02:30", " 23:59:59", "T00:00:00.5")
+    clocks += ("T01:02:03.1234567", "T23:59:60", "t10:00", "T10")
     zones = ("", "Z", "z", "+02:00", "-18:00", "+18:01", "+01:60", "+0200", " ", "\n")
     texts = ["".join(parts) for parts in itertools.product(dates, clocks, zones)]
     parsed = frame(spark, "t STRING", zip(texts)).selectExpr(
@@ -81,6 +83,33 @@ def test_only_objects_in_a_readable_payload_are_documents(spark):
     assert dict(rows(opened, "payload", "texts")) == listed | dict.fromkeys(unreadable)
 
 
+def test_randomly_damaged_payloads(spark):
+    dice = random.Random(5)
+    whole = '{"a": [1.5, {"b": "x\\n"}], "matches": [{"id": -1, "c": [true]}, "{", null], "d": {}}'
+    expected = {}
+    for _ in range(20_000):
+        letters = list(whole)
+        for _ in range(dice.randrange(1, 4)):
+            at = dice.randrange(len(letters) + 1)
+            inserted = dice.choices('{}[]",:0e\\ \t\'', k=dice.randrange(2))
+            letters[at : at + dice.randrange(3)] = inserted
+        payload = "".join(letters)
+        try:
+            value = json.loads(payload)
+        except ValueError:
+            expected[payload] = False, None
+            continue
+        listed = value.get("matches", []) if isinstance(value, dict) else None
+        objects = [isinstance(item, dict) for item in listed] if isinstance(listed, list) else None
+        expected[payload] = True, objects
+    opened = open_snapshots(frame(spark, "payload STRING", zip(expected))).selectExpr(
+        "payload",
+        f"{is_valid('payload')} AS valid",
+        "transform(texts, t -> t IS NOT NULL) AS objects",
+    )
+    assert [row for row in rows(opened) if row[1:] != expected[row[0]]] == []
+
+
 def read_value(value, kind):
     """A JSON value in a declared type, and whether anything in it was mistyped."""
     if value is None:
@@ -106,7 +135,9 @@ def read_value(value, kind):
 
 def places(value, path=()):
     """The path of every value inside a JSON value."""
-    keys = value if isinstance(value, dict) else range(len(value)) if isinstance(value, list) else ()
+    if not isinstance(value, (dict, list)):
+        return
+    keys = value if isinstance(value, dict) else range(len(value))
     for key in keys:
         yield (*path, key)
         yield from places(value[key], (*path, key))
@@ -128,7 +159,9 @@ def test_every_field_with_every_kind_of_value(spark, referees_first):
     scalars = [None, 5, -5, "5", " 5", "5.0", 2.0, 2.5, True, "", "x", 2**31, 2**63, "{}", "[1]"]
     containers = [{}, [], {"id": 9}, [{"id": 9}], [1, {"id": 9}], [[{"id": 9}]], [None], ["id", 9]]
     documents = [
-        with_value(document, path, value) for path in places(document) for value in scalars + containers
+        with_value(document, path, value)
+        for path in places(document)
+        for value in scalars + containers
     ]
     typed = explode_documents(snapshots(spark, {1: documents})).orderBy("pos").toArrow().to_pylist()
     assert len(typed) == len(documents)

@@ -7,15 +7,17 @@ from matchlake.analytics import competitions, teams
 from matchlake.feed import history
 from matchlake.operators.merge import last_arrivals
 from matchlake.operators.skew import attach
-from matchlake.plans import gold, silver, snapshots
+from matchlake.plans import gold, snapshots
 from matchlake.plans.documents import with_arrival
+from matchlake.plans.silver import silver_rules
 from matchlake.quality.incoming import rejection_losses
 from matchlake.sources.extract import Extract
 
 
 @pytest.fixture
 def extract(spark, data_root, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.maxMetadataStringLength": 999})
     return Extract(spark, str(data_root / "sf0.001"))
 
 
@@ -43,8 +45,8 @@ def test_gold_reads_five_columns_of_the_finished_matches(extract, plan):
 @pytest.mark.parametrize(
     "job, shuffles",
     [
-        (lambda feed: snapshots.screen(feed, silver.silver_rules()), 0),
-        (lambda feed: snapshots.accepted_documents(snapshots.screen(feed, silver.silver_rules())), 0),
+        (lambda feed: snapshots.screen(feed, silver_rules()), 0),
+        (lambda feed: snapshots.accepted_documents(snapshots.screen(feed, silver_rules())), 0),
         (snapshots.documents_as_json, 0),
         (snapshots.unreadable_snapshots, 0),
         (rejection_losses, 1),
@@ -61,7 +63,8 @@ def test_payloads_are_parsed_once_inside_the_jvm(spark, data_root, plan, job, sh
 def test_versions_and_top_lists_are_cut_before_the_shuffle(extract, plan):
     latest = last_arrivals(with_arrival(extract.documents), "match_id")
     assert "row_number(), 1, Partial" in plan(latest)
-    assert "row_number(), 3, Partial" in plan(competitions.biggest_wins(extract.teams, extract.matches))
+    widest = competitions.biggest_wins(extract.teams, extract.matches)
+    assert "row_number(), 3, Partial" in plan(widest)
 
 
 def test_ordered_passes_share_one_shuffle_when_no_key_is_hot(extract, plan):

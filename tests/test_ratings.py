@@ -28,7 +28,8 @@ def test_elo_ratings(spark, any_extract):
     for month, games in sorted(months.items()):
         surprises = defaultdict(list)
         for team, opponent, score in games:
-            surprises[team].append(score - 1 / (1 + 10 ** ((rating[opponent] - rating[team]) / 400)))
+            gap = rating[opponent] - rating[team]
+            surprises[team].append(score - 1 / (1 + 10 ** (gap / 400)))
         for team, values in surprises.items():
             rating[team] += 40 * np.mean(values)
             expected.append((team, month, len(values), pytest.approx(rating[team], rel=1e-12)))

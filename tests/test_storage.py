@@ -11,12 +11,13 @@ from pyspark.errors import PythonException
 from matchlake import schemas
 from matchlake.plans.archive import Archive, ArchiveMismatchError
 from matchlake.plans.silver import load_silver
+from matchlake.session import concurrently
 from matchlake.sources.csv_export import CsvExport
 from matchlake.sources.folders import Folder
 from matchlake.sources.layer import ConcurrentUpdateError, Draft, Layer
 from matchlake.sources.objects import BronzeFolder
 from matchlake.sources.releases import latest_release, try_release
-from matchlake.sources.scratch import new_location, shared_root
+from matchlake.sources.scratch import materialize, new_location, scratch_scope, shared_root
 from tests.builders import MONDAY, frame, match, rows, snapshots, utc
 
 PAIRS = schemas.record(key=schemas.BIGINT, value=schemas.STRING)
@@ -88,6 +89,17 @@ def test_compaction_keeps_the_rows_in_fewer_files(layer):
     assert rows(compacted.read("pairs")) == [(0, "a"), (1, "a"), (2, "a")]
 
 
+def test_unused_files_are_those_of_old_versions_and_failed_writers(spark, layer):
+    def replace(draft):
+        draft.replace("pairs", frame(spark, PAIRS, [(draft.number, "a")]))
+
+    abandoned, running = Draft(layer, 1, {}), Draft(layer, 4, {})
+    replace(abandoned)
+    first, _, _ = (layer.update(replace) for _ in range(3))
+    replace(running)
+    assert layer.unused_files(versions=2) == sorted(abandoned.files("pairs") + first.files("pairs"))
+
+
 def test_a_copied_layer_reads_its_own_files(spark, layer, tmp_path):
     append(layer, (1, "a"))
     shutil.copytree(tmp_path / "a layer+%", tmp_path / "elsewhere")
@@ -104,7 +116,8 @@ def test_a_table_with_data_cannot_adopt_other_data(spark, warehouse, awkward):
 
 def test_tables_are_readable_in_sql_after_merges(spark, warehouse, as_if_large):
     for day in (1, 2):
-        load_silver(warehouse, snapshots(spark, {day: [match(day), match(9, score=(day, 0))]}), MONDAY)
+        feed = snapshots(spark, {day: [match(day), match(9, score=(day, 0))]})
+        load_silver(warehouse, feed, MONDAY)
     warehouse.register("merged")
     assert rows(spark.sql("SELECT * FROM merged.silver_matches")) == rows(
         warehouse.table("silver_matches")
@@ -131,7 +144,11 @@ def test_an_object_name_cannot_leave_the_lake(spark, tmp_path):
 
 def test_the_archive_holds_each_object_once_in_its_latest_form(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
-    first = [("a", utc(2026, 1, 1, 23), "x"), ("b", utc(2026, 1, 1), ""), ("c", utc(2026, 1, 2), "x")]
+    first = [
+        ("a", utc(2026, 1, 1, 23), "x"),
+        ("b", utc(2026, 1, 1), ""),
+        ("c", utc(2026, 1, 2), "x"),
+    ]
     for _ in range(2):
         archive.add(frame(spark, schemas.SNAPSHOTS, first))
     assert rows(archive.read()) == first
@@ -157,7 +174,9 @@ def test_an_archive_that_does_not_restore_is_not_published(spark, tmp_path, monk
 
 
 def test_an_export_replaces_the_earlier_one_and_keeps_every_value(spark, tmp_path):
-    texts = [None, "", " ", '""', '"', "\\", '\\"', "a,b", "\r", "\n", "\r\n", "\ta ", "#", "\\N", "é🦊"]
+    texts = [None, "", " ", '""', '"', "\\", '\\"', "a,b", "\r", "\n", "\r\n"]
+    texts += ["\ta ", "#", "\\N", "é🦊"]
+    texts += ["\0", "a\0b", "\ufeff", "\u2028", '"a', 'a"', '" "', 'a\n"', "\n\n", "a\\,"]
     values = [(i, text, utc(2026, 3, 8, 10, 0, 0, i), text, 2026) for i, text in enumerate(texts)]
     schema = "id INT, inner STRING, at TIMESTAMP, last STRING, year INT"
     export = CsvExport(spark, str(tmp_path))
@@ -174,6 +193,15 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert new_location(spark, "x").startswith(Folder(spark, shared_root(spark)).uri)
 
 
+def test_a_scope_removes_only_its_own_results(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [inside] = concurrently(spark, lambda: materialize(spark.range(3)))
+        assert inside.count() == 3
+    assert not Folder(spark, inside.inputFiles()[0]).exists()
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
