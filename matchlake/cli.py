@@ -34,11 +34,15 @@ def _competition(text: str) -> Competition | None:
     if text == "all":
         return None
     code, _, number = text.rpartition(":")
+    if not code or not number.isdigit():
+        raise argparse.ArgumentTypeError(f"expected CODE:ID or 'all', got {text!r}")
     return Competition(code, int(number))
 
 
 def _assignment(text: str) -> tuple[str, str]:
-    key, value = text.split("=", 1)
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
     return key, value
 
 
@@ -112,7 +116,7 @@ def _silver(spark: SparkSession, args: Arguments) -> None:
 @_command("gold", "--warehouse", "--competition", "--idle-points", "--run-time")
 def _gold(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the team statistics and the league table."""
-    warehouse, label = Warehouse(spark, args.warehouse), (args.competition or TRACKED).id
+    warehouse, label = _existing(spark, args), (args.competition or TRACKED).id
     published = gold.refresh_gold(warehouse, _run_time(args), label, args.idle_points)
     _show(gold.layer_counts(warehouse.silver.current(), published))
 
@@ -165,7 +169,7 @@ def _stream_raw(spark: SparkSession, args: Arguments) -> None:
 @_command("audit", "--warehouse")
 def _audit(spark: SparkSession, args: Arguments) -> int:
     """Check keys, required values and that gold agrees with silver; fail if anything is off."""
-    checks = audit_warehouse(Warehouse(spark, args.warehouse)).collect()
+    checks = audit_warehouse(_existing(spark, args)).collect()
     for table, check, row_count, violations in sorted(checks):
         print(f"{table:24}{check:22}{violations} violations in {row_count} rows")
     return int(any(row.violations for row in checks))
@@ -174,19 +178,19 @@ def _audit(spark: SparkSession, args: Arguments) -> int:
 @_command("backfill", "--warehouse")
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Add group, venue, attendance and odds to the match table."""
-    backfill_details(Warehouse(spark, args.warehouse))
+    backfill_details(_existing(spark, args))
 
 
 @_command("compact", "table", "--warehouse")
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite a table in key order."""
-    Warehouse(spark, args.warehouse).compact(args.table)
+    _existing(spark, args).compact(args.table)
 
 
 @_command("unused", "--warehouse", "--keep")
 def _unused(spark: SparkSession, args: Arguments) -> None:
     """List the table files that can be expired. Nothing is deleted."""
-    for layer in Warehouse(spark, args.warehouse).layers:
+    for layer in _existing(spark, args).layers:
         for location in layer.unused_files(args.keep):
             print(location)
 
@@ -200,7 +204,7 @@ def _archive(spark: SparkSession, args: Arguments) -> None:
 @_command("export", "--warehouse", "--to")
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Export the match list as CSV and print the folder that holds it."""
-    silver = Warehouse(spark, args.warehouse).silver.current()
+    silver = _existing(spark, args).silver.current()
     teams, matches = silver.read(SILVER_TEAMS), silver.read(SILVER_MATCHES)
     print(export_matches(CsvExport(spark, args.to), teams, matches))
 
@@ -208,7 +212,7 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 @_command("sql", "statement", "--warehouse", "--namespace", "--output")
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Query the warehouse's tables by name."""
-    Warehouse(spark, args.warehouse).register(args.namespace)
+    _existing(spark, args).register(args.namespace)
     spark.catalog.setCurrentDatabase(args.namespace)
     _deliver(spark.sql(args.statement), args)
 
@@ -219,6 +223,13 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     _deliver(QUERIES[args.name](spark, args.extract), args)
 
 
+def _existing(spark: SparkSession, args: Arguments) -> Warehouse:
+    warehouse = Warehouse(spark, args.warehouse)
+    if not any(layer.current().number for layer in warehouse.layers):
+        raise SystemExit(f"There is no warehouse at {warehouse.folder.uri}")
+    return warehouse
+
+
 def _bronze(spark: SparkSession, args: Arguments) -> BronzeFolder:
     return BronzeFolder(spark, args.lake, args.prefix)
 

@@ -9,12 +9,9 @@ import functools
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchlake.functions.columns import named
-from matchlake.operators.ordered import Groups, position
 from matchlake.operators.skew import attach
-from matchlake.sources.scratch import materialize
 
 ARRIVAL = "_arrival"
 
@@ -126,10 +123,3 @@ def unseen_first_arrivals(stored: DataFrame, incoming: DataFrame, key: str) -> D
     """The rows to insert when the first write wins: the earliest of each key not yet stored."""
     known = rows_for(stored.select(key), incoming, key)
     return first_arrivals(incoming, key).join(known, key, "left_anti")
-
-
-def with_serial_ids(rows: DataFrame, name: str, after: int) -> DataFrame:
-    """Number rows in order of arrival, without gaps, starting above ``after``."""
-    rows = materialize(rows)
-    numbered = Groups(rows).scan(rows, [ARRIVAL], **{name: position()})
-    return numbered.withColumn(name, F.expr(f"{name} + {after}"))

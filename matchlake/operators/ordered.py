@@ -1,13 +1,14 @@
 """Window functions for groups of any size.
 
-A Spark window sorts each group in one task, which does not finish when a stand-in team, a huge
-competition or the table as a whole is the group. :class:`Groups` gives the same answers without
-that limit. Ordinary groups get a plain window. Hot groups are cut by range into consecutive
-segments; each segment is windowed alone and hands one summary row to its neighbours.
+A Spark window sorts each group in one task, which does not finish when the group is a stand-in team
+or a huge competition. :class:`Groups` gives the same answers without that limit. Ordinary groups
+get a plain window. Hot groups are cut by range into consecutive segments; each segment is windowed
+alone and hands one summary row to its neighbours. :func:`numbered` ranks a table as a whole.
 
     Groups(sides, "team_id").scan(sides, ["match_date", "match_id"], number=position())
 """
 
+import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from string import Template
@@ -17,7 +18,10 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.skew import HotKeys, attach
 from matchlake.session import shuffle_partitions
-from matchlake.sources.scratch import materialize
+from matchlake.sources.scratch import checkpoint, materialize
+
+# ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
+_IDS_PER_PARTITION = 2**33
 
 _SO_FAR = "OVER ($window ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 _EARLIER = "OVER ($window ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -133,7 +137,7 @@ class Groups:
     Args:
         rows: The table whose group sizes are measured. Any table with these keys may be scanned
             afterwards, so it is cheapest to measure an input and scan what is derived from it.
-        keys: The grouping columns; null is a value of its own. With none, the table is one group.
+        keys: The grouping columns; null is a value of its own.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
@@ -160,6 +164,27 @@ class Groups:
         return self.scan(rows, order, **{name: position()}).withColumn(name, F.expr(f"int({name})"))
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
+    """Add a BIGINT column that numbers all rows consecutively, in an order without ties.
+
+    The rows are sorted in ranges and each range numbers its own. Only the size of each range is
+    collected, to tell the later ones where to start.
+    """
+    keys = [_sort_key(term) for term in order]
+    # The checkpoint fixes the sampled boundaries, so the sizes stay true if an executor is lost.
+    ranges = checkpoint(
+        rows.orderBy(*keys).selectExpr(
+            "*",
+            "spark_partition_id() AS _range",
+            f"monotonically_increasing_id() % {_IDS_PER_PARTITION} AS _within",
+        )
+    )
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    starts = ", ".join(f"{start}L" for start in itertools.accumulate(in_order, initial=first))
+    return ranges.selectExpr(*rows.columns, f"array({starts})[_range] + _within AS {name}")
+
+
 def _windowed(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:

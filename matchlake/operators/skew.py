@@ -57,7 +57,7 @@ class HotKeys:
 
 
 def _fingerprint(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})" if keys else "bigint(0)"
+    return f"xxhash64({', '.join(keys)})"
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

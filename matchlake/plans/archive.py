@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake import schemas
 from matchlake.functions.columns import named
 from matchlake.functions.times import utc_day
+from matchlake.operators.skew import attach
 from matchlake.sources.layer import Draft, Layer
 from matchlake.sources.scratch import materialize
 
 _TABLE = "snapshots"
+_SCHEMA = schemas.extend(schemas.SNAPSHOTS, _digest=schemas.STRING)
 _DAY = utc_day("landed_at")
 _DIGEST = "sha2(payload, 256)"
 # Payloads compress so well that a row group of the usual size would not fit in a reader's memory.
@@ -25,43 +27,49 @@ class Archive:
     """Snapshots by the UTC day on which they landed. The source objects are never touched."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._layer = Layer(spark, location, {_TABLE: schemas.SNAPSHOTS})
+        self._layer = Layer(spark, location, {_TABLE: _SCHEMA})
 
     def read(self, day: date | None = None) -> DataFrame:
         """The archived snapshots, of one day or of all. Every load can read them as they are."""
         version = self._layer.current()
-        return version.read_partition(_TABLE, day.isoformat()) if day else version.read(_TABLE)
+        rows = version.read_partition(_TABLE, day.isoformat()) if day else version.read(_TABLE)
+        return rows.select(*schemas.SNAPSHOTS.names)
 
     def add(self, snapshots: DataFrame) -> None:
-        """Archive the snapshots that are new or have changed, and verify them before publishing."""
-        expected = materialize(_fingerprints(snapshots))
+        """Archive the snapshots that are new or have changed, and verify them before publishing.
+
+        What is already archived is recognised by its stored digest, without reading its payload.
+        """
+        source = _with_digest(snapshots)
 
         def pack(draft: Draft) -> None:
-            missing = materialize(_not_restorable(expected, draft).select("object_name"))
+            missing = materialize(_absent(source, draft.read(_TABLE, bookkeeping=True)))
             if missing.isEmpty():
                 return
-            rows = snapshots.join(missing, "object_name", "left_semi")
-            rows = rows.unionByName(_reopen_days(draft, missing))
+            names = missing.select("object_name")
+            rows = source.join(names, "object_name", "left_semi")
+            rows = rows.unionByName(_reopen_days(draft, names))
             # Rebalancing gives a small day one file and splits a huge day over many tasks.
             by_day = rows.selectExpr("*", f"{_DAY} AS day").hint("rebalance", "day")
-            draft.append(_TABLE, by_day, partition_by="day", **_PARQUET_OPTIONS)
-            if damaged := _not_restorable(expected, draft).first():
+            restored = draft.append(_TABLE, by_day, partition_by="day", **_PARQUET_OPTIONS)
+            if damaged := _absent(missing, _with_digest(restored)).first():
                 raise ArchiveMismatchError(f"{damaged.object_name} is not restored unchanged")
 
         self._layer.update(pack)
 
 
-def _fingerprints(snapshots: DataFrame) -> DataFrame:
-    return snapshots.selectExpr("object_name", f"struct(landed_at, {_DIGEST} AS digest) AS content")
+def _with_digest(snapshots: DataFrame) -> DataFrame:
+    return snapshots.selectExpr(*schemas.SNAPSHOTS.names, f"{_DIGEST} AS _digest")
 
 
-def _not_restorable(expected: DataFrame, draft: Draft) -> DataFrame:
-    return expected.join(_fingerprints(draft.read(_TABLE)), expected.columns, "left_anti")
+def _absent(wanted: DataFrame, archived: DataFrame) -> DataFrame:
+    identity = ["object_name", "landed_at", "_digest"]
+    return attach(wanted.select(identity), archived.select(identity), identity, "left_anti")
 
 
 def _reopen_days(draft: Draft, replaced: DataFrame) -> DataFrame:
     """Take out the days that hold an outdated object, and return their other rows for rewriting."""
-    archived = draft.read(_TABLE)
+    archived = draft.read(_TABLE, bookkeeping=True)
     day = f"coalesce(string({_DAY}), '__HIVE_DEFAULT_PARTITION__')"
     outdated = archived.join(replaced, "object_name", "left_semi").selectExpr(f"{day} AS day")
     days = [row.day for row in outdated.distinct().collect()]

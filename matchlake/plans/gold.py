@@ -18,7 +18,7 @@ from matchlake.functions.columns import clock_literal, named
 from matchlake.functions.documents import TRACKED
 from matchlake.functions.scoring import DRAW_POINTS, IS_FINISHED, WIN_POINTS
 from matchlake.operators.merge import union_all
-from matchlake.operators.ordered import Groups
+from matchlake.operators.ordered import Groups, numbered
 from matchlake.operators.skew import attach
 from matchlake.plans.documents import latest_versions
 from matchlake.sources.layer import Draft, Version
@@ -127,15 +127,15 @@ def standings(
 ) -> DataFrame:
     """Rank team statistics, within each scope, by points, goal difference, name and id.
 
-    Names compare as in a dictionary, not by code point. The ranking is spread over many tasks
-    when there are too many teams for one.
+    Names compare as in a dictionary, not by code point.
     """
-    table = with_points(stats, idle_points).select(
-        *scope, "team_id", "team_name", "points", "goal_difference", "matches_played"
-    )
-    return Groups(table, *scope).rank(table, _TABLE_ORDER).select(
-        *scope, "team_id", "team_name", "rank", "points", "goal_difference", "matches_played"
-    )
+    figures = ("points", "goal_difference", "matches_played")
+    table = with_points(stats, idle_points).select(*scope, "team_id", "team_name", *figures)
+    if scope:
+        ranked = Groups(table, *scope).rank(table, _TABLE_ORDER)
+    else:
+        ranked = numbered(table, _TABLE_ORDER, "rank")
+    return ranked.selectExpr(*scope, "team_id", "team_name", "int(rank) AS rank", *figures)
 
 
 def write_gold(

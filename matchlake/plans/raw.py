@@ -8,7 +8,8 @@ from matchlake import schemas
 from matchlake.functions.columns import clock_literal
 from matchlake.functions.documents import first_cause
 from matchlake.functions.times import clock_time, is_malformed
-from matchlake.operators.merge import ARRIVAL, unseen_first_arrivals, with_serial_ids
+from matchlake.operators.merge import ARRIVAL, unseen_first_arrivals
+from matchlake.operators.ordered import numbered
 from matchlake.plans.snapshots import LoadRules, explode_documents, stage
 from matchlake.session import concurrently
 from matchlake.sources.layer import Draft
@@ -65,7 +66,7 @@ def new_raw_rows(stored: DataFrame, documents: DataFrame) -> DataFrame:
 def with_ids(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Give new rows ids that continue the stored ones and grow with arrival."""
     highest = stored.selectExpr("coalesce(max(id), 0)").first()[0]
-    return with_serial_ids(new_rows, "id", after=highest)
+    return numbered(new_rows, [ARRIVAL], "id", first=highest + 1)
 
 
 def load_raw(warehouse: Warehouse, snapshots: DataFrame, run_time: datetime) -> DataFrame:

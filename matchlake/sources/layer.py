@@ -16,6 +16,9 @@ from matchlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# The name of the file that a scanned row came from. Spark gives it percent-encoded.
+FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+
 _ATTEMPTS = 10
 
 
@@ -77,10 +80,11 @@ class Draft(Version):
 
     def append(
         self, table: str, rows: DataFrame, partition_by: str | None = None, **options: str
-    ) -> None:
-        """Add rows, in one folder per value of ``partition_by`` if that is given."""
+    ) -> DataFrame:
+        """Add rows, in one folder per value of ``partition_by`` if given, and read them back."""
         written = self._write(table, rows, partition_by, **options)
         self._set_files(table, self.tables[table]["files"] | written)
+        return self._scan(table, written)
 
     def drop_partitions(self, table: str, partitions: Iterable[str]) -> None:
         """Leave the rows written under some partition values out of the table."""
@@ -129,8 +133,7 @@ class Draft(Version):
     def _files_holding(
         self, table: str, names: Iterable[str], changes: DataFrame, keys: Sequence[str]
     ) -> set[str]:
-        file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-        stored = self._scan(table, names).selectExpr(*keys, file_name)
+        stored = self._scan(table, names).selectExpr(*keys, f"{FILE_NAME} AS file_name")
         hits = attach(stored, changes.select(*keys), keys, "left_semi")
         return {row.file_name for row in hits.select("file_name").distinct().collect()}
 

@@ -10,7 +10,7 @@ from matchlake import schemas
 from matchlake.functions.columns import text_literal
 from matchlake.operators.merge import ARRIVAL, arrival_of
 from matchlake.sources.folders import Folder
-from matchlake.sources.layer import Draft, Layer, Version, no_rows
+from matchlake.sources.layer import FILE_NAME, Draft, Layer, Version, no_rows
 
 SILVER_TEAMS = "silver_team"
 SILVER_MATCHES = "silver_matches"
@@ -115,10 +115,16 @@ def _view_text(version: Version, table: str) -> str:
         folder, name = posixpath.split(location)
         by_folder[folder].append(name)
     columns = ", ".join(map(_quoted, schema.names))
-    patterns = (f"{folder}/{{{','.join(names)}}}" for folder, names in by_folder.items())
-    selects = [f"SELECT {columns} FROM parquet.{_quoted(pattern)}" for pattern in patterns]
+    selects = [f"SELECT {columns} FROM {_files_in(*item)}" for item in by_folder.items()]
     return " UNION ALL ".join(selects) or no_rows(schema)
 
 
+def _files_in(folder: str, names: list[str]) -> str:
+    if len(names) == 1:
+        return f"parquet.{_quoted(f'{folder}/{names[0]}')}"
+    listed = ", ".join(map(text_literal, names))
+    return f"parquet.{_quoted(folder)} WHERE {FILE_NAME} IN ({listed})"
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

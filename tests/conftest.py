@@ -57,7 +57,14 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure):
     """Make small data take the paths meant for hot keys and for tables of many large files."""
-    configure({HOT_GROUP_ROWS: 3, SMALL_FILE_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure(
+        {
+            HOT_GROUP_ROWS: 3,
+            SMALL_FILE_BYTES: 0,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+        }
+    )
 
 
 @pytest.fixture

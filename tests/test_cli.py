@@ -52,3 +52,8 @@ def test_jobs_and_upkeep(spark, data_root, tmp_path, run):
 def test_a_named_query_is_shown(data_root, run, capsys):
     assert run("query", "title_race", "--extract", data_root / "sf0.001") == 0
     assert "verdict" in capsys.readouterr().out
+
+
+def test_a_mistyped_location_is_not_a_healthy_warehouse(run, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        run("audit", "--warehouse", tmp_path)

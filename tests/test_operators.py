@@ -6,6 +6,7 @@ import random
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from matchlake.operators import ordered
 from matchlake.operators.graph import connected_components
@@ -55,11 +56,13 @@ def test_measures_continue_across_segments(spark, as_if_large, pairs):
         ]
 
 
-def test_a_whole_table_is_ranked_in_segments(spark, configure):
-    configure({HOT_GROUP_ROWS: 100})
-    table = spark.range(5000)
-    ranked = Groups(table).rank(table, ["id DESC"])
-    assert rows(ranked) == [(i, 5000 - i) for i in range(5000)]
+@pytest.mark.parametrize("size", [0, 3, 5000])
+def test_a_whole_table_is_numbered_in_ranges(spark, configure, size):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    table = ordered.numbered(spark.range(size).repartition(5), ["id DESC"], "n", first=11)
+    assert rows(table) == [(i, 10 + size - i) for i in range(size)]
+    largest_task = table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert (largest_task or 0) <= max(size / 4, 1)
 
 
 def test_hot_keys_are_bounded_by_the_number_of_partitions(spark, configure):

@@ -165,7 +165,7 @@ def test_an_archive_that_does_not_restore_is_not_published(spark, tmp_path, monk
     write = Draft.append
 
     def truncating(draft, table, written, **options):
-        write(draft, table, written.replace("whole", "wh"), **options)
+        return write(draft, table, written.replace("whole", "wh"), **options)
 
     monkeypatch.setattr(Draft, "append", truncating)
     with pytest.raises(ArchiveMismatchError):
