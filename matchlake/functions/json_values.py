@@ -4,6 +4,8 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import types as T
 
+_NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
+
 # Spark's parsers stop after the first value and ignore what follows. To be strict, a text is parsed
 # as the first item of an array whose second item holds the text's own hash. That seal is only found
 # in its place if the text was exactly one value.
@@ -58,24 +60,11 @@ def member(value: str, path: str) -> str:
     return f"try_variant_get({value}, '$.{path}')"
 
 
-def items(value: str) -> str:
-    """The items of a VARIANT array; null for any other value."""
-    return f"try_cast({value} AS ARRAY<VARIANT>)"
-
-
 def is_object(value: str) -> str:
     """Whether a VARIANT is a JSON object, without looking inside it."""
     return f"(try_cast({value} AS STRUCT<_unused: BOOLEAN>) IS NOT NULL)"
 
 
-def json_type(value: str) -> str:
-    """OBJECT, ARRAY, STRING, NUMBER, BOOLEAN or NULL; SQL null for a missing value."""
-    return (
-        "map('OBJ', 'OBJECT', 'ARR', 'ARRAY', 'STR', 'STRING', 'BOO', 'BOOLEAN', 'VOI', 'NULL', "
-        f"'BIG', 'NUMBER', 'DEC', 'NUMBER', 'DOU', 'NUMBER')[left(schema_of_variant({value}), 3)]"
-    )
-
-
 def exact_string(value: str) -> str:
     """The text of a VARIANT that is a JSON string, else null."""
     return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN string({value}) END"
@@ -88,7 +77,8 @@ def exact_integer(value: str) -> str:
 
 def exact_number(value: str) -> str:
     """The value of a VARIANT that is an unquoted number, else null."""
-    return f"CASE WHEN {json_type(value)} = 'NUMBER' THEN double({value}) END"
+    is_number = f"substring_index(schema_of_variant({value}), '(', 1) IN {_NUMBER_TYPES}"
+    return f"CASE WHEN {is_number} THEN double({value}) END"
 
 
 def integer(value: str) -> str:

@@ -8,14 +8,17 @@ from matchlake.functions.json_values import exact_integer, exact_number, exact_s
 from matchlake.sources.layer import Draft
 from matchlake.sources.warehouse import SILVER_MATCHES, Warehouse
 
-# Each detail's column, type, reader and path in the document.
+# Only these keys are parsed. As VARIANT they keep their JSON type, so "120" is not taken for 120.
+_KEYS = "group VARIANT, venue VARIANT, attendance VARIANT, odds VARIANT"
+
+# Each detail's column, type and value.
 _DETAILS = (
-    ("group_name", schemas.STRING, exact_string, "group"),
-    ("venue", schemas.STRING, exact_string, "venue"),
-    ("attendance", schemas.BIGINT, exact_integer, "attendance"),
-    ("home_odds", schemas.DOUBLE, exact_number, "odds.homeWin"),
-    ("draw_odds", schemas.DOUBLE, exact_number, "odds.draw"),
-    ("away_odds", schemas.DOUBLE, exact_number, "odds.awayWin"),
+    ("group_name", schemas.STRING, exact_string("_sent.group")),
+    ("venue", schemas.STRING, exact_string("_sent.venue")),
+    ("attendance", schemas.BIGINT, exact_integer("_sent.attendance")),
+    ("home_odds", schemas.DOUBLE, exact_number(member("_sent.odds", "homeWin"))),
+    ("draw_odds", schemas.DOUBLE, exact_number(member("_sent.odds", "draw"))),
+    ("away_odds", schemas.DOUBLE, exact_number(member("_sent.odds", "awayWin"))),
 )
 
 DETAIL_COLUMNS = tuple(name for name, *_ in _DETAILS)
@@ -28,8 +31,8 @@ def has_details(matches: DataFrame) -> bool:
 
 def with_details(matches: DataFrame) -> DataFrame:
     """Add the details from one parse of ``raw_json``. A value of another JSON type gives null."""
-    values = {name: read(member("_document", path)) for name, _, read, path in _DETAILS}
-    parsed = matches.selectExpr("*", "try_parse_json(raw_json) AS _document")
+    values = {name: value for name, _, value in _DETAILS}
+    parsed = matches.selectExpr("*", f"from_json(raw_json, '{_KEYS}') AS _sent")
     return parsed.select(*matches.columns, *named(**values))
 
 
@@ -39,7 +42,7 @@ def backfill_details(warehouse: Warehouse) -> None:
     def widen(draft: Draft) -> None:
         matches = draft.read(SILVER_MATCHES, bookkeeping=True)
         if not has_details(matches):
-            added = {name: kind for name, kind, *_ in _DETAILS}
+            added = {name: kind for name, kind, _ in _DETAILS}
             schema = schemas.extend(draft.schema(SILVER_MATCHES), **added)
             draft.replace(SILVER_MATCHES, with_details(matches), schema)
 

@@ -1,19 +1,26 @@
 """Profiles that show when the source changes its format or a column decays."""
 
-from collections.abc import Sequence
+import json
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from matchlake.functions.columns import named
-from matchlake.functions.json_values import items, json_type
 from matchlake.functions.times import utc_day
-from matchlake.operators.merge import union_all
 from matchlake.plans.snapshots import open_snapshots
-from matchlake.sources.scratch import materialize
 
-# Enough for the source's documents. Deeper ones take further passes over what is left of them.
-_LEVELS_PER_PASS = 3
+_JSON_TYPES = {
+    dict: "OBJECT",
+    list: "ARRAY",
+    str: "STRING",
+    int: "NUMBER",
+    float: "NUMBER",
+    bool: "BOOLEAN",
+    type(None): "NULL",
+}
 
 
 def column_profile(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
@@ -67,58 +74,43 @@ def schema_drift(snapshots: DataFrame) -> DataFrame:
 
     A path joins keys with dots and marks an array's elements with ``[]``, as in ``referees[].id``.
     """
-    documents = open_snapshots(snapshots).selectExpr("object_name", "explode_outer(texts) AS text")
-    pending = documents.selectExpr(
-        "object_name", "string(NULL) AS path", "try_parse_json(text) AS inside"
+    per_snapshot = (
+        open_snapshots(snapshots)
+        .select("object_name", "texts")
+        .mapInArrow(_path_counter(), "object_name STRING, path STRING, json_type STRING, n BIGINT")
     )
-    passes = []
-    while True:
-        values = pending.selectExpr("*", "string(NULL) AS json_type")
-        for _ in range(_LEVELS_PER_PASS):
-            values = _descend(values)
-        counted = materialize(
-            values.selectExpr("*", "to_json(inside) AS rest")
-            .groupBy("object_name", "path", "json_type", "rest")
-            .count()
-        )
-        passes.append(counted)
-        deeper = counted.where("rest IS NOT NULL")
-        if deeper.isEmpty():
-            break
-        pending = deeper.selectExpr(
-            "object_name", "path", "explode(array_repeat(parse_json(rest), int(count))) AS inside"
-        )
-    return (
-        union_all(passes)
-        .groupBy("path", "json_type")
-        .agg(
-            *named(
-                occurrences="sum(count)",
-                snapshots="count(DISTINCT object_name)",
-                first_object="min(object_name)",
-                last_object="max(object_name)",
-            )
+    return per_snapshot.groupBy("path", "json_type").agg(
+        *named(
+            occurrences="sum(n)",
+            snapshots="count(*)",
+            first_object="min(object_name)",
+            last_object="max(object_name)",
         )
     )
 
 
-def _descend(values: DataFrame) -> DataFrame:
-    """Add a row for each value one level further ``inside``.
-
-    A row without a type only carries content that is not to be counted itself, and is dropped.
-    """
-    members = """transform(map_entries(try_cast(inside AS MAP<STRING, VARIANT>)),
-                           entry -> struct(concat_ws('.', path, entry.key) AS path, entry.value))"""
-    elements = f"transform({items('inside')}, value -> struct(path || '[]' AS path, value))"
-    children = f"array_prepend(coalesce({members}, {elements}), NULL)"
-    return (
-        values.selectExpr("object_name", "path", "json_type", f"explode_outer({children}) AS child")
-        .where("child IS NOT NULL OR json_type IS NOT NULL")
-        .selectExpr("*", f"{json_type('child.value')} AS child_type")
-        .selectExpr(
-            "object_name",
-            "coalesce(child.path, path) AS path",
-            "coalesce(child_type, json_type) AS json_type",
-            "if(child_type IN ('OBJECT', 'ARRAY'), child.value, NULL) AS inside",
-        )
-    )
+def _path_counter() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task that counts each snapshot's paths; no built-in expression descends to any depth."""
+
+    def paths(document):
+        pending = list(document.items())
+        while pending:
+            path, value = pending.pop()
+            yield path, _JSON_TYPES[type(value)]
+            if isinstance(value, dict):
+                pending += [(f"{path}.{key}", item) for key, item in value.items()]
+            elif isinstance(value, list):
+                pending += [(f"{path}[]", item) for item in value]
+
+    def count_paths(batches):
+        for batch in batches:
+            rows = []
+            for name, texts in zip(batch["object_name"].to_pylist(), batch["texts"]):
+                counts = Counter()
+                for text in filter(None, texts.as_py() or ()):
+                    counts.update(paths(json.loads(text)))
+                rows += [(name, path, kind, n) for (path, kind), n in counts.items()]
+            if rows:
+                yield pa.record_batch(list(zip(*rows)), ["object_name", "path", "json_type", "n"])
+
+    return count_paths

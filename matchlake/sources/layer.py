@@ -103,24 +103,30 @@ class Draft(Version):
         keys: Sequence[str],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
-        """Rewrite, as ``combine(stored, changes)``, only the files that hold a changed key.
+        """Replace the stored rows that have a changed key by ``combine(stored, changes)``.
 
-        The work follows the size of the change and not that of the table: large files are
-        searched by their key columns alone, and rewritten in key ranges so that neighbouring keys
-        share a file next time. Small files are always rewritten, which keeps their number down.
+        ``combine`` may be given further stored rows, which it must pass through.
+
+        The work follows the size of the change and not that of the table. Large files are searched
+        by their key columns alone and kept unless they hold a changed key; small ones are always
+        rewritten, which keeps their number down. Rows that are only carried over are not shuffled
+        if the keys are few enough to broadcast. Changed rows get files of their own, because they
+        are the likeliest to change again.
         """
         files = self.tables[table]["files"]
         small = setting(self._spark, SMALL_FILE_BYTES)
-        kept = {name: size for name, size in files.items() if size >= small}
-        is_large = bool(kept)
-        if is_large:
-            changes = materialize(changes)
-            touched = self._files_holding(table, kept, changes, keys)
-            kept = {name: size for name, size in kept.items() if _base(name) not in touched}
-        merged = combine(self._scan(table, [name for name in files if name not in kept]), changes)
-        if is_large:
-            merged = merged.repartitionByRange(*keys)
-        self._set_files(table, kept | self._write(table, merged))
+        if sum(files.values()) <= small:
+            self.replace(table, combine(self._scan(table, files), changes))
+            return
+        changes = materialize(changes)
+        changed_keys = changes.select(*keys).distinct()
+        large = {name: size for name, size in files.items() if size >= small}
+        touched = self._files_holding(table, large, changed_keys) if large else set()
+        kept = {name: size for name, size in large.items() if _base(name) not in touched}
+        stored = self._scan(table, [name for name in files if name not in kept])
+        merged = combine(attach(stored, changed_keys, keys, "left_semi"), changes)
+        rewritten = attach(stored, changed_keys, keys, "left_anti").unionByName(merged)
+        self._set_files(table, kept | self._write(table, rewritten))
 
     def overwrite_keys(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows with unique keys, in place of any stored rows with the same keys."""
@@ -130,11 +136,9 @@ class Draft(Version):
         """Rewrite a table into evenly sized files, each holding one range of its keys."""
         self.replace(table, self.read(table, bookkeeping=True).orderBy(*keys))
 
-    def _files_holding(
-        self, table: str, names: Iterable[str], changes: DataFrame, keys: Sequence[str]
-    ) -> set[str]:
-        stored = self._scan(table, names).selectExpr(*keys, f"{FILE_NAME} AS file_name")
-        hits = attach(stored, changes.select(*keys), keys, "left_semi")
+    def _files_holding(self, table: str, names: Iterable[str], keys: DataFrame) -> set[str]:
+        stored = self._scan(table, names).selectExpr(*keys.columns, f"{FILE_NAME} AS file_name")
+        hits = attach(stored, keys, keys.columns, "left_semi")
         return {row.file_name for row in hits.select("file_name").distinct().collect()}
 
     def _write(

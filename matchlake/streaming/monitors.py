@@ -177,4 +177,5 @@ class ResultLatency(_LiveTable):
 
     def _earliest(self, stored: DataFrame, sightings: DataFrame) -> DataFrame:
         order = ["first_visible_at", "_place"]
-        return top_per_key(stored.unionByName(sightings), self.keys, order, 1, "_number")
+        first = top_per_key(stored.unionByName(sightings), self.keys, order, 1, "_number")
+        return first.drop("_number")
