@@ -1,9 +1,8 @@
 """Independent statements of what the queries return, in DuckDB's SQL.
 
 Each package keeps them in its ``sql`` folder, one file per query, written for plainness and not
-for scale. They read an extract's tables as views, in a session whose time zone is UTC. Common
-table expressions that several of them share are in ``matchlake/sql`` and are included as
-``${name}``.
+for scale. They read an extract's tables as views, in a session whose time zone is UTC. Parts that
+several of them share are in ``matchlake/sql`` and are included as ``${name}``.
 """
 
 import re

@@ -11,10 +11,10 @@ from matchlake.analytics.competitions import season_contents
 from matchlake.functions.columns import named
 from matchlake.plans import daily, documents, gold, silver, snapshots
 from matchlake.plans.archive import Archive, copies_by_day
-from matchlake.plans.bronze import land_responses
+from matchlake.plans.bronze import failed_responses, land_responses
 from matchlake.plans.dashboard import export_matches
 from matchlake.plans.details import DETAIL_COLUMNS, backfill_details
-from matchlake.plans.raw import load_raw
+from matchlake.plans.raw import RAW_RULES, load_raw
 from matchlake.quality.integrity import audit_warehouse, describe_tables
 from matchlake.session import concurrently
 from matchlake.sources.csv_export import CsvExport
@@ -27,6 +27,7 @@ from matchlake.sources.warehouse import (
     GOLD_STATS,
     RAW_MATCHES,
     SILVER_MATCHES,
+    SILVER_QUARANTINE,
     SILVER_TEAMS,
     Warehouse,
 )
@@ -53,6 +54,11 @@ def bronze_land(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bronze_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls to the source that landing leaves out, and why."""
+    return failed_responses(Extract(spark, data_dir).responses)
+
+
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a bronze folder and tell of each object whether it is readable."""
     return snapshots.describe_snapshots(Extract(spark, data_dir).restore_bronze().read())
@@ -113,6 +119,19 @@ def match_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(SILVER_MATCHES).drop("referees", "raw_json")
 
 
+def match_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faulty documents that a load of typed documents sets aside, and why."""
+    extract = Extract(spark, data_dir)
+    warehouse = extract.warehouse()
+    silver.load_documents(warehouse, extract.documents, RUN_TIME)
+    return warehouse.table(SILVER_QUARANTINE).select(*documents.PLACE, "match_id", "fault")
+
+
+def raw_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the raw load takes, skips or rejects each snapshot, without loading any."""
+    return snapshots.load_report(snapshots.screen(Extract(spark, data_dir).snapshots, RAW_RULES))
+
+
 def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the first version of each unseen match is appended."""
     extract = Extract(spark, data_dir)

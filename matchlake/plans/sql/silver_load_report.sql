@@ -9,16 +9,7 @@ judged AS (
                    WHEN f['lastUpdated'] <> '' AND last_updated IS NULL
                        THEN 'time of last update is malformed'
                    WHEN '0' IN (f['homeTeam.id'], f['awayTeam.id']) THEN 'a side has team id 0'
-                   ELSE 'a team has no name' END AS cause
+                   ELSE 'a team has no name' END AS cause,
+           tracked AS wanted
     FROM parsed)
-SELECT object_name,
-       CASE WHEN NOT readable THEN 'SKIPPED' WHEN count(cause) > 0 THEN 'REJECTED'
-            ELSE 'LOADED' END AS outcome,
-       count(pos)::INT AS elements, count(*) FILTER (tracked)::INT AS kept,
-       count(cause)::INT AS violations,
-       CASE WHEN readable THEN arg_min('element ' || pos || ': ' || cause, pos)
-            WHEN NOT json_valid(payload) THEN 'payload is not valid JSON'
-            WHEN json_type(any_value(body)) = 'OBJECT' THEN 'matches is not an array'
-            ELSE 'payload is not a JSON object' END AS reason
-FROM opened LEFT JOIN judged USING (object_name)
-GROUP BY object_name, readable, payload
+${load_report}

@@ -5,15 +5,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def listed_files(files: DataFrame) -> tuple[DataFrame, int]:
-    """The ``uri`` of every file that Spark listed for a scan, and their number.
+class Listing:
+    """The files that Spark found for a scan: their ``count``, total ``size`` and ``uris``.
 
     ``DataFrame.inputFiles`` would fetch the names into Python one call at a time.
     """
-    spark, jvm = files.sparkSession, files.sparkSession._jvm
-    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    table = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(table.toDF(), spark).toDF("uri"), uris.length()
+
+    def __init__(self, scan: DataFrame):
+        spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+        uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+        table = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+        self.uris = DataFrame(table.toDF(), spark).toDF("uri")
+        self.count: int = uris.length()
+        self.size: int = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
 
 
 class Folder:

@@ -1,22 +1,24 @@
 """The bronze folder: one whole JSON text per file."""
 
-import os
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from matchlake import schemas
-from matchlake.sources.folders import Folder, listed_files
+from matchlake.functions.columns import named
+from matchlake.sources.folders import Folder, Listing
 from matchlake.sources.layer import no_rows
 
 DEFAULT_PREFIX = "bronze/matches"
 
 # Left alone, Spark would start a task for every 32 files, however small they are.
 _OBJECTS_PER_TASK = 1000
+_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 class BronzeFolder:
@@ -35,11 +37,15 @@ class BronzeFolder:
         if not self.root.exists(self.prefix):
             return self.spark.sql(no_rows(schemas.SNAPSHOTS))
         files = self._whole_files(self.spark.read)
-        listed, count = listed_files(files)
-        tasks = max(self.spark.sparkContext.defaultParallelism, count // _OBJECTS_PER_TASK)
+        listing = Listing(files)
+        tasks = max(
+            self.spark.sparkContext.defaultParallelism,
+            listing.count // _OBJECTS_PER_TASK,
+            listing.size // _BYTES_PER_TASK,
+        )
         filled = self._as_snapshots(files).coalesce(tasks)
         # Spark lists files of length 0 but never scans them, and they must be reported too.
-        names = listed.selectExpr(f"{self._object_name('uri')} AS object_name", "'' AS payload")
+        names = listing.uris.select(*named(object_name=self._object_name("uri"), payload="''"))
         empty = names.join(filled.select("object_name"), "object_name", "left_anti")
         return filled.unionByName(empty, allowMissingColumns=True)
 
@@ -61,7 +67,7 @@ class BronzeFolder:
         stored = content.mapInArrow(_object_writer(self.root.uri), "objects BIGINT")
         stored.write.format("noop").mode("append").save()
 
-    def _whole_files(self, reader) -> DataFrame:
+    def _whole_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return (
             reader.format("binaryFile")
             .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
@@ -93,7 +99,7 @@ def _object_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def write_objects(batches):
         scheme, path = root.split(":", 1)
         if scheme == "file":
-            store, base = arrow_fs.LocalFileSystem(), os.path.normpath(path)
+            store, base = arrow_fs.LocalFileSystem(), posixpath.normpath(path)
         else:
             store, base = arrow_fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
         made = set()
