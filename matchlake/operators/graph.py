@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.functions.columns import named
 from matchlake.operators.skew import HotKeys, attach
-from matchlake.session import shuffle_partitions
+from matchlake.session import copy_session, shuffle_partitions
 from matchlake.sources.scratch import checkpoint, materialize
 
 _EDGES_PER_PARTITION = 100_000
@@ -19,7 +19,7 @@ class Graph:
 
     The edges are written to shared storage, partitioned by source and cached, so a lost executor
     costs only a re-read. They never move again: in each iteration the much smaller table of
-    ``node`` values comes to them. The edges of a hub are scattered over all partitions.
+    ``node`` values comes to them. The edges of a hub are scattered over many partitions.
 
     Iterations run in a session of their own without adaptive execution, which would forget the
     partitioning at every checkpoint. Use the graph as a context manager, build the first node
@@ -28,7 +28,7 @@ class Graph:
 
     def __init__(self, edges: DataFrame, sort_by: str | None = None):
         self._owner = edges.sparkSession
-        session = _copy_of(self._owner)
+        session = copy_session(self._owner)
         self.edges = materialize(edges, session)
         _tune_for_iteration(session, self.edges.count())
         self._hubs = HotKeys(self.edges, ["source"])
@@ -75,15 +75,6 @@ class Graph:
         return materialize(rows.coalesce(shuffle_partitions(rows.sparkSession)), self._owner)
 
 
-def _copy_of(spark: SparkSession) -> SparkSession:
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for key, value in spark.conf.getAll.items():
-        if inherited.get(key) != value:
-            session.conf.set(key, value)
-    return session
-
-
 def _tune_for_iteration(session: SparkSession, edges: int) -> None:
     partitions = min(2 + edges // _EDGES_PER_PARTITION, shuffle_partitions(session))
     session.conf.set("spark.sql.shuffle.partitions", partitions)

@@ -1,5 +1,6 @@
 """Finding the keys that are too large for one task, and joining in spite of them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from matchlake.session import HOT_GROUP_ROWS, setting, shuffle_partitions
 
 _SALT = "_salt"
+# Salts are hashed to partitions. With several for each task, collisions even out.
+_SALTS_PER_TASK = 4
 
 
 class HotKeys:
@@ -22,23 +25,27 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         spark = rows.sparkSession
         self.keys = tuple(keys)
-        self._partitions = shuffle_partitions(spark)
+        limit, partitions = setting(spark, HOT_GROUP_ROWS), shuffle_partitions(spark)
+        self._fingerprint = f"xxhash64({', '.join(keys)})"
         largest = (
-            rows.groupBy(F.expr(f"{_fingerprint(self.keys)} AS fingerprint"))
+            rows.groupBy(F.expr(self._fingerprint))
             .count()
-            .where(f"count > {setting(spark, HOT_GROUP_ROWS)}")
+            .where(f"count > {limit}")
             .orderBy(F.desc("count"))
-            .take(self._partitions)
+            .take(partitions)
         )
-        self._fingerprints = [row.fingerprint for row in largest]
+        self._salts = {
+            fingerprint: _SALTS_PER_TASK * min(math.ceil(size / limit), partitions)
+            for fingerprint, size in largest
+        }
 
     def __bool__(self) -> bool:
-        return bool(self._fingerprints)
+        return bool(self._salts)
 
     def test(self) -> str:
         """Whether a row's key is hot. Never null."""
-        listed = ", ".join(f"{value}L" for value in self._fingerprints)
-        return f"({_fingerprint(self.keys)} IN ({listed}))" if self else "false"
+        listed = ", ".join(f"{fingerprint}L" for fingerprint in self._salts)
+        return f"({self._fingerprint} IN ({listed}))" if self else "false"
 
     @property
     def salted_keys(self) -> list[str]:
@@ -46,18 +53,19 @@ class HotKeys:
         return [*self.keys, _SALT] if self else list(self.keys)
 
     def scatter(self, rows: DataFrame, by: str) -> DataFrame:
-        """Give each row of a hot key one of many salts, chosen by another of its columns."""
-        salt = f"if({self.test()}, pmod(hash({by}), {self._partitions}), 0) AS {_SALT}"
+        """Give each row of a hot key one of its salts, chosen by another of its columns."""
+        salt = f"pmod(hash({by}), {self._salt_count()}) AS {_SALT}"
         return rows.selectExpr("*", salt) if self else rows
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row of a hot key once for every salt."""
-        salts = f"explode(sequence(0, if({self.test()}, {self._partitions - 1}, 0))) AS {_SALT}"
+        """Repeat each row of a hot key once for each of its salts."""
+        salts = f"explode(sequence(0, {self._salt_count()} - 1)) AS {_SALT}"
         return rows.selectExpr("*", salts) if self else rows
 
-
-def _fingerprint(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})"
+    def _salt_count(self) -> str:
+        """The number of salts of a row's key, in proportion to its size; 1 unless it is hot."""
+        counts = ", ".join(f"{fingerprint}L, {n}" for fingerprint, n in self._salts.items())
+        return f"if({self.test()}, map({counts})[{self._fingerprint}], 1)"
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -74,7 +82,7 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def salted_join(few: DataFrame, many: DataFrame, hot: HotKeys, spread_by: str) -> DataFrame:
-    """Join on the keys of ``hot``, spreading each hot key of ``many`` over all partitions.
+    """Join on the keys of ``hot``, spreading each hot key of ``many`` over several tasks.
 
     The matching rows of ``few`` are copied to each of them. This is for the joins that adaptive
     execution cannot help: those whose output is large rather than their input.

@@ -4,6 +4,8 @@ Each iterates over the graph of who met whom. Results are first summed per pair
 ratings stay distributed throughout: only a few sums per iteration leave the executors.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 from matchlake.analytics.results import result_sides
@@ -100,9 +102,9 @@ def adjusted_ratings(
 
     They solve, for every team, ``(2 + played) * rating - sum of its opponents' ratings =
     1 + (wins - losses) / 2``. The system is solved by preconditioned conjugate gradients, in the
-    form of Chronopoulos and Gear that takes one pass over the edges and one reduction per step.
-    Each row's diagonal exceeds the rest of it by 2, so no rating is further from the solution
-    than half the largest residual. The iteration stops when that proves one of the two errors.
+    form of Chronopoulos and Gear that needs only one reduction per step. Each row's diagonal
+    exceeds the rest of it by 2, so no rating is further from the solution than half the largest
+    residual. The iteration stops when that proves one of the two errors.
     """
     with Graph(_meetings(matches)) as graph:
         state = graph.nodes(
@@ -112,29 +114,40 @@ def adjusted_ratings(
             direction="0D",
             effect="0D",
         )
-        earlier = None
+        last_energy, step = math.inf, 1.0
         for _ in range(max_iterations):
-            state = checkpoint(graph.gather(state, pull="meetings * residual / (2 + played)"))
-            sums = state.selectExpr(
-                "sum(residual * residual / (2 + played)) AS energy",
-                "sum((residual - pull) * residual / (2 + played)) AS curvature",
-                f"max(abs(residual)) / 2 > greatest({absolute_error}D, {relative_error}D * "
-                "(min(abs(rating)) - max(abs(residual)) / 2)) AS inexact",
+            state = checkpoint(_with_correction(graph, state))
+            energy, curvature, error, smallest = state.selectExpr(
+                "sum(residual * correction)",
+                "sum(correction_effect * correction)",
+                "coalesce(max(abs(residual)) / 2, 0)",
+                "coalesce(min(abs(rating)), 0)",
             ).first()
-            if not sums.inexact:
+            if error <= max(absolute_error, relative_error * (smallest - error)):
                 return graph.export(state.selectExpr("node AS team_id", *_RECORD, "rating"))
-            momentum, step = 0.0, sums.energy / sums.curvature
-            if earlier:
-                momentum = sums.energy / earlier[0]
-                step = sums.energy / (sums.curvature - momentum * sums.energy / earlier[1])
-            state, earlier = _descend(state, momentum, step), (sums.energy, step)
+            momentum, last_energy = energy / last_energy, energy
+            step = energy / (curvature - momentum * energy / step)
+            state = _descend(state, momentum, step)
     raise NotConvergedError(f"The ratings are still inexact after {max_iterations} iterations")
 
 
+def _with_correction(graph: Graph, state: DataFrame) -> DataFrame:
+    """Add what two Jacobi sweeps would change in each rating, and its effect on the equations.
+
+    The second sweep halves the number of steps, and so of checkpoints, for the same passes.
+    """
+    swept = graph.gather(state, pull="meetings * residual / (2 + played)").selectExpr(
+        *state.columns, "(residual + pull) / (2 + played) AS correction"
+    )
+    return graph.gather(swept, pull="meetings * correction").selectExpr(
+        *swept.columns, "(2 + played) * correction - pull AS correction_effect"
+    )
+
+
 def _descend(state: DataFrame, momentum: float, step: float) -> DataFrame:
     """Move along the next search ``direction``, keeping its ``effect`` on the equations."""
-    direction = f"(residual / (2 + played) + {momentum}D * direction)"
-    effect = f"(residual - pull + {momentum}D * effect)"
+    direction = f"(correction + {momentum}D * direction)"
+    effect = f"(correction_effect + {momentum}D * effect)"
     return state.selectExpr(
         "node",
         *_RECORD,

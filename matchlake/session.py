@@ -4,12 +4,14 @@ The library works in any session and never changes its SQL settings. In particul
 depends on the session's time zone.
 """
 
+import contextlib
 import contextvars
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -45,6 +47,18 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=_SPARK_DEFAULTS | (settings or {})).getOrCreate()
 
 
+def copy_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, which can be changed without affecting the original."""
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if inherited.get(key) != value:
+            # Settings of the whole application are refused here, and are shared anyway.
+            with contextlib.suppress(AnalysisException):
+                copy.conf.set(key, value)
+    return copy
+
+
 def setting(spark: SparkSession, key: str) -> int:
     """Read one of the library's settings from the session."""
     return int(spark.conf.get(key, str(_LIBRARY_DEFAULTS[key])))

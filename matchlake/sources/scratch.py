@@ -4,7 +4,6 @@ Everything goes below the folder that the cluster names in ``spark.checkpoint.di
 """
 
 import contextlib
-import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -16,6 +15,7 @@ from matchlake.sources.folders import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -32,14 +32,15 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_location(spark: SparkSession, purpose: str) -> str:
     """An unused location on shared storage that lasts until the scope or the application ends."""
-    application_id = spark.sparkContext.applicationId
-    folder = _scope.get() or _application_folder(application_id, shared_root(spark))
+    folder = _scope.get() or _application_folder(spark)
     return folder.locate(f"{purpose}-{uuid.uuid4().hex}")
 
 
-@functools.cache
-def _application_folder(application_id: str, root: str) -> TemporaryFolder:
-    return TemporaryFolder(SparkSession.active(), root, f"matchlake-{application_id}")
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    root, label = shared_root(spark), f"matchlake-{spark.sparkContext.applicationId}"
+    if (root, label) not in _application_folders:
+        _application_folders[root, label] = TemporaryFolder(spark, root, label)
+    return _application_folders[root, label]
 
 
 @contextlib.contextmanager

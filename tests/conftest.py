@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from matchlake.session import HOT_GROUP_ROWS, SMALL_FILE_BYTES, build_session
+from matchlake.session import build_session
 from matchlake.sources.layer import Draft
 from matchlake.sources.warehouse import Warehouse
-from tests.awkward import awkward_tables, write_extract
+from tests.awkward import AS_IF_LARGE, awkward_tables, write_extract
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -18,9 +18,11 @@ pytest.register_assert_rewrite("tests.compare")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone far from UTC and with summer time shows any result that depends on it.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -57,14 +59,7 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure):
     """Make small data take the paths meant for hot keys and for tables of many large files."""
-    configure(
-        {
-            HOT_GROUP_ROWS: 3,
-            SMALL_FILE_BYTES: 0,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture

@@ -1,32 +1,44 @@
 """Every query that has a statement in SQL returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from matchlake import crosscheck
 from matchlake.catalog import QUERIES
+from matchlake.session import copy_session
+from tests.awkward import AS_IF_LARGE
 from tests.compare import assert_same_rows, run_sql
 
 STATEMENTS = crosscheck.statements()
 each_query = pytest.mark.parametrize("name", STATEMENTS)
 
 
-def check(spark, name, folder):
-    assert_same_rows(QUERIES[name](spark, str(folder)), run_sql(folder, STATEMENTS[name]))
-
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, data_root, awkward, empty):
+    """The selected comparisons on one extract, run side by side since none fills the cores."""
+    folders = {"sample": str(data_root / "sf0.01"), "awkward": awkward, "empty": empty}
+    folder = folders[request.param]
+    session = copy_session(spark)
+    if request.param == "awkward":
+        for key, value in AS_IF_LARGE.items():
+            session.conf.set(key, value)
 
-@each_query
-def test_on_the_sample_extract(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
+    def compare(name):
+        assert_same_rows(QUERIES[name](session, folder), run_sql(folder, STATEMENTS[name]))
 
-
-@each_query
-def test_on_awkward_rows_with_hot_keys(spark, awkward, as_if_large, name):
-    check(spark, name, awkward)
+    selected = {item.name for item in request.session.items}
+    with ThreadPoolExecutor(4) as batch_jobs, ThreadPoolExecutor(1) as streams:
+        yield {
+            name: (streams if name.startswith("stream_") else batch_jobs).submit(compare, name)
+            for name in STATEMENTS
+            if f"test_query[{request.param}-{name}]" in selected
+        }
 
 
 @each_query
-def test_on_empty_tables(spark, empty, name):
-    check(spark, name, empty)
+def test_query(comparisons, name):
+    comparisons[name].result()
 
 
 @each_query

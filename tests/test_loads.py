@@ -4,10 +4,12 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 
-from matchlake import schemas
+from matchlake import crosscheck, schemas
 from matchlake.functions.documents import Competition
 from matchlake.plans import queries
+from matchlake.plans.bronze import land_responses
 from matchlake.plans.daily import replay, run_daily
 from matchlake.plans.details import backfill_details
 from matchlake.plans.gold import full_table, refresh_gold
@@ -16,8 +18,10 @@ from matchlake.plans.silver import load_documents, load_silver, silver_rules
 from matchlake.plans.snapshots import screen
 from matchlake.quality.integrity import audit_warehouse
 from matchlake.session import concurrently
+from matchlake.sources.extract import Extract
 from matchlake.sources.objects import BronzeFolder
 from tests.builders import MONDAY, TUESDAY, frame, match, rows, snapshots, team, utc
+from tests.compare import assert_same_rows, run_sql
 
 
 def response(fetch_id, documents, status=200):
@@ -185,6 +189,25 @@ def test_the_daily_job_reports_what_it_left_out(spark, warehouse, tmp_path):
     assert rows(warehouse.table("silver_matches"), "match_id") == [(7,)]
 
 
+def test_the_daily_job_survives_tasks_that_die_half_way(spark, awkward, tmp_path):
+    def dying_once(table):
+        def deliver(batches):
+            yield from batches
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost by the test")
+
+        return table.mapInArrow(deliver, table.schema)
+
+    extract = Extract(spark, awkward)
+    bronze = BronzeFolder(spark, str(tmp_path / "lake"))
+    bronze.write(dying_once(extract.snapshots))
+    land_responses(bronze, dying_once(extract.responses))
+    warehouse = extract.warehouse("silver_team", "silver_matches")
+    table = replay(warehouse, dying_once(bronze.read()), MONDAY).gold.read("gold_league_standings")
+    expected = run_sql(awkward, crosscheck.statements()["daily_full_run"])
+    assert_same_rows(table.drop("last_updated"), expected)
+
+
 def test_overlapping_jobs_lose_nothing(spark, warehouse):
     def job(day):
         feed = snapshots(spark, {day: [match(day, 1, 10 + day), match(99, score=(day, 0))]})

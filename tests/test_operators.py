@@ -6,14 +6,15 @@ import random
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators import ordered
-from matchlake.operators.graph import connected_components
+from matchlake.operators.graph import Graph, connected_components
 from matchlake.operators.ordered import Groups
 from matchlake.operators.similarity import near_pairs
 from matchlake.operators.skew import HotKeys, attach
-from matchlake.session import HOT_GROUP_ROWS
+from matchlake.session import HOT_GROUP_ROWS, copy_session
 from tests.brute_force import close_pairs, components
 from tests.builders import frame, rows
 
@@ -77,6 +78,26 @@ def test_attach_treats_null_as_a_key(spark):
     assert rows(attach(left, facts, ["k"])) == [(None, "none"), (1, "one"), (2, None)]
 
 
+def test_a_session_copy_has_the_settings_but_does_not_share_them(spark, configure):
+    configure({HOT_GROUP_ROWS: 7})
+    SparkSession.builder.config("spark.executor.memory", "3g").getOrCreate()
+    copy = copy_session(spark)
+    assert copy.conf.get(HOT_GROUP_ROWS) == "7"
+    copy.conf.set(HOT_GROUP_ROWS, 8)
+    assert spark.conf.get(HOT_GROUP_ROWS) == "7"
+
+
+def test_a_hub_is_spread_over_tasks_and_survives_losing_the_cache(spark, as_if_large):
+    spokes = spark.range(1, 1001).selectExpr("stack(2, 0L, id, id, 0L) AS (source, target)")
+    with Graph(spokes) as graph:
+        nodes = graph.nodes(degree="count(*)")
+        per_task = graph.visit(nodes).withColumn("task", F.spark_partition_id())
+        assert len(rows(per_task.where("source = 0").select("task").distinct())) > 1
+        spark.catalog.clearCache()
+        gathered = rows(graph.gather(nodes, nearby="degree"))
+    assert gathered == [(0, 1000, 1000), *((node, 1, 1000) for node in range(1, 1001))]
+
+
 def test_components_of_a_long_chain_a_star_and_loners(spark):
     chain = random.Random(1).sample(range(-150, 150), 300)
     links = [*itertools.pairwise(chain), *((1000, n) for n in range(900, 960)), (2000, 2000)]
