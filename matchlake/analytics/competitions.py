@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from matchlake.analytics.results import results, season_sides, with_team_name
 from matchlake.functions.columns import named
 from matchlake.functions.scoring import (
     HAS_SEASON,
@@ -13,6 +12,7 @@ from matchlake.functions.scoring import (
     one_of,
 )
 from matchlake.operators.merge import top_per_key
+from matchlake.plans.results import results, season_sides, with_team_name
 
 
 def season_contents(matches: DataFrame) -> DataFrame:

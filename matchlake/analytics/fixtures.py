@@ -7,7 +7,6 @@ one ordered pass.
 
 from pyspark.sql import DataFrame
 
-from matchlake.analytics.results import appearances, sides
 from matchlake.analytics.teams import FORM_LENGTH, MATCH_ORDER
 from matchlake.functions.columns import named
 from matchlake.functions.scoring import (
@@ -27,6 +26,7 @@ from matchlake.operators.ordered import (
     running_sum,
     trailing,
 )
+from matchlake.plans.results import appearances, sides
 
 _LOAD_PERIOD = 14 * DAY
 

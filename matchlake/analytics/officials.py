@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from matchlake.analytics.results import results
 from matchlake.functions.columns import named
 from matchlake.functions.json_values import integer
 from matchlake.operators.skew import attach
+from matchlake.plans.results import results
 
 
 def referee_stats(matches: DataFrame) -> DataFrame:

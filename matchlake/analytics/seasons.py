@@ -6,13 +6,6 @@ competition with a third of all teams is not sorted by a single task.
 
 from pyspark.sql import DataFrame
 
-from matchlake.analytics.results import (
-    TABLE_LINE,
-    TABLE_ORDER,
-    result_sides,
-    season_sides,
-    sides,
-)
 from matchlake.functions.columns import named
 from matchlake.functions.scoring import (
     FINISHED,
@@ -29,7 +22,14 @@ from matchlake.functions.scoring import (
 from matchlake.functions.times import utc_day
 from matchlake.operators.ordered import Groups, following, group_max, position
 from matchlake.operators.skew import attach
-from matchlake.sources.scratch import materialize
+from matchlake.plans.results import (
+    TABLE_LINE,
+    TABLE_ORDER,
+    result_sides,
+    season_sides,
+    sides,
+)
+from matchlake.scratch import materialize
 
 _TEAM = (*SEASON, "team_id")
 

@@ -6,10 +6,10 @@ order goes through :class:`Groups`.
 
 from pyspark.sql import DataFrame
 
-from matchlake.analytics.results import result_sides, with_team_name
 from matchlake.functions.columns import named
 from matchlake.functions.scoring import by_outcome
 from matchlake.operators.ordered import Groups, position, running_sum, trailing
+from matchlake.plans.results import result_sides, with_team_name
 
 FORM_LENGTH = 5
 MATCH_ORDER = ("match_date", "match_id")

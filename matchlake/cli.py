@@ -17,10 +17,11 @@ from matchlake.plans.dashboard import export_matches
 from matchlake.plans.details import backfill_details
 from matchlake.plans.raw import load_raw
 from matchlake.plans.silver import load_silver
-from matchlake.plans.snapshots import LOADED
+from matchlake.plans.snapshots import LOADED, typed_documents
 from matchlake.quality.integrity import audit_warehouse
 from matchlake.session import build_session
 from matchlake.sources.csv_export import CsvExport
+from matchlake.sources.extract import Extract
 from matchlake.sources.objects import DEFAULT_PREFIX, BronzeFolder
 from matchlake.sources.warehouse import KEYS, SILVER_MATCHES, SILVER_TEAMS, Warehouse
 from matchlake.streaming.loads import start_raw_load, start_silver_gold, utc_now
@@ -217,6 +218,15 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
+@_command("extract", "--warehouse", "--lake", "--prefix", "--responses", "--to")
+def _extract(spark: SparkSession, args: Arguments) -> None:
+    """Copy the feed and the stored tables into an extract, for the named queries."""
+    snapshots = _bronze(spark, args).read()
+    Extract(spark, args.to).fill(
+        _existing(spark, args), _responses(spark, args), snapshots, typed_documents(snapshots)
+    )
+
+
 @_command("query", "name", "--extract", "--output")
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run one of the named queries on an extract."""

@@ -9,7 +9,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from matchlake.analytics.results import TABLE_LINE, TABLE_ORDER, result_sides
 from matchlake.functions.columns import instant_literal, named
 from matchlake.functions.documents import FLAT_COLUMNS, flat
 from matchlake.functions.scoring import FINISHED, goals
@@ -18,8 +17,9 @@ from matchlake.operators.merge import top_per_key
 from matchlake.operators.ordered import Groups, following, group_size, position, previous
 from matchlake.plans.documents import PLACE, team_sightings, tracked, with_arrival
 from matchlake.plans.gold import RESULT_COLUMNS
+from matchlake.plans.results import TABLE_LINE, TABLE_ORDER, result_sides
+from matchlake.scratch import materialize
 from matchlake.sources.layer import Layer
-from matchlake.sources.scratch import materialize
 
 _SIDES_AND_SCORE = ("home_team_id", "away_team_id", "full_time_home", "full_time_away")
 

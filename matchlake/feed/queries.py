@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.feed import anomalies, deliveries, history, sketches
+from matchlake.scratch import materialize, new_location
 from matchlake.sources.extract import Extract
-from matchlake.sources.scratch import materialize, new_location
 
 MONTH_STARTS = tuple(datetime(2026, month, 1) for month in range(2, 7))
 

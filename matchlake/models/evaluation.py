@@ -5,9 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from matchlake.analytics.results import results
 from matchlake.functions.columns import instant_literal
 from matchlake.functions.scoring import by_outcome
+from matchlake.plans.results import results
 
 # What an average team takes from a match.
 _USUAL_POINTS = 1.4

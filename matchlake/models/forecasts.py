@@ -4,10 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from matchlake.analytics.results import season_sides
 from matchlake.functions.columns import instant_literal, named
 from matchlake.functions.scoring import DRAW_POINTS, HAS_TWO_TEAMS, SEASON, WIN_POINTS
 from matchlake.models.goal_rates import GoalRates
+from matchlake.plans.results import season_sides
 
 _HIGHEST_SCORE = 24
 # The share of probability spread evenly over the three outcomes, so that none is ever ruled out.

@@ -10,13 +10,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake import schemas
-from matchlake.analytics.results import result_sides, results
 from matchlake.functions.columns import instant_literal, named
 from matchlake.functions.times import DAY, micros_between
 from matchlake.operators.graph import Graph
 from matchlake.operators.skew import attach
+from matchlake.plans.results import result_sides, results
+from matchlake.scratch import checkpoint
 from matchlake.sources.layer import Draft, Layer
-from matchlake.sources.scratch import checkpoint
 
 # Predictions stay in this range, whatever odd scores the teams have on record.
 _FEWEST_GOALS, _MOST_GOALS = 0.05, 10.0

@@ -5,10 +5,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.analytics.results import result_sides
 from matchlake.functions.columns import named
+from matchlake.plans.results import result_sides
+from matchlake.scratch import materialize
 from matchlake.session import concurrently
-from matchlake.sources.scratch import materialize
 
 _TRAITS = {
     "avg_scored": "avg(scored)",

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.models import evaluation, forecasts, profiles
 from matchlake.models.goal_rates import fit_goal_rates
+from matchlake.scratch import materialize, new_location
 from matchlake.sources.extract import Extract
-from matchlake.sources.scratch import materialize, new_location
 
 log = logging.getLogger(__name__)
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.functions.columns import named
 from matchlake.operators.skew import HotKeys, attach
+from matchlake.scratch import checkpoint, materialize
 from matchlake.session import copy_session, shuffle_partitions
-from matchlake.sources.scratch import checkpoint, materialize
 
 _EDGES_PER_PARTITION = 100_000
 # Below this many edges, compiling code for each iteration costs more time than it saves.

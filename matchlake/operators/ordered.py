@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.skew import HotKeys, attach
+from matchlake.scratch import checkpoint, materialize
 from matchlake.session import shuffle_partitions
-from matchlake.sources.scratch import checkpoint, materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
 _IDS_PER_PARTITION = 2**33

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 
 from matchlake.functions.columns import named
 from matchlake.operators.skew import HotKeys, attach, salted_join
+from matchlake.scratch import materialize
 from matchlake.session import shuffle_partitions
-from matchlake.sources.scratch import materialize
 
 MAX_EDITS = 2
 

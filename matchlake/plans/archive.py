@@ -8,8 +8,8 @@ from matchlake import schemas
 from matchlake.functions.columns import named
 from matchlake.functions.times import utc_day
 from matchlake.operators.skew import attach
+from matchlake.scratch import materialize
 from matchlake.sources.layer import Draft, Layer
-from matchlake.sources.scratch import materialize
 
 _TABLE = "snapshots"
 _SCHEMA = schemas.extend(schemas.SNAPSHOTS, _digest=schemas.STRING)

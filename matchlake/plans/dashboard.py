@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from matchlake.analytics.results import with_team_name
 from matchlake.functions.scoring import IS_FINISHED, goals
 from matchlake.functions.times import utc_day
+from matchlake.plans.results import with_team_name
 from matchlake.sources.csv_export import CsvExport
 
 

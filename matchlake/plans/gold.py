@@ -13,7 +13,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from matchlake.analytics.results import appearances
 from matchlake.functions.columns import clock_literal, named
 from matchlake.functions.documents import TRACKED
 from matchlake.functions.scoring import DRAW_POINTS, IS_FINISHED, WIN_POINTS
@@ -21,6 +20,7 @@ from matchlake.operators.merge import union_all
 from matchlake.operators.ordered import Groups, numbered
 from matchlake.operators.skew import attach
 from matchlake.plans.documents import latest_versions
+from matchlake.plans.results import appearances
 from matchlake.sources.layer import Draft, Version
 from matchlake.sources.warehouse import (
     GOLD_STANDINGS,

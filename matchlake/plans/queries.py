@@ -16,11 +16,11 @@ from matchlake.plans.dashboard import export_matches
 from matchlake.plans.details import DETAIL_COLUMNS, backfill_details
 from matchlake.plans.raw import RAW_RULES, load_raw
 from matchlake.quality.integrity import audit_warehouse, describe_tables
+from matchlake.scratch import new_location
 from matchlake.session import concurrently
 from matchlake.sources.csv_export import CsvExport
 from matchlake.sources.extract import Extract
 from matchlake.sources.objects import BronzeFolder
-from matchlake.sources.scratch import new_location
 from matchlake.sources.warehouse import (
     DATA_TABLES,
     GOLD_STANDINGS,

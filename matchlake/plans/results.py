@@ -1,4 +1,4 @@
-"""The building blocks that the analyses share.
+"""Matches seen from each team's side: the building blocks of gold and of the analyses.
 
 A *result* is a finished match between two different teams. Only its full-time goals count, a
 missing count as 0. Unlike gold, the analyses leave out matches that lack a side.

@@ -15,7 +15,7 @@ from matchlake.functions.columns import only_if_set
 from matchlake.functions.json_values import TypedReader, is_valid, listed_objects
 from matchlake.functions.times import stamp_in_name
 from matchlake.operators.merge import ARRIVAL
-from matchlake.sources.scratch import materialize
+from matchlake.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -89,6 +89,15 @@ def explode_documents(snapshots: DataFrame, fields: StructType = schemas.MATCH_F
     return _one_row_each(typed)
 
 
+def typed_documents(snapshots: DataFrame) -> DataFrame:
+    """Every document of every readable snapshot as ``schemas.DOCUMENTS``, for the feed analyses."""
+    typed = open_snapshots(snapshots).selectExpr(
+        "object_name", "landed_at", f"{_typed_elements(schemas.MATCH_FIELDS)} AS documents"
+    )
+    documents = _one_row_each(typed, "landed_at").where("raw_json IS NOT NULL")
+    return documents.select(*schemas.DOCUMENTS.names)
+
+
 def documents_as_json(snapshots: DataFrame) -> DataFrame:
     """One row per element, with the whole document and its referee list kept as JSON text."""
     fields = StructType([schemas.MATCH_FIELDS[name] for name in ("match_id", "referees")])

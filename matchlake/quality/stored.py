@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from matchlake.analytics.results import with_team_name
 from matchlake.functions.columns import named
 from matchlake.functions.scoring import (
     HAS_SEASON,
@@ -18,6 +17,7 @@ from matchlake.functions.scoring import (
 from matchlake.functions.times import DAY, clock_as_utc, micros_between, seconds_between, utc_day
 from matchlake.operators.constraints import broken_rules, duplicate_keys
 from matchlake.operators.skew import attach
+from matchlake.plans.results import with_team_name
 from matchlake.schemas import GOAL_COLUMNS
 
 _HAS_SCORE = "full_time_home IS NOT NULL AND full_time_away IS NOT NULL"

@@ -7,7 +7,7 @@ from matchlake.functions.scoring import IS_FINISHED, IS_RESULT
 from matchlake.operators.graph import connected_components
 from matchlake.operators.similarity import near_pairs
 from matchlake.operators.skew import attach
-from matchlake.sources.scratch import materialize
+from matchlake.scratch import materialize
 
 _PAIR = {"a": "least(home_team_id, away_team_id)", "b": "greatest(home_team_id, away_team_id)"}
 

@@ -8,12 +8,12 @@ import math
 
 from pyspark.sql import DataFrame
 
-from matchlake.analytics.results import result_sides
 from matchlake.functions.columns import named
 from matchlake.functions.times import utc_day
 from matchlake.operators.graph import Graph
 from matchlake.operators.merge import union_all
-from matchlake.sources.scratch import checkpoint
+from matchlake.plans.results import result_sides
+from matchlake.scratch import checkpoint
 
 _RECORD = {"played": "sum(meetings)", "wins": "sum(won)", "losses": "sum(lost)"}
 

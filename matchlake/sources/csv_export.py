@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from matchlake.sources.folders import Folder
+from matchlake.folders import Folder
 from matchlake.sources.releases import latest_release, try_release
 
 # RFC 4180 quoting, nothing trimmed, and instants in UTC to the microsecond. A null is an empty

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matchlake import schemas
-from matchlake.sources.folders import Folder
+from matchlake.folders import Folder
+from matchlake.scratch import new_location
 from matchlake.sources.objects import BronzeFolder
-from matchlake.sources.scratch import new_location
 from matchlake.sources.warehouse import RAW_MATCHES, SILVER_MATCHES, SILVER_TEAMS, Warehouse
 
 _BYTES_PER_CORE = 2 * 1024 * 1024
 
+_RESPONSES = "api_responses"
+_SNAPSHOTS = "bronze_snapshots"
+_DOCUMENTS = "match_documents"
 _STORED_AS = {
     SILVER_TEAMS: "stored_teams",
     SILVER_MATCHES: "stored_matches",
@@ -21,8 +24,8 @@ _STORED_AS = {
 class Extract:
     """Reads ``<table>.parquet``, a file or a folder, with the table's declared schema.
 
-    The extract itself is never written to. Jobs that write get a lake or a warehouse of their own
-    on shared scratch storage.
+    Once filled, an extract is never changed. Jobs that write get a lake or a warehouse of their
+    own on shared scratch storage.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -32,17 +35,17 @@ class Extract:
     @property
     def responses(self) -> DataFrame:
         """The calls to the source that have not been landed yet."""
-        return self._read_payloads("api_responses", schemas.RESPONSES)
+        return self._read_payloads(_RESPONSES, schemas.RESPONSES)
 
     @property
     def snapshots(self) -> DataFrame:
         """The landed bronze objects."""
-        return self._read_payloads("bronze_snapshots", schemas.SNAPSHOTS)
+        return self._read_payloads(_SNAPSHOTS, schemas.SNAPSHOTS)
 
     @property
     def documents(self) -> DataFrame:
         """The delivered match documents, typed but not checked."""
-        return self._read("match_documents", schemas.DOCUMENTS)
+        return self._read(_DOCUMENTS, schemas.DOCUMENTS)
 
     @property
     def teams(self) -> DataFrame:
@@ -59,6 +62,17 @@ class Extract:
         """The stored raw match table."""
         return self._read(_STORED_AS[RAW_MATCHES], schemas.RAW_MATCHES)
 
+    def fill(
+        self, warehouse: Warehouse, responses: DataFrame, snapshots: DataFrame, documents: DataFrame
+    ) -> None:
+        """Write a new extract from a feed and the stored tables of a warehouse."""
+        silver, raw = warehouse.silver.current(), warehouse.raw.current()
+        tables = {_RESPONSES: responses, _SNAPSHOTS: snapshots, _DOCUMENTS: documents}
+        for table, name in _STORED_AS.items():
+            tables[name] = (raw if table == RAW_MATCHES else silver).read(table)
+        for name, rows in tables.items():
+            rows.write.parquet(self._locate(name))
+
     def warehouse(self, *stored: str) -> Warehouse:
         """A new warehouse in which the named tables start as stored and the others empty."""
         warehouse = Warehouse(self._spark, new_location(self._spark, "warehouse"))

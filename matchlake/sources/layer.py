@@ -7,12 +7,12 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from matchlake.folders import Folder
 from matchlake.operators.merge import replace_by_key
 from matchlake.operators.skew import attach
+from matchlake.scratch import materialize
 from matchlake.session import SMALL_FILE_BYTES, setting
-from matchlake.sources.folders import Folder
 from matchlake.sources.releases import latest_release, read_release, try_release
-from matchlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

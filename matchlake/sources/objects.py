@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from matchlake import schemas
+from matchlake.folders import Folder, Listing
 from matchlake.functions.columns import named
-from matchlake.sources.folders import Folder, Listing
 from matchlake.sources.layer import no_rows
 
 DEFAULT_PREFIX = "bronze/matches"

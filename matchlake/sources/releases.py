@@ -13,7 +13,7 @@ import bisect
 import json
 import uuid
 
-from matchlake.sources.folders import Folder
+from matchlake.folders import Folder
 
 _NOTE = "release.json"
 

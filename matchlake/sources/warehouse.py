@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matchlake import schemas
+from matchlake.folders import Folder
 from matchlake.functions.columns import text_literal
 from matchlake.operators.merge import ARRIVAL, arrival_of
-from matchlake.sources.folders import Folder
 from matchlake.sources.layer import FILE_NAME, Draft, Layer, Version, no_rows
 
 SILVER_TEAMS = "silver_team"

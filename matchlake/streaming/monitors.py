@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from matchlake.folders import Folder
 from matchlake.functions.columns import named
 from matchlake.functions.documents import fault, flat
 from matchlake.functions.scoring import FINISHED
@@ -13,9 +14,8 @@ from matchlake.functions.times import HOUR, instant, micros_between, seconds_bet
 from matchlake.operators.merge import top_per_key
 from matchlake.plans.documents import tracked
 from matchlake.schemas import BIGINT, DATE, DOUBLE, INSTANT, INT, STRING, record
-from matchlake.sources.folders import Folder
+from matchlake.scratch import checkpoint
 from matchlake.sources.layer import Layer, no_rows
-from matchlake.sources.scratch import checkpoint
 from matchlake.streaming.runner import Schedule
 
 

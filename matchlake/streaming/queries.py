@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.plans.gold import full_table
 from matchlake.plans.silver import teams_last_seen
+from matchlake.scratch import new_location
 from matchlake.sources.extract import Extract
-from matchlake.sources.scratch import new_location
 from matchlake.sources.warehouse import RAW_MATCHES, SILVER_TEAMS
 from matchlake.streaming import loads, monitors
 from matchlake.streaming.runner import play_back

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from matchlake.sources.folders import Folder
-from matchlake.sources.scratch import new_location, scratch_scope
+from matchlake.folders import Folder
+from matchlake.scratch import new_location, scratch_scope
 
 
 @dataclass(frozen=True)

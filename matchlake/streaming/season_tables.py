@@ -5,7 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from matchlake import schemas
-from matchlake.analytics.results import TABLE_LINE, TABLE_ORDER, season_sides
 from matchlake.functions.columns import named
 from matchlake.functions.scoring import SEASON
 from matchlake.operators.merge import ARRIVAL, rows_for
@@ -13,9 +12,10 @@ from matchlake.operators.ordered import Groups
 from matchlake.operators.skew import attach
 from matchlake.plans.documents import latest_versions
 from matchlake.plans.gold import RESULT_COLUMNS
+from matchlake.plans.results import TABLE_LINE, TABLE_ORDER, season_sides
+from matchlake.scratch import materialize
 from matchlake.session import concurrently
 from matchlake.sources.layer import Draft, Layer
-from matchlake.sources.scratch import materialize
 from matchlake.streaming.runner import Schedule
 
 _MATCHES = "counted_matches"

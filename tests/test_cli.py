@@ -38,6 +38,7 @@ def test_jobs_and_upkeep(spark, data_root, tmp_path, run):
         ("replay", *warehouse, *lake),
         ("archive", *lake, "--to", tmp_path / "archive"),
         ("export", *warehouse, "--to", tmp_path / "export"),
+        ("extract", *warehouse, *lake, *responses, "--to", tmp_path / "extract"),
         ("unused", *warehouse, "--keep", 1),
         ("audit", *warehouse),
     ):
@@ -48,6 +49,12 @@ def test_jobs_and_upkeep(spark, data_root, tmp_path, run):
     expected = run_sql(extract, crosscheck.statements()["daily_full_run"])
     assert_same_rows(spark.read.parquet(str(tmp_path / "table")), expected)
 
+    copy = tmp_path / "extract"
+    run("query", "gold_league_standings", "--extract", copy, "--output", tmp_path / "again")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "again")).drop("last_updated"), expected)
+    elements = run_sql(copy, crosscheck.statements()["match_explode"])
+    assert Extract(spark, copy).documents.count() == len(elements["raw_json"].drop_null())
+
 
 def test_a_named_query_is_shown(data_root, run, capsys):
     assert run("query", "title_race", "--extract", data_root / "sf0.001") == 0

@@ -9,15 +9,15 @@ import pytest
 from pyspark.errors import PythonException
 
 from matchlake import schemas
+from matchlake.folders import Folder
 from matchlake.plans.archive import Archive, ArchiveMismatchError
 from matchlake.plans.silver import load_silver
+from matchlake.scratch import materialize, new_location, scratch_scope, shared_root
 from matchlake.session import concurrently
 from matchlake.sources.csv_export import CsvExport
-from matchlake.sources.folders import Folder
 from matchlake.sources.layer import ConcurrentUpdateError, Draft, Layer
 from matchlake.sources.objects import BronzeFolder
 from matchlake.sources.releases import latest_release, try_release
-from matchlake.sources.scratch import materialize, new_location, scratch_scope, shared_root
 from tests.builders import MONDAY, frame, match, rows, snapshots, utc
 
 PAIRS = schemas.record(key=schemas.BIGINT, value=schemas.STRING)
