@@ -14,7 +14,7 @@ from matchlake.sources.layer import Layer
 # 2^14 registers: 16 KB per sketch and a standard error of 0.8%.
 _HLL_PRECISION = 14
 # The rank of an estimated quantile is off by at most 1 / accuracy.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 1000
 # Counts from a frequent-items sketch of this size are off by about 0.02% of the total at most.
 _TRACKED_ITEMS = 10_000
 # Sketches are merged by this many tasks before one task merges theirs.

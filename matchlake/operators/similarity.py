@@ -98,7 +98,7 @@ def _sharing_a_key(keys: DataFrame) -> DataFrame:
 
 def _between_holders(text_pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Turn pairs of texts into pairs of ids, sharing out the pairs of a very common text."""
-    common = HotKeys(items, ["text"])
+    common = HotKeys(items, ["text"], paired=True)
     pairs = text_pairs
     for side in ("a", "b"):
         holders = items.selectExpr("text", f"id AS {side}")

@@ -20,12 +20,15 @@ class HotKeys:
     kept, one per shuffle partition, so the list is bounded by a setting and not by the data. A
     group that is left out is either below ``spark.matchlake.hotGroupRows`` or no larger than the
     average partition. The list only chooses a plan; it never changes a result.
+
+    Set ``paired`` if the work on a group grows with the square of its size.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], paired: bool = False):
         spark = rows.sparkSession
         self.keys = tuple(keys)
         limit, partitions = setting(spark, HOT_GROUP_ROWS), shuffle_partitions(spark)
+        limit = math.isqrt(limit) if paired else limit
         self._fingerprint = f"xxhash64({', '.join(keys)})"
         largest = (
             rows.groupBy(F.expr(self._fingerprint))
@@ -87,4 +90,9 @@ def salted_join(few: DataFrame, many: DataFrame, hot: HotKeys, spread_by: str) -
     The matching rows of ``few`` are copied to each of them. This is for the joins that adaptive
     execution cannot help: those whose output is large rather than their input.
     """
-    return hot.replicate(few).join(hot.scatter(many, spread_by), hot.salted_keys).drop(_SALT)
+    sides = hot.replicate(few), hot.scatter(many, spread_by)
+    if hot:
+        # A fixed number of partitions is not coalesced, however few bytes go in.
+        partitions = shuffle_partitions(many.sparkSession)
+        sides = [side.repartition(partitions, *hot.salted_keys) for side in sides]
+    return sides[0].join(sides[1], hot.salted_keys).drop(_SALT)
