@@ -82,6 +82,9 @@ _OPTIONS = {
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
 }
 
+_LOAD = ("--warehouse", "--lake", "--prefix")
+_RULES = ("--competition", "--idle-points")
+
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
 
@@ -107,14 +110,14 @@ def _land(spark: SparkSession, args: Arguments) -> None:
     _show(land_responses(_bronze(spark, args), _responses(spark, args)))
 
 
-@_command("silver", "--warehouse", "--lake", "--prefix", "--competition", "--run-time")
+@_command("silver", *_LOAD, "--competition", "--run-time")
 def _silver(spark: SparkSession, args: Arguments) -> None:
     """Load all snapshots into the team and match tables."""
     warehouse, snapshots = Warehouse(spark, args.warehouse), _bronze(spark, args).read()
     _show_left_out(load_silver(warehouse, snapshots, _run_time(args), args.competition))
 
 
-@_command("gold", "--warehouse", "--competition", "--idle-points", "--run-time")
+@_command("gold", "--warehouse", *_RULES, "--run-time")
 def _gold(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the team statistics and the league table."""
     warehouse, label = _existing(spark, args), (args.competition or TRACKED).id
@@ -122,44 +125,43 @@ def _gold(spark: SparkSession, args: Arguments) -> None:
     _show(gold.layer_counts(warehouse.silver.current(), published))
 
 
-@_command("raw", "--warehouse", "--lake", "--prefix", "--run-time")
+@_command("raw", *_LOAD, "--run-time")
 def _raw(spark: SparkSession, args: Arguments) -> None:
     """Append the first version of each new match to the raw table."""
     warehouse, snapshots = Warehouse(spark, args.warehouse), _bronze(spark, args).read()
     _show_left_out(load_raw(warehouse, snapshots, _run_time(args)))
 
 
-@_command("replay", "--warehouse", "--lake", "--prefix", "--competition", "--run-time")
+@_command("replay", *_LOAD, *_RULES, "--run-time")
 def _replay(spark: SparkSession, args: Arguments) -> None:
     """Load silver, then rebuild gold."""
     warehouse, snapshots = Warehouse(spark, args.warehouse), _bronze(spark, args).read()
-    result = daily.replay(warehouse, snapshots, _run_time(args), args.competition)
-    _show_left_out(result.load_report)
+    run = daily.replay(warehouse, snapshots, _run_time(args), args.competition, args.idle_points)
+    _show_left_out(run.load_report)
 
 
-@_command(
-    "daily", "--warehouse", "--lake", "--prefix", "--responses", "--competition", "--run-time"
-)
+@_command("daily", *_LOAD, "--responses", *_RULES, "--run-time")
 def _daily(spark: SparkSession, args: Arguments) -> None:
     """Land responses, load silver, then rebuild gold."""
     warehouse, bronze = Warehouse(spark, args.warehouse), _bronze(spark, args)
-    responses = _responses(spark, args)
-    result = daily.run_daily(warehouse, bronze, responses, _run_time(args), args.competition)
-    _show(result.failed_responses)
-    _show_left_out(result.load_report)
+    responses, run_time = _responses(spark, args), _run_time(args)
+    run = daily.run_daily(
+        warehouse, bronze, responses, run_time, args.competition, args.idle_points
+    )
+    _show(run.failed_responses)
+    _show_left_out(run.load_report)
 
 
-@_command(
-    "stream", "--warehouse", "--lake", "--prefix", "--competition", "--checkpoint", "--interval"
-)
+@_command("stream", *_LOAD, *_RULES, "--checkpoint", "--interval")
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Bring silver and gold up to date from the snapshots not seen before."""
     warehouse, snapshots = Warehouse(spark, args.warehouse), _bronze(spark, args).read_stream()
     schedule = Schedule(args.checkpoint, args.interval)
-    start_silver_gold(warehouse, snapshots, schedule, args.competition).awaitTermination()
+    job = start_silver_gold(warehouse, snapshots, schedule, args.competition, args.idle_points)
+    job.awaitTermination()
 
 
-@_command("stream-raw", "--warehouse", "--lake", "--prefix", "--checkpoint", "--interval")
+@_command("stream-raw", *_LOAD, "--checkpoint", "--interval")
 def _stream_raw(spark: SparkSession, args: Arguments) -> None:
     """Bring the raw table up to date from the snapshots not seen before."""
     warehouse, snapshots = Warehouse(spark, args.warehouse), _bronze(spark, args).read_stream()
@@ -218,7 +220,7 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
-@_command("extract", "--warehouse", "--lake", "--prefix", "--responses", "--to")
+@_command("extract", *_LOAD, "--responses", "--to")
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Copy the feed and the stored tables into an extract, for the named queries."""
     snapshots = _bronze(spark, args).read()

@@ -65,8 +65,12 @@ def setting(spark: SparkSession, key: str) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks over which the session spreads a shuffle, before any are merged."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    if spark.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+        return int(partitions)
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or partitions)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -93,8 +93,17 @@ class Draft(Version):
         self._set_files(table, {n: files[n] for n in files if n.split("/")[-2] not in folders})
 
     def adopt(self, table: str, location: str) -> None:
-        """Make existing Parquet data the table's content, without copying or ever changing it."""
-        self._set_files(table, Folder(self._spark, location).data_files())
+        """Make existing Parquet data the table's content, without ever changing it.
+
+        It is copied only if some of its columns are kept in folder names instead of in its files.
+        """
+        source, schema = Folder(self._spark, location), self.schema(table)
+        files = source.data_files()
+        paths = [name.removeprefix(source.uri) for name in files]
+        if any(f"/{column}=" in path for path in paths for column in schema.names):
+            self.replace(table, self._spark.read.schema(schema).parquet(source.uri))
+        else:
+            self._set_files(table, files)
 
     def merge(
         self,

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.functions.documents import TRACKED, Competition
 from matchlake.plans.daily import replay
+from matchlake.plans.gold import IDLE_POINTS
 from matchlake.plans.raw import load_raw
 from matchlake.plans.silver import load_teams
 from matchlake.sources.warehouse import Warehouse
@@ -24,6 +25,7 @@ def start_silver_gold(
     snapshots: DataFrame,
     schedule: Schedule,
     competition: Competition | None = TRACKED,
+    idle_points: int = IDLE_POINTS,
     clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
     """Merge each batch of snapshots into silver and replace both gold tables after it.
@@ -31,7 +33,7 @@ def start_silver_gold(
     Only new snapshots are parsed. One that comes late cannot overwrite what a newer one brought.
     """
     return schedule.for_each_batch(
-        snapshots, lambda batch: replay(warehouse, batch, clock(), competition)
+        snapshots, lambda batch: replay(warehouse, batch, clock(), competition, idle_points)
     )
 
 

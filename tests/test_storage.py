@@ -114,6 +114,13 @@ def test_a_table_with_data_cannot_adopt_other_data(spark, warehouse, awkward):
         warehouse.adopt(silver_team=f"{awkward}/stored_teams.parquet")
 
 
+def test_adopted_data_keeps_the_columns_in_its_folder_names(spark, warehouse, tmp_path):
+    teams = frame(spark, schemas.TEAMS, [(1, "Alder", None, "ALD", None)])
+    teams.write.partitionBy("tla").parquet(str(tmp_path / "teams"))
+    warehouse.adopt(silver_team=str(tmp_path / "teams"))
+    assert rows(warehouse.table("silver_team")) == rows(teams)
+
+
 def test_tables_are_readable_in_sql_after_merges(spark, warehouse, as_if_large):
     for day in (1, 2):
         feed = snapshots(spark, {day: [match(day), match(9, score=(day, 0))]})
