@@ -28,6 +28,7 @@ from matchlake.streaming.loads import start_raw_load, start_silver_gold, utc_now
 from matchlake.streaming.runner import Schedule
 
 Arguments = argparse.Namespace
+Option = str | tuple[str, ...]
 Handler = Callable[[SparkSession, Arguments], int | None]
 
 
@@ -51,6 +52,8 @@ _OPTIONS = {
     "--warehouse": {"required": True, "help": "location of the warehouse"},
     "--lake": {"required": True, "help": "root of the lake that holds the bronze objects"},
     "--prefix": {"default": DEFAULT_PREFIX, "help": "folder of the snapshots within the lake"},
+    "--snapshots": {"help": "Parquet table of snapshots"},
+    "--archive": {"help": "archive of snapshots"},
     "--responses": {"required": True, "help": "Parquet table of calls to the source"},
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC time for audit columns (now)"},
     "--competition": {
@@ -83,12 +86,14 @@ _OPTIONS = {
 }
 
 _LOAD = ("--warehouse", "--lake", "--prefix")
+# A nested group of options is a choice of exactly one.
+_BATCH_LOAD = ("--warehouse", ("--lake", "--snapshots", "--archive"), "--prefix")
 _RULES = ("--competition", "--idle-points")
 
-_COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
+_COMMANDS: dict[str, tuple[Handler, Sequence[Option]]] = {}
 
 
-def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
+def _command(name: str, *options: Option) -> Callable[[Handler], Handler]:
     def register(handler: Handler) -> Handler:
         _COMMANDS[name] = handler, options
         return handler
@@ -110,10 +115,10 @@ def _land(spark: SparkSession, args: Arguments) -> None:
     _show(land_responses(_bronze(spark, args), _responses(spark, args)))
 
 
-@_command("silver", *_LOAD, "--competition", "--run-time")
+@_command("silver", *_BATCH_LOAD, "--competition", "--run-time")
 def _silver(spark: SparkSession, args: Arguments) -> None:
     """Load all snapshots into the team and match tables."""
-    warehouse, snapshots = Warehouse(spark, args.warehouse), _bronze(spark, args).read()
+    warehouse, snapshots = Warehouse(spark, args.warehouse), _snapshots(spark, args)
     _show_left_out(load_silver(warehouse, snapshots, _run_time(args), args.competition))
 
 
@@ -125,17 +130,17 @@ def _gold(spark: SparkSession, args: Arguments) -> None:
     _show(gold.layer_counts(warehouse.silver.current(), published))
 
 
-@_command("raw", *_LOAD, "--run-time")
+@_command("raw", *_BATCH_LOAD, "--run-time")
 def _raw(spark: SparkSession, args: Arguments) -> None:
     """Append the first version of each new match to the raw table."""
-    warehouse, snapshots = Warehouse(spark, args.warehouse), _bronze(spark, args).read()
+    warehouse, snapshots = Warehouse(spark, args.warehouse), _snapshots(spark, args)
     _show_left_out(load_raw(warehouse, snapshots, _run_time(args)))
 
 
-@_command("replay", *_LOAD, *_RULES, "--run-time")
+@_command("replay", *_BATCH_LOAD, *_RULES, "--run-time")
 def _replay(spark: SparkSession, args: Arguments) -> None:
     """Load silver, then rebuild gold."""
-    warehouse, snapshots = Warehouse(spark, args.warehouse), _bronze(spark, args).read()
+    warehouse, snapshots = Warehouse(spark, args.warehouse), _snapshots(spark, args)
     run = daily.replay(warehouse, snapshots, _run_time(args), args.competition, args.idle_points)
     _show_left_out(run.load_report)
 
@@ -246,6 +251,14 @@ def _bronze(spark: SparkSession, args: Arguments) -> BronzeFolder:
     return BronzeFolder(spark, args.lake, args.prefix)
 
 
+def _snapshots(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.snapshots:
+        return spark.read.schema(schemas.SNAPSHOTS).parquet(args.snapshots)
+    if args.archive:
+        return Archive(spark, args.archive).read()
+    return _bronze(spark, args).read()
+
+
 def _responses(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.read.schema(schemas.RESPONSES).parquet(args.responses)
 
@@ -284,10 +297,19 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
         for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+            _add_option(command, option)
     return parser
 
 
+def _add_option(command: argparse.ArgumentParser, option: Option) -> None:
+    if isinstance(option, str):
+        command.add_argument(option, **_OPTIONS[option])
+        return
+    choice = command.add_mutually_exclusive_group(required=True)
+    for name in option:
+        choice.add_argument(name, help=_OPTIONS[name]["help"])
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, in a new session unless one is given, and return its exit status."""
     args = _parser().parse_args(argv)

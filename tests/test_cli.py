@@ -33,10 +33,10 @@ def test_jobs_and_upkeep(spark, data_root, tmp_path, run):
         ("backfill", *warehouse),
         ("stream", *warehouse, *lake, "--checkpoint", tmp_path / "progress"),
         ("stream-raw", *warehouse, *lake, "--checkpoint", tmp_path / "raw-progress"),
-        ("raw", *warehouse, *lake),
+        ("raw", *warehouse, "--snapshots", extract / "bronze_snapshots.parquet"),
         ("compact", "silver_matches", *warehouse),
-        ("replay", *warehouse, *lake),
         ("archive", *lake, "--to", tmp_path / "archive"),
+        ("replay", *warehouse, "--archive", tmp_path / "archive"),
         ("export", *warehouse, "--to", tmp_path / "export"),
         ("extract", *warehouse, *lake, *responses, "--to", tmp_path / "extract"),
         ("unused", *warehouse, "--keep", 1),
