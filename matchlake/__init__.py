@@ -1,3 +1,10 @@
 """A match warehouse on Spark: JSON snapshots in; clean tables, league tables and analyses out."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Code that runs in tasks travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -185,6 +185,11 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -
     return ranges.selectExpr(*rows.columns, f"array({starts})[_range] + _within AS {name}")
 
 
+def scan_table(rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
+    """Add one column per measure, taken over the whole table in the given order."""
+    return _in_segments(rows, (), order, measures)
+
+
 def _windowed(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
