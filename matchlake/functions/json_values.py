@@ -4,55 +4,79 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import types as T
 
+from matchlake.functions.json_source import (
+    has_delicate_number,
+    let,
+    member_text,
+    parts,
+    with_fractions_quoted,
+)
+
 _NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
 
-# Spark's parsers stop after the first value and ignore what follows. To be strict, a text is parsed
-# as the first item of an array whose second item holds the text's own hash. That seal is only found
-# in its place if the text was exactly one value.
+_UNLIMITED = ", ".join(
+    f"'{option}', '{2**31 - 1}'" for option in ("maxNestingDepth", "maxNumLen", "maxStringLen")
+)
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', '_misshapen')"
+    f"'columnNameOfCorruptRecord', '_misshapen', {_UNLIMITED})"
 )
 
 
-def _sealed(text: str) -> str:
-    seal = f"""',{{"seal":', xxhash64({text}), '}}]}}'"""
-    return f"""concat('{{"sealed":[', try_validate_utf8({text}), {seal})"""
+def _sealed(text: str, before: str, after: str, end: str, shape: str) -> str:
+    """Parse a text inside a frame in which a ``seal`` with the text's own hash follows it.
 
-
-def _let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once, and ``body`` with it under ``name``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    Spark's parsers stop after the first value and ignore the rest. The seal is only found in its
+    place if the text filled the frame exactly.
+    """
+    seal = f"""'"seal":', xxhash64({text})"""
+    framed = f"concat('{before}', try_validate_utf8({text}), '{after}', {seal}, '{end}')"
+    return f"from_json({framed}, '{shape}, _misshapen STRING', {_STRICT})"
 
 
 def is_valid(text: str) -> str:
     """Whether text is exactly one JSON value, of any kind, in valid UTF-8. Never null."""
-    shape = "sealed ARRAY<STRING>, _misshapen STRING"
-    seal = f"""concat('{{"seal":', xxhash64({text}), '}}')"""
-    intact = f"parsed._misshapen IS NULL AND get(parsed.sealed, 1) <=> {seal}"
-    return _let("parsed", f"from_json({_sealed(text)}, '{shape}', {_STRICT})", intact)
+    intact = f"parsed._misshapen IS NULL AND parsed.seal <=> xxhash64({text})"
+    # Only a single value fits both after a key and between brackets.
+    frames = ('{"value":', ",", "}"), ('{"value":[', "],", "}")
+    checks = (let("parsed", _sealed(text, *frame, "seal BIGINT"), intact) for frame in frames)
+    return f"({' AND '.join(checks)})"
 
 
 def listed_objects(text: str, key: str) -> str:
     """The JSON text of each item of the array under ``key``; null for an item that is no object.
 
     The result is empty if the array is null or missing. It is null if ``text`` is not exactly one
-    JSON object, or if something other than an array is under ``key``.
+    JSON object, or if something other than an array is under ``key``. Each item equals its source
+    as a JSON value, whatever its numbers and its depth.
     """
-    shape = f"sealed ARRAY<STRUCT<{key}: ARRAY<STRING>, seal: STRING>>, _misshapen STRING"
+    shape = f"sealed ARRAY<STRUCT<{key}: ARRAY<STRING>, seal: STRING>>"
     intact = (
         "parsed._misshapen IS NULL AND get(parsed.sealed, 0) IS NOT NULL "
         f"AND get(parsed.sealed, 1).seal = string(xxhash64({text}))"
     )
-    listed = f"parsed.sealed[0].{key}"
-    by_first_character = f"transform({listed}, item -> if(startswith(item, '{{'), item, NULL))"
-    # A string that starts with a brace reads like an object. Only then is a second parse needed.
-    is_ambiguous = rf"""contains({text}, '"{{') OR contains({text}, r'"\u007')"""
-    values = f"try_variant_get(try_parse_json({text}), '$.{key}', 'ARRAY<VARIANT>')"
-    by_type = f"zip_with({listed}, {values}, (item, value) -> if({is_object('value')}, item, NULL))"
-    objects = f"coalesce(if({is_ambiguous}, {by_type}, {by_first_character}), array())"
-    parsed = f"from_json({_sealed(text)}, '{shape}', {_STRICT})"
-    return _let("parsed", parsed, f"CASE WHEN {intact} THEN {objects} END")
+    parsed = _sealed(text, '{"sealed":[', ",{", "}]}", shape)
+    quickly = let("parsed", parsed, f"if({intact}, nvl(parsed.sealed[0].{key}, array()), NULL)")
+    # Once parsed, a string that starts with a brace would read like an object.
+    needs_care = rf"""contains({text}, '"{{') OR contains({text}, r'"\u007')
+                      OR {has_delicate_number(text)}"""
+    listed = f"coalesce({member_text(text, key)}, '[]')"
+    items = let("listed", listed, f"if(startswith(listed, '['), {parts('listed')}, NULL)")
+    carefully = rf"if({text} RLIKE r'\A\s*\{{' AND {is_valid(text)}, {items}, NULL)"
+    found = f"coalesce(if({needs_care}, NULL, {quickly}), {carefully})"
+    return f"transform({found}, item -> if(startswith(item, '{{'), item, NULL))"
+
+
+def member_json(text: str, key: str) -> str:
+    """The JSON text of the array or object under a key of a valid object, equal to its source."""
+    parsed = f"from_json({text}, '{key} STRING, _misshapen STRING', {_STRICT})"
+    needs_care = f"parsed._misshapen IS NOT NULL OR {has_delicate_number(text)}"
+    return let("parsed", parsed, f"if({needs_care}, {member_text(text, key)}, parsed.{key})")
+
+
+def key_count(text: str) -> str:
+    """The number of keys of a valid object."""
+    return f"coalesce(array_size(json_object_keys({text})), int(array_size({parts(text)}) / 2))"
 
 
 def member(value: str, path: str) -> str:
@@ -133,7 +157,8 @@ class TypedReader:
         """An array of texts as structs of ``pos``, ``raw_json``, ``mistyped`` and the fields."""
         shape = _respelt(self._schema, self._keys, leaf=T.StringType())
         shape = shape.add("_misshapen", T.StringType()).simpleString()
-        leaves = f"from_json(text, '{shape}', {_STRICT})"
+        spelt = f"if({has_delicate_number('text')}, {with_fractions_quoted('text')}, text)"
+        leaves = f"from_json({spelt}, '{shape}', {_STRICT})"
         as_text = f"transform({texts}, (text, pos) -> struct(pos, text, {leaves} AS leaves))"
 
         values = self._convert("source.leaves", "'$'", self._schema)

@@ -1,27 +1,15 @@
 """Profiles that show when the source changes its format or a column decays."""
 
-import json
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from matchlake.functions.columns import named
+from matchlake.functions.json_paths import typed_paths
 from matchlake.functions.times import utc_day
 from matchlake.plans.snapshots import open_snapshots
 
-_JSON_TYPES = {
-    dict: "OBJECT",
-    list: "ARRAY",
-    str: "STRING",
-    int: "NUMBER",
-    float: "NUMBER",
-    bool: "BOOLEAN",
-    type(None): "NULL",
-}
-
 
 def column_profile(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
     """Nulls, empty texts, exact distinct values and integer range of each column, per ``by``.
@@ -76,8 +64,10 @@ def schema_drift(snapshots: DataFrame) -> DataFrame:
     """
     per_snapshot = (
         open_snapshots(snapshots)
-        .select("object_name", "texts")
-        .mapInArrow(_path_counter(), "object_name STRING, path STRING, json_type STRING, n BIGINT")
+        .selectExpr("object_name", "explode(array_compact(texts)) AS text")
+        .selectExpr("object_name", f"inline({typed_paths('text')})")
+        .groupBy("object_name", "path", "json_type")
+        .agg(*named(n="count(*)"))
     )
     return per_snapshot.groupBy("path", "json_type").agg(
         *named(
@@ -87,30 +77,3 @@ def schema_drift(snapshots: DataFrame) -> DataFrame:
             last_object="max(object_name)",
         )
     )
-
-
-def _path_counter() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that counts each snapshot's paths; no built-in expression descends to any depth."""
-
-    def paths(document):
-        pending = list(document.items())
-        while pending:
-            path, value = pending.pop()
-            yield path, _JSON_TYPES[type(value)]
-            if isinstance(value, dict):
-                pending += [(f"{path}.{key}", item) for key, item in value.items()]
-            elif isinstance(value, list):
-                pending += [(f"{path}[]", item) for item in value]
-
-    def count_paths(batches):
-        for batch in batches:
-            rows = []
-            for name, texts in zip(batch["object_name"].to_pylist(), batch["texts"]):
-                counts = Counter()
-                for text in filter(None, texts.as_py() or ()):
-                    counts.update(paths(json.loads(text)))
-                rows += [(name, path, kind, n) for (path, kind), n in counts.items()]
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), ["object_name", "path", "json_type", "n"])
-
-    return count_paths

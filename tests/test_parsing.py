@@ -8,6 +8,7 @@ import itertools
 import json
 import random
 import re
+from collections import Counter
 from datetime import datetime, timezone
 
 import pytest
@@ -17,6 +18,7 @@ from matchlake import schemas
 from matchlake.functions import times
 from matchlake.functions.json_values import is_valid
 from matchlake.plans.snapshots import explode_documents, open_snapshots
+from matchlake.quality.profiles import schema_drift
 from tests.builders import frame, match, rows, snapshots, utc
 
 ISO_SHAPE = re.compile(
@@ -83,12 +85,13 @@ def test_only_objects_in_a_readable_payload_are_documents(spark):
     assert dict(rows(opened, "payload", "texts")) == listed | dict.fromkeys(unreadable)
 
 
-def test_randomly_damaged_payloads(spark):
+@pytest.mark.parametrize("number", ["1.5", "1e5"])
+def test_randomly_damaged_payloads(spark, number):
     dice = random.Random(5)
     whole = '{"a": [1.5, {"b": "x\\n"}], "matches": [{"id": -1, "c": [true]}, "{", null], "d": {}}'
     expected = {}
     for _ in range(20_000):
-        letters = list(whole)
+        letters = list(whole.replace("1.5", number))
         for _ in range(dice.randrange(1, 4)):
             at = dice.randrange(len(letters) + 1)
             inserted = dice.choices('{}[]",:0e\\ \t\'', k=dice.randrange(2))
@@ -169,3 +172,30 @@ def test_every_field_with_every_kind_of_value(spark, referees_first):
         fields, mistyped = read_value(sent, schemas.MATCH_FIELDS)
         assert json.loads(row["raw_json"]) == sent
         assert ({name: row[name] for name in fields}, row["mistyped"]) == (fields, mistyped), sent
+
+
+def test_paths_and_types_at_any_depth(spark):
+    dice = random.Random(8)
+    kinds = {dict: "OBJECT", list: "ARRAY", str: "STRING", bool: "BOOLEAN", type(None): "NULL"}
+    keys = ["a", "A", "", "x.y", 'q":', "é\n", "_unused"]
+
+    def invent(depth):
+        if depth == 0:
+            return dice.choice([None, True, False, 1, -2.5, "huge", "", '{"a": [', "\\", {}, []])
+        children = [invent(dice.randrange(depth)) for _ in range(3)]
+        return children if dice.randrange(3) == 0 else dict(zip(dice.sample(keys, 3), children))
+
+    texts = [json.dumps({dice.choice(keys): invent(n % 8)}, indent=1) for n in range(300)]
+    texts = [text.replace('"huge"', "1e400") for text in texts]
+    texts.append('{"deep":' + "[" * 1100 + "]" * 1100 + "}")
+    expected, pending = Counter(), [item for text in texts for item in json.loads(text).items()]
+    while pending:
+        path, value = pending.pop()
+        expected[path, kinds.get(type(value), "NUMBER")] += 1
+        if isinstance(value, dict):
+            pending += [(f"{path}.{key}", item) for key, item in value.items()]
+        elif isinstance(value, list):
+            pending += [(f"{path}[]", item) for item in value]
+    feed = [(str(n), f'{{"matches": [{text}]}}') for n, text in enumerate(texts)]
+    drift = schema_drift(frame(spark, "object_name STRING, payload STRING", feed))
+    assert {row[:2]: row[2] for row in rows(drift)} == expected

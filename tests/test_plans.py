@@ -11,6 +11,7 @@ from matchlake.plans import gold, snapshots
 from matchlake.plans.documents import with_arrival
 from matchlake.plans.silver import silver_rules
 from matchlake.quality.incoming import rejection_losses
+from matchlake.quality.profiles import schema_drift
 from matchlake.sources.extract import Extract
 
 
@@ -50,6 +51,7 @@ def test_gold_reads_five_columns_of_the_finished_matches(extract, plan):
         (snapshots.documents_as_json, 0),
         (snapshots.unreadable_snapshots, 0),
         (rejection_losses, 1),
+        (schema_drift, 2),
     ],
 )
 def test_payloads_are_parsed_once_inside_the_jvm(spark, data_root, plan, job, shuffles):
