@@ -4,8 +4,9 @@ Two texts that close become equal when up to two characters are deleted from eac
 joined on their deletion variants. Texts that share a variant are at most four edits apart, which
 keeps candidates close to the true pairs however common a word like "United" is.
 
-A long text has very many variants. It is joined on coarser keys instead, and falls back on its
-variants only if one of those keys is crowded. No pair is lost either way.
+A long text has very many variants. It is joined on coarser keys instead, which leave whole parts
+of it out. Where such a key is crowded, its texts are cut down to the characters in which they
+differ, and those are keyed in turn. No pair is lost either way.
 """
 
 import itertools
@@ -13,6 +14,7 @@ import itertools
 from pyspark.sql import DataFrame
 
 from matchlake.functions.columns import named
+from matchlake.operators.merge import union_all
 from matchlake.operators.skew import HotKeys, attach, salted_join
 from matchlake.scratch import materialize
 from matchlake.session import shuffle_partitions
@@ -22,6 +24,7 @@ MAX_EDITS = 2
 _SHORT = 32
 _PARTS = 8
 _CROWDED = 32
+_GAPS = ("first_gap", "second_gap")
 
 
 def near_pairs(items: DataFrame) -> DataFrame:
@@ -30,7 +33,7 @@ def near_pairs(items: DataFrame) -> DataFrame:
     ``items`` has a unique ``id`` and a ``text``. Equal texts are searched for only once.
     """
     texts = materialize(items.groupBy("text").agg(*named(text_id="min(id)", holders="count(*)")))
-    candidates = _sharing_a_key(_keys(texts))
+    candidates = _sharing_a_key(_keys(texts)).distinct()
     for side in ("a", "b"):
         spelt = texts.selectExpr(f"text_id AS {side}", f"text AS text_{side}")
         candidates = attach(candidates, spelt, [side])
@@ -42,58 +45,101 @@ def near_pairs(items: DataFrame) -> DataFrame:
 
 
 def _keys(texts: DataFrame) -> DataFrame:
-    # Each text becomes hundreds of rows, so the texts are spread over all tasks first.
-    texts = texts.repartition(shuffle_partitions(texts.sparkSession), "text_id")
-    coarse = materialize(_coarse_keys(texts.where(f"length(text) > {_SHORT - MAX_EDITS}")))
-    crowded = coarse.groupBy("key").count().where(f"count > {_CROWDED}").select("key")
-    in_a_crowd = attach(coarse, crowded, ["key"], "left_semi")
-    fine = texts.where(f"length(text) <= {_SHORT}").union(
-        texts.where(f"length(text) > {_SHORT}")
-        .join(in_a_crowd, "text_id", "left_semi")
-        .select(*texts.columns)
-    )
-    return _deletion_keys(fine).unionByName(attach(coarse, crowded, ["key"], "left_anti"))
+    """Keys of which any two texts within two edits share one. Each pass quarters the texts."""
+    partitions, found = shuffle_partitions(texts.sparkSession), []
+    texts = texts.selectExpr("text_id", "0L AS scope", "text")
+    while True:
+        # Each text becomes hundreds of rows, so the texts are spread over all tasks first.
+        texts = texts.repartition(partitions, "text_id")
+        coarse = _coarse_keys(texts.where(f"length(text) > {_SHORT - MAX_EDITS}"))
+        crowds = materialize(_crowds(coarse))
+        found.append(_deletion_keys(texts.where(f"length(text) <= {_SHORT}")))
+        found.append(attach(coarse.select("text_id", "key"), crowds, ["key"], "left_anti"))
+        if crowds.isEmpty():
+            return union_all(found)
+        texts = materialize(_differences(attach(coarse, crowds, ["key"], "inner")))
 
 
 def _deletion_keys(texts: DataFrame) -> DataFrame:
     """A hash of each text with up to two characters deleted; none is deleted past its end."""
     return (
         texts.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
-        .selectExpr("text_id", "i", "overlay(text, '', i, 1) AS rest")
+        .selectExpr("text_id", "scope", "i", "overlay(text, '', i, 1) AS rest")
         .selectExpr("*", "explode(sequence(i, length(rest) + 1)) AS j")
-        .selectExpr("text_id", "xxhash64(overlay(rest, '', j, 1)) AS key")
+        .selectExpr("text_id", "xxhash64(scope, overlay(rest, '', j, 1)) AS key")
     )
 
 
 def _coarse_keys(texts: DataFrame) -> DataFrame:
-    """A hash of each text with any two of its equal parts left out.
+    """A hash of each text with any two of its equal parts left out, and the ``gaps`` that leaves.
 
     Two edits touch at most two parts of the longer text of a pair, whose length is ``frame``. What
     lies before, between and after those parts is in both texts, the middle shifted by at most one.
     """
-    choices = ", ".join(f"({i}, {j})" for i, j in itertools.combinations(range(_PARTS), 2))
+    choices = ", ".join(
+        f"({i}, {j}, {shift})"
+        for i, j in itertools.combinations(range(_PARTS), 2)
+        for shift in ((-1, 0, 1) if j > i + 1 else (0,))
+    )
 
     def cut(part: str) -> str:
         return f"int(frame * ({part}) div {_PARTS})"
 
+    def piece(start: str, end: str) -> str:
+        return f"substring(text, {start} + 1, {end} - {start})"
+
+    # Neighbouring parts leave a single gap.
+    edges = named(
+        a=cut("i"),
+        d=f"length(text) - frame + {cut('j + 1')}",
+        b=f"if(j = i + 1, d, {cut('i + 1')} + shift)",
+        c=f"if(j = i + 1, d, {cut('j')} + shift)",
+    )
+    key = f"xxhash64(scope, frame, i, j, left(text, a), {piece('b', 'c')}, substring(text, d + 1))"
+    gaps = dict(zip(_GAPS, (piece("a", "b"), piece("c", "d"))))
     frames = f"sequence(length(text), length(text) + {MAX_EDITS})"
-    before = f"left(text, {cut('i')})"
-    between = f"substring(text, {cut('i + 1')} + 1 + shift, {cut('j')} - {cut('i + 1')})"
-    after = f"right(text, frame - {cut('j + 1')})"
     return (
         texts.selectExpr("*", f"explode({frames}) AS frame")
-        .selectExpr("*", f"inline(array({choices})) AS (i, j)")
-        .selectExpr("*", "explode(array(-1, 0, 1)) AS shift")
-        .selectExpr("text_id", f"xxhash64(frame, i, j, {before}, {between}, {after}) AS key")
-        .distinct()
+        .selectExpr("*", f"inline(array({choices})) AS (i, j, shift)")
+        .select("*", *edges)
+        .select("text_id", *named(key=key, **gaps))
+    )
+
+
+def _crowds(coarse: DataFrame) -> DataFrame:
+    """The keys that many texts share, with how much of each gap's two ends all of them share."""
+
+    def shared_start(text: str) -> str:
+        # What the smallest and the largest text share, all share.
+        ends = f"split(min({text}), ''), split(max({text}), '')"
+        same = f"array_append(zip_with({ends}, (x, y) -> x <=> y AND x <> ''), false)"
+        return f"int(array_position({same}, false) - 1)"
+
+    shared = {}
+    for gap in _GAPS:
+        shared[f"{gap}_head"] = shared_start(gap)
+        room = f"min(length({gap})) - {shared_start(gap)}"
+        shared[f"{gap}_tail"] = f"least({shared_start(f'reverse({gap})')}, {room})"
+    crowded = coarse.groupBy("key").count().where(f"count > {_CROWDED}")
+    members = attach(coarse, crowded, ["key"], "left_semi")
+    return members.groupBy("key").agg(*named(scope="xxhash64(min(text_id))", **shared))
+
+
+def _differences(members: DataFrame) -> DataFrame:
+    """Each text without what its crowd shares, which takes nothing from the edits within it."""
+    cores = (
+        f"substring({gap}, {gap}_head + 1, length({gap}) - {gap}_head - {gap}_tail)"
+        for gap in _GAPS
     )
+    return members.selectExpr("text_id", "scope", f"concat({', '.join(cores)}) AS text").distinct()
 
 
 def _sharing_a_key(keys: DataFrame) -> DataFrame:
-    keys = keys.repartition("key").distinct()
+    """The pairs of texts with a key in common, those of a very common key from many tasks."""
+    keys = materialize(keys.distinct())
+    common = HotKeys(keys, ["key"], paired=True)
     left, right = keys.selectExpr("key", "text_id AS a"), keys.selectExpr("key", "text_id AS b")
-    # Spark cannot know how much the texts were multiplied, so it must not choose to broadcast.
-    return left.join(right.hint("merge"), "key").where("a < b").select("a", "b").distinct()
+    return salted_join(left, right, common, spread_by="b").where("a < b").select("a", "b")
 
 
 def _between_holders(text_pairs: DataFrame, items: DataFrame) -> DataFrame:

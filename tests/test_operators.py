@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators import ordered
+from matchlake.operators import similarity
 from matchlake.operators.graph import Graph, connected_components
 from matchlake.operators.ordered import Groups
 from matchlake.operators.similarity import near_pairs
@@ -132,3 +133,30 @@ def test_near_pairs_are_exactly_the_pairs_within_two_edits(spark, request, large
     texts += ["".join(dice.choices("abcdef", k=dice.randrange(2, 6))) + ending for _ in range(150)]
     found = near_pairs(frame(spark, "id BIGINT, text STRING", enumerate(texts)))
     assert rows(found) == close_pairs(dict(enumerate(texts)))
+
+
+def test_crowds_of_long_texts_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_CROWDED", 2)
+    dice, texts = random.Random(4), []
+    for stem in ("a" * 40, "ab" * 70, "".join(dice.choices("abcd", k=160))):
+        texts += mutations(dice, stem, 20)
+    found = near_pairs(frame(spark, "id BIGINT, text STRING", enumerate(texts)))
+    assert rows(found) == close_pairs(dict(enumerate(texts)))
+
+
+def test_a_crowd_of_long_texts_is_keyed_on_where_they_differ(spark):
+    dice = random.Random(6)
+    stem = "".join(dice.choices("abcdefgh", k=792))
+    names = [(n, stem + "".join(dice.choices("stuvwxyz", k=8))) for n in range(40)]
+    keys = similarity._keys(frame(spark, "text_id BIGINT, text STRING", names))
+    assert keys.count() < 1000 * len(names)
+
+
+def test_the_pairs_of_one_variant_come_from_many_tasks(spark):
+    names = [(n, f"club {chr(0x4E00 + n)}") for n in range(1500)]
+    keys = similarity._keys(frame(spark, "text_id BIGINT, text STRING", names))
+    [hottest] = keys.groupBy("key").count().orderBy(F.desc("count")).take(1)
+    pairs = similarity._sharing_a_key(keys.where(f"key = {hottest.key}"))
+    per_task = [n for n, in rows(pairs.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == 1500 * 1499 // 2
+    assert max(per_task) < sum(per_task) / 3
