@@ -84,8 +84,8 @@ def home_away_table(matches: DataFrame) -> DataFrame:
         for venue, there in venues.items()
         for name, amount in amounts.items()
     }
-    table = season_sides(matches).groupBy(*_TEAM).agg(*named(**records))
-    seasons = Groups(matches, *SEASON)
+    table = materialize(season_sides(matches).groupBy(*_TEAM).agg(*named(**records)))
+    seasons = Groups(table, *SEASON)
     for venue in venues:
         order = (f"{venue}_points DESC", f"{venue}_scored - {venue}_conceded DESC", "team_id")
         table = seasons.rank(table, order, f"{venue}_rank")

@@ -1,23 +1,37 @@
 """Small file operations on whatever file system Spark reads a location from."""
 
+import itertools
 import uuid
 
+from py4j.java_gateway import get_java_class
 from pyspark.sql import DataFrame, SparkSession
 
 
 class Listing:
-    """The files that Spark found for a scan: their ``count``, total ``size`` and ``uris``.
-
-    ``DataFrame.inputFiles`` would fetch the names into Python one call at a time.
-    """
+    """What Spark found for a scan of files. The names stay in the JVM, however many there are."""
 
     def __init__(self, scan: DataFrame):
-        spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-        uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-        table = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
-        self.uris = DataFrame(table.toDF(), spark).toDF("uri")
-        self.count: int = uris.length()
-        self.size: int = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+        self._jvm = scan.sparkSession._jvm
+        index = scan._jdf.queryExecution().analyzed().relation().location()
+        self._files = index.allFiles()
+        self.count: int = self._files.size()
+        self.size: int = index.sizeInBytes()
+
+    def empty_files(self) -> list[tuple[str, int]]:
+        """The URI and the time of last change, in milliseconds, of each file of length 0."""
+        java, handles = self._jvm.java, self._jvm.java.lang.invoke
+        # Java's FileStatus::getLen. With it the JVM sorts, and only the empty files are fetched.
+        status = get_java_class(getattr(self._jvm, "org.apache.hadoop.fs.FileStatus"))
+        signature = handles.MethodType.methodType(java.lang.Long.TYPE)
+        length = handles.MethodHandleProxies.asInterfaceInstance(
+            get_java_class(java.util.function.ToLongFunction),
+            handles.MethodHandles.publicLookup().findVirtual(status, "getLen", signature),
+        )
+        converters = getattr(self._jvm, "scala.jdk.javaapi.CollectionConverters")
+        files = java.util.ArrayList(converters.asJava(self._files))
+        java.util.Collections.sort(files, java.util.Comparator.comparingLong(length))
+        empty = itertools.takewhile(lambda file: file.getLen() == 0, files)
+        return [(file.getPath().toUri().toString(), file.getModificationTime()) for file in empty]
 
 
 class Folder:
@@ -43,19 +57,9 @@ class Folder:
         if not self._fs.mkdirs(self._path(name)):
             raise OSError(f"Cannot create {self.locate(name)}")
 
-    def data_files(self, name: str = "") -> dict[str, int]:
-        """The size of each data file at or below a name, by full location."""
-        sizes, pending = {}, [self._path(name)]
-        while pending:
-            for status in self._fs.listStatus(pending.pop()):
-                path = status.getPath()
-                if path.getName().startswith(("_", ".")):
-                    continue
-                if status.isDirectory():
-                    pending.append(path)
-                else:
-                    sizes[path.toString()] = status.getLen()
-        return sizes
+    def is_partitioned(self) -> bool:
+        """Whether the folder's entries are named ``column=value``."""
+        return len(self._fs.globStatus(self._path("*=*")) or ()) > 0
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -1,5 +1,6 @@
 """Glue between Python values, SQL expression text and columns."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
@@ -19,6 +20,21 @@ def only_if_set(value: str) -> str:
     return f"explode(array_compact(array({value})))"
 
 
+def bounds_reached(bounds: Sequence[int | str], value: str) -> str:
+    """How many of the ascending ``bounds`` are at most ``value``, by bisection; 0 for null."""
+    if not bounds:
+        return "0"
+    listed = ", ".join(text_literal(b) if isinstance(b, str) else f"{b}L" for b in bounds)
+    steps = ", ".join(str(2**power) for power in reversed(range(len(bounds).bit_length())))
+    further = f"if(get(array({listed}), _found + _step - 1) <= {value}, _found + _step, _found)"
+    return f"aggregate(array({steps}), 0, (_found, _step) -> {further})"
+
+
+def quoted(identifier: str) -> str:
+    """Quote the name of a column, table or path for SQL."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def text_literal(text: str) -> str:
     """Quote ``text`` as a SQL string."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

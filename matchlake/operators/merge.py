@@ -51,8 +51,7 @@ def last_arrivals(rows: DataFrame, key: str) -> DataFrame:
 def upsert(stored: DataFrame, latest: DataFrame, key: str, stamp: str | None = None) -> DataFrame:
     """Merge one incoming row per key into a table; the later arrival supplies every column.
 
-    Nulls replace values too. A stored row without an arrival is the oldest, and on equal arrivals
-    the incoming row wins.
+    Nulls replace values too.
 
     Args:
         stored: The table.
@@ -61,21 +60,30 @@ def upsert(stored: DataFrame, latest: DataFrame, key: str, stamp: str | None = N
         stamp: The run time, for a table with audit columns. ``created_at`` is set once, and
             ``updated_at`` whenever the key comes in, whether or not anything changes.
     """
-    both = stored.selectExpr(key, "struct(*) AS old").join(
-        latest.selectExpr(key, "struct(*) AS new"), key, "full"
-    )
-    wins = f"new IS NOT NULL AND (old.{ARRIVAL} IS NULL OR new.{ARRIVAL} >= old.{ARRIVAL})"
+    both = _side_by_side(stored, latest, key)
     columns = {name: f"if(_new_wins, new.{name}, old.{name})" for name in stored.columns}
     columns[key] = key
     if stamp is not None:
         columns["created_at"] = f"coalesce(old.created_at, {stamp})"
         columns["updated_at"] = f"if(new IS NULL, old.updated_at, {stamp})"
-    return both.selectExpr("*", f"{wins} AS _new_wins").select(*named(**columns))
+    return both.selectExpr("*", f"{_is_newer(ARRIVAL)} AS _new_wins").select(*named(**columns))
 
 
 def last_known_values(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per key, the last non-null value of each column and the arrival that brought it."""
-    return _newest_values(rows, key, {name: f"{ARRIVAL} AS arrival" for name in columns})
+    newest = {
+        name: f"max(struct({ARRIVAL}, {name} AS value)) FILTER (WHERE {name} IS NOT NULL)"
+        for name in columns
+    }
+    return (
+        rows.groupBy(key)
+        .agg(*named(**newest))
+        .selectExpr(
+            key,
+            *(f"{name}.value AS {name}" for name in columns),
+            *(f"{name}.{ARRIVAL} AS {arrival_of(name)}" for name in columns),
+        )
+    )
 
 
 def upsert_known_values(
@@ -86,27 +94,27 @@ def upsert_known_values(
     Each column keeps an arrival of its own, since a late, older row may fill one column without
     being allowed to change another.
     """
-    rows = stored.selectExpr("*", "false AS _incoming").unionByName(
-        latest.selectExpr("*", "true AS _incoming")
-    )
-    order = {name: f"{arrival_of(name)} AS arrival, _incoming" for name in columns}
-    return _newest_values(rows, key, order)
+    chosen = {
+        part: f"if({_is_newer(arrival_of(name))}, new.{part}, old.{part})"
+        for name in columns
+        for part in (name, arrival_of(name))
+    }
+    return _side_by_side(stored, latest, key).select(key, *named(**chosen))
 
 
-def _newest_values(rows: DataFrame, key: str, order: dict[str, str]) -> DataFrame:
-    newest = {
-        name: f"max(struct({terms}, {name} AS value)) FILTER (WHERE {name} IS NOT NULL)"
-        for name, terms in order.items()
-    }
-    return (
-        rows.groupBy(key)
-        .agg(*named(**newest))
-        .selectExpr(
-            key,
-            *(f"{name}.value AS {name}" for name in order),
-            *(f"{name}.arrival AS {arrival_of(name)}" for name in order),
-        )
-    )
+def _side_by_side(stored: DataFrame, latest: DataFrame, key: str) -> DataFrame:
+    old = stored.selectExpr(key, "struct(*) AS old")
+    return old.join(latest.selectExpr(key, "struct(*) AS new"), key, "full")
+
+
+def _is_newer(arrival: str) -> str:
+    """Whether what comes in beats what is stored, which is the oldest if it has no arrival.
+
+    An object that is read again beats what it brought before, even if it was reordered meanwhile.
+    """
+    old, new = f"old.{arrival}", f"new.{arrival}"
+    is_reread = f"{new}.object_name = {old}.object_name"
+    return f"{new} IS NOT NULL AND ({old} IS NULL OR {new} >= {old} OR {is_reread})"
 
 
 def replace_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,11 +8,13 @@ from matchlake import schemas
 from matchlake.functions.columns import named
 from matchlake.functions.times import utc_day
 from matchlake.operators.skew import attach
-from matchlake.scratch import materialize
+from matchlake.scratch import materialize, scratch_scope
 from matchlake.sources.layer import Draft, Layer
 
 _TABLE = "snapshots"
-_SCHEMA = schemas.extend(schemas.SNAPSHOTS, _digest=schemas.STRING)
+# Each day is a range of its own.
+_KEYS = ("_day", "object_name")
+_SCHEMA = schemas.extend(schemas.SNAPSHOTS, _day=schemas.DATE, _digest=schemas.STRING)
 _DAY = utc_day("landed_at")
 _DIGEST = "sha2(payload, 256)"
 # Payloads compress so well that a row group of the usual size would not fit in a reader's memory.
@@ -27,12 +29,14 @@ class Archive:
     """Snapshots by the UTC day on which they landed. The source objects are never touched."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._layer = Layer(spark, location, {_TABLE: _SCHEMA})
+        self._layer = Layer(spark, location, {_TABLE: _SCHEMA}, parquet_options=_PARQUET_OPTIONS)
 
     def read(self, day: date | None = None) -> DataFrame:
         """The archived snapshots, of one day or of all. Every load can read them as they are."""
         version = self._layer.current()
-        rows = version.read_partition(_TABLE, day.isoformat()) if day else version.read(_TABLE)
+        if day is None:
+            return version.read(_TABLE)
+        rows = version.read_range(_TABLE, (day - date(1970, 1, 1)).days).where(f"_day = '{day}'")
         return rows.select(*schemas.SNAPSHOTS.names)
 
     def add(self, snapshots: DataFrame) -> None:
@@ -43,41 +47,34 @@ class Archive:
         source = _with_digest(snapshots)
 
         def pack(draft: Draft) -> None:
-            missing = materialize(_absent(source, draft.read(_TABLE, bookkeeping=True)))
-            if missing.isEmpty():
-                return
+            archived = draft.read(_TABLE, bookkeeping=True)
+            missing = materialize(_absent(source, archived))
             names = missing.select("object_name")
-            rows = source.join(names, "object_name", "left_semi")
-            rows = rows.unionByName(_reopen_days(draft, names))
-            # Rebalancing gives a small day one file and splits a huge day over many tasks.
-            by_day = rows.selectExpr("*", f"{_DAY} AS day").hint("rebalance", "day")
-            restored = draft.append(_TABLE, by_day, partition_by="day", **_PARQUET_OPTIONS)
+            outdated = archived.join(names, "object_name", "left_semi")
+
+            def refill(stored: DataFrame, _: DataFrame) -> DataFrame:
+                kept = stored.join(names, "object_name", "left_anti")
+                return kept.unionByName(source.join(names, "object_name", "left_semi"))
+
+            changes = missing.select(*_KEYS).union(outdated.select(*_KEYS))
+            draft.merge(_TABLE, changes, _KEYS, refill, keys_per_range=1)
+            restored = draft.read_unshared(_TABLE, self._layer.version(draft.number - 1))
             if damaged := _absent(missing, _with_digest(restored)).first():
                 raise ArchiveMismatchError(f"{damaged.object_name} is not restored unchanged")
 
-        self._layer.update(pack)
+        with scratch_scope(self._layer.spark):
+            self._layer.update(pack)
 
 
 def _with_digest(snapshots: DataFrame) -> DataFrame:
-    return snapshots.selectExpr(*schemas.SNAPSHOTS.names, f"{_DIGEST} AS _digest")
+    return snapshots.select(*schemas.SNAPSHOTS.names, *named(_day=_DAY, _digest=_DIGEST))
 
 
 def _absent(wanted: DataFrame, archived: DataFrame) -> DataFrame:
-    identity = ["object_name", "landed_at", "_digest"]
+    identity = ["object_name", "landed_at", "_day", "_digest"]
     return attach(wanted.select(identity), archived.select(identity), identity, "left_anti")
 
 
-def _reopen_days(draft: Draft, replaced: DataFrame) -> DataFrame:
-    """Take out the days that hold an outdated object, and return their other rows for rewriting."""
-    archived = draft.read(_TABLE, bookkeeping=True)
-    day = f"coalesce(string({_DAY}), '__HIVE_DEFAULT_PARTITION__')"
-    outdated = archived.join(replaced, "object_name", "left_semi").selectExpr(f"{day} AS day")
-    days = [row.day for row in outdated.distinct().collect()]
-    draft.drop_partitions(_TABLE, days)
-    reopened = archived.where(f"{day} IN ({', '.join(map(repr, days))})" if days else "false")
-    return reopened.join(replaced, "object_name", "left_anti")
-
-
 def copies_by_day(snapshots: DataFrame) -> DataFrame:
     """Per landing day, the objects and bytes, and how many repeat an earlier-named payload.
 

@@ -10,6 +10,7 @@ conventions keep the tables comparable with those that dashboards already show:
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -21,10 +22,13 @@ from matchlake.operators.ordered import Groups, numbered
 from matchlake.operators.skew import attach
 from matchlake.plans.documents import latest_versions
 from matchlake.plans.results import appearances
+from matchlake.scratch import materialize
+from matchlake.session import concurrently
 from matchlake.sources.layer import Draft, Version
 from matchlake.sources.warehouse import (
     GOLD_STANDINGS,
     GOLD_STATS,
+    GOLD_TALLIES,
     SILVER_MATCHES,
     SILVER_TEAMS,
     Warehouse,
@@ -43,6 +47,9 @@ RESULT_COLUMNS = (
 
 _TABLE_ORDER = ("points DESC", "goal_difference DESC", "collate(team_name, 'UNICODE')", "team_id")
 
+# The releases of silver that the gold tables and the running tallies reflect.
+_SHOWN, _TALLIED = "silver_release", "tallied_release"
+
 _IS_WIN = "if(team_id <=> opponent_id, scored <> conceded, scored > conceded)"
 _IS_LOSS = "if(team_id <=> opponent_id, scored <> conceded, scored < conceded)"
 _IS_DRAW = "scored = conceded"
@@ -97,9 +104,11 @@ def team_stats(teams: DataFrame, matches: DataFrame, scope: Sequence[str] = ())
     """
     names = teams.select("team_id", "team_name")
     if scope:
-        totals = attach(_totals(matches, scope), names, ["team_id"], "inner")
-    else:
-        totals = names.join(_totals(finished(matches), scope), "team_id", "left")
+        return _as_stats(attach(_totals(matches, scope), names, ["team_id"], "inner"), scope)
+    return _as_stats(names.join(_totals(finished(matches), scope), "team_id", "left"))
+
+
+def _as_stats(totals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return totals.fillna(0, list(_TOTALS)).selectExpr(
         *scope,
         "team_id",
@@ -132,47 +141,90 @@ def standings(
     figures = ("points", "goal_difference", "matches_played")
     table = with_points(stats, idle_points).select(*scope, "team_id", "team_name", *figures)
     if scope:
+        # Stored, so that finding the large groups does not total the matches a second time.
+        table = materialize(table)
         ranked = Groups(table, *scope).rank(table, _TABLE_ORDER)
     else:
         ranked = numbered(table, _TABLE_ORDER, "rank")
     return ranked.selectExpr(*scope, "team_id", "team_name", "int(rank) AS rank", *figures)
 
 
-def write_gold(
-    draft: Draft,
-    teams: DataFrame,
-    matches: DataFrame,
+def refresh_gold(
+    warehouse: Warehouse,
     run_time: datetime,
     competition_id: int = TRACKED.id,
     idle_points: int = IDLE_POINTS,
-) -> None:
-    """Fill both gold tables of a draft from the silver tables.
+) -> Version:
+    """Rebuild both gold tables together, or neither, and return the published pair.
 
     The matches are read once: the league table is ranked from the statistics just written. It
     covers all stored matches and is merely labelled with ``competition_id``.
     """
-    stamp = f"{clock_literal(run_time)} AS last_updated"
-    draft.replace(GOLD_STATS, team_stats(teams, matches).selectExpr("*", stamp))
-    table = standings(draft.read(GOLD_STATS), idle_points=idle_points)
-    label = f"{competition_id:d} AS competition_id"
-    draft.replace(GOLD_STANDINGS, table.selectExpr("*", label, stamp))
 
+    def rebuild(draft: Draft) -> None:
+        # Read on each attempt, so that the loser of a race cannot publish older data.
+        silver = warehouse.silver.current()
+        stats = team_stats(silver.read(SILVER_TEAMS), silver.read(SILVER_MATCHES))
+        _write(draft, GOLD_STATS, stats, run_time, competition_id)
+        table = standings(draft.read(GOLD_STATS), idle_points=idle_points)
+        _write(draft, GOLD_STANDINGS, table, run_time, competition_id)
+        draft.adopt(GOLD_TALLIES)
+        draft.facts |= {_SHOWN: silver.number, _TALLIED: 0}
 
-def refresh_gold(
+    return warehouse.gold.update(rebuild)
+
+
+def advance_gold(
     warehouse: Warehouse,
     run_time: datetime,
     competition_id: int = TRACKED.id,
     idle_points: int = IDLE_POINTS,
 ) -> Version:
-    """Replace both gold tables together, or neither, and return the published pair."""
+    """Publish the same tables as :func:`refresh_gold`, reading only the rewritten matches.
 
-    def rebuild(draft: Draft) -> None:
-        # Read on each attempt, so that the loser of a race cannot publish older data.
+    Gold keeps running tallies, and notes with them which release of silver they count. The folders
+    that silver has dropped since then are taken off and its new ones are added. So a batch that is
+    repeated, interrupted or overtaken by another job is still counted exactly once.
+    """
+
+    def advance(draft: Draft) -> None:
         silver = warehouse.silver.current()
-        teams, matches = silver.read(SILVER_TEAMS), silver.read(SILVER_MATCHES)
-        write_gold(draft, teams, matches, run_time, competition_id, idle_points)
+        counted = warehouse.silver.version(draft.facts.get(_TALLIED, 0))
+        if silver.folders(SILVER_MATCHES) != counted.folders(SILVER_MATCHES):
+            new = silver.read_unshared(SILVER_MATCHES, counted)
+            old = counted.read_unshared(SILVER_MATCHES, silver)
+            draft.replace(GOLD_TALLIES, _with_differences(draft.read(GOLD_TALLIES), new, old))
+        names = silver.read(SILVER_TEAMS).select("team_id", "team_name")
+        stats = _as_stats(names.join(draft.read(GOLD_TALLIES), "team_id", "left"))
+        write = partial(_write, draft, run_time=run_time, competition_id=competition_id)
+        concurrently(
+            warehouse.spark,
+            lambda: write(GOLD_STATS, stats),
+            lambda: write(GOLD_STANDINGS, standings(stats, idle_points=idle_points)),
+        )
+        draft.facts |= {_SHOWN: silver.number, _TALLIED: silver.number}
+
+    return warehouse.gold.update(advance)
+
+
+def _with_differences(tallies: DataFrame, new: DataFrame, old: DataFrame) -> DataFrame:
+    signed = union_all(
+        matches.selectExpr("competition_id", *RESULT_COLUMNS, f"{sign} AS sign")
+        for matches, sign in ((new, 1), (old, -1))
+    )
+    terms = tallies.selectExpr("*", "1 AS sign")
+    for differences in (_totals(finished(signed), ["sign"]), _competition_tallies(signed, "sign")):
+        terms = terms.unionByName(differences, allowMissingColumns=True)
+    sums = {name: f"sum(sign * {name})" for name in ("matches", *_TOTALS)}
+    summed = terms.groupBy("team_id", "competition_id").agg(*named(**sums))
+    return summed.where("coalesce(matches, matches_played) > 0")
 
-    return warehouse.gold.update(rebuild)
+
+def _write(
+    draft: Draft, table: str, rows: DataFrame, run_time: datetime, competition_id: int
+) -> None:
+    labels = named(competition_id=f"{competition_id:d}", last_updated=clock_literal(run_time))
+    draft.replace(table, rows.select("*", *labels))
 
 
 def full_table(gold: Version) -> DataFrame:
@@ -182,30 +234,38 @@ def full_table(gold: Version) -> DataFrame:
     return places.join(stats, "team_id")
 
 
-def layer_counts(silver: Version, gold: Version) -> DataFrame:
-    """The teams and finished matches that a refresh read, and the rows that it wrote."""
-    counted = {
-        "silver_teams": silver.read(SILVER_TEAMS),
-        "finished_matches": finished(silver.read(SILVER_MATCHES)),
-        GOLD_STATS: gold.read(GOLD_STATS),
-        GOLD_STANDINGS: gold.read(GOLD_STANDINGS),
-    }
-    return union_all(
-        rows.selectExpr(f"'{name}' AS metric", "count(*) AS n") for name, rows in counted.items()
-    )
-
-
 def competition_counts(matches: DataFrame) -> DataFrame:
     """The matches of any status per competition; null is a competition of its own."""
     return matches.groupBy("competition_id").agg(*named(n="count(*)"))
 
 
-def refresh_report(silver: Version, gold: Version) -> DataFrame:
-    """All counts of a refresh, as rows of ``metric``, ``competition_id`` and ``n``."""
-    by_competition = competition_counts(silver.read(SILVER_MATCHES))
-    return by_competition.selectExpr("'competition_matches' AS metric", "*").unionByName(
-        layer_counts(silver, gold), allowMissingColumns=True
-    )
+def refresh_report(warehouse: Warehouse, gold: Version) -> DataFrame:
+    """What a version of gold was made from and holds, as ``metric``, ``competition_id`` and ``n``.
+
+    The matches are counted from the running tallies, if it has any.
+    """
+    silver = warehouse.silver.version(gold.facts[_SHOWN])
+    if gold.facts[_TALLIED]:
+        competitions = gold.read(GOLD_TALLIES).where("team_id IS NULL")
+    else:
+        competitions = _competition_tallies(silver.read(SILVER_MATCHES))
+    totals = {
+        "silver_teams": (silver.read(SILVER_TEAMS), "count(*)"),
+        "finished_matches": (competitions, "coalesce(sum(matches_played), 0)"),
+        GOLD_STATS: (gold.read(GOLD_STATS), "count(*)"),
+        GOLD_STANDINGS: (gold.read(GOLD_STANDINGS), "count(*)"),
+    }
+    counts = [
+        rows.select(*named(metric=f"'{name}'", competition_id="bigint(NULL)", n=count))
+        for name, (rows, count) in totals.items()
+    ]
+    each = named(metric="'competition_matches'", competition_id="competition_id", n="matches")
+    return union_all([*counts, competitions.select(*each)])
+
+
+def _competition_tallies(matches: DataFrame, *keys: str) -> DataFrame:
+    counts = named(matches="count(*)", matches_played=f"count_if({IS_FINISHED})")
+    return matches.groupBy("competition_id", *keys).agg(*counts)
 
 
 def total_changes(matches: DataFrame, documents: DataFrame) -> DataFrame:

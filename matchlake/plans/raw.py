@@ -10,10 +10,9 @@ from matchlake.functions.documents import first_cause
 from matchlake.functions.times import clock_time, is_malformed
 from matchlake.operators.merge import ARRIVAL, unseen_first_arrivals
 from matchlake.operators.ordered import numbered
-from matchlake.plans.snapshots import LoadRules, explode_documents, stage
-from matchlake.session import concurrently
+from matchlake.plans.snapshots import LoadRules, explode_documents, load_snapshots
 from matchlake.sources.layer import Draft
-from matchlake.sources.warehouse import KEYS, RAW_MATCHES, RAW_REPORT, Warehouse
+from matchlake.sources.warehouse import RAW_MATCHES, RAW_REPORT, Warehouse
 
 _NAMED = schemas.record(name=schemas.STRING)
 _SENT_DATE = "get_json_object(doc.raw_json, '$.utcDate')"
@@ -74,22 +73,11 @@ def load_raw(warehouse: Warehouse, snapshots: DataFrame, run_time: datetime) ->
 
     Of the stored rows only the two id columns are read, and no stored file is rewritten.
     """
-    staged = stage(snapshots, RAW_RULES)
 
-    def insert(draft: Draft) -> None:
+    def insert(draft: Draft, documents: DataFrame) -> None:
         stored = draft.read(RAW_MATCHES)
-        rows = with_ids(stored, new_raw_rows(stored, staged.documents))
+        rows = with_ids(stored, new_raw_rows(stored, documents))
         draft.append(RAW_MATCHES, rows.selectExpr("*", f"{clock_literal(run_time)} AS inserted_at"))
 
-    def load(draft: Draft) -> None:
-        concurrently(
-            warehouse.spark,
-            lambda: insert(draft),
-            lambda: draft.overwrite_keys(RAW_REPORT, staged.report, KEYS[RAW_REPORT]),
-        )
-
-    if staged.outcomes:
-        warehouse.raw.update(load)
-    else:
-        warehouse.raw.create()
-    return staged.report
+    warehouse.raw.create()
+    return load_snapshots(warehouse.raw, RAW_REPORT, snapshots, RAW_RULES, insert)

@@ -7,9 +7,9 @@ overlapped or fed late snapshots and still end in the same tables.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchlake import schemas
 from matchlake.functions.columns import clock_literal
@@ -26,7 +26,7 @@ from matchlake.operators import merge
 from matchlake.operators.merge import ARRIVAL
 from matchlake.plans.details import has_details, with_details
 from matchlake.plans.documents import team_sightings, tracked, with_arrival
-from matchlake.plans.snapshots import REFEREES_JSON, LoadRules, stage
+from matchlake.plans.snapshots import REFEREES_JSON, LoadRules, load_snapshots
 from matchlake.session import concurrently
 from matchlake.sources.layer import Draft
 from matchlake.sources.warehouse import (
@@ -66,19 +66,9 @@ def load_silver(
         run_time: The time for the audit columns.
         competition: The competition to keep, or None for all.
     """
-    staged = stage(snapshots, silver_rules(competition))
-
-    def load(draft: Draft) -> None:
-        concurrently(
-            warehouse.spark,
-            lambda: merge_teams(draft, staged.documents, whole_snapshots=True),
-            lambda: merge_matches(draft, staged.documents, run_time, whole_snapshots=True),
-            lambda: draft.overwrite_keys(SILVER_REPORT, staged.report, KEYS[SILVER_REPORT]),
-        )
-
-    if staged.outcomes:
-        warehouse.silver.update(load)
-    return staged.report
+    writers = merge_teams, partial(merge_matches, run_time=run_time)
+    rules = silver_rules(competition)
+    return load_snapshots(warehouse.silver, SILVER_REPORT, snapshots, rules, *writers)
 
 
 def load_documents(
@@ -108,29 +98,25 @@ def load_teams(warehouse: Warehouse, documents: DataFrame) -> None:
     warehouse.silver.update(lambda draft: merge_teams(draft, identified))
 
 
-def merge_teams(draft: Draft, documents: DataFrame, whole_snapshots: bool = False) -> None:
+def merge_teams(draft: Draft, documents: DataFrame) -> None:
     """Merge the sides of documents that carry their arrival into a draft's team table."""
 
-    def combine(stored: DataFrame, latest: DataFrame) -> DataFrame:
-        stored = _without_positions(stored) if whole_snapshots else stored
+    def combine(stored: DataFrame, sightings: DataFrame) -> DataFrame:
+        latest = merge.last_known_values(sightings, "team_id", TEAM_DETAILS)
         return merge.upsert_known_values(stored, latest, "team_id", TEAM_DETAILS)
 
-    latest = merge.last_known_values(team_sightings(documents), "team_id", TEAM_DETAILS)
-    draft.merge(SILVER_TEAMS, latest, KEYS[SILVER_TEAMS], combine)
+    draft.merge(SILVER_TEAMS, team_sightings(documents), KEYS[SILVER_TEAMS], combine)
 
 
-def merge_matches(
-    draft: Draft, documents: DataFrame, run_time: datetime, whole_snapshots: bool = False
-) -> None:
+def merge_matches(draft: Draft, documents: DataFrame, run_time: datetime) -> None:
     """Merge sound documents that carry their arrival into a draft's match table."""
 
-    def combine(stored: DataFrame, latest: DataFrame) -> DataFrame:
-        stored = _without_positions(stored) if whole_snapshots else stored
+    def combine(stored: DataFrame, versions: DataFrame) -> DataFrame:
+        latest = match_rows(merge.last_arrivals(versions, "match_id"))
         latest = with_details(latest) if has_details(stored) else latest
         return merge.upsert(stored, latest, "match_id", stamp=clock_literal(run_time))
 
-    latest = match_rows(merge.last_arrivals(documents, "match_id"))
-    draft.merge(SILVER_MATCHES, latest, KEYS[SILVER_MATCHES], combine)
+    draft.merge(SILVER_MATCHES, documents, KEYS[SILVER_MATCHES], combine)
 
 
 def match_rows(documents: DataFrame) -> DataFrame:
@@ -143,17 +129,6 @@ def match_rows(documents: DataFrame) -> DataFrame:
     )
 
 
-def _without_positions(stored: DataFrame) -> DataFrame:
-    """Let a snapshot that is read again beat what it brought before, even if it was reordered."""
-    return stored.withColumns(
-        {
-            name: F.col(name).withField("pos", F.expr("bigint(NULL)"))
-            for name in stored.columns
-            if name.endswith(ARRIVAL)
-        }
-    )
-
-
 def team_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """A later version of the team table, each row marked INSERTED, UPDATED or UNCHANGED."""
     details = f"struct({', '.join(TEAM_DETAILS)})"

@@ -5,17 +5,27 @@ accepted or rejected within that row: the all-or-nothing rule costs no shuffle a
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from matchlake import schemas
 from matchlake.functions.columns import only_if_set
-from matchlake.functions.json_values import TypedReader, is_valid, listed_objects
+from matchlake.functions.json_values import (
+    TypedReader,
+    is_valid,
+    key_count,
+    listed_objects,
+    member_json,
+)
 from matchlake.functions.times import stamp_in_name
 from matchlake.operators.merge import ARRIVAL
-from matchlake.scratch import materialize
+from matchlake.scratch import materialize, scratch_scope
+from matchlake.session import concurrently
+from matchlake.sources.layer import Draft, Layer, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +34,7 @@ SKIPPED = "SKIPPED"
 REJECTED = "REJECTED"
 
 # The referee list of the document in ``raw_json``, as JSON text.
-REFEREES_JSON = "coalesce(from_json(raw_json, 'referees STRING').referees, '[]')"
+REFEREES_JSON = f"coalesce({member_json('raw_json', 'referees')}, '[]')"
 
 
 @dataclass(frozen=True)
@@ -106,7 +116,7 @@ def documents_as_json(snapshots: DataFrame) -> DataFrame:
         "object_name",
         "pos",
         "match_id",
-        "array_size(json_object_keys(raw_json)) AS field_count",
+        f"{key_count('raw_json')} AS field_count",
         "if(raw_json IS NULL, NULL, coalesce(array_size(referees), 0)) AS referee_count",
         f"if(raw_json IS NULL, NULL, {listed}) AS referees",
         "raw_json",
@@ -166,20 +176,41 @@ def accepted_documents(screened: DataFrame) -> DataFrame:
     return _one_row_each(screened)
 
 
-@dataclass(frozen=True)
-class Staged:
-    """Screened snapshots on scratch storage: the report, what to load, and a count per outcome."""
-
-    report: DataFrame
-    documents: DataFrame
-    outcomes: dict[str, int]
-
-
-def stage(snapshots: DataFrame, rules: LoadRules) -> Staged:
-    """Screen snapshots once for all the tables that a load writes, and log the outcomes.
+def load_snapshots(
+    layer: Layer,
+    report_table: str,
+    snapshots: DataFrame,
+    rules: LoadRules,
+    *writers: Callable[[Draft, DataFrame], None],
+) -> DataFrame:
+    """Screen snapshots, hand the accepted documents to each writer, and publish all with a report.
 
-    They are stored with one row per document, so that no row is as large as a snapshot.
+    The payloads are parsed once, into scratch space that is released at the end. Without snapshots
+    nothing is published. Returns the rows of the published report that this load wrote.
     """
+    with scratch_scope(layer.spark):
+        report, documents = _stage(snapshots, rules)
+        outcomes = dict(report.groupBy("outcome").count().collect())
+        level = logging.WARNING if outcomes.keys() - {LOADED} else logging.INFO
+        log.log(level, "Snapshots by outcome: %s", outcomes or "none")
+        if not outcomes:
+            return layer.spark.sql(no_rows(schemas.LOAD_REPORT))
+
+        def load(draft: Draft) -> None:
+            verdicts = report.selectExpr("*", f"{draft.number}L AS _release")
+            concurrently(
+                layer.spark,
+                *(partial(write, draft, documents) for write in writers),
+                lambda: draft.overwrite_keys(report_table, verdicts, ["object_name"]),
+            )
+
+        published = layer.update(load)
+    verdicts = published.read(report_table, bookkeeping=True)
+    return load_report(verdicts.where(f"_release = {published.number}"))
+
+
+def _stage(snapshots: DataFrame, rules: LoadRules) -> tuple[DataFrame, DataFrame]:
+    """The report and the documents, stored by document so that no row is a whole snapshot."""
     rows = materialize(
         screen(snapshots, rules).selectExpr(
             *schemas.LOAD_REPORT.names,
@@ -188,11 +219,7 @@ def stage(snapshots: DataFrame, rules: LoadRules) -> Staged:
         )
     )
     report = load_report(rows.where("number IS NULL OR number = 0"))
-    outcomes = dict(report.groupBy("outcome").count().collect())
-    level = logging.WARNING if outcomes.keys() - {LOADED} else logging.INFO
-    log.log(level, "Snapshots by outcome: %s", outcomes or "none")
-    documents = _placed(rows.select("object_name", "snapshot_ts", "document.*"))
-    return Staged(report, documents, outcomes)
+    return report, _placed(rows.select("object_name", "snapshot_ts", "document.*"))
 
 
 def _one_row_each(snapshots: DataFrame, *columns: str) -> DataFrame:

@@ -142,6 +142,19 @@ STANDINGS = record(
     last_updated=CLOCK,
 )
 
+# The running totals of a team, or, without a team, the matches of a competition.
+TALLIES = record(
+    team_id=BIGINT,
+    competition_id=BIGINT,
+    matches=BIGINT,
+    matches_played=BIGINT,
+    wins=BIGINT,
+    losses=BIGINT,
+    draws=BIGINT,
+    total_goals_scored=BIGINT,
+    total_goals_conceded=BIGINT,
+)
+
 LOAD_REPORT = record(
     object_name=STRING, outcome=STRING, elements=INT, kept=INT, violations=INT, reason=STRING
 )

@@ -26,7 +26,8 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="matchlake-"))
+    local = TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "matchlake")
+    spark.sparkContext.setCheckpointDir(local.uri)
     return spark.sparkContext.getCheckpointDir()
 
 

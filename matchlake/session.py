@@ -18,10 +18,12 @@ Result = TypeVar("Result")
 
 # A group with more rows than this is split over many tasks.
 HOT_GROUP_ROWS = "spark.matchlake.hotGroupRows"
-# A table file smaller than this is folded into the next merge instead of being searched for keys.
-SMALL_FILE_BYTES = "spark.matchlake.smallFileBytes"
+# About how many keys of a merged table share a folder, and so are rewritten together.
+KEYS_PER_RANGE = "spark.matchlake.keysPerRange"
+# Where the models publish their reports. Without it they last only as long as the application.
+REPORT_DIR = "spark.matchlake.reportDir"
 
-_LIBRARY_DEFAULTS = {HOT_GROUP_ROWS: 100_000, SMALL_FILE_BYTES: 8 * 1024 * 1024}
+_LIBRARY_DEFAULTS = {HOT_GROUP_ROWS: 100_000, KEYS_PER_RANGE: 2_000_000}
 
 _SPARK_DEFAULTS = {
     "spark.ui.enabled": "false",

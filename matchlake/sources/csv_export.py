@@ -1,12 +1,12 @@
 """CSV exports for tools that cannot read Parquet, written so that every value survives."""
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matchlake.folders import Folder
-from matchlake.sources.releases import latest_release, try_release
 
 # RFC 4180 quoting, nothing trimmed, and instants in UTC to the microsecond. A null is an empty
 # field and an empty text is a pair of quotes.
@@ -24,9 +24,17 @@ _DIALECT = {
 # Files whose fields may hold line breaks cannot be split, so each must suit one reading task.
 _ROWS_PER_FILE = 1_000_000
 
+_CURRENT = "current"
+_EARLIER = "_earlier"
+_SCHEMA = "_schema.json"
+
 
 class CsvExport:
-    """The current export at a location. A new one takes its place only once it is complete."""
+    """The export in ``<location>/current``. A new one takes its place only once it is complete.
+
+    The one before is kept in ``_earlier``, since the library deletes nothing that it did not make
+    in the same run.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
@@ -34,30 +42,30 @@ class CsvExport:
 
     def write(self, rows: DataFrame, folder_by: str) -> str:
         """Replace the export, with one folder per value of a column. Returns where it is."""
-        name = f"export-{uuid.uuid4().hex[:12]}"
+        label = uuid.uuid4().hex[:12]
+        new = f"_unfinished/{label}"
         writer = rows.hint("rebalance", folder_by).write.partitionBy(folder_by)
-        writer.options(maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT).csv(self._folder.locate(name))
-        note = {"folder": name, "schema": rows.schema.jsonValue()}
-        while not try_release(self._folder, latest_release(self._folder)[0] + 1, note):
-            continue
-        return self._folder.locate(name)
+        writer.options(maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT).csv(self._folder.locate(new))
+        self._folder.write_text(f"{new}/{_SCHEMA}", rows.schema.json())
+        if self._folder.exists(_CURRENT):
+            self._folder.create(_EARLIER)
+            self._move(_CURRENT, f"{_EARLIER}/{label}")
+        self._move(new, _CURRENT)
+        return self.location()
 
     def location(self) -> str:
-        """The folder that holds the current export."""
-        return self._folder.locate(self._note()["folder"])
+        """The folder that holds the current export. It is the same for every export."""
+        return self._folder.locate(_CURRENT)
 
     def read(self) -> DataFrame:
         """The current export, with the schema it was written with."""
-        note = self._note()
-        schema = StructType.fromJson(note["schema"])
+        if not self._folder.exists(_CURRENT):
+            raise FileNotFoundError(f"Nothing has been exported to {self._folder.uri}")
+        schema = StructType.fromJson(json.loads(self._folder.read_text(f"{_CURRENT}/{_SCHEMA}")))
         # Left at its default, the null marker would also swallow quoted empty texts.
         reader = self._spark.read.schema(schema).options(nullValue=uuid.uuid4().hex, **_DIALECT)
-        return reader.csv(
-            self._folder.locate(note["folder"]), multiLine=True, mode="FAILFAST"
-        ).select(*schema.names)
+        return reader.csv(self.location(), multiLine=True, mode="FAILFAST").select(*schema.names)
 
-    def _note(self) -> dict:
-        number, note = latest_release(self._folder)
-        if not number:
-            raise FileNotFoundError(f"Nothing has been exported to {self._folder.uri}")
-        return note
+    def _move(self, name: str, new_name: str) -> None:
+        if not self._folder.rename(name, new_name):
+            raise OSError(f"Cannot move {name} to {new_name} in {self._folder.uri}")

@@ -1,25 +1,28 @@
-"""A set of Parquet tables that change together or not at all."""
+"""A set of Parquet tables that change together or not at all.
 
+A table is a few folders, which Spark lists and prunes itself. A table that is merged into has one
+folder per range of its first key, so that a merge rewrites only the ranges that it names.
+"""
+
+import bisect
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from matchlake.folders import Folder
+from matchlake.functions.columns import bounds_reached
 from matchlake.operators.merge import replace_by_key
-from matchlake.operators.skew import attach
-from matchlake.scratch import materialize
-from matchlake.session import SMALL_FILE_BYTES, setting
+from matchlake.session import KEYS_PER_RANGE, setting
 from matchlake.sources.releases import latest_release, read_release, try_release
 
 log = logging.getLogger(__name__)
 
-# The name of the file that a scanned row came from. Spark gives it percent-encoded.
-FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-
 _ATTEMPTS = 10
+# Bounds of ranges are noted as numbers or texts.
+_AS_BOUND = {"timestamp": "unix_micros({})", "date": "unix_date({})"}
 
 
 class ConcurrentUpdateError(RuntimeError):
@@ -27,46 +30,54 @@ class ConcurrentUpdateError(RuntimeError):
 
 
 class Version:
-    """The tables of a layer as one release left them. Later releases do not affect it."""
+    """The tables of a layer as one release left them. Later releases do not affect it.
 
-    def __init__(self, layer: "Layer", number: int, tables: dict):
+    Each table has a ``schema``, ``loose`` folders with rows of any key, and ``ranges``: pairs of a
+    lower bound, None for the first, and a folder, None if empty. ``facts`` are a job's own notes.
+    """
+
+    def __init__(self, layer: "Layer", number: int, note: dict):
         self.number = number
         self._spark = layer.spark
         self._folder = layer.folder
-        absent = {
-            name: {"schema": schema.jsonValue(), "files": {}}
-            for name, schema in layer.schemas.items()
-        }
-        self.tables = absent | tables
+        self._parquet_options = layer.parquet_options
+        absent = {name: _table(schema) for name, schema in layer.schemas.items()}
+        self.tables = absent | note.get("tables", {})
+        self.facts = dict(note.get("facts", {}))
 
     def schema(self, table: str) -> StructType:
         """A table's schema, bookkeeping columns included."""
         return StructType.fromJson(self.tables[table]["schema"])
 
-    def files(self, table: str) -> list[str]:
-        """The locations of the Parquet files that make up a table."""
-        return [self._locate(name) for name in self.tables[table]["files"]]
+    def folders(self, table: str) -> list[str]:
+        """The locations that make up a table."""
+        ranged = (name for _, name in self.tables[table]["ranges"])
+        return self._locate(*self.tables[table]["loose"], *ranged)
 
     def read(self, table: str, bookkeeping: bool = False) -> DataFrame:
         """A table's rows, without its bookkeeping columns unless they are asked for."""
-        rows = self._scan(table, self.tables[table]["files"])
+        rows = self._scan(table, self.folders(table))
         return rows if bookkeeping else rows.drop(*(c for c in rows.columns if c.startswith("_")))
 
-    def read_partition(self, table: str, partition: str) -> DataFrame:
-        """The rows written under one partition value, without opening any other file."""
-        names = [name for name in self.tables[table]["files"] if f"/part={partition}/" in name]
-        return self._scan(table, names)
+    def read_range(self, table: str, bound: int | str) -> DataFrame:
+        """The rows of the one range of a merged table in which a value of its first key lies."""
+        bounds, names = zip(*self.tables[table]["ranges"])
+        return self._scan(table, self._locate(names[bisect.bisect_right(bounds[1:], bound)]))
+
+    def read_unshared(self, table: str, other: "Version") -> DataFrame:
+        """The rows of the folders that another version does not have."""
+        return self._scan(table, sorted(set(self.folders(table)) - set(other.folders(table))))
 
-    def _scan(self, table: str, names: Iterable[str]) -> DataFrame:
-        schema = self.schema(table)
-        locations = [self._locate(name) for name in names]
+    def _scan(self, table: str, locations: Sequence[str]) -> DataFrame:
         if not locations:
-            return self._spark.sql(no_rows(schema))
-        return self._spark.read.schema(schema).parquet(*locations)
+            return self._spark.sql(no_rows(self.schema(table)))
+        reader = self._spark.read.schema(self.schema(table))
+        # This keeps Spark from looking for columns in the names of the folders.
+        return reader.parquet(*locations, recursiveFileLookup=True)
 
-    def _locate(self, name: str) -> str:
-        """Own files are noted relative to the layer, so that it can move; adopted ones in full."""
-        return name if ":/" in name else self._folder.locate(name)
+    def _locate(self, *names: str | None) -> list[str]:
+        """Own folders are noted relative to the layer, so that it can move; others in full."""
+        return [name if ":/" in name else self._folder.locate(name) for name in names if name]
 
 
 class Draft(Version):
@@ -74,36 +85,23 @@ class Draft(Version):
 
     def replace(self, table: str, rows: DataFrame, schema: StructType | None = None) -> None:
         """Make ``rows`` the whole table, under a new schema if one is given."""
-        if schema is not None:
-            self.tables[table] = {"schema": schema.jsonValue(), "files": {}}
-        self._set_files(table, self._write(table, rows))
-
-    def append(
-        self, table: str, rows: DataFrame, partition_by: str | None = None, **options: str
-    ) -> DataFrame:
-        """Add rows, in one folder per value of ``partition_by`` if given, and read them back."""
-        written = self._write(table, rows, partition_by, **options)
-        self._set_files(table, self.tables[table]["files"] | written)
-        return self._scan(table, written)
-
-    def drop_partitions(self, table: str, partitions: Iterable[str]) -> None:
-        """Leave the rows written under some partition values out of the table."""
-        folders = {f"part={partition}" for partition in partitions}
-        files = self.tables[table]["files"]
-        self._set_files(table, {n: files[n] for n in files if n.split("/")[-2] not in folders})
-
-    def adopt(self, table: str, location: str) -> None:
-        """Make existing Parquet data the table's content, without ever changing it.
+        self.tables[table] = _table(schema or self.schema(table))
+        self.append(table, rows)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows, in a folder of their own."""
+        loose = [*self.tables[table]["loose"], self._write(table, rows)]
+        self.tables[table] = self.tables[table] | {"loose": loose}
+
+    def adopt(self, table: str, *locations: str) -> None:
+        """Make existing Parquet data, or none, the table's content, without ever changing it.
 
         It is copied only if some of its columns are kept in folder names instead of in its files.
         """
-        source, schema = Folder(self._spark, location), self.schema(table)
-        files = source.data_files()
-        paths = [name.removeprefix(source.uri) for name in files]
-        if any(f"/{column}=" in path for path in paths for column in schema.names):
-            self.replace(table, self._spark.read.schema(schema).parquet(source.uri))
-        else:
-            self._set_files(table, files)
+        schema, uris = self.schema(table), [Folder(self._spark, each).uri for each in locations]
+        self.tables[table] = _table(schema) | {"loose": uris}
+        if any(Folder(self._spark, uri).is_partitioned() for uri in uris):
+            self.replace(table, self._spark.read.schema(schema).parquet(*uris))
 
     def merge(
         self,
@@ -111,65 +109,56 @@ class Draft(Version):
         changes: DataFrame,
         keys: Sequence[str],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
+        keys_per_range: int | None = None,
     ) -> None:
-        """Replace the stored rows that have a changed key by ``combine(stored, changes)``.
+        """Replace the ranges that ``changes`` name by ``combine(their stored rows, changes)``.
 
-        ``combine`` may be given further stored rows, which it must pass through.
-
-        The work follows the size of the change and not that of the table. Large files are searched
-        by their key columns alone and kept unless they hold a changed key; small ones are always
-        rewritten, which keeps their number down. Rows that are only carried over are not shuffled
-        if the keys are few enough to broadcast. Changed rows get files of their own, because they
-        are the likeliest to change again.
+        Loose folders are sorted into ranges on the way. About one in ``keys_per_range`` keys,
+        chosen by its hash, starts a range, so ranges split as they grow without being measured.
         """
-        files = self.tables[table]["files"]
-        small = setting(self._spark, SMALL_FILE_BYTES)
-        if sum(files.values()) <= small:
-            self.replace(table, combine(self._scan(table, files), changes))
+        stored, position = self.tables[table], _position(self.schema(table)[keys[0]])
+        bounds, folders = [bound for bound, _ in stored["ranges"]], dict(stored["ranges"])
+        spacing = keys_per_range or setting(self._spark, KEYS_PER_RANGE)
+        moving = changes.select(*keys).union(
+            self._scan(table, self._locate(*stored["loose"])).select(*keys)
+        )
+        named = moving.selectExpr(
+            f"{bounds_reached(bounds[1:], position)} AS number",
+            f"if(xxhash64({', '.join(keys)}) % {spacing} = 0, {position}, NULL) AS bound",
+        ).distinct()
+        if not (found := named.collect()):
             return
-        changes = materialize(changes)
-        changed_keys = changes.select(*keys).distinct()
-        large = {name: size for name, size in files.items() if size >= small}
-        touched = self._files_holding(table, large, changed_keys) if large else set()
-        kept = {name: size for name, size in large.items() if _base(name) not in touched}
-        stored = self._scan(table, [name for name in files if name not in kept])
-        merged = combine(attach(stored, changed_keys, keys, "left_semi"), changes)
-        rewritten = attach(stored, changed_keys, keys, "left_anti").unionByName(merged)
-        self._set_files(table, kept | self._write(table, rewritten))
+        touched = {bounds[row.number] for row in found}
+        added = {row.bound for row in found} - {None}
+        replaced = self._locate(*stored["loose"], *(folders.pop(bound) for bound in touched))
+        bounds = [None, *sorted({*bounds[1:], *added})]
+
+        rows = combine(self._scan(table, replaced), changes)
+        rows = rows.selectExpr("*", f"{bounds_reached(bounds[1:], position)} AS key_range")
+        if len(touched | added) > 1:
+            # Otherwise every task would write a file into every range.
+            rows = rows.hint("rebalance", "key_range")
+        name = self._write(table, rows, "key_range")
+        for number, bound in enumerate(bounds):
+            written = f"{name}/key_range={number}"
+            if (bound in touched or bound in added) and self._folder.exists(written):
+                folders[bound] = written
+        ranges = [[bound, folders.get(bound)] for bound in bounds]
+        self.tables[table] = stored | {"loose": [], "ranges": ranges}
 
     def overwrite_keys(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows with unique keys, in place of any stored rows with the same keys."""
         self.merge(table, rows, keys, lambda stored, new: replace_by_key(stored, new, keys))
 
-    def compact(self, table: str, keys: Sequence[str]) -> None:
-        """Rewrite a table into evenly sized files, each holding one range of its keys."""
-        self.replace(table, self.read(table, bookkeeping=True).orderBy(*keys))
-
-    def _files_holding(self, table: str, names: Iterable[str], keys: DataFrame) -> set[str]:
-        stored = self._scan(table, names).selectExpr(*keys.columns, f"{FILE_NAME} AS file_name")
-        hits = attach(stored, keys, keys.columns, "left_semi")
-        return {row.file_name for row in hits.select("file_name").distinct().collect()}
-
-    def _write(
-        self, table: str, rows: DataFrame, partition_by: str | None = None, **options: str
-    ) -> dict[str, int]:
+    def _write(self, table: str, rows: DataFrame, *partition_by: str) -> str:
         columns = [
             f"cast(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
             for field in self.schema(table)
         ]
-        if partition_by is None:
-            writer = rows.selectExpr(*columns).write
-        else:
-            writer = rows.selectExpr(*columns, f"{partition_by} AS part").write.partitionBy("part")
         name = f"{table}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
-        writer.options(**options).parquet(self._folder.locate(name))
-        return {
-            location.removeprefix(f"{self._folder.uri}/"): size
-            for location, size in self._folder.data_files(name).items()
-        }
-
-    def _set_files(self, table: str, files: dict[str, int]) -> None:
-        self.tables[table] = {"schema": self.tables[table]["schema"], "files": files}
+        writer = rows.selectExpr(*columns, *partition_by).write.options(**self._parquet_options)
+        writer.parquet(self._folder.locate(name), partitionBy=list(partition_by))
+        return name
 
 
 class Layer:
@@ -179,42 +168,36 @@ class Layer:
         spark: The session.
         location: A folder on any Hadoop file system; it need not exist yet.
         schemas: The schema with which each table is created.
+        after_update: Called with the layer when an update is over.
+        parquet_options: Options of Spark's Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schemas: Mapping[str, StructType]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schemas: Mapping[str, StructType],
+        after_update: Callable[["Layer"], None] = lambda layer: None,
+        parquet_options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, location)
         self.schemas = schemas
+        self.parquet_options = parquet_options or {}
+        self._after_update = after_update
 
     def current(self) -> Version:
         """The newest version. Read several tables from one version to see them in step."""
         return Version(self, *latest_release(self.folder))
 
     def version(self, number: int) -> Version:
-        """An earlier version, by its release number."""
+        """The version with a release number; 0 is the one with only empty tables."""
         return Version(self, number, read_release(self.folder, number))
 
     def read(self, table: str) -> DataFrame:
         """The newest rows of one table."""
         return self.current().read(table)
 
-    def unused_files(self, versions: int = 2) -> list[str]:
-        """The layer's own files that neither the newest ``versions`` nor a running writer needs."""
-        if versions < 1:
-            raise ValueError("The newest version is always needed")
-        newest = self.current().number
-        kept = map(self.version, range(max(newest - versions, 0) + 1, newest + 1))
-        needed = {name for v in kept for table in v.tables for name in v.files(table)}
-        # A folder is named after the release it was written for; a later one may be in progress.
-        return sorted(
-            location
-            for table in self.schemas
-            if self.folder.exists(table)
-            for location in self.folder.data_files(table)
-            if location < self.folder.locate(f"{table}/{newest + 1:010d}")
-            and location not in needed
-        )
-
     def create(self) -> Version:
         """Create the absent tables, empty, and leave the others alone."""
         return self.update(lambda draft: None)
@@ -226,13 +209,13 @@ class Layer:
         so overlapping jobs end as if they had run one after the other.
         """
         for _ in range(_ATTEMPTS):
-            number, tables = latest_release(self.folder)
-            draft = Draft(self, number + 1, tables)
+            number, before = latest_release(self.folder)
+            draft = Draft(self, number + 1, before)
             change(draft)
-            if draft.tables == tables:
-                return Version(self, number, tables)
-            if try_release(self.folder, draft.number, draft.tables):
-                return Version(self, draft.number, draft.tables)
+            note = {"tables": draft.tables, "facts": draft.facts}
+            if note == before or try_release(self.folder, draft.number, note):
+                self._after_update(self)
+                return Version(self, number if note == before else draft.number, note)
             log.info("Another writer changed %s first; starting over", self.folder.uri)
         raise ConcurrentUpdateError(f"Gave up on {self.folder.uri} after {_ATTEMPTS} attempts")
 
@@ -243,5 +226,9 @@ def no_rows(schema: StructType) -> str:
     return f"SELECT {', '.join(columns)} WHERE false"
 
 
-def _base(name: str) -> str:
-    return name.rsplit("/", 1)[-1]
+def _table(schema: StructType) -> dict:
+    return {"schema": schema.jsonValue(), "loose": [], "ranges": [[None, None]]}
+
+
+def _position(key: StructField) -> str:
+    return _AS_BOUND.get(key.dataType.simpleString(), "{}").format(key.name)

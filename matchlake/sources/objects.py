@@ -1,18 +1,17 @@
 """The bronze folder: one whole JSON text per file."""
 
 import posixpath
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from matchlake import schemas
 from matchlake.folders import Folder, Listing
-from matchlake.functions.columns import named
 from matchlake.sources.layer import no_rows
+from matchlake.sources.stores import Store, unfinished_name
 
 DEFAULT_PREFIX = "bronze/matches"
 
@@ -32,7 +31,7 @@ class BronzeFolder:
     def read(self) -> DataFrame:
         """Every object under the prefix, subfolders included, as ``schemas.SNAPSHOTS`` rows.
 
-        A missing folder has no objects. An empty object has an empty payload and no ``landed_at``.
+        A missing folder has no objects, and an empty object has an empty payload.
         """
         if not self.root.exists(self.prefix):
             return self.spark.sql(no_rows(schemas.SNAPSHOTS))
@@ -43,30 +42,64 @@ class BronzeFolder:
             listing.count // _OBJECTS_PER_TASK,
             listing.size // _BYTES_PER_TASK,
         )
-        filled = self._as_snapshots(files).coalesce(tasks)
-        # Spark lists files of length 0 but never scans them, and they must be reported too.
-        names = listing.uris.select(*named(object_name=self._object_name("uri"), payload="''"))
-        empty = names.join(filled.select("object_name"), "object_name", "left_anti")
-        return filled.unionByName(empty, allowMissingColumns=True)
-
-    def read_stream(self, files_per_batch: int = 100_000) -> DataFrame:
-        """Each non-empty object once, as it appears. Objects replaced later are not read again."""
+        return self.with_empty(self._as_snapshots(files).coalesce(tasks), listing.empty_files())
+
+    def read_stream(self, files_per_batch: int = 100_000) -> "ObjectStream":
+        """Each object as it appears. Objects replaced later are not read again."""
         self.root.create(self.prefix)
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # By default the source ignores files dated a week before the newest one.
-        return self._as_snapshots(self._whole_files(reader.option("maxFileAge", "36500d")))
+        files = self._whole_files(reader.option("maxFileAge", "36500d"))
+        return ObjectStream(self, self._as_snapshots(files))
+
+    def empty_files(self) -> list[tuple[str, int]]:
+        """The objects of length 0, which Spark lists but never scans."""
+        return Listing(self._whole_files(self.spark.read)).empty_files()
+
+    def with_empty(self, snapshots: DataFrame, files: Sequence[tuple[str, int]]) -> DataFrame:
+        """Add a row for each of some :meth:`empty_files`."""
+        if not files:
+            return snapshots
+        listed = self.spark.createDataFrame(pa.table(list(zip(*files)), ["uri", "modified"]))
+        columns = self._object_name("uri"), "timestamp_millis(modified)", "''"
+        return snapshots.union(listed.coalesce(1).selectExpr(*columns))
 
     def write(self, objects: DataFrame) -> None:
         """Store each row's ``payload``, byte for byte, under its unique ``object_name``.
 
-        An object of the same name is replaced and all others stay. Spark's own writers cannot
-        name their files, so the tasks write them through Arrow's file systems.
+        An object of the same name is replaced and all others stay.
         """
-        self.root.create(self.prefix)
-        content = objects.selectExpr("object_name", "binary(payload) AS content")
-        stored = content.mapInArrow(_object_writer(self.root.uri), "objects BIGINT")
+        stored = self.storing(objects.select("object_name", "payload"))
         stored.write.format("noop").mode("append").save()
 
+    def storing(self, rows: DataFrame) -> DataFrame:
+        """The rows without their payloads. Computing them writes those that have a name.
+
+        Spark's own writers cannot name their files, so the tasks write them. A file gets its name
+        only when it is complete, and a task that runs again just writes the same objects again.
+        """
+        self.root.create(self.prefix)
+        store = Store.at(self.spark, self.root.uri)
+
+        def write_objects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, made = store.open(), {""}
+            for batch in batches:
+                named = batch.filter(batch["object_name"].is_valid())
+                for name, payload in zip(named["object_name"].to_pylist(), named["payload"]):
+                    if name.startswith("/") or ".." in name.split("/"):
+                        raise ValueError(f"Object name {name!r} points outside the lake")
+                    folder = posixpath.dirname(name)
+                    if folder not in made:
+                        files.create_dir(folder)
+                        made.add(folder)
+                    unfinished = unfinished_name(folder)
+                    with files.open_output_stream(unfinished, compression=None) as file:
+                        file.write(payload.as_buffer())
+                    files.move(unfinished, name)
+                yield batch.drop_columns("payload")
+
+        return rows.mapInArrow(write_objects, rows.drop("payload").schema)
+
     def _whole_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return (
             reader.format("binaryFile")
@@ -89,33 +122,9 @@ class BronzeFolder:
         return f"substring({path}, {len(root) + 2})"
 
 
-def _object_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that writes objects; self-contained, so executors need not import this package.
-
-    A file gets its name only when it is complete. Readers never see half an object, and a task
-    that is run again just writes the same objects again.
-    """
-
-    def write_objects(batches):
-        scheme, path = root.split(":", 1)
-        if scheme == "file":
-            store, base = arrow_fs.LocalFileSystem(), posixpath.normpath(path)
-        else:
-            store, base = arrow_fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-        made = set()
-        for batch in batches:
-            for name, content in zip(batch["object_name"].to_pylist(), batch["content"]):
-                if name.startswith("/") or ".." in name.split("/"):
-                    raise ValueError(f"Object name {name!r} points outside the lake")
-                target = posixpath.join(base, name)
-                folder = posixpath.dirname(target)
-                if folder not in made:
-                    store.create_dir(folder)
-                    made.add(folder)
-                unfinished = posixpath.join(folder, f".{uuid.uuid4().hex}.tmp")
-                with store.open_output_stream(unfinished, compression=None) as file:
-                    file.write(content.as_buffer())
-                store.move(unfinished, target)
-            yield pa.record_batch({"objects": pa.array([batch.num_rows], pa.int64())})
-
-    return write_objects
+@dataclass(frozen=True)
+class ObjectStream:
+    """The objects of a folder as they appear. An empty one starts a batch but has no row in it."""
+
+    folder: BronzeFolder
+    filled: DataFrame

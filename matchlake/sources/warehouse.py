@@ -1,16 +1,14 @@
 """The warehouse: its three layers, their tables, and their names in SQL."""
 
-import posixpath
-from collections import defaultdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matchlake import schemas
 from matchlake.folders import Folder
-from matchlake.functions.columns import text_literal
+from matchlake.functions.columns import quoted, text_literal
 from matchlake.operators.merge import ARRIVAL, arrival_of
-from matchlake.sources.layer import FILE_NAME, Draft, Layer, Version, no_rows
+from matchlake.sources.layer import Draft, Layer, Version, no_rows
+from matchlake.sources.releases import latest_release, try_release
 
 SILVER_TEAMS = "silver_team"
 SILVER_MATCHES = "silver_matches"
@@ -22,6 +20,7 @@ DATA_TABLES = (SILVER_TEAMS, SILVER_MATCHES, GOLD_STATS, GOLD_STANDINGS, RAW_MAT
 SILVER_REPORT = "silver_load_report"
 SILVER_QUARANTINE = "silver_quarantine"
 RAW_REPORT = "raw_load_report"
+GOLD_TALLIES = "gold_tallies"
 
 KEYS = {
     SILVER_TEAMS: ("team_id",),
@@ -36,16 +35,22 @@ KEYS = {
 
 TEAM_DETAILS = ("team_name", "short_name", "tla", "crest")
 
+# Each row of a report remembers the release that wrote it.
+_REPORT = schemas.extend(schemas.LOAD_REPORT, _release=schemas.BIGINT)
 _SILVER = {
     SILVER_TEAMS: schemas.extend(
         schemas.TEAMS, **{arrival_of(name): schemas.ARRIVAL for name in TEAM_DETAILS}
     ),
     SILVER_MATCHES: schemas.extend(schemas.MATCHES, **{ARRIVAL: schemas.ARRIVAL}),
-    SILVER_REPORT: schemas.LOAD_REPORT,
+    SILVER_REPORT: _REPORT,
     SILVER_QUARANTINE: schemas.QUARANTINE,
 }
-_GOLD = {GOLD_STATS: schemas.TEAM_STATS, GOLD_STANDINGS: schemas.STANDINGS}
-_RAW = {RAW_MATCHES: schemas.RAW_MATCHES, RAW_REPORT: schemas.LOAD_REPORT}
+_GOLD = {
+    GOLD_STATS: schemas.TEAM_STATS,
+    GOLD_STANDINGS: schemas.STANDINGS,
+    GOLD_TALLIES: schemas.TALLIES,
+}
+_RAW = {RAW_MATCHES: schemas.RAW_MATCHES, RAW_REPORT: _REPORT}
 
 
 class Warehouse:
@@ -54,9 +59,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self.silver = Layer(spark, self.folder.locate("silver"), _SILVER)
-        self.gold = Layer(spark, self.folder.locate("gold"), _GOLD)
-        self.raw = Layer(spark, self.folder.locate("raw"), _RAW)
+        self.silver = Layer(spark, self.folder.locate("silver"), _SILVER, self._renew_views)
+        self.gold = Layer(spark, self.folder.locate("gold"), _GOLD, self._renew_views)
+        self.raw = Layer(spark, self.folder.locate("raw"), _RAW, self._renew_views)
+        self._catalog = Folder(spark, self.folder.locate("catalog"))
 
     @property
     def layers(self) -> tuple[Layer, ...]:
@@ -68,14 +74,15 @@ class Warehouse:
         for layer in self.layers:
             layer.create()
 
-    def adopt(self, **locations: str) -> None:
+    def adopt(self, **locations: str | list[str]) -> None:
         """Start empty tables from existing Parquet data, by table name, without copying it."""
 
         def take_over(draft: Draft) -> None:
             for table in locations.keys() & draft.tables.keys():
-                if draft.files(table):
+                if draft.folders(table):
                     raise ValueError(f"{table} already holds data")
-                draft.adopt(table, locations[table])
+                given = locations[table]
+                draft.adopt(table, *([given] if isinstance(given, str) else given))
 
         for layer in {self._layer_of(table) for table in locations}:
             layer.update(take_over)
@@ -84,22 +91,32 @@ class Warehouse:
         """The newest rows of a table."""
         return self._layer_of(name).read(name)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table in key order, to undo many small appends and keep merges local."""
-        self._layer_of(name).update(lambda draft: draft.compact(name, KEYS[name]))
-
     def register(self, namespace: str) -> None:
         """Make every table readable in SQL as ``namespace.table``, creating the namespace.
 
-        The views show the tables as they are now. Register again after a load to move them on.
+        The warehouse remembers this. Every later job that shares the catalog moves the views on
+        to what it publishes, until the namespace is registered for another warehouse.
         """
-        location = text_literal(self.folder.locate("catalog"))
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)} LOCATION {location}")
+        name, location = quoted(namespace), text_literal(self._catalog.uri)
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {location}")
+        self.spark.sql(f"COMMENT ON NAMESPACE {name} IS {text_literal(self.folder.uri)}")
+        while namespace not in (registered := latest_release(self._catalog))[1]:
+            try_release(self._catalog, registered[0] + 1, registered[1] | {namespace: True})
         for layer in self.layers:
-            version = layer.current()
-            for table in layer.schemas:
-                view = f"{_quoted(namespace)}.{table}"
-                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_view_text(version, table)}")
+            self._renew_views(layer)
+
+    def _renew_views(self, layer: Layer) -> None:
+        catalog, registered = self.spark.catalog, latest_release(self._catalog)[1]
+        for namespace in filter(catalog.databaseExists, map(quoted, registered)):
+            if catalog.getDatabase(namespace).description != self.folder.uri:
+                continue
+            shown = None
+            # Looking again keeps the slower of two jobs from leaving the views behind.
+            while (version := layer.current()).number != shown:
+                for table in layer.schemas:
+                    text = _view_text(layer, version, table)
+                    self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{table} AS {text}")
+                shown = version.number
 
     def _layer_of(self, table: str) -> Layer:
         for layer in self.layers:
@@ -108,23 +125,13 @@ class Warehouse:
         raise KeyError(f"The warehouse has no table named {table}")
 
 
-def _view_text(version: Version, table: str) -> str:
+def _view_text(layer: Layer, version: Version, table: str) -> str:
+    """One scan of the table's own folders, named by a pattern, and one of each adopted folder."""
     schema = StructType([f for f in version.schema(table) if not f.name.startswith("_")])
-    by_folder = defaultdict(list)
-    for location in version.files(table):
-        folder, name = posixpath.split(location)
-        by_folder[folder].append(name)
-    columns = ", ".join(map(_quoted, schema.names))
-    selects = [f"SELECT {columns} FROM {_files_in(*item)}" for item in by_folder.items()]
+    home, folders = f"{layer.folder.locate(table)}/", version.folders(table)
+    paths = [folder for folder in folders if not folder.startswith(home)]
+    if own := [folder.removeprefix(home) for folder in folders if folder.startswith(home)]:
+        paths.append(home + "{" + ",".join(own) + "}")
+    columns = ", ".join(map(quoted, schema.names))
+    selects = [f"SELECT {columns} FROM parquet.{quoted(path)}" for path in paths]
     return " UNION ALL ".join(selects) or no_rows(schema)
-
-
-def _files_in(folder: str, names: list[str]) -> str:
-    if len(names) == 1:
-        return f"parquet.{_quoted(f'{folder}/{names[0]}')}"
-    listed = ", ".join(map(text_literal, names))
-    return f"parquet.{_quoted(folder)} WHERE {FILE_NAME} IN ({listed})"
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.functions.documents import TRACKED, Competition
-from matchlake.plans.daily import replay
-from matchlake.plans.gold import IDLE_POINTS
+from matchlake.plans.daily import RunResult
+from matchlake.plans.gold import IDLE_POINTS, advance_gold, refresh_report
 from matchlake.plans.raw import load_raw
-from matchlake.plans.silver import load_teams
+from matchlake.plans.silver import load_silver, load_teams
+from matchlake.sources.objects import ObjectStream
 from matchlake.sources.warehouse import Warehouse
 from matchlake.streaming.runner import Schedule
 
@@ -22,29 +23,39 @@ def utc_now() -> datetime:
 
 def start_silver_gold(
     warehouse: Warehouse,
-    snapshots: DataFrame,
+    snapshots: DataFrame | ObjectStream,
     schedule: Schedule,
     competition: Competition | None = TRACKED,
     idle_points: int = IDLE_POINTS,
     clock: Callable[[], datetime] = utc_now,
+    after_batch: Callable[[RunResult], object] | None = None,
 ) -> StreamingQuery:
     """Merge each batch of snapshots into silver and replace both gold tables after it.
 
-    Only new snapshots are parsed. One that comes late cannot overwrite what a newer one brought.
+    Only new snapshots are parsed, and gold takes only the differences that they make. One that
+    comes late cannot overwrite what a newer one brought. ``after_batch`` gets each batch's counts
+    and load report.
     """
-    return schedule.for_each_batch(
-        snapshots, lambda batch: replay(warehouse, batch, clock(), competition, idle_points)
-    )
+
+    def load(batch: DataFrame) -> None:
+        run_time = clock()
+        report = load_silver(warehouse, batch, run_time, competition)
+        gold = advance_gold(warehouse, run_time, (competition or TRACKED).id, idle_points)
+        if after_batch:
+            after_batch(RunResult(gold, refresh_report(warehouse, gold), report))
+
+    warehouse.initialize()
+    return _follow(snapshots, schedule, load)
 
 
 def start_raw_load(
     warehouse: Warehouse,
-    snapshots: DataFrame,
+    snapshots: DataFrame | ObjectStream,
     schedule: Schedule,
     clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
     """Append each match to the raw table exactly once, from the first batch that brings it."""
-    return schedule.for_each_batch(snapshots, lambda batch: load_raw(warehouse, batch, clock()))
+    return _follow(snapshots, schedule, lambda batch: load_raw(warehouse, batch, clock()))
 
 
 def start_team_load(
@@ -52,3 +63,19 @@ def start_team_load(
 ) -> StreamingQuery:
     """Merge the sides of each batch of typed documents into the team table, in any order."""
     return schedule.for_each_batch(documents, lambda batch: load_teams(warehouse, batch))
+
+
+def _follow(
+    snapshots: DataFrame | ObjectStream, schedule: Schedule, load: Callable[[DataFrame], object]
+) -> StreamingQuery:
+    """Load each batch; that of a folder with the empty objects that this run has not loaded yet."""
+    if not isinstance(snapshots, ObjectStream):
+        return schedule.for_each_batch(snapshots, load)
+    loaded = set()
+
+    def load_with_empty(batch: DataFrame) -> None:
+        empty = [file for file in snapshots.folder.empty_files() if file not in loaded]
+        load(snapshots.folder.with_empty(batch, empty))
+        loaded.update(empty)
+
+    return schedule.for_each_batch(snapshots.filled, load_with_empty)

@@ -80,7 +80,7 @@ class SeasonTables:
             concurrently(
                 self._layer.spark,
                 lambda: draft.overwrite_keys(_MATCHES, changes.select("new.*"), ["match_id"]),
-                lambda: draft.merge(_TABLES, _differences(changes), SEASON, _with_differences),
+                lambda: draft.merge(_TABLES, _differences(changes), _TEAM, _with_differences),
             )
 
         self._layer.update(count)

@@ -14,12 +14,12 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from matchlake import schemas
-from matchlake.session import HOT_GROUP_ROWS, SMALL_FILE_BYTES
+from matchlake.session import HOT_GROUP_ROWS, KEYS_PER_RANGE
 
-# Settings under which small data takes the paths meant for hot keys and for many large files.
+# Settings under which small data takes the paths meant for hot keys and for many key ranges.
 AS_IF_LARGE = {
     HOT_GROUP_ROWS: 3,
-    SMALL_FILE_BYTES: 0,
+    KEYS_PER_RANGE: 8,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
 }

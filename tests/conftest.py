@@ -58,7 +58,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small data take the paths meant for hot keys and for tables of many large files."""
+    """Make small data take the paths meant for hot keys and for tables of many key ranges."""
     configure(AS_IF_LARGE)
 
 

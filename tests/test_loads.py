@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark import TaskContext
@@ -14,10 +15,10 @@ from matchlake.plans.daily import replay, run_daily
 from matchlake.plans.details import backfill_details
 from matchlake.plans.gold import full_table, refresh_gold
 from matchlake.plans.raw import RAW_RULES, load_raw
-from matchlake.plans.silver import load_documents, load_silver, silver_rules
-from matchlake.plans.snapshots import screen
+from matchlake.plans.silver import load_documents, load_silver, load_teams, silver_rules
+from matchlake.plans.snapshots import documents_as_json, screen
 from matchlake.quality.integrity import audit_warehouse
-from matchlake.session import concurrently
+from matchlake.session import KEYS_PER_RANGE, concurrently
 from matchlake.sources.extract import Extract
 from matchlake.sources.objects import BronzeFolder
 from tests.builders import MONDAY, TUESDAY, frame, match, rows, snapshots, team, utc
@@ -111,6 +112,46 @@ def test_a_replaced_object_wins_over_its_earlier_content(spark, warehouse):
     assert rows(warehouse.table("silver_team"), "team_name") == [("Alder City",), ("Birch",)]
 
 
+@pytest.mark.parametrize("keys_per_range", [1, 10**6])
+def test_a_load_leaves_the_arrival_of_other_rows_alone(spark, warehouse, configure, keys_per_range):
+    def deliver(pos, status, name):
+        document = {"snapshot_ts": utc(2025, 9, 1), "pos": pos, "match_id": 7, "status": status}
+        document |= {"utc_date": "2025-08-15", "home_team": {"id": 5, "name": name}}
+        load_teams(warehouse, frame(spark, schemas.DOCUMENTS, [document]))
+        load_documents(warehouse, frame(spark, schemas.DOCUMENTS, [document]), MONDAY)
+
+    configure({KEYS_PER_RANGE: keys_per_range})
+    deliver(5, "FINISHED", "Newer")
+    load_silver(warehouse, snapshots(spark, {2: [match(8)]}), MONDAY)
+    deliver(2, "TIMED", "Older")
+    assert (7, "FINISHED") in rows(warehouse.table("silver_matches"), "match_id", "match_status")
+    assert (5, "Newer") in rows(warehouse.table("silver_team"), "team_id", "team_name")
+
+
+def test_numbers_and_deep_values_are_retained_exactly(spark, warehouse):
+    numbers = "[1e400, 12345678901234567890.5, 0.1000000000000000055511, -1E-400, 7]"
+    deep = "[" * 1100 + "]" * 1100
+    sent = [
+        json.dumps(match(n, stage="?", note="*", referees=[{"id": 1, "note": "*"}]))
+        .replace('"*"', value)
+        .replace('"?"', stage)
+        for n, value, stage in ((1, numbers, "1e3"), (2, deep, "2.5"), (3, "9" * 1100, '"1e3,"'))
+    ]
+    feed = snapshots(spark, {n: f'{{"matches": [{text}]}}' for n, text in enumerate(sent, start=1)})
+    load_silver(warehouse, feed, MONDAY)
+    load_raw(warehouse, feed, MONDAY)
+
+    def values(table, column):
+        texts = rows(warehouse.table(table), "match_id", column)
+        return [json.loads(text, parse_float=Decimal) for _, text in texts]
+
+    documents = [json.loads(text, parse_float=Decimal) for text in sent]
+    assert values("silver_matches", "raw_json") == values("raw_matches", "raw_json") == documents
+    assert values("silver_matches", "referees") == [each["referees"] for each in documents]
+    assert rows(warehouse.table("silver_matches"), "stage") == [("1e3",), ("1e3,",), ("2.5",)]
+    assert rows(documents_as_json(feed), "field_count") == [(len(documents[0]),)] * 3
+
+
 def test_another_competition_can_be_tracked(spark, warehouse):
     other = match(8, competition={"id": 1, "code": "O'DD"})
     feed = snapshots(spark, {1: [match(7, utcDate=None), other]})
@@ -186,6 +227,13 @@ def test_the_daily_job_reports_what_it_left_out(spark, warehouse, tmp_path):
     run = run_daily(warehouse, bronze, frame(spark, schemas.RESPONSES, calls), MONDAY)
     assert rows(run.failed_responses, "fetch_id", "reason") == [(2, "status 429")]
     assert rows(run.load_report, "outcome") == [("LOADED",), ("REJECTED",)]
+    assert rows(run.counts) == [
+        ("competition_matches", 2021, 1),
+        ("finished_matches", None, 1),
+        ("gold_league_standings", None, 2),
+        ("gold_team_stats", None, 2),
+        ("silver_teams", None, 2),
+    ]
     assert rows(warehouse.table("silver_matches"), "match_id") == [(7,)]
 
 

@@ -1,6 +1,9 @@
 """Layers, the bronze folder, the archive, exports and scratch space."""
 
+import pickle
+import random
 import shutil
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,6 +14,7 @@ from pyspark.errors import PythonException
 from matchlake import schemas
 from matchlake.folders import Folder
 from matchlake.plans.archive import Archive, ArchiveMismatchError
+from matchlake.plans.daily import replay
 from matchlake.plans.silver import load_silver
 from matchlake.scratch import materialize, new_location, scratch_scope, shared_root
 from matchlake.session import concurrently
@@ -18,6 +22,8 @@ from matchlake.sources.csv_export import CsvExport
 from matchlake.sources.layer import ConcurrentUpdateError, Draft, Layer
 from matchlake.sources.objects import BronzeFolder
 from matchlake.sources.releases import latest_release, try_release
+from matchlake.sources.stores import Store
+from matchlake.sources.warehouse import Warehouse
 from tests.builders import MONDAY, frame, match, rows, snapshots, utc
 
 PAIRS = schemas.record(key=schemas.BIGINT, value=schemas.STRING)
@@ -71,40 +77,58 @@ def test_a_writer_that_always_loses_gives_up(spark, layer):
         layer.update(change)
 
 
-def test_a_merge_rewrites_only_the_files_with_changed_keys(spark, layer, as_if_large):
-    untouched = set(append(layer, (1, "a")).files("pairs"))
-    touched = set(append(layer, (None, "b")).files("pairs")) - untouched
-    changes = frame(spark, PAIRS, [(None, "c"), (3, "d")])
-    merged = layer.update(lambda draft: draft.overwrite_keys("pairs", changes, ["key"]))
-    assert rows(merged.read("pairs")) == [(None, "c"), (1, "a"), (3, "d")]
-    assert untouched <= set(merged.files("pairs"))
-    assert not touched & set(merged.files("pairs"))
-
-
-def test_compaction_keeps_the_rows_in_fewer_files(layer):
-    for key in range(3):
-        append(layer, (key, "a"))
-    compacted = layer.update(lambda draft: draft.compact("pairs", ["key"]))
-    assert len(compacted.files("pairs")) == 1
-    assert rows(compacted.read("pairs")) == [(0, "a"), (1, "a"), (2, "a")]
-
-
-def test_unused_files_are_those_of_old_versions_and_failed_writers(spark, layer):
-    def replace(draft):
-        draft.replace("pairs", frame(spark, PAIRS, [(draft.number, "a")]))
-
-    abandoned, running = Draft(layer, 1, {}), Draft(layer, 4, {})
-    replace(abandoned)
-    first, _, _ = (layer.update(replace) for _ in range(3))
-    replace(running)
-    assert layer.unused_files(versions=2) == sorted(abandoned.files("pairs") + first.files("pairs"))
+def overwrite(layer, pairs):
+    changes = frame(layer.spark, layer.schemas["pairs"], pairs.items())
+    return layer.update(lambda draft: draft.overwrite_keys("pairs", changes, ["key"]))
+
+
+def test_a_merge_rewrites_only_the_ranges_that_it_names(layer, as_if_large):
+    stored = dict.fromkeys([None, *range(0, 400, 2)], "a")
+    append(layer, *stored.items())
+    before = overwrite(layer, {0: "b"})
+    after = overwrite(layer, {None: "c", 201: "d"})
+    assert dict(rows(after.read("pairs"))) == stored | {0: "b", None: "c", 201: "d"}
+    assert len(before.folders("pairs")) > 15
+    assert len(set(before.folders("pairs")) - set(after.folders("pairs"))) == 2
+    assert after.read_unshared("pairs", before).count() < 60
+    assert overwrite(layer, {}).number == after.number
+
+
+@pytest.mark.parametrize(
+    "kind, key",
+    [
+        (schemas.BIGINT, lambda n: (n - 30) * 2**57),
+        (schemas.STRING, lambda n: "aZé'\\🦊\uff41"[n % 7] * (n // 7)),
+        (schemas.INSTANT, lambda n: utc(1940 + n, 3, 8)),
+        (schemas.DATE, lambda n: date(1940 + n, 3, 8)),
+    ],
+)
+def test_ranges_split_as_they_grow_and_lose_no_key(spark, tmp_path, as_if_large, kind, key):
+    layer = Layer(spark, str(tmp_path), {"pairs": schemas.record(key=kind, value=schemas.STRING)})
+    dice, expected = random.Random(2), {}
+    for batch in "abc":
+        changes = dict.fromkeys([None, *map(key, dice.sample(range(60), 30))], batch)
+        expected |= changes
+        merged = overwrite(layer, changes)
+    assert Counter(rows(merged.read("pairs"))) == Counter(expected.items())
+    assert len(merged.folders("pairs")) > 2
+
+
+def test_a_release_names_folders_however_many_files_they_hold(spark, warehouse, tmp_path):
+    teams = frame(spark, schemas.TEAMS, [(n, f"Team {n}") for n in range(100)])
+    teams.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "teams"))
+    warehouse.adopt(silver_team=str(tmp_path / "teams"))
+    warehouse.register("many_files")
+    view = spark.sql("SHOW CREATE TABLE many_files.silver_team").first()[0]
+    assert "part-" not in f"{view} {latest_release(warehouse.silver.folder)}"
+    assert rows(spark.table("many_files.silver_team")) == rows(teams)
 
 
 def test_a_copied_layer_reads_its_own_files(spark, layer, tmp_path):
     append(layer, (1, "a"))
     shutil.copytree(tmp_path / "a layer+%", tmp_path / "elsewhere")
     copied = Layer(spark, str(tmp_path / "elsewhere"), {"pairs": PAIRS}).current()
-    assert all("/elsewhere/" in location for location in copied.files("pairs"))
+    assert all("/elsewhere/" in location for location in copied.folders("pairs"))
     assert rows(copied.read("pairs")) == [(1, "a")]
 
 
@@ -123,7 +147,7 @@ def test_adopted_data_keeps_the_columns_in_its_folder_names(spark, warehouse, tm
 
 def test_tables_are_readable_in_sql_after_merges(spark, warehouse, as_if_large):
     for day in (1, 2):
-        feed = snapshots(spark, {day: [match(day), match(9, score=(day, 0))]})
+        feed = snapshots(spark, {day: [match(n, score=(day, 0)) for n in range(day, 60 // day)]})
         load_silver(warehouse, feed, MONDAY)
     warehouse.register("merged")
     assert rows(spark.sql("SELECT * FROM merged.silver_matches")) == rows(
@@ -132,7 +156,43 @@ def test_tables_are_readable_in_sql_after_merges(spark, warehouse, as_if_large):
     assert spark.table("merged.raw_matches").schema == schemas.RAW_MATCHES
 
 
-def test_objects_are_written_and_read_byte_for_byte(spark, tmp_path):
+def test_registered_views_follow_every_job_of_their_own_warehouse(spark, warehouse, tmp_path):
+    def listed():
+        return rows(spark.sql("SELECT team_id FROM live.gold_league_standings"))
+
+    warehouse.initialize()
+    warehouse.register("live")
+    assert listed() == []
+    replay(Warehouse(spark, warehouse.folder.uri), snapshots(spark, {1: [match(7)]}), MONDAY)
+    assert listed() == [(1,), (2,)]
+
+    Warehouse(spark, str(tmp_path / "another")).register("live")
+    replay(warehouse, snapshots(spark, {2: [match(8)]}), MONDAY)
+    assert listed() == []
+
+
+def test_tasks_take_the_endpoint_and_credentials_of_the_session(spark, configure):
+    # The address and the keys are made up for the test, and nothing connects to them.
+    configure({"fs.s3a.endpoint": "store.invalid:9000", "fs.s3a.endpoint.region": "nowhere"})
+    configure({"fs.s3a.access.key": "common", "fs.s3a.bucket.lake.access.key": "own"})
+    configure({"fs.s3a.secret.key": "not-a-secret", "fs.s3a.path.style.access": "true"})
+    configure({"fs.s3a.connection.ssl.enabled": "false"})
+    store = Store.at(spark, "s3a://lake/some/root")
+    files = store.open()
+    assert files.base_path == "lake/some/root/"
+    assert b"store.invalid:9000" in pickle.dumps(files.base_fs)
+    assert store.options == {
+        "endpoint_override": "store.invalid:9000",
+        "region": "nowhere",
+        "access_key": "own",
+        "secret_key": "not-a-secret",
+        "scheme": "http",
+        "force_virtual_addressing": False,
+    }
+    assert "not-a-secret" not in repr(store)
+
+
+def test_objects_are_written_and_read_byte_for_byte(spark, tmp_path, capsys):
     root = tmp_path / "lake é+%20"
     bronze = BronzeFolder(spark, str(root), "in")
     objects = {"in/a.json": "é\r\n\n", "in/deep/b c+%41.json.gz": "{}", "in/empty.json": ""}
@@ -141,6 +201,9 @@ def test_objects_are_written_and_read_byte_for_byte(spark, tmp_path):
     on_disk = {str(p.relative_to(root)): p.read_bytes().decode() for p in root.rglob("*.*")}
     assert on_disk == objects | {"out/x.json": "1"}
     assert dict(rows(bronze.read(), "object_name", "payload")) == objects
+    bronze.read().explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and plan.count("FileScan") == 1
 
 
 def test_an_object_name_cannot_leave_the_lake(spark, tmp_path):
@@ -169,12 +232,12 @@ def test_the_archive_holds_each_object_once_in_its_latest_form(spark, tmp_path):
 
 def test_an_archive_that_does_not_restore_is_not_published(spark, tmp_path, monkeypatch):
     archive = Archive(spark, str(tmp_path))
-    write = Draft.append
+    write = Draft._write
 
-    def truncating(draft, table, written, **options):
-        return write(draft, table, written.replace("whole", "wh"), **options)
+    def truncating(draft, table, written, *partition_by):
+        return write(draft, table, written.replace("whole", "wh"), *partition_by)
 
-    monkeypatch.setattr(Draft, "append", truncating)
+    monkeypatch.setattr(Draft, "_write", truncating)
     with pytest.raises(ArchiveMismatchError):
         archive.add(frame(spark, schemas.SNAPSHOTS, [("a", utc(2026, 1, 1), "whole")]))
     assert rows(archive.read()) == []
@@ -187,10 +250,12 @@ def test_an_export_replaces_the_earlier_one_and_keeps_every_value(spark, tmp_pat
     values = [(i, text, utc(2026, 3, 8, 10, 0, 0, i), text, 2026) for i, text in enumerate(texts)]
     schema = "id INT, inner STRING, at TIMESTAMP, last STRING, year INT"
     export = CsvExport(spark, str(tmp_path))
-    export.write(frame(spark, schema, [(99, "old", None, "old", 1999)]), "year")
+    earlier = export.write(frame(spark, schema, [(99, "old", None, "old", 1999)]), "year")
     location = export.write(frame(spark, schema, values), "year")
     assert rows(export.read()) == values
-    assert location == export.location()
+    assert location == earlier == export.location()
+    plain = spark.read.options(header=True, multiLine=True, escape='"', recursiveFileLookup=True)
+    assert plain.csv(str(tmp_path)).count() == len(values)
     [file] = Path(location.removeprefix("file:")).glob("*/*.csv")
     assert file.parent.name == "year=2026"
     assert file.read_text(encoding="utf-8").startswith("id,inner,at,last\n")
@@ -209,6 +274,17 @@ def test_a_scope_removes_only_its_own_results(spark):
     assert outside.count() == 3
 
 
+def test_a_batch_load_releases_its_scratch_space(spark, warehouse):
+    def scratch_files():
+        return set(Path(Folder(spark, shared_root(spark)).uri[5:]).glob("matchlake-*/*/*.parquet"))
+
+    before = scratch_files()
+    report = load_silver(warehouse, snapshots(spark, {1: [match(7)]}), MONDAY)
+    assert scratch_files() == before
+    later = load_silver(warehouse, snapshots(spark, {2: ""}), MONDAY)
+    assert (rows(report, "outcome"), rows(later, "outcome")) == ([("LOADED",)], [("SKIPPED",)])
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,6 +1,7 @@
 """Streams end in the same tables after a stop, a repeated batch or a late delivery."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 from matchlake import crosscheck
 from matchlake.catalog import QUERIES
 from matchlake.plans.daily import replay
+from matchlake.plans.gold import advance_gold, full_table, refresh_gold, refresh_report
+from matchlake.plans.silver import load_silver
 from matchlake.sources.objects import BronzeFolder
 from matchlake.sources.warehouse import Warehouse
 from matchlake.streaming import queries
@@ -54,6 +57,7 @@ def test_following_a_bronze_folder_equals_a_replay(spark, warehouse, tmp_path, f
         1: [match(7, team(1, name="Old", tla="OLD"), score=(0, 5)), match(8, 3, 4)],
         2: [match(7, team(1, name="New"))],
         3: [None],
+        4: "",
     }
     bronze = BronzeFolder(spark, str(tmp_path / "lake"))
 
@@ -71,8 +75,35 @@ def test_following_a_bronze_folder_equals_a_replay(spark, warehouse, tmp_path, f
     with failing_writes("gold_league_standings"), pytest.raises(StreamingQueryException):
         catch_up()
     catch_up()
+    bronze.write(snapshots(spark, {4: feed[4]}))
+    catch_up()
 
     replayed = Warehouse(spark, str(tmp_path / "replayed"))
     replay(replayed, bronze.read(), MONDAY)
     for table in ("silver_team", "silver_matches", "silver_load_report", "gold_league_standings"):
         assert rows(warehouse.table(table)) == rows(replayed.table(table))
+
+
+def test_gold_advances_without_reading_the_other_matches(spark, warehouse, as_if_large):
+    def load(day, *documents):
+        load_silver(warehouse, snapshots(spark, {day: list(documents)}), MONDAY)
+        return set(warehouse.silver.current().folders("silver_matches"))
+
+    before = load(1, *(match(n, n % 5 + 1, n % 3 + 1, (n % 4, 1)) for n in range(1, 80)))
+    advance_gold(warehouse, MONDAY)
+    load(2, match(3, status="CANCELLED"), match(100, 1, 9))
+    untouched = before & load(3, match(3, 8, 2, (0, 6), competition={"id": 5, "code": "PL"}))
+    files = [file for folder in untouched for file in Path(folder[5:]).glob("*.parquet")]
+    contents = [file.read_bytes() for file in files]
+    assert len(untouched) > 3
+
+    for file in files:
+        file.write_bytes(b"made unreadable by the test")
+    advanced = advance_gold(warehouse, MONDAY)
+    table, counts = rows(full_table(advanced)), rows(refresh_report(warehouse, advanced))
+    for file, content in zip(files, contents):
+        file.write_bytes(content)
+
+    rebuilt = refresh_gold(warehouse, MONDAY)
+    assert table == rows(full_table(rebuilt)) == rows(full_table(advance_gold(warehouse, MONDAY)))
+    assert counts == rows(refresh_report(warehouse, rebuilt))
