@@ -5,97 +5,97 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.analytics import competitions, fixtures, officials, seasons, teams
 from matchlake.functions.scoring import SEASON
 from matchlake.plans import gold
-from matchlake.sources.extract import Extract
+from matchlake.sources.extract import Extract, Source
 
 
-def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_standings(spark: SparkSession, source: Source) -> DataFrame:
     """A league table for every competition and season, by the rules of the gold table."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     return gold.standings(gold.team_stats(extract.teams, extract.matches, SEASON), SEASON)
 
 
-def matchday_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def matchday_standings(spark: SparkSession, source: Source) -> DataFrame:
     """The table after every matchday of every season, with each team's movement."""
-    return seasons.matchday_standings(Extract(spark, data_dir).matches)
+    return seasons.matchday_standings(Extract(spark, source).matches)
 
 
-def home_away_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_away_table(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's home and away record per season, both ranked."""
-    return seasons.home_away_table(Extract(spark, data_dir).matches)
+    return seasons.home_away_table(Extract(spark, source).matches)
 
 
-def head_to_head_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def head_to_head_standings(spark: SparkSession, source: Source) -> DataFrame:
     """Season tables with ties on points broken by the matches among the tied teams."""
-    return seasons.head_to_head_standings(Extract(spark, data_dir).matches)
+    return seasons.head_to_head_standings(Extract(spark, source).matches)
 
 
-def title_race(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_race(spark: SparkSession, source: Source) -> DataFrame:
     """Whether first place is won, lost or open for each team of each season."""
-    return seasons.title_race(Extract(spark, data_dir).matches)
+    return seasons.title_race(Extract(spark, source).matches)
 
 
-def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def strength_of_schedule(spark: SparkSession, source: Source) -> DataFrame:
     """How strong each team's opponents were against everyone else."""
-    return seasons.strength_of_schedule(Extract(spark, data_dir).matches)
+    return seasons.strength_of_schedule(Extract(spark, source).matches)
 
 
-def season_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_movements(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's league and points rate from one playing year to the next."""
-    return seasons.season_movements(Extract(spark, data_dir).matches)
+    return seasons.season_movements(Extract(spark, source).matches)
 
 
-def competition_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def competition_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Matches, outcomes and goals by season, competition and area, with a grand total."""
-    return competitions.competition_rollup(Extract(spark, data_dir).matches)
+    return competitions.competition_rollup(Extract(spark, source).matches)
 
 
-def cup_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def cup_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's run in each knockout competition."""
-    return competitions.cup_runs(Extract(spark, data_dir).matches)
+    return competitions.cup_runs(Extract(spark, source).matches)
 
 
-def biggest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+def biggest_wins(spark: SparkSession, source: Source) -> DataFrame:
     """The three widest wins of every competition and season."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     return competitions.biggest_wins(extract.teams, extract.matches)
 
 
-def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_form(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's form over its last five results, after every result."""
-    return teams.team_form(Extract(spark, data_dir).matches)
+    return teams.team_form(Extract(spark, source).matches)
 
 
-def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's longest runs and the run it is on."""
-    return teams.team_streaks(Extract(spark, data_dir).matches)
+    return teams.team_streaks(Extract(spark, source).matches)
 
 
-def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def head_to_head_records(spark: SparkSession, source: Source) -> DataFrame:
     """The all-time record between every two teams that have met."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     return teams.head_to_head_records(extract.teams, extract.matches)
 
 
-def half_time_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def half_time_turnarounds(spark: SparkSession, source: Source) -> DataFrame:
     """How often each team comes back from behind or gives a half-time lead away."""
-    return teams.half_time_turnarounds(Extract(spark, data_dir).matches)
+    return teams.half_time_turnarounds(Extract(spark, source).matches)
 
 
-def fixture_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixture_congestion(spark: SparkSession, source: Source) -> DataFrame:
     """Rest, recent load and double bookings before each match of each team."""
-    return fixtures.fixture_congestion(Extract(spark, data_dir).matches)
+    return fixtures.fixture_congestion(Extract(spark, source).matches)
 
 
-def fixture_previews(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixture_previews(spark: SparkSession, source: Source) -> DataFrame:
     """Both teams' form and their last meeting before each unplayed fixture."""
-    return fixtures.fixture_previews(Extract(spark, data_dir).matches)
+    return fixtures.fixture_previews(Extract(spark, source).matches)
 
 
-def referee_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def referee_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Goals and home wins under each primary referee, against what is usual."""
-    return officials.referee_stats(Extract(spark, data_dir).matches)
+    return officials.referee_stats(Extract(spark, source).matches)
 
 
-def official_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+def official_assignments(spark: SparkSession, source: Source) -> DataFrame:
     """How often each official is assigned to each team."""
-    return officials.official_assignments(Extract(spark, data_dir).matches)
+    return officials.official_assignments(Extract(spark, source).matches)

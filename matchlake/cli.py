@@ -10,20 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake import schemas
 from matchlake.catalog import QUERIES
 from matchlake.functions.documents import TRACKED, Competition
+from matchlake.models.reports import report_view
 from matchlake.plans import daily, gold
 from matchlake.plans.archive import Archive
 from matchlake.plans.bronze import land_responses
 from matchlake.plans.dashboard import export_matches
 from matchlake.plans.details import backfill_details
+from matchlake.plans.live import LiveTables, MissingSourceError
 from matchlake.plans.raw import load_raw
 from matchlake.plans.silver import load_silver
-from matchlake.plans.snapshots import LOADED, typed_documents
+from matchlake.plans.snapshots import LOADED
 from matchlake.quality.integrity import audit_warehouse
 from matchlake.session import build_session
 from matchlake.sources.csv_export import CsvExport
 from matchlake.sources.extract import Extract
 from matchlake.sources.objects import DEFAULT_PREFIX, BronzeFolder
-from matchlake.sources.warehouse import KEYS, SILVER_MATCHES, SILVER_TEAMS, Warehouse
+from matchlake.sources.warehouse import SILVER_MATCHES, SILVER_TEAMS, Warehouse
 from matchlake.streaming.loads import start_raw_load, start_silver_gold, utc_now
 from matchlake.streaming.runner import Schedule
 
@@ -76,11 +78,9 @@ _OPTIONS = {
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--interval": {"help": "keep running and look for snapshots this often, as in '5 minutes'"},
     "--namespace": {"default": "matchlake", "help": "where to register the views (%(default)s)"},
-    "--keep": {"type": int, "default": 2, "help": "versions that must stay readable (%(default)s)"},
     "--to": {"required": True, "help": "location to write to"},
     "--extract": {"required": True, "help": "folder of Parquet tables to read"},
     "--output": {"help": "write the whole result here as Parquet instead of showing its top"},
-    "table": {"choices": sorted(KEYS)},
     "statement": {"help": "a Spark SQL query"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
 }
@@ -88,6 +88,8 @@ _OPTIONS = {
 _LOAD = ("--warehouse", "--lake", "--prefix")
 # A nested group of options is a choice of exactly one.
 _BATCH_LOAD = ("--warehouse", ("--lake", "--snapshots", "--archive"), "--prefix")
+# A question mark makes an option that is usually required optional.
+_FEED = ("--lake?", "--prefix", "--responses?")
 _RULES = ("--competition", "--idle-points")
 
 _COMMANDS: dict[str, tuple[Handler, Sequence[Option]]] = {}
@@ -127,7 +129,7 @@ def _gold(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the team statistics and the league table."""
     warehouse, label = _existing(spark, args), (args.competition or TRACKED).id
     published = gold.refresh_gold(warehouse, _run_time(args), label, args.idle_points)
-    _show(gold.layer_counts(warehouse.silver.current(), published))
+    _show_counts(gold.refresh_report(warehouse, published))
 
 
 @_command("raw", *_BATCH_LOAD, "--run-time")
@@ -142,7 +144,7 @@ def _replay(spark: SparkSession, args: Arguments) -> None:
     """Load silver, then rebuild gold."""
     warehouse, snapshots = Warehouse(spark, args.warehouse), _snapshots(spark, args)
     run = daily.replay(warehouse, snapshots, _run_time(args), args.competition, args.idle_points)
-    _show_left_out(run.load_report)
+    _show_run(run)
 
 
 @_command("daily", *_LOAD, "--responses", *_RULES, "--run-time")
@@ -154,7 +156,7 @@ def _daily(spark: SparkSession, args: Arguments) -> None:
         warehouse, bronze, responses, run_time, args.competition, args.idle_points
     )
     _show(run.failed_responses)
-    _show_left_out(run.load_report)
+    _show_run(run)
 
 
 @_command("stream", *_LOAD, *_RULES, "--checkpoint", "--interval")
@@ -162,8 +164,9 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     """Bring silver and gold up to date from the snapshots not seen before."""
     warehouse, snapshots = Warehouse(spark, args.warehouse), _bronze(spark, args).read_stream()
     schedule = Schedule(args.checkpoint, args.interval)
-    job = start_silver_gold(warehouse, snapshots, schedule, args.competition, args.idle_points)
-    job.awaitTermination()
+    start_silver_gold(
+        warehouse, snapshots, schedule, args.competition, args.idle_points, after_batch=_show_run
+    ).awaitTermination()
 
 
 @_command("stream-raw", *_LOAD, "--checkpoint", "--interval")
@@ -189,20 +192,6 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     backfill_details(_existing(spark, args))
 
 
-@_command("compact", "table", "--warehouse")
-def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite a table in key order."""
-    _existing(spark, args).compact(args.table)
-
-
-@_command("unused", "--warehouse", "--keep")
-def _unused(spark: SparkSession, args: Arguments) -> None:
-    """List the table files that can be expired. Nothing is deleted."""
-    for layer in _existing(spark, args).layers:
-        for location in layer.unused_files(args.keep):
-            print(location)
-
-
 @_command("archive", "--lake", "--prefix", "--to")
 def _archive(spark: SparkSession, args: Arguments) -> None:
     """Pack the bronze objects into an archive by day."""
@@ -227,17 +216,23 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 
 @_command("extract", *_LOAD, "--responses", "--to")
 def _extract(spark: SparkSession, args: Arguments) -> None:
-    """Copy the feed and the stored tables into an extract, for the named queries."""
-    snapshots = _bronze(spark, args).read()
-    Extract(spark, args.to).fill(
-        _existing(spark, args), _responses(spark, args), snapshots, typed_documents(snapshots)
-    )
+    """Copy the feed and the stored tables into an extract."""
+    Extract(spark, _live(spark, args)).save(args.to)
 
 
-@_command("query", "name", "--extract", "--output")
+@_command("query", "name", ("--warehouse", "--extract"), *_FEED, "--output")
 def _query(spark: SparkSession, args: Arguments) -> None:
-    """Run one of the named queries on an extract."""
-    _deliver(QUERIES[args.name](spark, args.extract), args)
+    """Run one of the named queries on a warehouse and its feed in place, or on an extract."""
+    try:
+        _deliver(QUERIES[args.name](spark, args.extract or _live(spark, args)), args)
+    except MissingSourceError as missing:
+        raise SystemExit(str(missing)) from None
+    if spark.catalog.tableExists(report_view(args.name)):
+        _show(spark.table(report_view(args.name)))
+
+
+def _live(spark: SparkSession, args: Arguments) -> LiveTables:
+    return LiveTables(_existing(spark, args), args.lake and _bronze(spark, args), args.responses)
 
 
 def _existing(spark: SparkSession, args: Arguments) -> Warehouse:
@@ -275,6 +270,16 @@ def _show_left_out(report: DataFrame) -> None:
     _show(report.where(f"outcome <> '{LOADED}'"))
 
 
+def _show_counts(counts: DataFrame) -> None:
+    for metric, competition, n in counts.toLocalIterator():
+        print(f"{metric:24}{'' if competition is None else competition:>20}{n:>16}")
+
+
+def _show_run(run: daily.RunResult) -> None:
+    _show_left_out(run.load_report)
+    _show_counts(run.counts)
+
+
 def _deliver(rows: DataFrame, args: Arguments) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -303,7 +308,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, option: Option) -> None:
     if isinstance(option, str):
-        command.add_argument(option, **_OPTIONS[option])
+        name = option.removesuffix("?")
+        relaxed = {} if name == option else {"required": False}
+        command.add_argument(name, **_OPTIONS[name] | relaxed)
         return
     choice = command.add_mutually_exclusive_group(required=True)
     for name in option:

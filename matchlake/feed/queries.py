@@ -7,78 +7,78 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.feed import anomalies, deliveries, history, sketches
 from matchlake.scratch import materialize, new_location
-from matchlake.sources.extract import Extract
+from matchlake.sources.extract import Extract, Source
 
 MONTH_STARTS = tuple(datetime(2026, month, 1) for month in range(2, 7))
 
 
-def match_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_history(spark: SparkSession, source: Source) -> DataFrame:
     """Write every version of each match with its period of validity, and read it back."""
-    documents = Extract(spark, data_dir).documents
+    documents = Extract(spark, source).documents
     return history.publish_match_history(documents, new_location(spark, "history"))
 
 
-def match_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_change_log(spark: SparkSession, source: Source) -> DataFrame:
     """The field-level changes between the successive documents of each match."""
-    return history.change_log(Extract(spark, data_dir).documents)
+    return history.change_log(Extract(spark, source).documents)
 
 
-def team_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_name_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each name that a team has carried in the feed, and when."""
-    return history.team_name_history(Extract(spark, data_dir).documents)
+    return history.team_name_history(Extract(spark, source).documents)
 
 
 def standings_as_of(
-    spark: SparkSession, data_dir: str, moments: Sequence[datetime] = MONTH_STARTS
+    spark: SparkSession, source: Source, moments: Sequence[datetime] = MONTH_STARTS
 ) -> DataFrame:
     """The points table as it would have stood at several past moments."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     return history.standings_as_of(extract.matches, extract.documents, moments)
 
 
-def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """How matches move between statuses, reversals included."""
-    return history.status_transitions(Extract(spark, data_dir).documents)
+    return history.status_transitions(Extract(spark, source).documents)
 
 
-def score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_corrections(spark: SparkSession, source: Source) -> DataFrame:
     """The finished matches whose score was changed afterwards."""
-    return history.score_corrections(Extract(spark, data_dir).documents)
+    return history.score_corrections(Extract(spark, source).documents)
 
 
-def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_overwrites(spark: SparkSession, source: Source) -> DataFrame:
     """The matches for which silver keeps an older version than one it had already seen."""
-    return history.stale_overwrites(Extract(spark, data_dir).documents)
+    return history.stale_overwrites(Extract(spark, source).documents)
 
 
-def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The periods in which a competition missed its daily refresh."""
-    return deliveries.feed_gaps(Extract(spark, data_dir).documents)
+    return deliveries.feed_gaps(Extract(spark, source).documents)
 
 
-def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Which snapshots hold neither the first nor the last version of any match."""
-    return deliveries.snapshot_retention(Extract(spark, data_dir).documents)
+    return deliveries.snapshot_retention(Extract(spark, source).documents)
 
 
-def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feed_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct matches and teams per day and trailing week, from written summaries."""
     coverage = sketches.FeedCoverage(spark, new_location(spark, "coverage"))
-    coverage.summarize(Extract(spark, data_dir).documents)
+    coverage.summarize(Extract(spark, source).documents)
     return coverage.by_day()
 
 
-def approx_update_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_update_lag(spark: SparkSession, source: Source) -> DataFrame:
     """The median and tail of the time that the source takes to settle a result."""
-    return sketches.update_lag(Extract(spark, data_dir).matches)
+    return sketches.update_lag(Extract(spark, source).matches)
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The competitions, teams and matches that dominate the feed."""
-    return sketches.hot_keys(Extract(spark, data_dir).documents)
+    return sketches.hot_keys(Extract(spark, source).documents)
 
 
-def feed_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_anomaly_detection(spark: SparkSession, source: Source) -> DataFrame:
     """Every snapshot, scored and flagged for an unusual size, null share or amount of change."""
-    measured = materialize(anomalies.measure_snapshots(Extract(spark, data_dir).documents))
+    measured = materialize(anomalies.measure_snapshots(Extract(spark, source).documents))
     return anomalies.flag_anomalies(measured, anomalies.learn_normal(measured))

@@ -19,7 +19,7 @@ from matchlake.quality.integrity import audit_warehouse, describe_tables
 from matchlake.scratch import new_location
 from matchlake.session import concurrently
 from matchlake.sources.csv_export import CsvExport
-from matchlake.sources.extract import Extract
+from matchlake.sources.extract import Extract, Source
 from matchlake.sources.objects import BronzeFolder
 from matchlake.sources.warehouse import (
     DATA_TABLES,
@@ -36,156 +36,156 @@ from matchlake.sources.warehouse import (
 RUN_TIME = datetime(2026, 6, 1, 2, 0)
 
 
-def table_init(spark: SparkSession, data_dir: str, namespace: str = "extract_copy") -> DataFrame:
+def table_init(spark: SparkSession, source: Source, namespace: str = "extract_copy") -> DataFrame:
     """Complete a warehouse that has only its silver tables, and describe it through SQL."""
-    warehouse = _stored_silver(spark, data_dir)
+    warehouse = _stored_silver(spark, source)
     warehouse.initialize()
     warehouse.register(namespace)
     return describe_tables({name: spark.table(f"{namespace}.{name}") for name in DATA_TABLES})
 
 
-def bronze_land(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_land(spark: SparkSession, source: Source) -> DataFrame:
     """Land the successful responses in a new lake; the size and digest of each object there."""
     bronze = BronzeFolder(spark, new_location(spark, "lake"))
-    land_responses(bronze, Extract(spark, data_dir).responses)
+    land_responses(bronze, Extract(spark, source).responses)
     return bronze.read().select(
         "object_name",
         *named(size_bytes="bigint(octet_length(payload))", sha256="sha2(payload, 256)"),
     )
 
 
-def bronze_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_failures(spark: SparkSession, source: Source) -> DataFrame:
     """The calls to the source that landing leaves out, and why."""
-    return failed_responses(Extract(spark, data_dir).responses)
+    return failed_responses(Extract(spark, source).responses)
 
 
-def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_scan(spark: SparkSession, source: Source) -> DataFrame:
     """Read a bronze folder and tell of each object whether it is readable."""
-    return snapshots.describe_snapshots(Extract(spark, data_dir).restore_bronze().read())
+    return snapshots.describe_snapshots(Extract(spark, source).restore_bronze().read())
 
 
-def match_explode(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_explode(spark: SparkSession, source: Source) -> DataFrame:
     """One row per document of every readable snapshot, kept as JSON."""
-    return snapshots.documents_as_json(Extract(spark, data_dir).snapshots)
+    return snapshots.documents_as_json(Extract(spark, source).snapshots)
 
 
-def match_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_flatten(spark: SparkSession, source: Source) -> DataFrame:
     """The tracked competition's documents with their nested fields as flat columns."""
-    return documents.flatten(documents.tracked(Extract(spark, data_dir).documents))
+    return documents.flatten(documents.tracked(Extract(spark, source).documents))
 
 
-def timestamp_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+def timestamp_normalize(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's time texts as instants and clock times, with malformed ones flagged."""
-    return documents.normalize_times(Extract(spark, data_dir).documents)
+    return documents.normalize_times(Extract(spark, source).documents)
 
 
-def silver_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_load_report(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the silver load takes, skips or rejects each snapshot, without loading any."""
-    screened = snapshots.screen(Extract(spark, data_dir).snapshots, silver.silver_rules())
+    screened = snapshots.screen(Extract(spark, source).snapshots, silver.silver_rules())
     return snapshots.load_report(screened)
 
 
-def silver_load_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_load_matches(spark: SparkSession, source: Source) -> DataFrame:
     """The match table after all snapshots are loaded into the stored silver tables."""
-    return _loaded_silver(spark, data_dir).table(SILVER_MATCHES)
+    return _loaded_silver(spark, source).table(SILVER_MATCHES)
 
 
-def silver_load_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_load_teams(spark: SparkSession, source: Source) -> DataFrame:
     """The team table after all snapshots are loaded into the stored silver tables."""
-    return _loaded_silver(spark, data_dir).table(SILVER_TEAMS)
+    return _loaded_silver(spark, source).table(SILVER_TEAMS)
 
 
-def multi_league_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_league_load(spark: SparkSession, source: Source) -> DataFrame:
     """Load every competition into empty silver tables; what each season then holds."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     warehouse = extract.warehouse()
     silver.load_silver(warehouse, extract.snapshots, RUN_TIME, competition=None)
     return season_contents(warehouse.table(SILVER_MATCHES))
 
 
-def team_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """The team table after the typed documents are merged, with what changed for each team."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     warehouse = extract.warehouse(SILVER_TEAMS)
     silver.load_teams(warehouse, extract.documents)
     return silver.team_changes(extract.teams, warehouse.table(SILVER_TEAMS))
 
 
-def match_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """The match table, without its JSON columns, after the sound typed documents are merged."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     warehouse = extract.warehouse(SILVER_MATCHES)
     silver.load_documents(warehouse, extract.documents, RUN_TIME)
     return warehouse.table(SILVER_MATCHES).drop("referees", "raw_json")
 
 
-def match_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_quarantine(spark: SparkSession, source: Source) -> DataFrame:
     """The faulty documents that a load of typed documents sets aside, and why."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     warehouse = extract.warehouse()
     silver.load_documents(warehouse, extract.documents, RUN_TIME)
     return warehouse.table(SILVER_QUARANTINE).select(*documents.PLACE, "match_id", "fault")
 
 
-def raw_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_load_report(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the raw load takes, skips or rejects each snapshot, without loading any."""
-    return snapshots.load_report(snapshots.screen(Extract(spark, data_dir).snapshots, RAW_RULES))
+    return snapshots.load_report(snapshots.screen(Extract(spark, source).snapshots, RAW_RULES))
 
 
-def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_load(spark: SparkSession, source: Source) -> DataFrame:
     """The raw table after the first version of each unseen match is appended."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     warehouse = extract.warehouse(RAW_MATCHES)
     load_raw(warehouse, extract.snapshots, RUN_TIME)
     return warehouse.table(RAW_MATCHES)
 
 
-def team_match_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_match_join(spark: SparkSession, source: Source) -> DataFrame:
     """Each team with every finished match it played, teams without one included."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     return gold.team_matches(extract.teams, extract.matches)
 
 
-def gold_team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_team_stats(spark: SparkSession, source: Source) -> DataFrame:
     """The team statistics that a gold refresh publishes."""
-    return gold.refresh_gold(_stored_silver(spark, data_dir), RUN_TIME).read(GOLD_STATS)
+    return gold.refresh_gold(_stored_silver(spark, source), RUN_TIME).read(GOLD_STATS)
 
 
-def gold_league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_league_standings(spark: SparkSession, source: Source) -> DataFrame:
     """The league table that a gold refresh publishes."""
-    return gold.refresh_gold(_stored_silver(spark, data_dir), RUN_TIME).read(GOLD_STANDINGS)
+    return gold.refresh_gold(_stored_silver(spark, source), RUN_TIME).read(GOLD_STANDINGS)
 
 
-def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """Refresh gold and report the rows that were read and written."""
-    warehouse = _stored_silver(spark, data_dir)
-    return gold.refresh_report(warehouse.silver.current(), gold.refresh_gold(warehouse, RUN_TIME))
+    warehouse = _stored_silver(spark, source)
+    return gold.refresh_report(warehouse, gold.refresh_gold(warehouse, RUN_TIME))
 
 
-def gold_delta_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_delta_update(spark: SparkSession, source: Source) -> DataFrame:
     """The team totals that the typed documents would change, and by how much."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     return gold.total_changes(extract.matches, extract.documents)
 
 
-def silver_gold_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_gold_replay(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild an empty warehouse from the snapshots alone; the full league table."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     return gold.full_table(daily.replay(extract.warehouse(), extract.snapshots, RUN_TIME).gold)
 
 
-def daily_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_full_run(spark: SparkSession, source: Source) -> DataFrame:
     """Land the responses beside the snapshots, load silver and rebuild gold; the league table."""
-    extract = Extract(spark, data_dir)
-    warehouse = _stored_silver(spark, data_dir)
+    extract = Extract(spark, source)
+    warehouse = _stored_silver(spark, source)
     result = daily.run_daily(warehouse, extract.restore_bronze(), extract.responses, RUN_TIME)
     return result.gold.read(GOLD_STANDINGS).drop("last_updated")
 
 
-def overlapping_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlapping_daily_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Run the daily job and the replay at once on one warehouse, then audit its integrity."""
-    extract = Extract(spark, data_dir)
-    warehouse, bronze = _stored_silver(spark, data_dir), extract.restore_bronze()
+    extract = Extract(spark, source)
+    warehouse, bronze = _stored_silver(spark, source), extract.restore_bronze()
     concurrently(
         spark,
         lambda: daily.run_daily(warehouse, bronze, extract.responses, RUN_TIME),
@@ -194,33 +194,33 @@ def overlapping_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_warehouse(warehouse)
 
 
-def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_compaction(spark: SparkSession, source: Source) -> DataFrame:
     """Archive the snapshots by day; how much of each archived day is identical copies."""
     archive = Archive(spark, new_location(spark, "archive"))
-    archive.add(Extract(spark, data_dir).snapshots)
+    archive.add(Extract(spark, source).snapshots)
     return copies_by_day(archive.read())
 
 
-def raw_json_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_json_backfill(spark: SparkSession, source: Source) -> DataFrame:
     """Widen the match table with group, venue, attendance and odds; the new columns."""
-    warehouse = Extract(spark, data_dir).warehouse(SILVER_MATCHES)
+    warehouse = Extract(spark, source).warehouse(SILVER_MATCHES)
     backfill_details(warehouse)
     return warehouse.table(SILVER_MATCHES).select("match_id", *DETAIL_COLUMNS)
 
 
-def dashboard_match_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_match_export(spark: SparkSession, source: Source) -> DataFrame:
     """Export the match list as CSV folders by year and read it back."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     export = CsvExport(spark, new_location(spark, "export"))
     export_matches(export, extract.teams, extract.matches)
     return export.read()
 
 
-def _stored_silver(spark: SparkSession, data_dir: str) -> Warehouse:
-    return Extract(spark, data_dir).warehouse(SILVER_TEAMS, SILVER_MATCHES)
+def _stored_silver(spark: SparkSession, source: Source) -> Warehouse:
+    return Extract(spark, source).warehouse(SILVER_TEAMS, SILVER_MATCHES)
 
 
-def _loaded_silver(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = _stored_silver(spark, data_dir)
-    silver.load_silver(warehouse, Extract(spark, data_dir).snapshots, RUN_TIME)
+def _loaded_silver(spark: SparkSession, source: Source) -> Warehouse:
+    warehouse = _stored_silver(spark, source)
+    silver.load_silver(warehouse, Extract(spark, source).snapshots, RUN_TIME)
     return warehouse

@@ -8,31 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake import schemas
 from matchlake.operators.merge import ARRIVAL, last_arrivals
 from matchlake.plans import documents, gold, queries, raw, silver, snapshots
-from matchlake.sources.extract import Extract
+from matchlake.sources.extract import Extract, Source
 
 _ORIGIN = (f"{ARRIVAL}.object_name", f"int({ARRIVAL}.pos) AS pos")
 
 
-def snapshot_skip_corrupt(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_skip_corrupt(spark: SparkSession, source: Source) -> DataFrame:
     """The snapshots that every load skips as unreadable, and why."""
-    return snapshots.unreadable_snapshots(Extract(spark, data_dir).snapshots)
+    return snapshots.unreadable_snapshots(Extract(spark, source).snapshots)
 
 
-def snapshot_atomic_reject(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_atomic_reject(spark: SparkSession, source: Source) -> DataFrame:
     """The documents that reach the silver merge once faulty snapshots are rejected whole."""
-    accepted = _accepted(spark, data_dir, silver.silver_rules())
+    accepted = _accepted(spark, source, silver.silver_rules())
     return accepted.select("object_name", "pos", "match_id", "status")
 
 
-def json_retain(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_retain(spark: SparkSession, source: Source) -> DataFrame:
     """The referee list and the whole document that silver retains for each loaded match."""
-    latest = last_arrivals(_accepted(spark, data_dir, silver.silver_rules()), "match_id")
+    latest = last_arrivals(_accepted(spark, source, silver.silver_rules()), "match_id")
     return silver.match_rows(latest).select("match_id", "referees", "raw_json")
 
 
-def competition_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def competition_filter(spark: SparkSession, source: Source) -> DataFrame:
     """The documents of the tracked competition, with the id and code that admitted them."""
-    return documents.tracked(Extract(spark, data_dir).documents).selectExpr(
+    return documents.tracked(Extract(spark, source).documents).selectExpr(
         *documents.PLACE,
         "match_id",
         "competition.id AS competition_id",
@@ -40,103 +40,103 @@ def competition_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_flatten(spark: SparkSession, source: Source) -> DataFrame:
     """The winner, duration and goals of all four periods of every document."""
     columns = ("match_id", "winner", "duration", *schemas.GOAL_COLUMNS)
-    return documents.flatten(Extract(spark, data_dir).documents, *columns)
+    return documents.flatten(Extract(spark, source).documents, *columns)
 
 
-def primary_referee(spark: SparkSession, data_dir: str) -> DataFrame:
+def primary_referee(spark: SparkSession, source: Source) -> DataFrame:
     """The first referee of every document; nulls where none is listed."""
     columns = (f"referee_primary_{field}" for field in ("id", "name", "nationality"))
-    return documents.flatten(Extract(spark, data_dir).documents, "match_id", *columns)
+    return documents.flatten(Extract(spark, source).documents, "match_id", *columns)
 
 
-def team_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_extract(spark: SparkSession, source: Source) -> DataFrame:
     """The team rows that the tracked documents feed into the team merge."""
-    kept = documents.tracked(Extract(spark, data_dir).documents)
+    kept = documents.tracked(Extract(spark, source).documents)
     return documents.team_sightings(documents.with_arrival(kept)).drop(ARRIVAL)
 
 
-def audit_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_stamps(spark: SparkSession, source: Source) -> DataFrame:
     """When each match was created and last merged, after the typed documents are loaded."""
-    return queries.match_upsert(spark, data_dir).select("match_id", "created_at", "updated_at")
+    return queries.match_upsert(spark, source).select("match_id", "created_at", "updated_at")
 
 
-def raw_date_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_date_filter(spark: SparkSession, source: Source) -> DataFrame:
     """The documents that the raw load considers: all that have a kick-off text."""
-    dated = raw.dated_documents(Extract(spark, data_dir).snapshots)
+    dated = raw.dated_documents(Extract(spark, source).snapshots)
     return dated.select("object_name", "pos", "match_id", "utc_date")
 
 
-def raw_project(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_project(spark: SparkSession, source: Source) -> DataFrame:
     """Every document that the raw load accepts, in the columns of the raw table."""
-    rows = raw.raw_rows(_accepted(spark, data_dir, raw.RAW_RULES))
+    rows = raw.raw_rows(_accepted(spark, source, raw.RAW_RULES))
     return rows.selectExpr(*_ORIGIN, "*").drop(ARRIVAL)
 
 
-def raw_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_insert_ignore(spark: SparkSession, source: Source) -> DataFrame:
     """The documents that the raw load would insert: the first of each match not yet stored."""
-    accepted = _accepted(spark, data_dir, raw.RAW_RULES)
-    new_rows = raw.new_raw_rows(Extract(spark, data_dir).raw_matches, accepted)
+    accepted = _accepted(spark, source, raw.RAW_RULES)
+    new_rows = raw.new_raw_rows(Extract(spark, source).raw_matches, accepted)
     return new_rows.selectExpr(*_ORIGIN, "match_id", "match_date", "match_status")
 
 
-def raw_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_surrogate_key(spark: SparkSession, source: Source) -> DataFrame:
     """The id that the raw load would give to each new match."""
-    stored = Extract(spark, data_dir).raw_matches
-    new_rows = raw.new_raw_rows(stored, _accepted(spark, data_dir, raw.RAW_RULES))
+    stored = Extract(spark, source).raw_matches
+    new_rows = raw.new_raw_rows(stored, _accepted(spark, source, raw.RAW_RULES))
     numbered = raw.with_ids(stored, new_rows.select(ARRIVAL, "match_id"))
     return numbered.selectExpr("id", "match_id", *_ORIGIN)
 
 
-def finished_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def finished_filter(spark: SparkSession, source: Source) -> DataFrame:
     """The stored matches that gold counts."""
-    return gold.finished(Extract(spark, data_dir).matches).select("match_id", *gold.RESULT_COLUMNS)
+    return gold.finished(Extract(spark, source).matches).select("match_id", *gold.RESULT_COLUMNS)
 
 
-def matches_played(spark: SparkSession, data_dir: str) -> DataFrame:
+def matches_played(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's number of finished matches."""
-    return _stats(spark, data_dir).select("team_id", "matches_played")
+    return _stats(spark, source).select("team_id", "matches_played")
 
 
-def win_loss_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+def win_loss_draw(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's wins, losses and draws."""
-    return _stats(spark, data_dir).select("team_id", "wins", "losses", "draws")
+    return _stats(spark, source).select("team_id", "wins", "losses", "draws")
 
 
-def goal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def goal_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's goals for and against, and their difference."""
-    return _stats(spark, data_dir).select(
+    return _stats(spark, source).select(
         "team_id", "total_goals_scored", "total_goals_conceded", "goal_difference"
     )
 
 
-def goal_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def goal_averages(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's unrounded goals for and against per match."""
-    return _stats(spark, data_dir).select("team_id", "avg_goals_scored", "avg_goals_conceded")
+    return _stats(spark, source).select("team_id", "avg_goals_scored", "avg_goals_conceded")
 
 
-def league_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def league_points(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's league points."""
-    return gold.with_points(_stats(spark, data_dir)).select("team_id", "points")
+    return gold.with_points(_stats(spark, source)).select("team_id", "points")
 
 
-def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The teams and finished matches that a refresh reads, and the rows that it writes."""
-    report = queries.gold_refresh(spark, data_dir)
+    report = queries.gold_refresh(spark, source)
     return report.where("metric <> 'competition_matches'").select("metric", "n")
 
 
-def competition_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def competition_match_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The stored matches of any status per competition."""
-    return gold.competition_counts(Extract(spark, data_dir).matches)
+    return gold.competition_counts(Extract(spark, source).matches)
 
 
-def _accepted(spark: SparkSession, data_dir: str, rules: snapshots.LoadRules) -> DataFrame:
-    return snapshots.accepted_documents(snapshots.screen(Extract(spark, data_dir).snapshots, rules))
+def _accepted(spark: SparkSession, source: Source, rules: snapshots.LoadRules) -> DataFrame:
+    return snapshots.accepted_documents(snapshots.screen(Extract(spark, source).snapshots, rules))
 
 
-def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    extract = Extract(spark, data_dir)
+def _stats(spark: SparkSession, source: Source) -> DataFrame:
+    extract = Extract(spark, source)
     return gold.team_stats(extract.teams, extract.matches)

@@ -3,56 +3,56 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.quality import incoming, profiles, stored
-from matchlake.sources.extract import Extract
+from matchlake.sources.extract import Extract, Source
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """The incoming documents that lack a value the warehouse requires."""
-    return incoming.missing_values(Extract(spark, data_dir).documents)
+    return incoming.missing_values(Extract(spark, source).documents)
 
 
-def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
     """The team ids that stored or incoming matches name but the team table lacks."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     return incoming.foreign_key_gaps(extract.teams, extract.matches, extract.documents)
 
 
-def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique_key(spark: SparkSession, source: Source) -> DataFrame:
     """The match ids that occur more than once, in the feed and within a snapshot."""
-    return incoming.repeated_keys(Extract(spark, data_dir).documents)
+    return incoming.repeated_keys(Extract(spark, source).documents)
 
 
-def rejected_snapshot_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_snapshot_losses(spark: SparkSession, source: Source) -> DataFrame:
     """The good match versions that are lost because their snapshot is rejected."""
-    return incoming.rejection_losses(Extract(spark, data_dir).snapshots)
+    return incoming.rejection_losses(Extract(spark, source).snapshots)
 
 
-def match_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_quality_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The stored matches whose score, sides or status are contradictory."""
-    return stored.contradictions(Extract(spark, data_dir).matches)
+    return stored.contradictions(Extract(spark, source).matches)
 
 
-def duplicate_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_fixtures(spark: SparkSession, source: Source) -> DataFrame:
     """The fixtures stored under several match ids, which gold would count twice."""
-    return stored.duplicate_fixtures(Extract(spark, data_dir).matches)
+    return stored.duplicate_fixtures(Extract(spark, source).matches)
 
 
-def unbalanced_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
+def unbalanced_pairings(spark: SparkSession, source: Source) -> DataFrame:
     """The teams that do not meet exactly once at each ground in a league season."""
-    return stored.unbalanced_pairings(Extract(spark, data_dir).matches)
+    return stored.unbalanced_pairings(Extract(spark, source).matches)
 
 
-def raw_silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_silver_reconcile(spark: SparkSession, source: Source) -> DataFrame:
     """The raw table against silver, match by match."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     return stored.reconcile_raw(extract.raw_matches, extract.teams, extract.matches)
 
 
-def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Every field path and JSON type in the bronze documents."""
-    return profiles.schema_drift(Extract(spark, data_dir).snapshots)
+    return profiles.schema_drift(Extract(spark, source).snapshots)
 
 
-def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Completeness, variety and range of each match column per year."""
-    return profiles.match_profile(Extract(spark, data_dir).matches)
+    return profiles.match_profile(Extract(spark, source).matches)

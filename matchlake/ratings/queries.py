@@ -3,36 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.ratings import identity, strength
-from matchlake.sources.extract import Extract
+from matchlake.sources.extract import Extract, Source
 
 
-def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_elo_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's Elo rating, month by month, across all competitions."""
-    return strength.elo_ratings(Extract(spark, data_dir).matches)
+    return strength.elo_ratings(Extract(spark, source).matches)
 
 
-def team_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_adjusted_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """One all-time rating per team, corrected for the strength of its opponents."""
-    return strength.adjusted_ratings(Extract(spark, data_dir).matches)
+    return strength.adjusted_ratings(Extract(spark, source).matches)
 
 
-def team_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_pagerank(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's prestige in the graph of who beat whom."""
-    return strength.pagerank(Extract(spark, data_dir).matches)
+    return strength.pagerank(Extract(spark, source).matches)
 
 
-def team_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_components(spark: SparkSession, source: Source) -> DataFrame:
     """The groups of teams linked by chains of matches."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     return identity.team_components(extract.teams, extract.matches)
 
 
-def team_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The team ids that belong to one club, and its matches across them."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     return identity.club_totals(extract.teams, extract.matches)
 
 
-def similar_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_team_names(spark: SparkSession, source: Source) -> DataFrame:
     """The pairs of teams with nearly the same name, as candidates for one misspelt club."""
-    return identity.similar_names(Extract(spark, data_dir).teams)
+    return identity.similar_names(Extract(spark, source).teams)

@@ -1,4 +1,6 @@
-"""An extract: a folder with Parquet copies of the feed and of a warehouse's stored tables."""
+"""An extract: the feed and a warehouse's stored tables, as Parquet copies or where they are."""
+
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,72 +13,107 @@ from matchlake.sources.warehouse import RAW_MATCHES, SILVER_MATCHES, SILVER_TEAM
 
 _BYTES_PER_CORE = 2 * 1024 * 1024
 
-_RESPONSES = "api_responses"
-_SNAPSHOTS = "bronze_snapshots"
-_DOCUMENTS = "match_documents"
-_STORED_AS = {
+RESPONSES = "api_responses"
+SNAPSHOTS = "bronze_snapshots"
+DOCUMENTS = "match_documents"
+STORED_AS = {
     SILVER_TEAMS: "stored_teams",
     SILVER_MATCHES: "stored_matches",
     RAW_MATCHES: "stored_raw_matches",
 }
 
 
-class Extract:
-    """Reads ``<table>.parquet``, a file or a folder, with the table's declared schema.
+@runtime_checkable
+class Tables(Protocol):
+    """Where an extract's tables come from."""
+
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        """The rows of a table, in its declared schema."""
+
+    def folders(self, table: str) -> list[str]:
+        """The Parquet data of a stored table."""
 
-    Once filled, an extract is never changed. Jobs that write get a lake or a warehouse of their
-    own on shared scratch storage.
-    """
+
+# A folder of Parquet copies, or tables that are read where they are.
+Source = str | Tables
+
+
+class _ParquetTables:
+    """Reads ``<table>.parquet``, a file or a folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = str(folder).rstrip("/")
 
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        """Use every core for a table of payloads that is too small to be split by its file size.
+
+        JSON shrinks some fortyfold in Parquet, so a few megabytes are much parsing. A table with
+        enough splits of its own is not shuffled.
+        """
+        [location], cores = self.folders(table), self._spark.sparkContext.defaultParallelism
+        rows = self._spark.read.schema(schema).parquet(location)
+        if table not in (RESPONSES, SNAPSHOTS):
+            return rows
+        is_small = Folder(self._spark, location).size() < cores * _BYTES_PER_CORE
+        return rows.repartition(cores) if is_small else rows
+
+    def folders(self, table: str) -> list[str]:
+        return [f"{self._folder}/{table}.parquet"]
+
+
+class Extract:
+    """The tables that the named queries read, each with its declared schema.
+
+    They are never changed. Jobs that write get a lake or a warehouse of their own on shared
+    scratch storage.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source):
+        self._spark = spark
+        self._tables = source if isinstance(source, Tables) else _ParquetTables(spark, source)
+
     @property
     def responses(self) -> DataFrame:
         """The calls to the source that have not been landed yet."""
-        return self._read_payloads(_RESPONSES, schemas.RESPONSES)
+        return self._tables.read(RESPONSES, schemas.RESPONSES)
 
     @property
     def snapshots(self) -> DataFrame:
         """The landed bronze objects."""
-        return self._read_payloads(_SNAPSHOTS, schemas.SNAPSHOTS)
+        return self._tables.read(SNAPSHOTS, schemas.SNAPSHOTS)
 
     @property
     def documents(self) -> DataFrame:
         """The delivered match documents, typed but not checked."""
-        return self._read(_DOCUMENTS, schemas.DOCUMENTS)
+        return self._tables.read(DOCUMENTS, schemas.DOCUMENTS)
 
     @property
     def teams(self) -> DataFrame:
         """The stored silver team table."""
-        return self._read(_STORED_AS[SILVER_TEAMS], schemas.TEAMS)
+        return self._tables.read(STORED_AS[SILVER_TEAMS], schemas.TEAMS)
 
     @property
     def matches(self) -> DataFrame:
         """The stored silver match table."""
-        return self._read(_STORED_AS[SILVER_MATCHES], schemas.MATCHES)
+        return self._tables.read(STORED_AS[SILVER_MATCHES], schemas.MATCHES)
 
     @property
     def raw_matches(self) -> DataFrame:
         """The stored raw match table."""
-        return self._read(_STORED_AS[RAW_MATCHES], schemas.RAW_MATCHES)
-
-    def fill(
-        self, warehouse: Warehouse, responses: DataFrame, snapshots: DataFrame, documents: DataFrame
-    ) -> None:
-        """Write a new extract from a feed and the stored tables of a warehouse."""
-        silver, raw = warehouse.silver.current(), warehouse.raw.current()
-        tables = {_RESPONSES: responses, _SNAPSHOTS: snapshots, _DOCUMENTS: documents}
-        for table, name in _STORED_AS.items():
-            tables[name] = (raw if table == RAW_MATCHES else silver).read(table)
-        for name, rows in tables.items():
-            rows.write.parquet(self._locate(name))
+        return self._tables.read(STORED_AS[RAW_MATCHES], schemas.RAW_MATCHES)
+
+    def save(self, folder: str) -> None:
+        """Copy all tables into a new extract."""
+        stored = zip(STORED_AS.values(), (self.teams, self.matches, self.raw_matches))
+        feed = {RESPONSES: self.responses, SNAPSHOTS: self.snapshots, DOCUMENTS: self.documents}
+        for name, rows in (feed | dict(stored)).items():
+            rows.write.parquet(f"{folder}/{name}.parquet")
 
     def warehouse(self, *stored: str) -> Warehouse:
         """A new warehouse in which the named tables start as stored and the others empty."""
         warehouse = Warehouse(self._spark, new_location(self._spark, "warehouse"))
-        warehouse.adopt(**{table: self._locate(_STORED_AS[table]) for table in stored})
+        warehouse.adopt(**{table: self._tables.folders(STORED_AS[table]) for table in stored})
         return warehouse
 
     def restore_bronze(self) -> BronzeFolder:
@@ -84,19 +121,3 @@ class Extract:
         bronze = BronzeFolder(self._spark, new_location(self._spark, "lake"))
         bronze.write(self.snapshots)
         return bronze
-
-    def _locate(self, table: str) -> str:
-        return f"{self._folder}/{table}.parquet"
-
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(self._locate(table))
-
-    def _read_payloads(self, table: str, schema: StructType) -> DataFrame:
-        """Use every core for a table of payloads that is too small to be split by its file size.
-
-        JSON shrinks some fortyfold in Parquet, so a few megabytes are much parsing. A table with
-        enough splits of its own is not shuffled.
-        """
-        rows, cores = self._read(table, schema), self._spark.sparkContext.defaultParallelism
-        is_small = Folder(self._spark, self._locate(table)).size() < cores * _BYTES_PER_CORE
-        return rows.repartition(cores) if is_small else rows

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.plans.gold import full_table
 from matchlake.plans.silver import teams_last_seen
 from matchlake.scratch import new_location
-from matchlake.sources.extract import Extract
+from matchlake.sources.extract import Extract, Source
 from matchlake.sources.warehouse import RAW_MATCHES, SILVER_TEAMS
 from matchlake.streaming import loads, monitors
 from matchlake.streaming.runner import play_back
@@ -19,17 +19,17 @@ _AS_FETCHED = "unix_micros(fetched_at)"
 _BY_NAME = r"try_cast(regexp_replace(object_name, r'\D', '') AS BIGINT)"
 
 
-def stream_silver_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_gold(spark: SparkSession, source: Source) -> DataFrame:
     """Build silver and gold from a stream of snapshots; the full league table."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     warehouse = extract.warehouse()
     play_back(extract.snapshots, _AS_LANDED, partial(loads.start_silver_gold, warehouse))
     return full_table(warehouse.gold.current())
 
 
-def stream_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_raw_load(spark: SparkSession, source: Source) -> DataFrame:
     """Extend the raw table from a stream of snapshots in name order; the appended rows."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     warehouse = extract.warehouse(RAW_MATCHES)
     play_back(extract.snapshots, _BY_NAME, partial(loads.start_raw_load, warehouse))
     stored_ids = extract.raw_matches.select("id")
@@ -37,46 +37,46 @@ def stream_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended.drop("raw_json", "inserted_at")
 
 
-def stream_team_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_team_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Keep the team table current from a stream of documents, with when each was last seen."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     warehouse = extract.warehouse(SILVER_TEAMS)
     play_back(extract.documents, _AS_LANDED, partial(loads.start_team_load, warehouse))
     return teams_last_seen(warehouse)
 
 
-def stream_season_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_season_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Keep the tables of all competitions live, starting from the stored matches."""
-    extract = Extract(spark, data_dir)
+    extract = Extract(spark, source)
     tables = SeasonTables(spark, new_location(spark, "season-tables"))
     tables.initialize(extract.matches)
     play_back(extract.documents, _AS_LANDED, tables.start)
     return tables.read()
 
 
-def stream_version_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_version_dedup(spark: SparkSession, source: Source) -> DataFrame:
     """Pass on each distinct version of a match once."""
     versions = monitors.MatchVersions(spark, new_location(spark, "match-versions"))
-    play_back(Extract(spark, data_dir).documents, _AS_LANDED, versions.start)
+    play_back(Extract(spark, source).documents, _AS_LANDED, versions.start)
     return versions.read()
 
 
-def stream_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_volume(spark: SparkSession, source: Source) -> DataFrame:
     """Count the delivered, finished, late and faulty documents per day and competition."""
     volume = monitors.FeedVolume(spark, new_location(spark, "feed-volume"))
-    play_back(Extract(spark, data_dir).documents, _AS_LANDED, volume.start)
+    play_back(Extract(spark, source).documents, _AS_LANDED, volume.start)
     return volume.read()
 
 
-def stream_result_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_result_latency(spark: SparkSession, source: Source) -> DataFrame:
     """Track how long after kick-off each result first became visible."""
     latency = monitors.ResultLatency(spark, new_location(spark, "result-latency"))
-    play_back(Extract(spark, data_dir).documents, _AS_LANDED, latency.start)
+    play_back(Extract(spark, source).documents, _AS_LANDED, latency.start)
     return latency.read()
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fetch_health(spark: SparkSession, source: Source) -> DataFrame:
     """Watch the source's failure and throttling rates over a sliding day."""
     health = monitors.FetchHealth(spark, new_location(spark, "fetch-health"))
-    play_back(Extract(spark, data_dir).responses, _AS_FETCHED, health.start)
+    play_back(Extract(spark, source).responses, _AS_FETCHED, health.start)
     return health.read()

@@ -15,7 +15,7 @@ def run(spark):
     spark.catalog.setCurrentDatabase("default")
 
 
-def test_jobs_and_upkeep(spark, data_root, tmp_path, run):
+def test_jobs_and_upkeep(spark, data_root, tmp_path, run, capsys):
     extract = data_root / "sf0.001"
     BronzeFolder(spark, str(tmp_path / "lake")).write(Extract(spark, extract).snapshots)
     warehouse, lake = ("--warehouse", tmp_path / "warehouse"), ("--lake", tmp_path / "lake")
@@ -34,15 +34,15 @@ def test_jobs_and_upkeep(spark, data_root, tmp_path, run):
         ("stream", *warehouse, *lake, "--checkpoint", tmp_path / "progress"),
         ("stream-raw", *warehouse, *lake, "--checkpoint", tmp_path / "raw-progress"),
         ("raw", *warehouse, "--snapshots", extract / "bronze_snapshots.parquet"),
-        ("compact", "silver_matches", *warehouse),
         ("archive", *lake, "--to", tmp_path / "archive"),
         ("replay", *warehouse, "--archive", tmp_path / "archive"),
         ("export", *warehouse, "--to", tmp_path / "export"),
         ("extract", *warehouse, *lake, *responses, "--to", tmp_path / "extract"),
-        ("unused", *warehouse, "--keep", 1),
         ("audit", *warehouse),
     ):
         assert run(*command) == 0, command
+        is_gold_run = command[0] in ("gold", "daily", "stream", "replay")
+        assert ("competition_matches" in capsys.readouterr().out) == is_gold_run, command
 
     table = "SELECT * EXCEPT (last_updated) FROM gold_league_standings"
     run("sql", table, *warehouse, "--output", tmp_path / "table")
@@ -50,8 +50,14 @@ def test_jobs_and_upkeep(spark, data_root, tmp_path, run):
     assert_same_rows(spark.read.parquet(str(tmp_path / "table")), expected)
 
     copy = tmp_path / "extract"
-    run("query", "gold_league_standings", "--extract", copy, "--output", tmp_path / "again")
-    assert_same_rows(spark.read.parquet(str(tmp_path / "again")).drop("last_updated"), expected)
+    for name, source in (("copied", ("--extract", copy)), ("in_place", warehouse)):
+        run("query", "gold_league_standings", *source, "--output", tmp_path / name)
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)).drop("last_updated"), expected)
+    run("query", "match_history", *warehouse, *lake, "--output", tmp_path / "history")
+    history = run_sql(copy, crosscheck.statements()["match_history"])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "history")), history)
+    with pytest.raises(SystemExit, match="location of the lake"):
+        run("query", "match_history", *warehouse)
     elements = run_sql(copy, crosscheck.statements()["match_explode"])
     assert Extract(spark, copy).documents.count() == len(elements["raw_json"].drop_null())
 
