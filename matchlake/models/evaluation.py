@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.functions.columns import instant_literal
 from matchlake.functions.scoring import by_outcome
@@ -27,6 +28,13 @@ class Evaluation:
         """The share of the baseline's error that the model avoids."""
         return 1 - self.model / self.baseline if self.baseline else None
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The evaluation as one row."""
+        kinds = {"metric": "string", "cases": "bigint"}
+        kinds |= dict.fromkeys(("model", "baseline", "gain"), "double")
+        values = (F.lit(getattr(self, name)).cast(kind).alias(name) for name, kind in kinds.items())
+        return spark.range(1, numPartitions=1).select(*values)
+
 
 def goal_error(predicted: DataFrame, matches: DataFrame, cutoff: datetime) -> Evaluation:
     """The squared error of expected goals, against always predicting each venue's earlier mean."""

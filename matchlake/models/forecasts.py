@@ -9,7 +9,7 @@ from matchlake.functions.scoring import DRAW_POINTS, HAS_TWO_TEAMS, SEASON, WIN_
 from matchlake.models.goal_rates import GoalRates
 from matchlake.plans.results import season_sides
 
-_HIGHEST_SCORE = 24
+_SIDES = ("home", "away")
 # The share of probability spread evenly over the three outcomes, so that none is ever ruled out.
 _DOUBT = 0.01
 
@@ -21,16 +21,22 @@ def fixtures_from(matches: DataFrame, cutoff: datetime) -> DataFrame:
 
 def outcome_chances(model: GoalRates, fixtures: DataFrame) -> DataFrame:
     """Add ``p_home``, ``p_draw`` and ``p_away``, for two independent Poisson scores."""
-    # Going up through the goal counts: each side's chance of exactly that many and of fewer, and
-    # the chances of each outcome with that many as the higher score.
-    start = """struct(exp(-expected_home) AS home, exp(-expected_away) AS away,
-                      0D AS home_fewer, 0D AS away_fewer, 0D AS win, 0D AS draw, 0D AS loss)"""
-    step = """struct(p.home * expected_home / next AS home, p.away * expected_away / next AS away,
-                     p.home_fewer + p.home AS home_fewer, p.away_fewer + p.away AS away_fewer,
-                     p.win + p.home * p.away_fewer AS win, p.draw + p.home * p.away AS draw,
-                     p.loss + p.away * p.home_fewer AS loss)"""
+    # Going up through the goal counts: the log of each side's chance of exactly that many, its
+    # chance of more, and the chances of each outcome with at most that many as the lower score.
+    start = """struct(-expected_home AS home, -expected_away AS away,
+                      1D AS home_more, 1D AS away_more, 0D AS win, 0D AS draw, 0D AS loss)"""
+    home_more, away_more = (f"greatest(p.{side}_more - exp(p.{side}), 0)" for side in _SIDES)
+    step = f"""struct(p.home + ln(expected_home / next) AS home,
+                      p.away + ln(expected_away / next) AS away,
+                      {home_more} AS home_more, {away_more} AS away_more,
+                      p.win + exp(p.away) * {home_more} AS win,
+                      p.draw + exp(p.home + p.away) AS draw,
+                      p.loss + exp(p.home) * {away_more} AS loss)"""
+    # The lower score has no measurable chance of lying further above the lower rate than this.
+    lower = "least(expected_home, expected_away)"
+    counts = f"sequence(1, ceil({lower} + 8 * sqrt({lower}) + 16))"
     summed = model.predict(fixtures).selectExpr(
-        "*", f"aggregate(sequence(1, {_HIGHEST_SCORE + 1}), {start}, (p, next) -> {step}) AS odds"
+        "*", f"aggregate({counts}, {start}, (p, next) -> {step}) AS odds"
     )
     chances = {
         name: f"{1 - _DOUBT}D * odds.{part} / (odds.win + odds.draw + odds.loss) + {_DOUBT / 3}D"

@@ -4,6 +4,7 @@ A side's expected goals are the usual goals at its venue, times its own attack,
 opponent's defence. Both factors are 1 for an average team, and a lower defence is better.
 """
 
+import math
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -18,8 +19,8 @@ from matchlake.plans.results import result_sides, results
 from matchlake.scratch import checkpoint
 from matchlake.sources.layer import Draft, Layer
 
-# Predictions stay in this range, whatever odd scores the teams have on record.
-_FEWEST_GOALS, _MOST_GOALS = 0.05, 10.0
+# Predictions stay positive, whatever odd scores the teams have on record.
+_FEWEST_GOALS = 0.05
 
 _TABLES = {
     "team_strengths": schemas.record(
@@ -46,7 +47,7 @@ class GoalRates:
 
         def expected(usual: float, side: str, opponent: str) -> str:
             rate = f"{usual}D * coalesce({side}_attack, 1) * coalesce({opponent}_defence, 1)"
-            return f"least(greatest({rate}, {_FEWEST_GOALS}D), {_MOST_GOALS}D) AS expected_{side}"
+            return f"greatest({rate}, {_FEWEST_GOALS}D) AS expected_{side}"
 
         return rated.selectExpr(
             *fixtures.columns,
@@ -78,8 +79,8 @@ def fit_goal_rates(
     matches: DataFrame,
     cutoff: datetime,
     half_life_days: float = 730.0,
-    prior_goals: float = 12.0,
-    iterations: int = 6,
+    prior_matches: float = 8.5,
+    tolerance: float = 1e-3,
 ) -> GoalRates:
     """Learn from the results before ``cutoff``, by iterative scaling over the pairs that met.
 
@@ -87,9 +88,10 @@ def fit_goal_rates(
         matches: The match table. Nothing from ``cutoff`` on is read.
         cutoff: The moment at which predictions are made.
         half_life_days: The age at which a result counts half.
-        prior_goals: How many goals of perfectly average play each team is credited with. This
+        prior_matches: How many perfectly average matches each team is credited with. This
             pulls a team with few results towards the average.
-        iterations: How often each factor is rescaled to its goals over its expected goals.
+        tolerance: Each factor is rescaled towards its goals over its expected goals, until none
+            is further from that than this share.
     """
     known = matches.where(f"match_date < {instant_literal(cutoff)}")
     by_venue = ("home_goals", "away_goals")
@@ -112,27 +114,27 @@ def fit_goal_rates(
         )
     )
 
-    def rescaled(factor: str, actual: str, expected: str) -> str:
-        # Attacks and defences move at the same time, so a full step would overshoot.
-        target = f"({actual} + {prior_goals}D) / ({expected} + {prior_goals}D)"
-        return f"pow({factor}, 0.3D) * pow({target}, 0.7D) AS {factor}"
+    prior = f"{prior_matches * (home + away) / 2}D"
+    gaps = {
+        "attack": f"ln((scored + {prior}) / (chances + {prior}) / attack)",
+        "defence": f"ln((conceded + {prior}) / (threats + {prior}) / defence)",
+    }
+    # Attacks and defences move at the same time, so a full step would overshoot.
+    rescaled = {factor: f"{factor} * exp(0.85D * {gap})" for factor, gap in gaps.items()}
+    largest_gap = f"greatest({', '.join(f'abs({gap})' for gap in gaps.values())})"
 
     with Graph(edges) as graph:
         teams = graph.nodes(
             scored="sum(goals_for)", conceded="sum(goals_against)", attack="1D", defence="1D"
         )
-        for _ in range(iterations):
+        gap = math.inf
+        while gap > tolerance:
             faced = graph.gather(
                 teams, chances="usual_against * defence", threats="usual_for * attack"
             )
             teams = checkpoint(
-                faced.selectExpr(
-                    "node",
-                    "scored",
-                    "conceded",
-                    rescaled("attack", "scored", "chances"),
-                    rescaled("defence", "conceded", "threats"),
-                )
+                faced.select("node", "scored", "conceded", *named(gap=largest_gap, **rescaled))
             )
+            gap = teams.selectExpr("coalesce(max(gap), 0)").first()[0]
         strengths = graph.export(teams.selectExpr("node AS team_id", "attack", "defence"))
     return GoalRates(home, away, strengths)

@@ -20,7 +20,8 @@ _TRAITS = {
 def profile_clusters(matches: DataFrame, clusters: int = 5, starts: int = 3) -> DataFrame:
     """Each team's traits and its ``cluster_id`` from k-means on the standardised traits.
 
-    K-means can settle on a poor split, so the best of several seeded starts is kept.
+    K-means can settle on a poor split, so the best of several seeded starts is kept. Each runs
+    until its centres stand still.
     """
     traits = materialize(result_sides(matches).groupBy("team_id").agg(*named(**_TRAITS)))
     moments = traits.selectExpr(*(f"array(avg({t}), stddev_pop({t}))" for t in _TRAITS)).first()
@@ -34,7 +35,7 @@ def profile_clusters(matches: DataFrame, clusters: int = 5, starts: int = 3) ->
     points = traits.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scores)})")))
 
     def fit_from(seed: int):
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.02, predictionCol="cluster_id")
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=2**31 - 1, predictionCol="cluster_id")
         return lambda: kmeans.fit(points)
 
     models = concurrently(matches.sparkSession, *map(fit_from, range(starts)))

@@ -1,57 +1,60 @@
-"""The models, learned and tested on the stored matches of an extract. Each logs how well it did."""
+"""The models, learned and tested on the stored matches of an extract.
+
+Each publishes how well it did as a small table, which SQL reads as ``<its name>_report``.
+"""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.models import evaluation, forecasts, profiles
 from matchlake.models.goal_rates import fit_goal_rates
-from matchlake.scratch import materialize, new_location
-from matchlake.sources.extract import Extract
-
-log = logging.getLogger(__name__)
+from matchlake.models.reports import publish_report, report_location
+from matchlake.scratch import materialize
+from matchlake.sources.extract import Extract, Source
 
 NEW_SEASON = datetime(2025, 7, 1)
 MID_SEASON = datetime(2025, 1, 1)
 
 
-def goal_rate_model(spark: SparkSession, data_dir: str, cutoff: datetime = NEW_SEASON) -> DataFrame:
+def goal_rate_model(
+    spark: SparkSession, source: Source, cutoff: datetime = NEW_SEASON
+) -> DataFrame:
     """Learn and save each team's attack and defence; the expected goals of every later match."""
-    matches = Extract(spark, data_dir).matches
+    matches = Extract(spark, source).matches
     model = fit_goal_rates(matches, cutoff)
-    location = new_location(spark, "goal-rates")
-    model.save(location)
+    model.save(report_location(spark, "goal_rates"))
     predicted = model.predict(forecasts.fixtures_from(matches, cutoff))
-    log.info("Saved to %s: %s", location, evaluation.goal_error(predicted, matches, cutoff))
+    error = evaluation.goal_error(predicted, matches, cutoff)
+    publish_report("goal_rate_model", error.as_table(spark))
     return predicted.select("match_id", "expected_home", "expected_away")
 
 
 def match_outcome_model(
-    spark: SparkSession, data_dir: str, cutoff: datetime = NEW_SEASON
+    spark: SparkSession, source: Source, cutoff: datetime = NEW_SEASON
 ) -> DataFrame:
     """The chances of a home win, draw and away win for every match from ``cutoff`` on."""
-    matches = Extract(spark, data_dir).matches
+    matches = Extract(spark, source).matches
     fixtures = forecasts.fixtures_from(matches, cutoff)
     predicted = forecasts.outcome_chances(fit_goal_rates(matches, cutoff), fixtures)
-    log.info("%s", evaluation.outcome_loss(predicted, matches, cutoff))
+    loss = evaluation.outcome_loss(predicted, matches, cutoff)
+    publish_report("match_outcome_model", loss.as_table(spark))
     return predicted.select("match_id", "p_home", "p_draw", "p_away")
 
 
 def season_points_forecast(
-    spark: SparkSession, data_dir: str, cutoff: datetime = MID_SEASON
+    spark: SparkSession, source: Source, cutoff: datetime = MID_SEASON
 ) -> DataFrame:
     """Each team's season points as they would have been forecast at ``cutoff``."""
-    matches = Extract(spark, data_dir).matches
+    matches = Extract(spark, source).matches
     model = fit_goal_rates(matches, cutoff)
     forecast = materialize(forecasts.season_points(model, matches, cutoff))
-    log.info("%s", evaluation.points_error(forecast))
+    publish_report("season_points_forecast", evaluation.points_error(forecast).as_table(spark))
     return forecast.drop("actual_points")
 
 
-def team_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_profile_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Every team in one of five profiles, by how much it scores, concedes and draws."""
-    clustered = profiles.profile_clusters(Extract(spark, data_dir).matches)
-    for cluster in sorted(profiles.cluster_summary(clustered).collect()):
-        log.info("%s", cluster.asDict())
+    clustered = profiles.profile_clusters(Extract(spark, source).matches)
+    publish_report("team_profile_clusters", profiles.cluster_summary(clustered))
     return clustered

@@ -10,8 +10,6 @@ from matchlake.scratch import checkpoint, materialize
 from matchlake.session import copy_session, shuffle_partitions
 
 _EDGES_PER_PARTITION = 100_000
-# Below this many edges, compiling code for each iteration costs more time than it saves.
-_EDGES_WORTH_COMPILING = 1_000_000
 
 
 class Graph:
@@ -81,8 +79,6 @@ def _tune_for_iteration(session: SparkSession, edges: int) -> None:
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.constraintPropagation.enabled", False)
-    if edges < _EDGES_WORTH_COMPILING:
-        session.conf.set("spark.sql.codegen.wholeStage", False)
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from matchlake import schemas
 from matchlake.functions.columns import instant_literal
 from matchlake.models import evaluation, forecasts, queries
 from matchlake.models.goal_rates import GoalRates, fit_goal_rates
-from matchlake.models.profiles import cluster_summary, profile_clusters
+from matchlake.models.profiles import profile_clusters
+from matchlake.session import REPORT_DIR
 from matchlake.sources.extract import Extract
 from tests.builders import frame, played_results, read_records, result, rows, utc
 
@@ -142,11 +143,46 @@ def test_a_saved_model_predicts_and_is_evaluated(spark, tmp_path):
     assert loss.baseline == pytest.approx(math.log(2))
 
 
+def test_tenfold_scores_give_tenfold_predictions_close_to_the_fixed_point(spark, data_root):
+    matches = Extract(spark, str(data_root / "sf0.01")).matches
+    tenfold = matches.withColumns({c: F.col(c) * 10 for c in ("full_time_home", "full_time_away")})
+
+    def predicted(table, **options):
+        model = fit_goal_rates(table, NEW_SEASON, **options)
+        return model.predict(forecasts.fixtures_from(table, NEW_SEASON))
+
+    high, converged = predicted(tenfold), predicted(matches, tolerance=1e-5)
+    assert evaluation.goal_error(high, tenfold, NEW_SEASON).gain >= 0.03
+    found, exact = (np.array(rows(t, "match_id", "expected_home"))[:, 1] for t in (high, converged))
+    assert found == pytest.approx(10 * exact, rel=0.005)
+
+
+def test_chances_hold_for_any_rate(spark):
+    nobody = frame(spark, "team_id BIGINT, attack DOUBLE, defence DOUBLE", [])
+    fixture = frame(spark, schemas.MATCHES, [result(1, 1, 2)])
+    for home, away in ((0.05, 40.0), (1000.0, 980.0)):
+        counts = np.arange(2000)
+        logs = np.array([math.lgamma(count + 1) for count in counts])
+        table = np.outer(*(np.exp(counts * np.log(rate) - rate - logs) for rate in (home, away)))
+        exact = np.array([np.tril(table, -1).sum(), table.trace(), np.triu(table, 1).sum()])
+        chances = forecasts.outcome_chances(GoalRates(home, away, nobody), fixture)
+        [found] = rows(chances, "p_home", "p_draw", "p_away")
+        assert found == pytest.approx(0.99 * exact + 0.01 / 3)
+
+
+def test_reports_are_published_as_tables(spark, awkward, configure, tmp_path):
+    configure({REPORT_DIR: tmp_path})
+    forecast = queries.season_points_forecast(spark, awkward)
+    [(metric, cases, model, baseline, gain)] = rows(spark.table("season_points_forecast_report"))
+    assert (metric, cases, gain) == ("mean absolute error", forecast.count(), 1 - model / baseline)
+    assert list(tmp_path.glob("season_points_forecast/*/*/*.parquet"))
+
+
 def test_profiles_are_tight_and_well_separated(spark, sample):
     clustered = queries.team_profile_clusters(spark, sample)
     table = np.array([row[1:] for row in rows(clustered)])
     points, labels = (table[:, :3] - table[:, :3].mean(0)) / table[:, :3].std(0), table[:, 3]
-    assert rows(cluster_summary(clustered), "cluster_id", "teams") == [
+    assert rows(spark.table("team_profile_clusters_report"), "cluster_id", "teams") == [
         (label, (labels == label).sum()) for label in range(5)
     ]
     centres = np.array([points[labels == label].mean(0) for label in range(5)])
