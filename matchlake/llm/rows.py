@@ -44,7 +44,8 @@ def attach_numbered(
     Turns start at 0, null is a key like any other, and rows without facts are left out. Both steps
     share one shuffle. The rows of a key meet in one task, so keys must be fine.
     """
-    key = F.struct(*keys).alias("_key")
+    # Keys that differed in nullability would be cast for the join, and shuffled again after it.
+    key = F.struct(*keys).cast(rows.select(*keys).schema.toNullable()).alias("_key")
     values = [name for name in facts.columns if name not in keys]
     joined = rows.select("*", key).join(facts.select(key, *values), "_key")
     turns = Window.partitionBy("_key").orderBy(*(order or ["_key"]))
