@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.columns import named
+from matchlake.functions.columns import named, quoted
 from matchlake.scratch import materialize
 
 # Terms in at most a tenth and at least a ten-thousandth of the documents.
@@ -73,7 +73,7 @@ class Lexicon:
         key_names = {f"key_{place}": key for place, key in enumerate(keys)}
         replaced = {name.lower() for name in ("text", "fingerprint", *keys)}
         others = [name for name in docs.columns if name.lower() not in replaced]
-        carried = F.struct(F.lit(0), *(f"`{name.replace('`', '``')}`" for name in others))
+        carried = F.struct(F.lit(0), *map(quoted, others))
         # Each text also gets one row without a term, which alone carries its other columns.
         terms = docs.select(
             *named(content="xxhash64(coalesce(text, ''))", **key_names),

@@ -9,7 +9,6 @@ sqrt(2n) different lengths, so the solver's input is small however large the sou
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchlake.functions.columns import named
 from matchlake.llm.rows import attach_numbered, packed, unpacked
@@ -90,7 +89,7 @@ def mix_documents(
     """Each input row, unchanged, as many times as :func:`plan_mix` with the same arguments says."""
     rows = packed(docs, doc_id="doc_id", text="text", source="source", size=size)
     planned = plan_mix(rows, weights, size="size", **options)
-    return unpacked(planned.selectExpr("row", "explode(array_repeat(0, copies))"))
+    return unpacked(planned.selectExpr("*", "explode(array_repeat(0, copies))"))
 
 
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:

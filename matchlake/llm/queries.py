@@ -61,7 +61,7 @@ def attention_scores(spark: SparkSession, folder: str) -> DataFrame:
     ranks, identity = read_ranks(tokenizer_file(f"{TOKENIZER}.tiktoken")), ["doc_id", "text_hash"]
     marks = named(text_hash=TEXT_HASH, held_out=recipe.held_out(SCORING_FOLDS))
     docs = Corpus(spark, folder).documents.select("doc_id", "text", *marks)
-    baseline = score_words(docs, word_counts(docs.where("NOT held_out")), [*identity, "held_out"])
+    baseline = score_words(docs, word_counts(docs.where("NOT held_out")))
     encoded = materialize(with_subwords(docs, ranks).drop("text"))
     scored = score_texts(encoded, train_network(encoded.where("NOT held_out"), ranks))
     scores = scored.groupBy(*identity).agg(*named(score="max(score)", n_subwords="max(n_subwords)"))

@@ -5,30 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlake.functions.columns import quoted
+
 # A missing text is an empty one, and bytes that are not UTF-8 read as U+FFFD.
 TEXT = "make_valid_utf8(coalesce(text, ''))"
 # Together with ``doc_id`` this names a document even where ids are null or repeated.
 TEXT_HASH = "xxhash64(text)"
 
+_PUT_AWAY = "input__"
 
-def packed(rows: DataFrame, **working: str | Column) -> DataFrame:
-    """All input columns inside one struct, ``row``, so that no working column can clash with them.
 
-    Spark still prunes the fields that the caller does not use in the end.
-    """
-    columns = (_column(value).alias(name) for name, value in working.items())
-    return rows.select(F.struct("*").alias("row"), *columns)
+def packed(rows: DataFrame, /, **working: str | Column) -> DataFrame:
+    """Working columns, beside all input columns under names with which none can clash."""
+    return rows.select(
+        *(F.col(quoted(name)).alias(_PUT_AWAY + name) for name in rows.columns),
+        *(_column(value).alias(name) for name, value in working.items()),
+    )
 
 
-def unpacked(rows: DataFrame, **results: str | Column) -> DataFrame:
+def unpacked(rows: DataFrame, /, **results: str | Column) -> DataFrame:
     """The columns that :func:`packed` put away, and results in place of any of the same names."""
-    kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
+    names = (name.removeprefix(_PUT_AWAY) for name in rows.columns if name.startswith(_PUT_AWAY))
     return rows.select(
-        *(F.col("row")[name].alias(name) for name in kept),
+        *(put_away(name).alias(name) for name in names if name.lower() not in results),
         *(_column(value).alias(name) for name, value in results.items()),
     )
 
 
+def put_away(name: str) -> Column:
+    """An input column of packed rows."""
+    return F.col(quoted(_PUT_AWAY + name))
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add each field of a struct as a column."""
     both = packed(rows, result=result)
@@ -57,12 +65,5 @@ def long_array(values: Sequence[int]) -> str:
     return f"cast(array({', '.join(f'{value}L' for value in values)}) AS ARRAY<BIGINT>)"
 
 
-def range_index(starts: Sequence[int], value: str) -> str:
-    """The index of the last of the ascending ``starts`` that is at most ``value``, by bisection."""
-    steps = ", ".join(str(2**power) for power in range(len(starts).bit_length(), -1, -1))
-    reached = f"get({long_array(starts)}, found + step) <= {value}"
-    return f"aggregate(array({steps}), 0, (found, step) -> if({reached}, found + step, found))"
-
-
 def _column(value: str | Column) -> Column:
     return F.expr(value) if isinstance(value, str) else value

@@ -17,8 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.columns import named
-from matchlake.llm.rows import attach_numbered, long_array, packed, range_index, unpacked
+from matchlake.functions.columns import bounds_reached, named
+from matchlake.llm.rows import attach_numbered, long_array, packed, unpacked
 from matchlake.operators.ordered import running_sum, scan_table
 from matchlake.scratch import materialize
 
@@ -68,7 +68,7 @@ def shard_documents(
 
     positioned = attach_numbered(rows, placed.select(*entry, "first_row"), entry)
     return unpacked(
-        positioned.select("*", *named(shard=range_index(starts, "first_row"))),
+        positioned.select("*", *named(shard=bounds_reached(starts[1:], "first_row"))),
         size="size",
         shard="shard",
         slot=f"first_row + turn - {long_array(starts)}[shard]",

@@ -5,7 +5,7 @@ inside the tasks. Only the others are joined, so the shuffle is small and has no
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.columns import named
 from matchlake.llm.batches import WordBlock, row_blocks, run_sums
-from matchlake.llm.rows import TEXT, unpacked
+from matchlake.llm.rows import TEXT, packed, put_away, unpacked
 from matchlake.scratch import materialize
 
 # The token that ends each text. No word is empty.
@@ -37,13 +37,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return materialize(partial.groupBy("word").agg(*named(n="sum(n)")))
 
 
-def score_words(
-    docs: DataFrame,
-    counts: DataFrame,
-    keep: Sequence[str] = ("doc_id",),
-    frequent_words: int = 500_000,
-) -> DataFrame:
-    """For each row, the columns to ``keep`` and the unigram figures of its words and its end.
+def score_words(docs: DataFrame, counts: DataFrame, frequent_words: int = 500_000) -> DataFrame:
+    """The rows of ``docs`` with the figures of their words and end in place of their ``text``.
 
     Those are ``n_tokens``, ``n_known`` (the tokens in ``counts``), ``train_tokens`` (N, the sum of
     ``counts``) and ``base_score``, the sum of log10((n + 1) / (N + V + 1)) for V distinct tokens.
@@ -53,9 +48,9 @@ def score_words(
     total, distinct, ends = counts.selectExpr(*totals).first()
     looked_up = _look_up(F.expr(TEXT), _most_frequent(counts, frequent_words))
     rows = materialize(
-        docs.select(F.struct(*keep).alias("row"), looked_up.alias("found"))
-        .select("row", "found.*")
-        .withColumn("serial", F.monotonically_increasing_id())
+        packed(docs, found=looked_up)
+        .select("*", "found.*", F.monotonically_increasing_id().alias("serial"))
+        .drop("found", put_away("text"))
     )
     rare = (
         rows.select("serial", F.explode("others").alias("word"))
