@@ -6,6 +6,7 @@ and corpus counts divide a class among its members. So every id has an exact, no
 probability, at a cost that does not depend on the size of the vocabulary.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,8 +21,10 @@ _WINDOWS_PER_BATCH = 160
 _CLUSTERING_ROUNDS = 12
 _UNSEEN_COUNT = 1 / 16
 # Bounds on what is exponentiated. They keep float32 finite without a search for the maximum.
-_MAX_ATTENTION_LOGIT = 20
+_MAX_ATTENTION_BITS = 30
 _MAX_OUTPUT_LOGIT = 64
+# Powers of two are twice as fast as those of e, and the small matrices can be scaled for them.
+_BITS_PER_NAT = math.log2(math.e)
 
 
 @dataclass(frozen=True)
@@ -111,7 +114,7 @@ class Vocabulary(NamedTuple):
 class _Activations(NamedTuple):
     inputs: np.ndarray
     tokens: np.ndarray
-    queries: np.ndarray
+    keys: np.ndarray
     attention: np.ndarray
     attention_sums: np.ndarray
     contexts: np.ndarray
@@ -180,20 +183,23 @@ class Network:
 
         d_mixed = d_hidden.T @ weights.from_context / seen.attention_sums
         d_sums = _row_sums(d_mixed * seen.contexts).reshape(len(ids), -1, 1)
-        d_mixed = d_mixed.reshape(seen.queries.shape)
-        d_scores = d_mixed @ seen.inputs.mT
+        by_window = len(ids), shape.stride, shape.width
+        d_mixed = d_mixed.reshape(by_window)
+        d_scores = d_mixed @ seen.keys
         d_scores -= d_sums
         d_scores *= seen.attention
         d_queries = (d_scores @ seen.inputs).reshape(seen.tokens.shape)
         slopes.query[:] = seen.tokens.T @ d_queries
 
         d_tokens = d_queries @ weights.query.T + d_hidden.T @ weights.from_token
-        d_inputs = seen.attention.mT @ d_mixed + d_scores.mT @ seen.queries
-        d_inputs[:, -shape.stride :] += d_tokens.reshape(seen.queries.shape)
+        d_inputs = seen.attention.mT @ d_mixed
+        d_inputs += d_scores.mT @ (seen.tokens @ weights.query).reshape(by_window)
+        d_inputs[:, -shape.stride :] += d_tokens.reshape(by_window)
         slopes.position[:] = d_inputs.sum(axis=0)
-        rows = vocabulary.row[ids[:, :-1]].ravel()
-        for column, values in enumerate(d_inputs.reshape(-1, shape.width).T):
-            slopes.embedding[:, column] = np.bincount(rows, values, shape.inputs)
+        cells = np.arange(slopes.embedding.size).reshape(slopes.embedding.shape)
+        used = cells.take(vocabulary.row[ids[:, :-1]], axis=0)
+        slopes.embedding.fill(0)
+        np.add.at(slopes.embedding.ravel(), used.ravel(), d_inputs.ravel())
 
     def _forward(self, weights: Weights, ids: np.ndarray) -> _Activations:
         """Run a batch of windows. From the hidden layer on, each prediction is a column."""
@@ -201,10 +207,10 @@ class Network:
         inputs = weights.embedding.take(self.vocabulary.row[ids[:, :-1]], axis=0)
         inputs += weights.position
         tokens = inputs[:, -shape.stride :].reshape(-1, shape.width)
-        queries = (tokens @ weights.query).reshape(len(ids), shape.stride, shape.width)
-        attention = queries @ inputs.mT
-        attention.clip(-_MAX_ATTENTION_LOGIT, _MAX_ATTENTION_LOGIT, out=attention)
-        np.exp(attention, out=attention)
+        queries, keys = tokens @ (weights.query * _BITS_PER_NAT), inputs.mT.copy()
+        attention = queries.reshape(len(ids), shape.stride, shape.width) @ keys
+        attention.clip(-_MAX_ATTENTION_BITS, _MAX_ATTENTION_BITS, out=attention)
+        np.exp2(attention, out=attention)
         attention *= self._causal
         sums = _row_sums(attention.reshape(-1, shape.window))
         contexts = (attention @ inputs).reshape(tokens.shape) / sums
@@ -212,12 +218,10 @@ class Network:
         hidden += weights.from_context @ contexts.T
         np.tanh(hidden, out=hidden)
         # The factor by which the context makes each class more likely than it is overall.
-        odds = weights.output @ hidden
-        np.exp(odds, out=odds)
+        odds = (weights.output * _BITS_PER_NAT) @ hidden
+        np.exp2(odds, out=odds)
         totals = self.vocabulary.class_share @ odds
-        return _Activations(
-            inputs, tokens, queries, attention, sums, contexts, hidden, odds, totals
-        )
+        return _Activations(inputs, tokens, keys, attention, sums, contexts, hidden, odds, totals)
 
     def _windows(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text i has the windows ``view[starts[offsets[i]:offsets[i + 1]]]``, with the next id."""
