@@ -1,5 +1,6 @@
 """Texts as sequences of word hashes, and the best local alignment of two such sequences."""
 
+import re
 import unicodedata
 from typing import NamedTuple
 
@@ -12,6 +13,9 @@ MATCH, MISMATCH, GAP = 2, 1, 1
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _SEPARATOR, _LETTER, _WHOLE_WORD = range(3)
+# A long text is read in pieces that end at white space, since each character takes some 40 bytes.
+_CHARACTERS_AT_ONCE = 1 << 19
+_SPACE = re.compile(r"\s")
 
 
 class Words(NamedTuple):
@@ -24,6 +28,17 @@ class Words(NamedTuple):
     @classmethod
     def of(cls, text: str) -> "Words":
         """Find the runs of letters and digits, whatever their case, and single wide characters."""
+        found, start = [], 0
+        while not found or start < len(text):
+            space = _SPACE.search(text, start + _CHARACTERS_AT_ONCE)
+            end = space.start() if space else len(text)
+            hashes, starts, ends = cls._of_piece(text[start:end])
+            found.append((hashes, starts + start, ends + start))
+            start = end
+        return cls(*map(np.concatenate, zip(*found)))
+
+    @classmethod
+    def _of_piece(cls, text: str) -> "Words":
         points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4").astype(np.intp)
         present = np.bincount(points)
         kind_of, value_of = np.zeros(len(present), np.uint8), np.zeros(len(present), np.uint64)

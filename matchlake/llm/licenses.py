@@ -13,16 +13,15 @@ retrieved stretches are shuffled.
 """
 
 import functools
+import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import named
-from matchlake.llm.batches import gathered
 from matchlake.llm.license_templates import TEMPLATES, Template
 from matchlake.llm.rows import TEXT_HASH
 
@@ -88,28 +87,36 @@ def scan_licenses(
     """
     if not templates:
         raise ValueError("There is no template to look for")
-    listed = [each._asdict() | {"template": number} for number, each in enumerate(templates)]
+    listed = (F.struct(*map(F.lit, (number, *each))) for number, each in enumerate(templates))
     catalog = (
-        docs.sparkSession.createDataFrame(pa.Table.from_pylist(listed))
+        docs.sparkSession.tvf.inline(F.array(*listed))
+        .toDF("template", *Template._fields)
         .select("template", "license", "form", *named(words=_WORDS))
         .select("*", *named(length="size(words) - 1"))
     )
-    plans = {_WIDE: [], _NARROW: []}
-    for number, length in catalog.select("template", "length").collect():
-        scale = _WIDE if _WIDE.similarity(length, min_containment) >= _WIDE_SIMILARITY else _NARROW
-        plans[scale].append((number, length, scale.similarity(length, min_containment)))
-
     texts = docs.select("doc_id", *named(text_hash=TEXT_HASH, words=_WORDS))
-    retrieved = []
-    for scale, members in plans.items():
-        bands = bands_for(min((similarity for *_, similarity in members), default=1), miss_chance)
-        for part in gathered(members, _INDEX_ROWS // bands, size=lambda member: member[1]):
-            some = catalog.where(F.col("template").isin([number for number, *_ in part]))
-            retrieved.append(_retrieve(texts, some, scale, bands))
+    lengths = dict(catalog.select("template", "length").collect())
+    retrieved = (
+        _retrieve(texts, catalog.where(F.col("template").isin(numbers)), scale, bands)
+        for numbers, scale, bands in _index_parts(lengths, min_containment, miss_chance)
+    )
     stretches = functools.reduce(DataFrame.union, retrieved).distinct()
     return _best_matches(_verify(stretches, catalog).where(f"containment >= {min_containment}"))
 
 
+def _index_parts(
+    lengths: dict[int, int], containment: float, miss_chance: float
+) -> Iterator[tuple[list[int], Scale, int]]:
+    """The templates, the scale and the bands of each index of about ``_INDEX_ROWS`` at most."""
+    wide = [n for n in lengths if _WIDE.similarity(lengths[n], containment) >= _WIDE_SIMILARITY]
+    for scale, members in ((_WIDE, wide), (_NARROW, sorted(lengths.keys() - wide))):
+        similarities = (scale.similarity(lengths[number], containment) for number in members)
+        bands = bands_for(min(similarities, default=1), miss_chance)
+        filled = dict(zip(members, itertools.accumulate(lengths[n] * bands for n in members)))
+        for _, part in itertools.groupby(members, key=lambda n: filled[n] // _INDEX_ROWS):
+            yield list(part), scale, bands
+
+
 def _retrieve(texts: DataFrame, templates: DataFrame, scale: Scale, bands: int) -> DataFrame:
     """For each collision, the stretch of ``words`` in which the template would lie."""
     index = _band_keys(templates, Scale(scale.width, 1), bands).selectExpr(
