@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.llm import recipe
 from matchlake.llm.corpus import Corpus
-from matchlake.scratch import materialize
+from matchlake.scratch import new_location, scratch_scope
 
 STAGES = [
     ("language_id", recipe.keep_known_languages),
@@ -23,6 +23,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training set of the corpus in a folder: its documents, each with its shard and slot."""
     docs = Corpus(spark, sf_dir).documents
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        location = new_location(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(location)
+        docs = spark.read.parquet(location)
     return docs
