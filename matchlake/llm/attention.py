@@ -18,7 +18,7 @@ from matchlake.llm.batches import run_sums
 from matchlake.llm.subwords import BOUNDARY, ID_TYPE, PADDING
 
 _WINDOWS_PER_BATCH = 160
-_CLUSTERING_ROUNDS = 12
+_CLUSTERING_PASSES = 12
 _UNSEEN_COUNT = 1 / 16
 # Bounds on what is exponentiated. They keep float32 finite without a search for the maximum.
 _MAX_ATTENTION_BITS = 30
@@ -96,7 +96,7 @@ class Vocabulary(NamedTuple):
         seen = ranked[: max(np.count_nonzero(totals), shape.classes)]
         profiles, output_class = counts[seen], np.zeros(len(counts), np.intp)
         centres = profiles[: shape.classes] + 0.5
-        for _ in range(_CLUSTERING_ROUNDS):
+        for _ in range(_CLUSTERING_PASSES):
             fit = profiles @ np.log(centres / centres.sum(axis=1, keepdims=True)).T
             output_class[seen] = fit.argmax(axis=1)
             centres.fill(0.5)
