@@ -37,6 +37,8 @@ class Version:
     """
 
     def __init__(self, layer: "Layer", number: int, note: dict):
+        if note and "tables" not in note:
+            raise ValueError(f"{layer.folder.uri} has the layout of version 0.1; replay it anew")
         self.number = number
         self._spark = layer.spark
         self._folder = layer.folder
