@@ -8,6 +8,7 @@ edits, to tiny, for long texts and heavy edits. A fingerprint is all the signatu
 """
 
 import math
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,6 @@ IDF_BAND = (math.log(10), math.log(10_000))
 SUBSET_SHARES = (1, 2 / 3, *(2.0**-power for power in range(1, 11) for _ in range(3)))
 
 _TERMS = r"array_distinct(array_remove(split(lower(coalesce(text, '')), r'[^\pL\pM\pN]+'), ''))"
-_MAX_SUBSETS = 32
 _BROADCAST_TERMS = 2_000_000
 _DIGITS = 16
 _NO_SIGNATURE = "'" + "-" * _DIGITS + "'"
@@ -42,30 +42,30 @@ class Lexicon:
         subset_shares: Sequence[float] = SUBSET_SHARES,
         seed: int = 0,
     ):
-        if not 0 < len(subset_shares) <= _MAX_SUBSETS:
-            raise ValueError(f"A fingerprint has between 1 and {_MAX_SUBSETS} signatures")
-        self._subsets = len(subset_shares)
+        if not subset_shares or not all(0 < share <= 1 for share in subset_shares):
+            raise ValueError("A fingerprint needs subsets, each with a share above 0 and up to 1")
+        # The seeded hash puts the terms into a random order, so any range of it is a random subset.
+        self._term = f"xxhash64({seed}, word)"
+        dice, widths = random.Random(seed), [int(share * 2**64) for share in subset_shares]
+        lows = [dice.randint(-(2**63), 2**63 - width) for width in widths]
+        self._subsets = [(low, low + width - 1) for low, width in zip(lows, widths)]
+
         documents = corpus.count()
         most, fewest = (round(documents / math.exp(idf), 6) for idf in idf_band)
-        memberships = (
-            f"if(pmod(xxhash64({seed}, {bit}, term), {2**32}) < {int(share * 2**32)}, {2**bit}L, 0)"
-            for bit, share in enumerate(subset_shares)
-        )
-        # An entry is the upper half of a term's hash, above one bit for each subset that it is in.
-        entries = materialize(
-            corpus.select(*named(term=f"explode({_TERMS})"))
-            .groupBy(*named(term="xxhash64(term)"))
+        terms = materialize(
+            corpus.select(*named(word=f"explode({_TERMS})"))
+            .groupBy(*named(term=self._term))
             .count()
             .where(F.col("count").between(fewest, most))
-            .select("term", *named(entry=" | ".join([f"(term & {-(2**32)})", *memberships])))
+            .select("term")
         )
-        self._entries = F.broadcast(entries) if entries.count() <= _BROADCAST_TERMS else entries
+        self._terms = F.broadcast(terms) if terms.count() <= _BROADCAST_TERMS else terms
 
     def fingerprints(self, docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The rows of ``docs`` with a ``fingerprint`` in place of their ``text``.
 
-        A subset that has none of a text's terms gives no signature. A text without any term of the
-        lexicon is signed by its exact content instead, a null one as if it were empty. Rows with
+        A subset that has none of a text's terms gives no signature. A text without any signature
+        is signed by its exact content instead, a null one as if it were empty. Rows with
         equal keys and equal texts give one row, and an empty table gives none.
 
         Only hashes of terms are shuffled, and nothing if ``docs`` is partitioned by its ``keys``.
@@ -75,18 +75,18 @@ class Lexicon:
         others = [name for name in docs.columns if name.lower() not in replaced]
         carried = F.struct(F.lit(0), *map(quoted, others))
         # Each text also gets one row without a term, which alone carries its other columns.
-        terms = docs.select(
+        words = docs.select(
             *named(content="xxhash64(coalesce(text, ''))", **key_names),
             carried.alias("carried"),
             "text",
         ).select("*", *named(word=f"explode(array_append({_TERMS}, NULL))"))
         carried_once = named(carried="if(word IS NULL, carried, NULL)")
         kept = (
-            terms.join(self._entries, F.expr("term = xxhash64(word)"), "left")
-            .where("entry IS NOT NULL OR word IS NULL")
-            .select("content", *key_names, "entry", *carried_once)
+            words.join(self._terms, F.expr(f"term = {self._term}"), "left")
+            .where("term IS NOT NULL OR word IS NULL")
+            .select("content", *key_names, "term", *carried_once)
             .groupBy("content", *key_names)
-            .agg(*named(entries="sort_array(collect_set(entry))", carried="first(carried, true)"))
+            .agg(*named(terms="sort_array(collect_set(term))", carried="first(carried, true)"))
         )
         return kept.select(
             *(F.col(alias).alias(key) for alias, key in key_names.items()),
@@ -96,19 +96,20 @@ class Lexicon:
 
     def likeness(self, a: str, b: str) -> str:
         """The share of equal signatures in two fingerprints, among those that either one has."""
-        in_a, in_b = (f"substring({side}, {_DIGITS} * k + 1, {_DIGITS})" for side in (a, b))
-        subsets = f"sequence(0, {self._subsets - 1})"
-        signed = f"filter({subsets}, k -> {in_a} <> {_NO_SIGNATURE} OR {in_b} <> {_NO_SIGNATURE})"
-        return f"size(filter({signed}, k -> {in_a} = {in_b})) / size({signed})"
+        sides = ", ".join(f"regexp_extract_all({side}, '.{{{_DIGITS}}}', 0)" for side in (a, b))
+        agree = f"if(x = {_NO_SIGNATURE} AND x = y, NULL, x = y)"
+        compared = f"array_compact(zip_with({sides}, (x, y) -> {agree}))"
+        return f"size(array_remove({compared}, false)) / size({compared})"
 
     def _signatures(self) -> str:
-        bits = ", ".join(f"{2**bit}L" for bit in range(self._subsets))
-        subsets = f"transform(array({bits}), bit -> filter(entries, entry -> (entry & bit) <> 0))"
-        signature = f"if(size(terms) = 0, {_NO_SIGNATURE}, {_hex('xxhash64(terms)')})"
-        signed = f"transform({subsets}, terms -> {signature})"
-        unsigned = f"rpad({_hex('content')}, {_DIGITS * self._subsets}, '-')"
-        in_a_subset = f"exists(entries, entry -> (entry & {2**32 - 1}) <> 0)"
-        return f"if({in_a_subset}, array_join({signed}, ''), {unsigned})"
+        subsets = ", ".join(
+            f"filter(terms, term -> term >= {low}L AND term <= {high}L)"
+            for low, high in self._subsets
+        )
+        signature = f"if(size(subset) = 0, {_NO_SIGNATURE}, {_hex('xxhash64(subset)')})"
+        signed = f"array_join(transform(array({subsets}), subset -> {signature}), '')"
+        length = _DIGITS * len(self._subsets)
+        return f"replace({signed}, repeat('-', {length}), rpad({_hex('content')}, {length}, '-'))"
 
 
 def _hex(value: str) -> str:

@@ -79,6 +79,7 @@ def test_no_python_runs_and_partitioned_texts_are_not_shuffled_again(spark, samp
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_too_many_subsets_are_refused(no_docs):
-    with pytest.raises(ValueError, match="signatures"):
-        Lexicon(no_docs, subset_shares=[0.5] * 33)
+@pytest.mark.parametrize("shares", [[], [1, 0], [1.5]])
+def test_impossible_subsets_are_refused(no_docs, shares):
+    with pytest.raises(ValueError, match="subsets"):
+        Lexicon(no_docs, subset_shares=shares)
