@@ -8,28 +8,32 @@ the one that may follow the last token of the prefix before it, whose count it r
 
 import itertools
 import json
-import operator
+import math
 import os
+import re
+import sys
 from array import array
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.llm.batches import row_blocks
 from matchlake.llm.rows import TEXT, with_fields
 
-# How byte-level BPE cuts a text into the pieces that it encodes one by one.
-_PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pieces that fall into two single characters when their last one is cut off.
-_LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
+# Byte-level BPE encodes a text in pieces: these contractions, and runs of one kind of character.
+_CONTRACTION = r"'s|'t|'re|'ve|'m|'ll|'d"
+_OTHER, _LETTER, _DIGIT, _SPACE = range(4)
+_RUNS = {_LETTER: r"\p{L}+", _DIGIT: r"\p{N}+", _SPACE: r"\s+"}
 
-_REMEMBERED_ENTRIES = 400_000
-_REMEMBERED_LENGTH = 64
+_BLOCK_BYTES = 1 << 24
+_REMEMBERED_PAIRS = 400_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -84,8 +88,7 @@ def count_tokens(docs: DataFrame, tokenizer: BytePairs, limit: int) -> DataFrame
         counter = PrefixCounter(tokenizer)
         for texts in batches:
             total, chars, tokens = np.zeros((3, len(texts)), np.int64)
-            for row, text in enumerate(texts):
-                table = counter.table(text.as_py())
+            for row, table in enumerate(counter.tables(texts)):
                 chars[row] = np.flatnonzero(table <= limit)[-1]
                 total[row], tokens[row] = table[-1], table[chars[row]]
             yield pa.StructArray.from_arrays(
@@ -107,7 +110,7 @@ def with_prefix_tokens(docs: DataFrame, tokenizer: BytePairs) -> DataFrame:
     def tables(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = PrefixCounter(tokenizer)
         for texts in batches:
-            yield pa.array([counter.table(text.as_py()) for text in texts], pa.list_(pa.int32()))
+            yield pa.array(list(counter.tables(texts)), pa.list_(pa.int32()))
 
     return docs.withColumn("prefix_tokens", tables(F.expr(TEXT)))
 
@@ -119,77 +122,137 @@ def truncated(budget: int | Column) -> Column:
 
 
 class PrefixCounter:
-    """Builds prefix tables, remembering a bounded number of pieces and pairs of tokens."""
+    """Builds prefix tables for many texts at once, solving each distinct prefix of a piece once."""
 
     def __init__(self, tokenizer: BytePairs):
-        self._merges = tokenizer.merges
-        self._tokens = {*map(b"".join, self._merges), *(bytes([byte]) for byte in range(256))}
+        self._may_follow = _Neighbours(tokenizer.merges)
+        self._tokens = {*map(b"".join, tokenizer.merges), *(bytes([byte]) for byte in range(256))}
         longest_first = sorted(tokenizer.special, key=len, reverse=True)
-        self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
-        self._pieces, self._spaces = regex.compile(_PIECE), regex.compile(r"\s{2,}")
-        self._steps, self._may_follow = _Memo(self._piece_steps), _Memo(self._stay_apart)
-
-    def table(self, text: str) -> np.ndarray:
-        """The number of tokens of ``text[:n]``, for each n from 0 to the length of the text."""
-        counts, start = np.zeros(len(text) + 1, np.int32), 0
-        for special in self._special.finditer(text):
-            # Until its last character, a special string is ordinary text.
-            first, end = special.span()
-            counts[start:end] = counts[start] + self._ordinary(text[start : end - 1])
-            counts[end], start = counts[first] + 1, end
-        counts[start:] = counts[start] + self._ordinary(text[start:])
-        return counts
-
-    def _ordinary(self, text: str) -> np.ndarray:
-        steps = b"".join(map(self._steps.__getitem__, self._pieces.findall(text, concurrent=False)))
-        counts = np.frombuffer(bytes(2) + steps, np.int16).cumsum(dtype=np.int32)
-        # A run of white space gives up its last character only if something follows it.
-        for run in self._spaces.finditer(text):
-            whole = np.frombuffer(self._steps[run[0]], np.int16).sum()
-            counts[run.end()] = counts[run.start()] + whole
-        return counts
-
-    def _piece_steps(self, piece: str) -> bytes:
-        """By how much each character of a piece changes the count, as 16-bit numbers."""
-        content, tokens, may_follow = piece.encode(), self._tokens, self._may_follow
-        last_tokens, counts = [b""], [0]
-        for end in range(1, len(content) + 1):
-            start = end - 1
-            token = content[start:end]
-            while start and not (token in tokens and may_follow[last_tokens[start], token]):
-                start -= 1
-                token = content[start:end]
-            last_tokens.append(token)
-            counts.append(counts[start] + 1)
-        if piece in _LONG_CONTRACTIONS:
-            counts[2] = 2
-        if len(content) > len(piece):
-            counts = [count for count, byte in zip(counts, content + b" ") if byte & 0xC0 != 0x80]
-        return array("h", map(operator.sub, counts[1:], counts)).tobytes()
-
-    def _stay_apart(self, pair: tuple[bytes, bytes]) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, gives these tokens back."""
-        parts = [bytes([byte]) for byte in b"".join(pair)]
+        self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+        points = np.arange(sys.maxunicode + 1, dtype="<u4")
+        characters = points.tobytes().decode("utf-32-le", "surrogatepass")
+        self._kinds = np.full(len(points), _OTHER, np.uint8)
+        for kind, pattern in _RUNS.items():
+            for run in regex.finditer(pattern, characters):
+                self._kinds[run.start() : run.end()] = kind
+
+    def tables(self, texts: pa.StringArray) -> Iterator[np.ndarray]:
+        """For each text, the number of tokens of ``text[:n]`` for n from 0 to its length."""
+        for rows in row_blocks(texts, _BLOCK_BYTES):
+            stretches, layouts = [], []
+            for text in texts[rows].to_pylist():
+                # Until its last character, a special string is ordinary text.
+                specials = [found.span() for found in self._special.finditer(text)]
+                ends = [0, *(end for _, end in specials), len(text) + 1]
+                stretches += (text[start : end - 1] for start, end in itertools.pairwise(ends))
+                layouts.append((len(text), specials))
+            ordinary = self._ordinary(stretches)
+            for length, specials in layouts:
+                counts, start = np.zeros(length + 1, np.int32), 0
+                for first, end in specials:
+                    counts[start:end] = counts[start] + next(ordinary)
+                    counts[end], start = counts[first] + 1, end
+                counts[start:] = counts[start] + next(ordinary)
+                yield counts
+
+    def _ordinary(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The tables of texts without special strings."""
+        content, starts, exceptions = bytearray(), [], []
+        for text in texts:
+            encoded, (firsts, rejoined) = text.encode(), self._split(text)
+            starts.append(_character_offsets(encoded)[firsts] + len(content))
+            exceptions.append(rejoined)
+            content += encoded
+        offsets = np.concatenate([*starts, [len(content)]], dtype=np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+        steps = self._steps(pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers))
+        endings = [text[a:b] for text, spans in zip(texts, exceptions) for a, b in spans]
+        ending_counts = map(sum, self._steps(pa.array(endings, pa.binary())).to_pylist())
+
+        changes, done = steps.values.to_numpy(), 0
+        for text, spans in zip(texts, exceptions):
+            characters = _character_offsets(text.encode())
+            counts = np.append(0, changes[done : done + characters[-1]]).cumsum()[characters]
+            for start, end in spans:
+                counts[end] = counts[start] + next(ending_counts)
+            done += characters[-1]
+            yield counts
+
+    def _split(self, text: str) -> tuple[np.ndarray, list[tuple[int, int]]]:
+        """Where the pieces start, and the spans that are a piece only at the end of a prefix."""
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        kinds, starts = self._kinds.take(points), np.ones(len(text) + 1, bool)
+        starts[1:-1] = kinds[1:] != kinds[:-1]
+        # White space gives up its last character if something follows; a blank then joins that.
+        last = np.flatnonzero((kinds[:-1] == _SPACE) & starts[1:-1])
+        parted, rejoined = last[~starts[last]], []
+        if len(parted):
+            runs = np.flatnonzero(starts)
+            rejoined += zip(runs[np.searchsorted(runs, parted) - 1].tolist(), (parted + 1).tolist())
+        starts[last], starts[last + 1] = True, points[last] != ord(" ")
+        for found in re.finditer(_CONTRACTION, text):
+            first, end = found.span()
+            if starts[first]:
+                starts[first + 1], starts[end] = False, True
+                # Without its last letter, a longer contraction falls apart.
+                rejoined += [(first + 1, first + 2)] if end - first > 2 else []
+        return np.flatnonzero(starts[:-1]), rejoined
+
+    def _steps(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """For each piece, by how much each of its bytes changes the number of its tokens."""
+        encoded = pieces.dictionary_encode()
+        order = pc.sort_indices(encoded.dictionary).to_numpy()
+        tokens, may_follow = self._tokens, self._may_follow
+        # In sorted order, the table of the piece before serves for the prefix that both share.
+        previous, last_tokens, counts, steps = b"", [b""], [0], array("h")
+        all_steps, offsets = array("h"), [0]
+        for piece in encoded.dictionary.take(order).to_numpy(zero_copy_only=False):
+            shared, previous = _shared_length(previous, piece), piece
+            del last_tokens[shared + 1 :], counts[shared + 1 :], steps[shared:]
+            for end in range(shared + 1, len(piece) + 1):
+                start = end - 1
+                token = piece[start:end]
+                while start and not (token in tokens and may_follow[last_tokens[start], token]):
+                    start -= 1
+                    token = piece[start:end]
+                last_tokens.append(token)
+                counts.append(counts[start] + 1)
+                steps.append(counts[end] - counts[end - 1])
+            all_steps += steps
+            offsets.append(len(all_steps))
+        solved = pa.ListArray.from_arrays(offsets, np.frombuffer(all_steps, np.int16))
+        return solved.take(np.argsort(order)).take(encoded.indices)
+
+
+class _Neighbours(dict):
+    """Whether merging the bytes of two tokens, lowest rank first, gives these two tokens back."""
+
+    def __init__(self, merges: dict[tuple[bytes, bytes], int]):
+        super().__init__()
+        self._merges = merges
+
+    def __missing__(self, pair: tuple[bytes, bytes]) -> bool:
+        if len(self) >= _REMEMBERED_PAIRS:
+            self.clear()
+        self[pair] = pair not in self._merges and self._merged(b"".join(pair)) == list(pair)
+        return self[pair]
+
+    def _merged(self, content: bytes) -> list[bytes]:
+        parts = [content[at : at + 1] for at in range(len(content))]
         while True:
-            ranks = enumerate(map(self._merges.get, itertools.pairwise(parts)))
-            possible = [(rank, place) for place, rank in ranks if rank is not None]
-            if not possible:
-                return tuple(parts) == pair
-            place = min(possible)[1]
+            ranks = [self._merges.get(pair, math.inf) for pair in itertools.pairwise(parts)]
+            if (lowest := min(ranks, default=math.inf)) == math.inf:
+                return parts
+            place = ranks.index(lowest)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
 
 
-class _Memo(dict):
-    """The results of a function by argument. It skips long arguments and starts over when full."""
+def _character_offsets(content: bytes) -> np.ndarray:
+    """The bytes at which the characters of UTF-8 text start, and its length."""
+    return np.flatnonzero(np.frombuffer(content + b" ", np.uint8) & 0xC0 != 0x80)
 
-    def __init__(self, function: Callable):
-        super().__init__()
-        self._function = function
 
-    def __missing__(self, key: Hashable):
-        value = self._function(key)
-        if len(self) >= _REMEMBERED_ENTRIES:
-            self.clear()
-        if len(key) <= _REMEMBERED_LENGTH:
-            self[key] = value
-        return value
+def _shared_length(a: bytes, b: bytes) -> int:
+    length = min(len(a), len(b))
+    different = int.from_bytes(a[:length], "big") ^ int.from_bytes(b[:length], "big")
+    return length - (different.bit_length() + 7) // 8

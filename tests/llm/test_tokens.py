@@ -1,5 +1,6 @@
 """Prefix counts against the tokenizers library, which encodes every prefix anew."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,6 +23,7 @@ FRAGMENTS = [
     *"'relvstmd|<>!-1 \n\t\r  \x1c\x85é漢🦊",
     *("<|endoftext|>", "'re", "'ll", "'ve", "  ", "\n\n", "-" * 17, " international", "2024"),
 ]
+JOINED_FRAGMENTS = st.lists(st.sampled_from(FRAGMENTS), max_size=16).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -40,10 +42,12 @@ def encoded_length():
     return lambda text: len(library.encode(text or "", add_special_tokens=False))
 
 
-@given(text=st.lists(st.sampled_from(FRAGMENTS), max_size=16).map("".join) | st.text(max_size=30))
+@given(texts=st.lists(JOINED_FRAGMENTS | st.text(max_size=30), max_size=4))
 @settings(max_examples=1000, deadline=None, database=None, derandomize=True)
-def test_every_prefix_is_counted_exactly(counter, encoded_length, text):
-    assert counter.table(text).tolist() == [encoded_length(text[:n]) for n in range(len(text) + 1)]
+def test_every_prefix_is_counted_exactly(counter, encoded_length, texts):
+    assert [table.tolist() for table in counter.tables(pa.array(texts, pa.string()))] == [
+        [encoded_length(text[:n]) for n in range(len(text) + 1)] for text in texts
+    ]
 
 
 def test_a_longer_prefix_may_have_fewer_tokens(spark, tokenizer, encoded_length):
