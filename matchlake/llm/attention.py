@@ -103,6 +103,8 @@ class Vocabulary(NamedTuple):
             np.add.at(centres, output_class[seen], profiles)
         share = (totals + _UNSEEN_COUNT) * possible
         share /= share.sum()
+        # Padding is never scored, but must not be in a class without any share.
+        output_class[PADDING] = output_class[BOUNDARY]
         return cls(
             np.minimum(np.argsort(ranked), shape.inputs - 1),
             output_class,
@@ -133,6 +135,7 @@ class Network:
         self.shape, self.vocabulary = shape, vocabulary
         self.parameters = parameters.astype(np.float32)
         self._causal = np.tri(shape.window, dtype=np.float32)[-shape.stride :]
+        self._embedding_cells = np.arange(shape.inputs * shape.width).reshape(-1, shape.width)
 
     def log10_probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """For each text, given as packed ids, that of all its subwords and then its end."""
@@ -142,7 +145,7 @@ class Network:
         for batch in _batches(len(starts)):
             ids = windows[starts[batch]].astype(np.intp)
             seen, targets = self._forward(weights, ids), ids[:, -self.shape.stride :].ravel()
-            odds = seen.odds[vocabulary.output_class[targets], np.arange(len(targets))]
+            odds = seen.odds.take(_cells(vocabulary.output_class[targets]))
             logs = vocabulary.log_share[targets] + (np.log(odds) - np.log(seen.odds_sums))
             sums[batch] = (logs * (targets != PADDING)).reshape(len(ids), -1).sum(axis=1)
         return run_sums(sums, offsets) / np.log(10)
@@ -170,14 +173,15 @@ class Network:
         """Put the gradient of the negative log probability of some windows into ``slopes``."""
         shape, vocabulary = self.shape, self.vocabulary
         seen, targets = self._forward(weights, ids), ids[:, -shape.stride :].ravel()
-        scored = targets != PADDING
-        d_logits = seen.odds
-        d_logits *= scored / seen.odds_sums
-        d_logits *= vocabulary.class_share[:, None]
-        d_logits[vocabulary.output_class[targets], np.arange(len(targets))] -= scored
-        slopes.output[:] = d_logits @ seen.hidden.T
-        d_hidden = weights.output.T @ d_logits
-        d_hidden *= 1 - seen.hidden * seen.hidden
+        classes, scored = vocabulary.output_class[targets], targets != PADDING
+        # The slope of a logit is its odds times its class's share over their sum, less 1 for the
+        # true class. Those two factors are applied to the smaller matrices on either side.
+        shares, scales = vocabulary.class_share, scored / seen.odds_sums
+        seen.odds.ravel()[_cells(classes)] -= seen.odds_sums * scored / shares[classes]
+        slopes.output[:] = seen.odds @ (seen.hidden * scales).T * shares[:, None]
+        d_hidden = (weights.output.T * shares) @ seen.odds
+        d_hidden *= scales
+        d_hidden *= np.subtract(1, np.square(seen.hidden, out=seen.hidden), out=seen.hidden)
         slopes.from_token[:] = d_hidden @ seen.tokens
         slopes.from_context[:] = d_hidden @ seen.contexts
 
@@ -191,13 +195,13 @@ class Network:
         d_queries = (d_scores @ seen.inputs).reshape(seen.tokens.shape)
         slopes.query[:] = seen.tokens.T @ d_queries
 
-        d_tokens = d_queries @ weights.query.T + d_hidden.T @ weights.from_token
+        d_tokens = d_queries @ weights.query.T.copy()
+        d_tokens += d_hidden.T @ weights.from_token
         d_inputs = seen.attention.mT @ d_mixed
         d_inputs += d_scores.mT @ (seen.tokens @ weights.query).reshape(by_window)
         d_inputs[:, -shape.stride :] += d_tokens.reshape(by_window)
         slopes.position[:] = d_inputs.sum(axis=0)
-        cells = np.arange(slopes.embedding.size).reshape(slopes.embedding.shape)
-        used = cells.take(vocabulary.row[ids[:, :-1]], axis=0)
+        used = self._embedding_cells.take(vocabulary.row[ids[:, :-1]], axis=0)
         slopes.embedding.fill(0)
         np.add.at(slopes.embedding.ravel(), used.ravel(), d_inputs.ravel())
 
@@ -242,6 +246,11 @@ def _batches(count: int) -> Iterator[slice]:
     return (slice(at, at + _WINDOWS_PER_BATCH) for at in range(0, count, _WINDOWS_PER_BATCH))
 
 
+def _cells(rows: np.ndarray) -> np.ndarray:
+    """Where one given row of each column lies in a flattened matrix."""
+    return rows * len(rows) + np.arange(len(rows))
+
+
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
     """As a column. For short rows, a product is several times faster than ``sum``."""
     return (matrix @ np.ones(matrix.shape[1], matrix.dtype))[:, None]

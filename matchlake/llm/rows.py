@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.columns import quoted
 
-# A missing text is an empty one, and bytes that are not UTF-8 read as U+FFFD.
-TEXT = "make_valid_utf8(coalesce(text, ''))"
+# A missing text is an empty one. Where it is decoded, bytes that are not UTF-8 read as U+FFFD.
+RAW_TEXT = "coalesce(text, '')"
+TEXT = f"make_valid_utf8({RAW_TEXT})"
 # Together with ``doc_id`` this names a document even where ids are null or repeated.
 TEXT_HASH = "xxhash64(text)"
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,7 +49,9 @@ def subword_ids(text: Column, ranks: dict[bytes, int]) -> Column:
 
 def _encoded(block: WordBlock, encoder: tiktoken.Encoding, starts_word: np.ndarray) -> pa.Array:
     """Encode each distinct word once, and put the texts together from those."""
-    ids = encoder.encode_to_numpy(" ".join(["", *block.distinct.to_numpy(zero_copy_only=False)]))
+    words = pa.concat_arrays([pa.array([""]), block.distinct])
+    [joined] = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")
+    ids = encoder.encode_to_numpy(str(joined.as_buffer(), "utf-8", "replace"))
     firsts = np.append(np.flatnonzero(starts_word[ids]), len(ids))
     spelled = pa.ListArray.from_arrays(firsts, ids.astype(ID_TYPE)).take(block.codes)
     offsets = spelled.offsets.to_numpy()[block.offsets] * ID_TYPE.itemsize

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.columns import named
 from matchlake.llm.batches import WordBlock, row_blocks, run_sums
-from matchlake.llm.rows import TEXT, packed, put_away, unpacked
+from matchlake.llm.rows import RAW_TEXT, packed, put_away, unpacked
 from matchlake.scratch import materialize
 
 # The token that ends each text. No word is empty.
@@ -33,7 +33,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
                 block = WordBlock.of(batch[0][rows])
                 yield pa.record_batch({"word": block.distinct, "n": np.bincount(block.codes)})
 
-    partial = docs.selectExpr(f"{TEXT} AS text").mapInArrow(count, "word STRING, n BIGINT")
+    partial = docs.selectExpr(f"{RAW_TEXT} AS text").mapInArrow(count, "word STRING, n BIGINT")
     return materialize(partial.groupBy("word").agg(*named(n="sum(n)")))
 
 
@@ -46,7 +46,7 @@ def score_words(docs: DataFrame, counts: DataFrame, frequent_words: int = 500_00
     """
     totals = "coalesce(sum(n), 0)", "count(*)", f"coalesce(max(if(word = '{_END}', n, 0)), 0)"
     total, distinct, ends = counts.selectExpr(*totals).first()
-    looked_up = _look_up(F.expr(TEXT), _most_frequent(counts, frequent_words))
+    looked_up = _look_up(F.expr(RAW_TEXT), _most_frequent(counts, frequent_words))
     rows = materialize(
         packed(docs, found=looked_up)
         .select("*", "found.*", F.monotonically_increasing_id().alias("serial"))
