@@ -8,9 +8,11 @@ it was sent. They are for the few texts to which that matters.
 STRING = r'"(?:[^"\\]++|\\.)*+"'
 SCALAR = r'[^\s"\[\]{},:]++'
 
-# The end of a number that a double may not give back: one with an exponent, or a fraction with
-# eight digits on either side of its point.
-_DELICATE_END = r"\d(?:[eE][-+]?\d++|\.\d{8,}+|\.(?<=\d{8}\.)\d++)\s*+[,\]}]"
+# What follows the first digits of a number that a double may not give back: an exponent, or a
+# fraction with eight digits on either side of its point.
+_DELICATE_END = r"(?:[eE][-+]?\d++|\.\d{8,}+|\.(?<=\d{8}\.)\d++)\s*+[,\]}]"
+# Skipping from one run of digits to the next is much faster than searching at every character.
+_UP_TO_DELICATE = rf"\A(?:(?>\D*)(?>\d+)(?!{_DELICATE_END}))*+(?>\D*)\d"
 _FRACTION = r"-?\d++[.eE][-+.\deE]++"
 
 
@@ -21,7 +23,7 @@ def let(name: str, value: str, body: str) -> str:
 
 def has_delicate_number(text: str) -> str:
     """Whether a text may hold a number that Spark would change."""
-    return f"{text} RLIKE r'{_DELICATE_END}'"
+    return f"{text} RLIKE r'{_UP_TO_DELICATE}'"
 
 
 def with_fractions_quoted(text: str) -> str:

@@ -190,10 +190,7 @@ def load_snapshots(
     """
     with scratch_scope(layer.spark):
         report, documents = _stage(snapshots, rules)
-        outcomes = dict(report.groupBy("outcome").count().collect())
-        level = logging.WARNING if outcomes.keys() - {LOADED} else logging.INFO
-        log.log(level, "Snapshots by outcome: %s", outcomes or "none")
-        if not outcomes:
+        if report.isEmpty():
             return layer.spark.sql(no_rows(schemas.LOAD_REPORT))
 
         def load(draft: Draft) -> None:
@@ -202,6 +199,7 @@ def load_snapshots(
                 layer.spark,
                 *(partial(write, draft, documents) for write in writers),
                 lambda: draft.overwrite_keys(report_table, verdicts, ["object_name"]),
+                lambda: _log_outcomes(report),
             )
 
         published = layer.update(load)
@@ -209,6 +207,12 @@ def load_snapshots(
     return load_report(verdicts.where(f"_release = {published.number}"))
 
 
+def _log_outcomes(report: DataFrame) -> None:
+    outcomes = dict(report.groupBy("outcome").count().collect())
+    level = logging.WARNING if outcomes.keys() - {LOADED} else logging.INFO
+    log.log(level, "Snapshots by outcome: %s", outcomes)
+
+
 def _stage(snapshots: DataFrame, rules: LoadRules) -> tuple[DataFrame, DataFrame]:
     """The report and the documents, stored by document so that no row is a whole snapshot."""
     rows = materialize(

@@ -136,15 +136,8 @@ class Draft(Version):
         bounds = [None, *sorted({*bounds[1:], *added})]
 
         rows = combine(self._scan(table, replaced), changes)
-        rows = rows.selectExpr("*", f"{bounds_reached(bounds[1:], position)} AS key_range")
-        if len(touched | added) > 1:
-            # Otherwise every task would write a file into every range.
-            rows = rows.hint("rebalance", "key_range")
-        name = self._write(table, rows, "key_range")
-        for number, bound in enumerate(bounds):
-            written = f"{name}/key_range={number}"
-            if (bound in touched or bound in added) and self._folder.exists(written):
-                folders[bound] = written
+        unwritten = [bound for bound in bounds if bound not in folders]
+        folders |= self._write_ranges(table, rows, position, unwritten)
         ranges = [[bound, folders.get(bound)] for bound in bounds]
         self.tables[table] = stored | {"loose": [], "ranges": ranges}
 
@@ -152,6 +145,16 @@ class Draft(Version):
         """Insert rows with unique keys, in place of any stored rows with the same keys."""
         self.merge(table, rows, keys, lambda stored, new: replace_by_key(stored, new, keys))
 
+    def _write_ranges(self, table: str, rows: DataFrame, position: str, bounds: list) -> dict:
+        """The folder of each of some ranges that gets any of the rows, by its lower bound."""
+        if len(bounds) == 1:
+            return {bounds[0]: self._write(table, rows)}
+        ranged = rows.selectExpr("*", f"{bounds_reached(bounds[1:], position)} AS key_range")
+        # Without rebalancing, every task would write a file into every range.
+        name = self._write(table, ranged.hint("rebalance", "key_range"), "key_range")
+        names = {bound: f"{name}/key_range={number}" for number, bound in enumerate(bounds)}
+        return {bound: name for bound, name in names.items() if self._folder.exists(name)}
+
     def _write(self, table: str, rows: DataFrame, *partition_by: str) -> str:
         columns = [
             f"cast(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
