@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from matchlake.functions.columns import named
 from matchlake.llm.attention import Network, Shape, Vocabulary
 from matchlake.llm.batches import row_blocks
-from matchlake.llm.rows import RAW_TEXT
-from matchlake.llm.subwords import BOUNDARY, ID_COUNT, ID_TYPE, subword_ids
+from matchlake.llm.subwords import BOUNDARY, ID_COUNT, ID_TYPE, subword_reader
+from matchlake.llm.words import read_words
 
 _SUBWORDS = f"(octet_length(subwords) div {ID_TYPE.itemsize} + 1)"
 # To cluster the ids, the id before each is hashed to one of this many kinds.
@@ -51,7 +51,7 @@ class Schedule:
 
 def with_subwords(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``subwords``, the packed ids of ``text``. Null and empty texts have none."""
-    return docs.withColumn("subwords", subword_ids(F.expr(RAW_TEXT), ranks))
+    return read_words(docs, subwords=subword_reader(ranks))
 
 
 def train_network(

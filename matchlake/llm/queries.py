@@ -10,16 +10,15 @@ from matchlake.llm.corpus import Corpus
 from matchlake.llm.decontamination import find_leaks
 from matchlake.llm.language import identify_language
 from matchlake.llm.licenses import scan_licenses
-from matchlake.llm.lm_scoring import score_texts, train_network, with_subwords
+from matchlake.llm.lm_scoring import score_texts, train_network
 from matchlake.llm.mixing import plan_mix
-from matchlake.llm.rows import TEXT_HASH
 from matchlake.llm.sharding import shard_documents
 from matchlake.llm.simhash import near_duplicates
-from matchlake.llm.subwords import read_ranks
+from matchlake.llm.subwords import read_ranks, subword_reader
 from matchlake.llm.tokens import BytePairs, count_tokens, tokenizer_file
 from matchlake.llm.warc import WarcArchive
-from matchlake.llm.word_baseline import score_words, word_counts
-from matchlake.operators.skew import attach
+from matchlake.llm.word_baseline import frequent_word_reader, score_words, word_counts
+from matchlake.llm.words import read_words
 from matchlake.scratch import materialize, new_location
 
 TOKENIZER = "byte_bpe_50k"
@@ -58,14 +57,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def attention_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of each document under the attention model and under word counts."""
-    ranks, identity = read_ranks(tokenizer_file(f"{TOKENIZER}.tiktoken")), ["doc_id", "text_hash"]
-    marks = named(text_hash=TEXT_HASH, held_out=recipe.held_out(SCORING_FOLDS))
-    docs = Corpus(spark, folder).documents.select("doc_id", "text", *marks)
-    baseline = score_words(docs, word_counts(docs.where("NOT held_out")))
-    encoded = materialize(with_subwords(docs, ranks).drop("text"))
+    ranks = read_ranks(tokenizer_file(f"{TOKENIZER}.tiktoken"))
+    held_out = named(held_out=recipe.held_out(SCORING_FOLDS))
+    docs = Corpus(spark, folder).documents.select("doc_id", "text", *held_out)
+    counts = word_counts(docs.where("NOT held_out"))
+    read = read_words(docs, subwords=subword_reader(ranks), found=frequent_word_reader(counts))
+    encoded = materialize(read.drop("text"))
     scored = score_texts(encoded, train_network(encoded.where("NOT held_out"), ranks))
-    scores = scored.groupBy(*identity).agg(*named(score="max(score)", n_subwords="max(n_subwords)"))
-    return attach(baseline, scores, identity).drop("text_hash")
+    figures = "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"
+    return score_words(scored.drop("subwords"), counts).select("doc_id", "held_out", *figures)
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

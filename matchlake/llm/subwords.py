@@ -1,17 +1,16 @@
 """Texts as packed subword ids, from the ranks of a published byte-pair vocabulary."""
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from matchlake.llm.batches import WordBlock, row_blocks
+from matchlake.llm.words import WordBlock, WordReader
 
 ID_TYPE = np.dtype("<u2")
 ID_COUNT = 1 << 16
@@ -20,7 +19,6 @@ BOUNDARY, PADDING = ID_COUNT - 2, ID_COUNT - 1
 
 # A word is encoded with the space before it. A very long one is encoded in parts, in linear time.
 _WORD = " ?[^ ]{1,48}"
-_BLOCK_BYTES = 1 << 24
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -32,19 +30,16 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return ranks
 
 
-def subword_ids(text: Column, ranks: dict[bytes, int]) -> Column:
-    """The ids of the words of a non-null text, with A to Z in lower case, packed as BINARY."""
+def subword_reader(ranks: dict[bytes, int]) -> WordReader:
+    """Reads the ids of a text's words, with A to Z in lower case, packed as BINARY."""
 
-    @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def start() -> Callable[[WordBlock], pa.Array]:
         encoder = tiktoken.Encoding("bpe", pat_str=_WORD, mergeable_ranks=ranks, special_tokens={})
         starts_word = np.zeros(ID_COUNT, bool)
         starts_word[[rank for subword, rank in ranks.items() if subword.startswith(b" ")]] = True
-        for texts in batches:
-            blocks = (WordBlock.of(texts[rows]) for rows in row_blocks(texts, _BLOCK_BYTES))
-            yield pa.concat_arrays([_encoded(block, encoder, starts_word) for block in blocks])
+        return partial(_encoded, encoder=encoder, starts_word=starts_word)
 
-    return encode(text)
+    return WordReader("BINARY", start)
 
 
 def _encoded(block: WordBlock, encoder: tiktoken.Encoding, starts_word: np.ndarray) -> pa.Array:

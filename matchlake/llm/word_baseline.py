@@ -6,21 +6,22 @@ inside the tasks. Only the others are joined, so the shuffle is small and has no
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import named
-from matchlake.llm.batches import WordBlock, row_blocks, run_sums
+from matchlake.llm.batches import run_sums
 from matchlake.llm.rows import RAW_TEXT, packed, put_away, unpacked
+from matchlake.llm.words import WordBlock, WordReader, word_blocks
 from matchlake.scratch import materialize
 
 # The token that ends each text. No word is empty.
 _END = ""
-_BLOCK_BYTES = 1 << 24
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -29,16 +30,24 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"word": [_END], "n": [len(batch)]})
-            for rows in row_blocks(batch[0], _BLOCK_BYTES):
-                block = WordBlock.of(batch[0][rows])
+            for block in word_blocks(batch[0]):
                 yield pa.record_batch({"word": block.distinct, "n": np.bincount(block.codes)})
 
     partial = docs.selectExpr(f"{RAW_TEXT} AS text").mapInArrow(count, "word STRING, n BIGINT")
     return materialize(partial.groupBy("word").agg(*named(n="sum(n)")))
 
 
-def score_words(docs: DataFrame, counts: DataFrame, frequent_words: int = 500_000) -> DataFrame:
-    """The rows of ``docs`` with the figures of their words and end in place of their ``text``.
+def frequent_word_reader(counts: DataFrame, limit: int = 500_000) -> WordReader:
+    """Reads a text's ``words``, how many are frequent, the sum of their logs and the ``others``."""
+    frequent = _most_frequent(counts, limit)
+    logs = np.log10(np.append(frequent["n"].to_numpy(), 0) + 1)
+    look_up = partial(_look_up, frequent=frequent["word"], logs=logs)
+    kind = "STRUCT<words: BIGINT, known: BIGINT, logs: DOUBLE, others: ARRAY<STRING>>"
+    return WordReader(kind, lambda: look_up)
+
+
+def score_words(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Turn the column ``found`` of :func:`frequent_word_reader` into figures of words and end.
 
     Those are ``n_tokens``, ``n_known`` (the tokens in ``counts``), ``train_tokens`` (N, the sum of
     ``counts``) and ``base_score``, the sum of log10((n + 1) / (N + V + 1)) for V distinct tokens.
@@ -46,11 +55,10 @@ def score_words(docs: DataFrame, counts: DataFrame, frequent_words: int = 500_00
     """
     totals = "coalesce(sum(n), 0)", "count(*)", f"coalesce(max(if(word = '{_END}', n, 0)), 0)"
     total, distinct, ends = counts.selectExpr(*totals).first()
-    looked_up = _look_up(F.expr(RAW_TEXT), _most_frequent(counts, frequent_words))
     rows = materialize(
-        packed(docs, found=looked_up)
+        packed(docs, found="found")
         .select("*", "found.*", F.monotonically_increasing_id().alias("serial"))
-        .drop("found", put_away("text"))
+        .drop("found", put_away("found"))
     )
     rare = (
         rows.select("serial", F.explode("others").alias("word"))
@@ -77,26 +85,15 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     return counts.where(f"n > {too_many.max(initial=0)}").toArrow()
 
 
-def _look_up(text: Column, frequent: pa.Table) -> Column:
-    """A text's ``words``, how many are frequent and the sum of their logs, and the ``others``."""
-
-    def in_block(block: WordBlock, logs: np.ndarray) -> pa.Array:
-        places = pc.index_in(block.distinct, frequent["word"]).fill_null(len(frequent)).to_numpy()
-        word_logs = logs[places][block.codes]
-        unknown = np.flatnonzero(word_logs == 0)
-        words, before = np.diff(block.offsets), np.searchsorted(unknown, block.offsets)
-        columns = {
-            "words": words,
-            "known": words - np.diff(before),
-            "logs": run_sums(word_logs, block.offsets),
-            "others": pa.ListArray.from_arrays(before, block.distinct.take(block.codes[unknown])),
-        }
-        return pa.record_batch(columns).to_struct_array()
-
-    @F.arrow_udf("words BIGINT, known BIGINT, logs DOUBLE, others ARRAY<STRING>")
-    def look_up(texts: pa.Array) -> pa.Array:
-        logs = np.log10(np.append(frequent["n"].to_numpy(), 0) + 1)
-        blocks = (WordBlock.of(texts[rows]) for rows in row_blocks(texts, _BLOCK_BYTES))
-        return pa.concat_arrays([in_block(block, logs) for block in blocks])
-
-    return look_up(text)
+def _look_up(block: WordBlock, frequent: pa.ChunkedArray, logs: np.ndarray) -> pa.Array:
+    places = pc.index_in(block.distinct, frequent).fill_null(len(frequent)).to_numpy()
+    word_logs = logs[places].take(block.codes)
+    unknown = np.flatnonzero(word_logs == 0)
+    words, before = np.diff(block.offsets), np.searchsorted(unknown, block.offsets)
+    columns = {
+        "words": words,
+        "known": words - np.diff(before),
+        "logs": run_sums(word_logs, block.offsets),
+        "others": pa.ListArray.from_arrays(before, block.distinct.take(block.codes[unknown])),
+    }
+    return pa.record_batch(columns).to_struct_array()

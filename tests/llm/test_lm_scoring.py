@@ -12,7 +12,8 @@ from matchlake.llm.lm_scoring import Schedule, score_texts, train_network, with_
 from matchlake.llm.queries import attention_scores
 from matchlake.llm.subwords import BOUNDARY, ID_COUNT, ID_TYPE, PADDING, read_ranks
 from matchlake.llm.tokens import tokenizer_file
-from matchlake.llm.word_baseline import score_words, word_counts
+from matchlake.llm.word_baseline import frequent_word_reader, score_words, word_counts
+from matchlake.llm.words import read_words
 from matchlake.scratch import materialize
 from tests.builders import read_records, rows
 from tests.llm.texts import ascii_words, awkward_records, documents, in_order, prose
@@ -124,6 +125,10 @@ def plain_baseline(training, text):
     return len(counts), sum(map(bool, counts)), total, pytest.approx(logs)
 
 
+def baseline(docs, counts, limit=100):
+    return score_words(read_words(docs, found=frequent_word_reader(counts, limit)), counts)
+
+
 def count_tokens(texts):
     return Counter(token for text in texts for token in [*ascii_words(text), None])
 
@@ -133,8 +138,8 @@ def test_the_baseline_is_exact_however_many_words_are_joined(awkward_docs, frequ
     records = in_order(awkward_records())
     training = count_tokens(text for _, text, _, source in records if source == "a")
     counts = word_counts(awkward_docs.where("source = 'a'"))
-    scored = score_words(awkward_docs.selectExpr("*", "text AS copy"), counts, frequent_words)
-    assert rows(scored, "doc_id", "copy", "n_tokens", "n_known", "train_tokens", "base_score") == [
+    scored = baseline(awkward_docs, counts, frequent_words)
+    assert rows(scored, "doc_id", "text", "n_tokens", "n_known", "train_tokens", "base_score") == [
         (doc_id, text, *plain_baseline(training, text)) for doc_id, text, *_ in records
     ]
 
@@ -142,8 +147,8 @@ def test_the_baseline_is_exact_however_many_words_are_joined(awkward_docs, frequ
 def test_empty_tables(spark, no_docs, ranks):
     nothing, docs = with_subwords(no_docs, ranks), documents(spark, ["a b"])
     network, counts = train_network(nothing, ranks), word_counts(no_docs)
-    assert rows(score_texts(nothing, network)) == rows(score_words(no_docs, counts)) == []
-    assert rows(score_words(docs, counts)) == [(0, None, None, 3, 0, 0, 0)]
+    assert rows(score_texts(nothing, network)) == rows(baseline(no_docs, counts)) == []
+    assert rows(baseline(docs, counts)) == [(0, "a b", None, None, 3, 0, 0, 0)]
     uniform = pytest.approx(-3 * math.log10(len(ranks) + 1))
     assert rows(score_texts(with_subwords(docs, ranks), network), "score") == [(uniform,)]
 
