@@ -1,6 +1,6 @@
 """The models, learned and tested on the stored matches of an extract.
 
-Each publishes how well it did as a small table, which SQL reads as ``<its name>_report``.
+Each learned model publishes how well it did as a small table, read in SQL as ``<its name>_report``.
 """
 
 from datetime import datetime
@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.models import evaluation, forecasts, profiles
+from matchlake.models.finish_odds import finish_odds
 from matchlake.models.goal_rates import fit_goal_rates
 from matchlake.models.reports import publish_report, report_location
 from matchlake.scratch import materialize
@@ -53,6 +54,11 @@ def season_points_forecast(
     return forecast.drop("actual_points")
 
 
+def season_finish_odds(spark: SparkSession, source: Source) -> DataFrame:
+    """Each team's chances of ending a season first, in the top four and in the bottom three."""
+    return finish_odds(Extract(spark, source).matches)
+
+
 def team_profile_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Every team in one of five profiles, by how much it scores, concedes and draws."""
     clustered = profiles.profile_clusters(Extract(spark, source).matches)
