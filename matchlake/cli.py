@@ -18,6 +18,7 @@ from matchlake.plans.dashboard import export_matches
 from matchlake.plans.details import backfill_details
 from matchlake.plans.live import LiveTables, MissingSourceError
 from matchlake.plans.raw import load_raw
+from matchlake.plans.run_log import Run
 from matchlake.plans.silver import load_silver
 from matchlake.plans.snapshots import LOADED
 from matchlake.quality.integrity import audit_warehouse
@@ -58,6 +59,7 @@ _OPTIONS = {
     "--archive": {"help": "archive of snapshots"},
     "--responses": {"required": True, "help": "Parquet table of calls to the source"},
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC time for audit columns (now)"},
+    "--run-id": {"help": "name of the run in the run log; keep it on a retry (time and job)"},
     "--competition": {
         "type": _competition,
         "default": TRACKED,
@@ -90,7 +92,7 @@ _LOAD = ("--warehouse", "--lake", "--prefix")
 _BATCH_LOAD = ("--warehouse", ("--lake", "--snapshots", "--archive"), "--prefix")
 # A question mark makes an option that is usually required optional.
 _FEED = ("--lake?", "--prefix", "--responses?")
-_RULES = ("--competition", "--idle-points")
+_GOLD_RUN = ("--competition", "--idle-points", "--run-id")
 
 _COMMANDS: dict[str, tuple[Handler, Sequence[Option]]] = {}
 
@@ -124,12 +126,13 @@ def _silver(spark: SparkSession, args: Arguments) -> None:
     _show_left_out(load_silver(warehouse, snapshots, _run_time(args), args.competition))
 
 
-@_command("gold", "--warehouse", *_RULES, "--run-time")
+@_command("gold", "--warehouse", *_GOLD_RUN, "--run-time")
 def _gold(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the team statistics and the league table."""
     warehouse, label = _existing(spark, args), (args.competition or TRACKED).id
-    published = gold.refresh_gold(warehouse, _run_time(args), label, args.idle_points)
-    _show_counts(gold.refresh_report(warehouse, published))
+    run_time = _run_time(args)
+    run = Run.of("gold", run_time, args.run_id)
+    _show_counts(run.counts(gold.refresh_gold(warehouse, run_time, label, args.idle_points, run)))
 
 
 @_command("raw", *_BATCH_LOAD, "--run-time")
@@ -139,33 +142,30 @@ def _raw(spark: SparkSession, args: Arguments) -> None:
     _show_left_out(load_raw(warehouse, snapshots, _run_time(args)))
 
 
-@_command("replay", *_BATCH_LOAD, *_RULES, "--run-time")
+@_command("replay", *_BATCH_LOAD, *_GOLD_RUN, "--run-time")
 def _replay(spark: SparkSession, args: Arguments) -> None:
     """Load silver, then rebuild gold."""
     warehouse, snapshots = Warehouse(spark, args.warehouse), _snapshots(spark, args)
-    run = daily.replay(warehouse, snapshots, _run_time(args), args.competition, args.idle_points)
-    _show_run(run)
+    _show_run(daily.replay(warehouse, snapshots, _run_time(args), **_run_options(args)))
 
 
-@_command("daily", *_LOAD, "--responses", *_RULES, "--run-time")
+@_command("daily", *_LOAD, "--responses", *_GOLD_RUN, "--run-time")
 def _daily(spark: SparkSession, args: Arguments) -> None:
     """Land responses, load silver, then rebuild gold."""
     warehouse, bronze = Warehouse(spark, args.warehouse), _bronze(spark, args)
     responses, run_time = _responses(spark, args), _run_time(args)
-    run = daily.run_daily(
-        warehouse, bronze, responses, run_time, args.competition, args.idle_points
-    )
+    run = daily.run_daily(warehouse, bronze, responses, run_time, **_run_options(args))
     _show(run.failed_responses)
     _show_run(run)
 
 
-@_command("stream", *_LOAD, *_RULES, "--checkpoint", "--interval")
+@_command("stream", *_LOAD, *_GOLD_RUN, "--checkpoint", "--interval")
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Bring silver and gold up to date from the snapshots not seen before."""
     warehouse, snapshots = Warehouse(spark, args.warehouse), _bronze(spark, args).read_stream()
     schedule = Schedule(args.checkpoint, args.interval)
     start_silver_gold(
-        warehouse, snapshots, schedule, args.competition, args.idle_points, after_batch=_show_run
+        warehouse, snapshots, schedule, after_batch=_show_run, **_run_options(args)
     ).awaitTermination()
 
 
@@ -262,6 +262,10 @@ def _run_time(args: Arguments) -> datetime:
     return args.run_time or utc_now()
 
 
+def _run_options(args: Arguments) -> dict:
+    return {"competition": args.competition, "idle_points": args.idle_points, "run_id": args.run_id}
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(truncate=60)
 
@@ -271,7 +275,7 @@ def _show_left_out(report: DataFrame) -> None:
 
 
 def _show_counts(counts: DataFrame) -> None:
-    for metric, competition, n in counts.toLocalIterator():
+    for metric, competition, n in counts.orderBy("metric", "competition_id").toLocalIterator():
         print(f"{metric:24}{'' if competition is None else competition:>20}{n:>16}")
 
 

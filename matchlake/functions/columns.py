@@ -42,15 +42,16 @@ def text_literal(text: str) -> str:
 
 def clock_literal(moment: datetime) -> str:
     """The UTC clock time of ``moment``. A moment without a zone is taken to be in UTC."""
-    return f"TIMESTAMP_NTZ '{_utc_text(moment)}'"
+    return f"TIMESTAMP_NTZ '{utc_text(moment)}'"
 
 
 def instant_literal(moment: datetime) -> str:
     """``moment`` as an instant. A moment without a zone is taken to be in UTC."""
-    return f"TIMESTAMP_LTZ '{_utc_text(moment)}Z'"
+    return f"TIMESTAMP_LTZ '{utc_text(moment)}Z'"
 
 
-def _utc_text(moment: datetime) -> str:
+def utc_text(moment: datetime) -> str:
+    """The UTC date and time of ``moment``, as a text that sorts by time."""
     if moment.tzinfo is not None:
         moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
     return moment.isoformat(sep=" ")

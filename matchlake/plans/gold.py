@@ -22,6 +22,7 @@ from matchlake.operators.ordered import Groups, numbered
 from matchlake.operators.skew import attach
 from matchlake.plans.documents import latest_versions
 from matchlake.plans.results import appearances
+from matchlake.plans.run_log import Run
 from matchlake.scratch import materialize
 from matchlake.session import concurrently
 from matchlake.sources.layer import Draft, Version
@@ -154,11 +155,13 @@ def refresh_gold(
     run_time: datetime,
     competition_id: int = TRACKED.id,
     idle_points: int = IDLE_POINTS,
+    run: Run | None = None,
 ) -> Version:
     """Rebuild both gold tables together, or neither, and return the published pair.
 
     The matches are read once: the league table is ranked from the statistics just written. It
-    covers all stored matches and is merely labelled with ``competition_id``.
+    covers all stored matches and is merely labelled with ``competition_id``. The counts of a
+    ``run`` go into the run log in the same release.
     """
 
     def rebuild(draft: Draft) -> None:
@@ -170,6 +173,8 @@ def refresh_gold(
         _write(draft, GOLD_STANDINGS, table, run_time, competition_id)
         draft.adopt(GOLD_TALLIES)
         draft.facts |= {_SHOWN: silver.number, _TALLIED: 0}
+        if run:
+            run.record(draft, refresh_report(warehouse, draft), run_time)
 
     return warehouse.gold.update(rebuild)
 
@@ -179,6 +184,7 @@ def advance_gold(
     run_time: datetime,
     competition_id: int = TRACKED.id,
     idle_points: int = IDLE_POINTS,
+    run: Run | None = None,
 ) -> Version:
     """Publish the same tables as :func:`refresh_gold`, reading only the rewritten matches.
 
@@ -203,6 +209,8 @@ def advance_gold(
             lambda: write(GOLD_STANDINGS, standings(stats, idle_points=idle_points)),
         )
         draft.facts |= {_SHOWN: silver.number, _TALLIED: silver.number}
+        if run:
+            run.record(draft, refresh_report(warehouse, draft), run_time)
 
     return warehouse.gold.update(advance)
 

@@ -3,7 +3,7 @@
 A job that writes gets a scratch warehouse or lake of its own and returns what it reads back.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +16,8 @@ from matchlake.plans.dashboard import export_matches
 from matchlake.plans.details import DETAIL_COLUMNS, backfill_details
 from matchlake.plans.raw import RAW_RULES, load_raw
 from matchlake.quality.integrity import audit_warehouse, describe_tables
-from matchlake.scratch import new_location
-from matchlake.session import concurrently
+from matchlake.scratch import materialize, new_location
+from matchlake.session import concurrently, copy_session
 from matchlake.sources.csv_export import CsvExport
 from matchlake.sources.extract import Extract, Source
 from matchlake.sources.objects import BronzeFolder
@@ -35,6 +35,11 @@ from matchlake.sources.warehouse import (
 # Runs on an extract use a fixed run time, so that their results can be compared.
 RUN_TIME = datetime(2026, 6, 1, 2, 0)
 
+_DASHBOARD_SQL = f"""
+    SELECT team_id, stats.team_name, stats.matches_played, standings.points,
+           stats.last_updated AS stats_updated, standings.last_updated AS standings_updated
+    FROM {GOLD_STATS} stats FULL JOIN {GOLD_STANDINGS} standings USING (team_id)"""
+
 
 def table_init(spark: SparkSession, source: Source, namespace: str = "extract_copy") -> DataFrame:
     """Complete a warehouse that has only its silver tables, and describe it through SQL."""
@@ -162,6 +167,24 @@ def gold_refresh(spark: SparkSession, source: Source) -> DataFrame:
     return gold.refresh_report(warehouse, gold.refresh_gold(warehouse, RUN_TIME))
 
 
+def gold_serving(spark: SparkSession, source: Source, namespace: str = "extract_gold") -> DataFrame:
+    """What a dashboard that connected once reads by name, before and after a load."""
+    warehouse = _stored_silver(spark, source)
+    warehouse.initialize()
+    warehouse.register(namespace)
+    dashboard = copy_session(spark)
+    dashboard.catalog.setCurrentDatabase(namespace)
+
+    def look(phase: str) -> DataFrame:
+        seen = materialize(dashboard.sql(_DASHBOARD_SQL), reader=spark)
+        return seen.selectExpr(f"'{phase}' AS phase", "*")
+
+    gold.refresh_gold(warehouse, RUN_TIME - timedelta(days=1))
+    before = look("BEFORE_LOAD")
+    daily.replay(warehouse, Extract(spark, source).snapshots, RUN_TIME)
+    return before.union(look("AFTER_LOAD"))
+
+
 def gold_delta_update(spark: SparkSession, source: Source) -> DataFrame:
     """The team totals that the typed documents would change, and by how much."""
     extract = Extract(spark, source)

@@ -155,6 +155,10 @@ TALLIES = record(
     total_goals_conceded=BIGINT,
 )
 
+RUN_LOG = record(
+    run_id=STRING, job=STRING, run_time=CLOCK, metric=STRING, competition_id=BIGINT, n=BIGINT
+)
+
 LOAD_REPORT = record(
     object_name=STRING, outcome=STRING, elements=INT, kept=INT, violations=INT, reason=STRING
 )

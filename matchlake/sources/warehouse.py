@@ -21,6 +21,7 @@ SILVER_REPORT = "silver_load_report"
 SILVER_QUARANTINE = "silver_quarantine"
 RAW_REPORT = "raw_load_report"
 GOLD_TALLIES = "gold_tallies"
+GOLD_RUN_LOG = "gold_run_log"
 
 KEYS = {
     SILVER_TEAMS: ("team_id",),
@@ -49,6 +50,7 @@ _GOLD = {
     GOLD_STATS: schemas.TEAM_STATS,
     GOLD_STANDINGS: schemas.STANDINGS,
     GOLD_TALLIES: schemas.TALLIES,
+    GOLD_RUN_LOG: schemas.RUN_LOG,
 }
 _RAW = {RAW_MATCHES: schemas.RAW_MATCHES, RAW_REPORT: _REPORT}
 

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.functions.documents import TRACKED, Competition
 from matchlake.plans.daily import RunResult
-from matchlake.plans.gold import IDLE_POINTS, advance_gold, refresh_report
+from matchlake.plans.gold import IDLE_POINTS, advance_gold
 from matchlake.plans.raw import load_raw
+from matchlake.plans.run_log import Run
 from matchlake.plans.silver import load_silver, load_teams
 from matchlake.sources.objects import ObjectStream
 from matchlake.sources.warehouse import Warehouse
@@ -29,20 +30,23 @@ def start_silver_gold(
     idle_points: int = IDLE_POINTS,
     clock: Callable[[], datetime] = utc_now,
     after_batch: Callable[[RunResult], object] | None = None,
+    run_id: str | None = None,
 ) -> StreamingQuery:
     """Merge each batch of snapshots into silver and replace both gold tables after it.
 
     Only new snapshots are parsed, and gold takes only the differences that they make. One that
     comes late cannot overwrite what a newer one brought. ``after_batch`` gets each batch's counts
-    and load report.
+    and load report. The run log keeps the counts of the last batch under ``run_id``; without one,
+    each start is a run of its own.
     """
+    run = Run.of("stream", clock(), run_id)
 
     def load(batch: DataFrame) -> None:
         run_time = clock()
         report = load_silver(warehouse, batch, run_time, competition)
-        gold = advance_gold(warehouse, run_time, (competition or TRACKED).id, idle_points)
+        gold = advance_gold(warehouse, run_time, (competition or TRACKED).id, idle_points, run)
         if after_batch:
-            after_batch(RunResult(gold, refresh_report(warehouse, gold), report))
+            after_batch(RunResult(gold, run.counts(gold), report))
 
     warehouse.initialize()
     return _follow(snapshots, schedule, load)

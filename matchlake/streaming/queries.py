@@ -1,18 +1,24 @@
 """The streaming jobs, fed with the history in an extract. Each returns its final table."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.functions.columns import instant_literal
+from matchlake.plans import daily
 from matchlake.plans.gold import full_table
+from matchlake.plans.queries import RUN_TIME
 from matchlake.plans.silver import teams_last_seen
 from matchlake.scratch import new_location
 from matchlake.sources.extract import Extract, Source
-from matchlake.sources.warehouse import RAW_MATCHES, SILVER_TEAMS
+from matchlake.sources.warehouse import GOLD_RUN_LOG, RAW_MATCHES, SILVER_MATCHES, SILVER_TEAMS
 from matchlake.streaming import loads, monitors
 from matchlake.streaming.runner import play_back
 from matchlake.streaming.season_tables import SeasonTables
 
+FIRST_RUN = datetime(2026, 2, 20, 2, 0)
+
 # Rows are delivered as they became visible, so some old snapshots come after newer ones.
 _AS_LANDED = "unix_micros(landed_at)"
 _AS_FETCHED = "unix_micros(fetched_at)"
@@ -27,6 +33,21 @@ def stream_silver_gold(spark: SparkSession, source: Source) -> DataFrame:
     return full_table(warehouse.gold.current())
 
 
+def scheduled_run_log(
+    spark: SparkSession, source: Source, first_run: datetime = FIRST_RUN
+) -> DataFrame:
+    """Run a replay, a stream and the daily job on one warehouse; the counts that each logged."""
+    extract = Extract(spark, source)
+    warehouse = extract.warehouse(SILVER_TEAMS, SILVER_MATCHES)
+    landed_by_then = extract.snapshots.where(f"landed_at < {instant_literal(first_run)}")
+    daily.replay(warehouse, landed_by_then, first_run, run_id="1")
+    start = partial(loads.start_silver_gold, warehouse, clock=lambda: RUN_TIME, run_id="2")
+    play_back(extract.snapshots, _AS_LANDED, start)
+    daily.run_daily(warehouse, extract.restore_bronze(), extract.responses, RUN_TIME, run_id="3")
+    log = warehouse.table(GOLD_RUN_LOG)
+    return log.selectExpr("int(run_id) AS run", "metric", "competition_id", "n")
+
+
 def stream_raw_load(spark: SparkSession, source: Source) -> DataFrame:
     """Extend the raw table from a stream of snapshots in name order; the appended rows."""
     extract = Extract(spark, source)

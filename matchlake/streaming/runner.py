@@ -64,6 +64,9 @@ def play_back(
     delivery = " + ".join(f"if({order} > {cut}L, 1, 0)" for cut in cuts[:-1]) or "0"
     staged = history.selectExpr("*", f"{delivery} AS delivery")
     staged.write.partitionBy("delivery").parquet(folder.locate("waiting"))
+    if not folder.exists("waiting/delivery=0"):
+        # Without any history the job still runs once, on a batch without rows.
+        history.limit(0).write.parquet(folder.locate("waiting/delivery=0"))
 
     folder.create("arrived")
     reader = spark.readStream.schema(history.schema).option("recursiveFileLookup", True)
