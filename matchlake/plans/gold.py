@@ -159,7 +159,7 @@ def refresh_gold(
 ) -> Version:
     """Rebuild both gold tables together, or neither, and return the published pair.
 
-    The matches are read once: the league table is ranked from the statistics just written. It
+    The matches are totalled once: the league table is ranked from the statistics just written. It
     covers all stored matches and is merely labelled with ``competition_id``. The counts of a
     ``run`` go into the run log in the same release.
     """
@@ -250,25 +250,30 @@ def competition_counts(matches: DataFrame) -> DataFrame:
 def refresh_report(warehouse: Warehouse, gold: Version) -> DataFrame:
     """What a version of gold was made from and holds, as ``metric``, ``competition_id`` and ``n``.
 
-    The matches are counted from the running tallies, if it has any.
+    The matches are counted from the running tallies if it has any, and else in one pass.
     """
     silver = warehouse.silver.version(gold.facts[_SHOWN])
     if gold.facts[_TALLIED]:
         competitions = gold.read(GOLD_TALLIES).where("team_id IS NULL")
     else:
         competitions = _competition_tallies(silver.read(SILVER_MATCHES))
-    totals = {
-        "silver_teams": (silver.read(SILVER_TEAMS), "count(*)"),
-        "finished_matches": (competitions, "coalesce(sum(matches_played), 0)"),
-        GOLD_STATS: (gold.read(GOLD_STATS), "count(*)"),
-        GOLD_STANDINGS: (gold.read(GOLD_STANDINGS), "count(*)"),
+    tables = {
+        "silver_teams": silver.read(SILVER_TEAMS),
+        GOLD_STATS: gold.read(GOLD_STATS),
+        GOLD_STANDINGS: gold.read(GOLD_STANDINGS),
     }
-    counts = [
-        rows.select(*named(metric=f"'{name}'", competition_id="bigint(NULL)", n=count))
-        for name, (rows, count) in totals.items()
+    # A term of 0 keeps the total of an empty table in the report.
+    totals = ", ".join(map(repr, [*tables, "finished_matches"]))
+    overall = "bigint(NULL) AS competition_id"
+    terms = [
+        warehouse.spark.sql(f"SELECT explode(array({totals})) AS metric, {overall}, 0L AS n"),
+        competitions.selectExpr(
+            """stack(2, 'competition_matches', competition_id, matches,
+                        'finished_matches', NULL, matches_played) AS (metric, competition_id, n)"""
+        ),
+        *(tables[name].selectExpr(f"'{name}' AS metric", overall, "1L AS n") for name in tables),
     ]
-    each = named(metric="'competition_matches'", competition_id="competition_id", n="matches")
-    return union_all([*counts, competitions.select(*each)])
+    return union_all(terms).groupBy("metric", "competition_id").agg(*named(n="sum(n)"))
 
 
 def _competition_tallies(matches: DataFrame, *keys: str) -> DataFrame:
