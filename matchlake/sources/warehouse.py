@@ -54,6 +54,10 @@ _GOLD = {
 }
 _RAW = {RAW_MATCHES: schemas.RAW_MATCHES, RAW_REPORT: _REPORT}
 
+# In SQL, both gold tables are read through one view, so that a single statement moves them on.
+_PAIR_VIEW = "gold_pair"
+_PAIR = (GOLD_STATS, GOLD_STANDINGS)
+
 
 class Warehouse:
     """The silver, gold and raw layers under one location. Each layer is published as a unit."""
@@ -97,7 +101,8 @@ class Warehouse:
         """Make every table readable in SQL as ``namespace.table``, creating the namespace.
 
         The warehouse remembers this. Every later job that shares the catalog moves the views on
-        to what it publishes, until the namespace is registered for another warehouse.
+        to what it publishes, until the namespace is registered for another warehouse. The two gold
+        tables change at the same instant.
         """
         name, location = quoted(namespace), text_literal(self._catalog.uri)
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {location}")
@@ -106,6 +111,9 @@ class Warehouse:
             try_release(self._catalog, registered[0] + 1, registered[1] | {namespace: True})
         for layer in self.layers:
             self._renew_views(layer)
+        for table in _PAIR:
+            half = f"SELECT {table}.* FROM {name}.{_PAIR_VIEW} WHERE table_name = '{table}'"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name}.{table} AS {half}")
 
     def _renew_views(self, layer: Layer) -> None:
         catalog, registered = self.spark.catalog, latest_release(self._catalog)[1]
@@ -115,9 +123,8 @@ class Warehouse:
             shown = None
             # Looking again keeps the slower of two jobs from leaving the views behind.
             while (version := layer.current()).number != shown:
-                for table in layer.schemas:
-                    text = _view_text(layer, version, table)
-                    self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{table} AS {text}")
+                for view, text in _views(layer, version).items():
+                    self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS {text}")
                 shown = version.number
 
     def _layer_of(self, table: str) -> Layer:
@@ -127,6 +134,18 @@ class Warehouse:
         raise KeyError(f"The warehouse has no table named {table}")
 
 
+def _views(layer: Layer, version: Version) -> dict[str, str]:
+    """The text of each view that names a version's folders."""
+    views = {table: _view_text(layer, version, table) for table in layer.schemas}
+    if not views.keys() >= set(_PAIR):
+        return views
+    halves = []
+    for table in _PAIR:
+        rows = ", ".join(f"{'struct(*)' if name == table else 'NULL'} AS {name}" for name in _PAIR)
+        halves.append(f"SELECT '{table}' AS table_name, {rows} FROM ({views.pop(table)})")
+    return {_PAIR_VIEW: " UNION ALL ".join(halves)} | views
+
+
 def _view_text(layer: Layer, version: Version, table: str) -> str:
     """One scan of the table's own folders, named by a pattern, and one of each adopted folder."""
     schema = StructType([f for f in version.schema(table) if not f.name.startswith("_")])

@@ -1,9 +1,10 @@
-"""Every scheduled run leaves exactly one entry in the log, in step with gold."""
+"""Every scheduled run leaves exactly one entry in the log, and readers see gold in step."""
 
 import pytest
 
 from matchlake.plans import run_log
 from matchlake.plans.daily import replay
+from matchlake.plans.gold import refresh_gold
 from matchlake.plans.run_log import Run
 from matchlake.session import copy_session
 from matchlake.sources.objects import BronzeFolder
@@ -54,6 +55,30 @@ def test_a_connected_reader_sees_the_last_batch_of_a_stream(spark, warehouse, tm
     ]
 
 
+def test_a_reader_never_sees_one_gold_table_ahead(spark, warehouse, monkeypatch, capsys):
+    replay(warehouse, snapshots(spark, {1: [match(7)]}), MONDAY)
+    warehouse.register("paired")
+    reader, execute, seen = copy_session(spark), spark.sql, set()
+    both = """SELECT stats.last_updated AS stats, places.last_updated AS places
+              FROM paired.gold_team_stats stats
+              JOIN paired.gold_league_standings places USING (team_id)"""
+
+    def execute_and_look(statement):
+        result = execute(statement)
+        if statement.startswith("CREATE"):
+            seen.update(rows(reader.sql(both)))
+        return result
+
+    monkeypatch.setattr(spark, "sql", execute_and_look)
+    refresh_gold(warehouse, TUESDAY)
+    assert seen == {(TUESDAY, TUESDAY)}
+
+    reader.sql("SELECT wins FROM paired.gold_team_stats WHERE team_id = 1").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1
+    assert "EqualTo(team_id,1)" in plan and "struct<team_id:bigint,wins:int>" in plan
+
+
 def test_recording_a_run_leaves_the_folders_of_older_ones(spark, warehouse, monkeypatch):
     monkeypatch.setattr(run_log, "_RUNS_PER_RANGE", 1)
 
