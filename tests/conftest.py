@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone far from UTC and with summer time shows any result that depends on it.
             "spark.sql.session.timeZone": "America/Los_Angeles",
