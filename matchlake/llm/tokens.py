@@ -20,9 +20,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from matchlake.llm.batches import row_blocks
 from matchlake.llm.rows import TEXT, with_fields
@@ -31,6 +32,8 @@ from matchlake.llm.rows import TEXT, with_fields
 _CONTRACTION = r"'s|'t|'re|'ve|'m|'ll|'d"
 _OTHER, _LETTER, _DIGIT, _SPACE = range(4)
 _RUNS = {_LETTER: r"\p{L}+", _DIGIT: r"\p{N}+", _SPACE: r"\s+"}
+# Unicode has letters, digits and white space only in its first four planes.
+_CLASSIFIED_POINTS = 4 << 16
 
 _BLOCK_BYTES = 1 << 24
 _REMEMBERED_PAIRS = 400_000
@@ -43,10 +46,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 @dataclass(frozen=True)
 class BytePairs:
-    """A tokenizer: the rank of each merge, and the strings that are always one token."""
+    """A tokenizer.
+
+    Attributes:
+        merges: The rank of each merge.
+        special: The strings that are always one token.
+        classes: The letters, digits and white space, as ``(first, end, kind)`` of code points.
+    """
 
     merges: dict[tuple[bytes, bytes], int]
     special: tuple[str, ...]
+    classes: tuple[tuple[int, int, int], ...]
 
     @classmethod
     def from_file(cls, path: str | Path) -> "BytePairs":
@@ -70,7 +80,15 @@ class BytePairs:
             tuple(part.translate(to_bytes).encode("latin-1") for part in pair): rank
             for rank, pair in enumerate(pairs)
         }
-        return cls(merges, tuple(token["content"] for token in added))
+        return cls(merges, tuple(token["content"] for token in added), tuple(_character_classes()))
+
+
+def _character_classes() -> Iterator[tuple[int, int, int]]:
+    """Ask the tokenizer's own library, since another version of Unicode has other letters."""
+    characters = np.arange(_CLASSIFIED_POINTS, dtype="<u4").tobytes().decode("utf-32-le", "replace")
+    for kind, pattern in _RUNS.items():
+        runs = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(characters)
+        yield from ((first, end, kind) for _, (first, end) in runs)
 
 
 def count_tokens(docs: DataFrame, tokenizer: BytePairs, limit: int) -> DataFrame:
@@ -129,12 +147,9 @@ class PrefixCounter:
         self._tokens = {*map(b"".join, tokenizer.merges), *(bytes([byte]) for byte in range(256))}
         longest_first = sorted(tokenizer.special, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        points = np.arange(sys.maxunicode + 1, dtype="<u4")
-        characters = points.tobytes().decode("utf-32-le", "surrogatepass")
-        self._kinds = np.full(len(points), _OTHER, np.uint8)
-        for kind, pattern in _RUNS.items():
-            for run in regex.finditer(pattern, characters):
-                self._kinds[run.start() : run.end()] = kind
+        self._kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+        for first, end, kind in tokenizer.classes:
+            self._kinds[first:end] = kind
 
     def tables(self, texts: pa.StringArray) -> Iterator[np.ndarray]:
         """For each text, the number of tokens of ``text[:n]`` for n from 0 to its length."""

@@ -50,6 +50,14 @@ def test_every_prefix_is_counted_exactly(counter, encoded_length, texts):
     ]
 
 
+def test_characters_of_every_plane_are_split_as_the_library_splits_them(counter, encoded_length):
+    # A contraction stays whole after a letter or digit, but loses its apostrophe to other signs.
+    points = [*range(0, 0xD800, 7), *range(0xE000, 0x40000, 7), *range(0x40000, 0x110000, 997)]
+    texts = [f"{chr(point)}'s" for point in points]
+    counts = [table[-1] for table in counter.tables(pa.array(texts))]
+    assert [text for text, count in zip(texts, counts) if count != encoded_length(text)] == []
+
+
 def test_a_longer_prefix_may_have_fewer_tokens(spark, tokenizer, encoded_length):
     assert encoded_length(" internationa") > encoded_length(" international") == 1
     docs = documents(spark, [" international trade", None, ""])
