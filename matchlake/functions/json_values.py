@@ -115,10 +115,10 @@ def _digits(text: str, kind: T.DataType) -> str:
     return rf"CASE WHEN {text} RLIKE r'\A-?\d+\z' THEN {cast} END"
 
 
-def to_source_json(schema: T.StructType, keys: Mapping[str, str]) -> str:
-    """The columns of ``schema`` as the text of one JSON object, under the source's keys."""
-    fields = f"cast(struct({', '.join(schema.names)}) AS {_respelt(schema, keys).simpleString()})"
-    return f"to_json({fields}, map('ignoreNullFields', 'false'))"
+def to_source_json(value: str, kind: T.DataType, keys: Mapping[str, str]) -> str:
+    """A struct or an array as JSON text, under the source's keys."""
+    respelt = f"cast({value} AS {_respelt(kind, keys).simpleString()})"
+    return f"to_json({respelt}, map('ignoreNullFields', 'false'))"
 
 
 def _respelt(

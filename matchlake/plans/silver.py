@@ -121,11 +121,13 @@ def merge_matches(draft: Draft, documents: DataFrame, run_time: datetime) -> Non
 
 def match_rows(documents: DataFrame) -> DataFrame:
     """Documents as rows of the match table. Those that came without JSON text get it rendered."""
-    if "raw_json" not in documents.columns:
-        rendered = to_source_json(schemas.MATCH_FIELDS, schemas.JSON_KEYS)
-        documents = documents.selectExpr("*", f"{rendered} AS raw_json")
+    referees, whole = REFEREES_JSON, "raw_json"
+    if whole not in documents.columns:
+        fields, render = schemas.MATCH_FIELDS, partial(to_source_json, keys=schemas.JSON_KEYS)
+        referees = f"coalesce({render('referees', fields['referees'].dataType)}, '[]')"
+        whole = render(f"struct({', '.join(fields.names)})", fields)
     return documents.selectExpr(
-        *flat(*FLAT_COLUMNS), f"{REFEREES_JSON} AS referees", "raw_json", ARRIVAL
+        *flat(*FLAT_COLUMNS), f"{referees} AS referees", f"{whole} AS raw_json", ARRIVAL
     )
 
 
