@@ -6,6 +6,9 @@ import uuid
 from py4j.java_gateway import get_java_class
 from pyspark.sql import DataFrame, SparkSession
 
+# A longer reply leaves the JVM in two packets, and the second waits some 40 ms for a delayed ACK.
+_BYTES_PER_CALL = 6000
+
 
 class Listing:
     """What Spark found for a scan of files. The names stay in the JVM, however many there are."""
@@ -65,7 +68,7 @@ class Folder:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return b"".join(iter(lambda: stream.readNBytes(_BYTES_PER_CALL), b"")).decode()
         finally:
             stream.close()
 

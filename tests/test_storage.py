@@ -289,3 +289,10 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("text", ["", "x" * 6000, "x" + "é漢" * 5000], ids=len)
+def test_a_note_reads_back_whole_whatever_its_length(spark, tmp_path, text):
+    folder = Folder(spark, str(tmp_path))
+    folder.write_text("note", text)
+    assert folder.read_text("note") == text
