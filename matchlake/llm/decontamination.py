@@ -1,34 +1,41 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
-The rare word n-grams of each item are its seeds. They are joined with the passages of the corpus
-that hold them, and each passage is aligned with its items by Smith-Waterman.
+The rare word pairs of each item are its seeds. A passage that holds enough of them is aligned with
+the item by Smith-Waterman.
 
-An n-gram is rare if it stands between few different neighbours in the corpus and in few items.
-Counting neighbours instead of occurrences keeps an item rare that has leaked a million times.
+The seeds lose no copy. From one common word to the next, an alignment gains only if the two are at
+most ``_SPREAD`` words apart in both texts, so the pairs that a passage shares with an item bound
+its score. The commonest pairs are no seeds, and every passage is credited with them instead. Rarity
+thus decides how much is aligned, never what is found, however often an item has leaked.
 
-The corpus is read twice, to count and to cut passages, and is never shuffled. Tasks see the
-benchmark only as a Bloom filter of bounded size; the join that follows is exact at any size.
+The benchmark is broadcast in parts of bounded size. The corpus is read once for each part, and
+only the copies found in it are shuffled.
 """
 
+import functools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchlake.functions.columns import named
-from matchlake.llm.alignment import GAP, MATCH, Words, combined, smith_waterman
-from matchlake.llm.batches import row_blocks
+from matchlake.llm.alignment import GAP, MATCH, MISMATCH, Words, combined, smith_waterman
+from matchlake.llm.batches import gathered, row_blocks
 from matchlake.llm.rows import TEXT, TEXT_HASH, packed, unpacked
 from matchlake.operators.skew import attach
 from matchlake.scratch import materialize
 
 _BLOCK_BYTES = 1 << 18
+_WORDS_AT_ONCE = 1 << 16
+_PART_CHARACTERS = 1 << 22
 # The Bloom filter has between 2**16 and 2**23 cells of 8 bytes.
 _FILTER_ADDRESS_BITS = 16, 23
+# The least that a word between two common ones costs.
+_SKIP = min(MISMATCH, GAP)
+_SPREAD = math.ceil(MATCH / _SKIP)
 
 
 @dataclass(frozen=True)
@@ -36,22 +43,26 @@ class LeakRules:
     """What counts as a copy of an item. Scores are given in words copied without a change.
 
     Attributes:
-        seed_words: The length of a seed. An item with fewer words is too short to be recognised.
-        rare_up_to: An n-gram with at most this many neighbourhoods and items is always a seed.
-            So is the rarer half of each item's n-grams, which finds every verbatim copy.
-        min_seeds: The seeds that a passage must share with an item that has as many.
+        min_item_words: An item with fewer words is too short to be recognised. At least 2.
         min_similarity: The share of an item's perfect score that makes a copy.
-        min_words: A lower score makes no copy, unless it is that of the whole item.
+        min_words: A lower score makes no copy, unless it is that of the whole item. At least 2.
         sure_words: This score makes a copy, however long the item is.
     """
 
-    seed_words: int = 3
-    rare_up_to: int = 16
-    min_seeds: int = 2
+    min_item_words: int = 3
     min_similarity: float = 0.5
     min_words: int = 8
     sure_words: int = 13
 
+    def __post_init__(self):
+        if min(self.min_item_words, self.min_words) < 2:
+            raise ValueError("A copy has at least two words")
+
+    def required(self, item_words: int) -> int:
+        """The lowest score of an alignment that makes a copy of an item of this length."""
+        share = min(self.min_similarity * item_words, self.sure_words)
+        return math.ceil(MATCH * min(item_words, max(share, self.min_words)))
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row for each document and each item of which it holds a copy, with the best such copy.
@@ -70,24 +81,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     """
     texts = docs.select("doc_id", *named(text_hash=TEXT_HASH, text=TEXT))
     listed = benchmark.select("item_id", *named(item=TEXT_HASH, item_text=TEXT))
-    items = materialize(_with_grams(listed.drop("item_id").distinct(), rules.seed_words))
-    seeds = materialize(_rare_seeds(items, texts, rules))
-    longest, fewest = seeds.agg(F.max("item_words"), F.min("needed")).first()
-    # An alignment that skips more words than this has spent all that its item can gain.
-    reach = (longest or 0) * (1 + MATCH // GAP)
-    wanted = _GramFilter(seeds)
-    passages = materialize(_passages(texts, wanted, rules.seed_words, reach, fewest or 1))
-
-    candidates = (
-        passages.select("passage", F.explode("grams").alias("gram"))
-        .join(seeds, "gram")
-        .groupBy("passage", "item", "needed")
-        .agg(*named(shared="count(*)"))
-        .where("shared >= needed")
-        .join(items.drop("grams"), "item")
-        .join(passages.drop("grams"), "passage")
-    )
-    copies = _aligned(candidates, rules).groupBy("doc_id", "text_hash", "item", "item_words")
+    items = listed.drop("item_id").toLocalIterator()
+    parts = gathered(items, _PART_CHARACTERS, size=lambda row: len(row.item_text) + 1)
+    found = [_copies(texts, _SeedIndex(dict(part), rules)) for part in parts]
+    found = found or [_copies(texts.limit(0), _SeedIndex({}, rules))]
+    pair = "doc_id", "text_hash", "item", "item_words"
+    copies = functools.reduce(DataFrame.union, found).groupBy(*pair)
     best = copies.agg(*named(best="min(struct(-score AS loss, span_start, span))"))
     return best.join(listed.select("item", "item_id").distinct(), "item").select(
         "doc_id",
@@ -113,18 +112,17 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 
 class _GramFilter:
-    """A Bloom filter of a table's ``gram`` column, in which a gram sets three bits of one cell."""
+    """A Bloom filter in which a gram sets three bits of one cell."""
 
-    def __init__(self, grams: DataFrame):
+    def __init__(self, grams: np.ndarray):
         fewest, most = _FILTER_ADDRESS_BITS
-        self._cells = np.zeros(1 << min(max(grams.count().bit_length(), fewest), most), np.int64)
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(gram, {at}) & 63))" for at in (0, 6, 12))
-        cell = f"shiftright(gram, 18) & {len(self._cells) - 1}"
-        filled = grams.groupBy(*named(cell=cell)).agg(*named(bits=f"bit_or({bits})")).toArrow()
-        self._cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+        self._cells = np.zeros(1 << min(max(len(grams).bit_length(), fewest), most), np.int64)
+        for at in (0, 6, 12):
+            cells = (grams >> 18) & (len(self._cells) - 1)
+            np.bitwise_or.at(self._cells, cells, 1 << ((grams >> at) & 63))
 
     def find(self, grams: np.ndarray) -> np.ndarray:
-        """The indices of all grams that are in the table, and of a few others."""
+        """The indices of all grams that are in the filter, and of a few others."""
         cells = self._cells[(grams >> 18) & (len(self._cells) - 1)]
         found = np.flatnonzero((cells >> (grams & 63)) & 1)
         for at in (6, 12):
@@ -132,132 +130,134 @@ class _GramFilter:
         return found
 
 
-class _Hits(NamedTuple):
-    """The n-grams of a block of texts that pass a filter.
+class _SeedIndex:
+    """The seeds of some items, in the order of their hashes.
 
-    ``words`` are those of all texts, joined into ``text``, in which each starts at its ``offset``.
-    A hit has its ``gram``, the ``place`` of its first word, its text's ``row``, and that text's
-    range of words from ``first`` to ``end``.
+    Items are numbered. Each has its key in ``items``, its ``words`` and its ``required`` score.
     """
 
-    text: str
-    offset: np.ndarray
-    words: Words
-    gram: np.ndarray
-    place: np.ndarray
-    row: np.ndarray
-    first: np.ndarray
-    end: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, wanted: _GramFilter, length: int) -> "_Hits":
-        parts = texts.to_pylist()
-        text, offsets = " ".join(parts), np.cumsum([0, *(len(part) + 1 for part in parts)])
-        words = Words.of(text)
-        grams, firsts = words.grams(length), np.searchsorted(words.starts, offsets)
-        places = wanted.find(grams)
-        rows = np.searchsorted(firsts, places, side="right") - 1
-        in_one_text = places + length <= firsts[rows + 1]
-        places, rows = places[in_one_text], rows[in_one_text]
-        extents = firsts[rows], firsts[rows + 1]
-        return cls(text, offsets, words, grams[places], places, rows, *extents)
-
-
-def _with_grams(items: DataFrame, length: int) -> DataFrame:
-    @F.arrow_udf("item_words BIGINT, grams ARRAY<BIGINT>")
-    def split(texts: pa.Array) -> pa.Array:
-        words = [Words.of(text) for text in texts.to_pylist()]
-        counts = pa.array([len(each.hashes) for each in words], pa.int64())
-        grams = pa.array([np.unique(each.grams(length)) for each in words], pa.list_(pa.int64()))
-        return pa.StructArray.from_arrays([counts, grams], ["item_words", "grams"])
-
-    return items.withColumn("split", split("item_text")).select(*items.columns, "split.*")
-
-
-def _rare_seeds(items: DataFrame, texts: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each ``item`` with each ``gram`` that is a seed of it, and how many are ``needed``."""
-    grams = items.selectExpr("item", "item_words", "size(grams) AS total", "explode(grams) AS gram")
-    wanted, length = _GramFilter(grams), rules.seed_words
-
-    def neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in row_blocks(batch["text"], _BLOCK_BYTES):
-                hits = _Hits.of(batch["text"][rows], wanted, length)
-                before = hits.words.hashes[hits.place - 1] * (hits.place > hits.first)
-                following = np.minimum(hits.place + length, hits.end - 1)
-                after = hits.words.hashes[following] * (hits.place + length < hits.end)
-                # Sixteen bits tell rare from common, and bound what a common n-gram shuffles.
-                yield pa.record_batch({"gram": hits.gram, "around": combined(before, after) >> 48})
-
-    in_corpus = (
-        texts.select("text")
-        .mapInArrow(neighbourhoods, "gram BIGINT, around BIGINT")
-        .groupBy("gram")
-        .agg(*named(uses="count(DISTINCT around)"))
-    )
-    in_items = grams.groupBy("gram").agg(*named(uses="count(*)"))
-    uses = in_corpus.unionByName(in_items).groupBy("gram").agg(*named(uses="max(uses)"))
-    return (
-        attach(grams, uses, ["gram"])
-        .select("*", *named(rarity="row_number() OVER (PARTITION BY item ORDER BY uses, gram)"))
-        .where(f"uses <= {rules.rare_up_to} OR rarity <= ceil(total / 2)")
-        .select("item", "item_words", "gram")
-        .select("*", *named(needed=f"least(count(*) OVER (PARTITION BY item), {rules.min_seeds})"))
-    )
-
-
-def _passages(
-    texts: DataFrame, seeds: _GramFilter, length: int, reach: int, min_seeds: int
-) -> DataFrame:
-    """The stretches of text within ``reach`` words of a seed, each numbered and with its seeds."""
+    def __init__(self, texts: dict[int, str], rules: LeakRules):
+        words = {item: Words.of(text).hashes for item, text in texts.items()}
+        self.items = [item for item in words if len(words[item]) >= rules.min_item_words]
+        self.words = [words[item] for item in self.items]
+        self.required = np.array([rules.required(len(each)) for each in self.words])
+        if not self.items:
+            return
+        lengths = np.array([len(each) for each in self.words])
+        # An alignment over more words than this has skipped too many to make a copy.
+        self._reach = lengths + (MATCH * lengths - self.required) // GAP
+
+        joined, owners = np.concatenate(self.words), np.repeat(np.arange(len(lengths)), lengths)
+        grams, firsts, lasts, gains = map(np.concatenate, zip(*_pairs(joined, owners)))
+        # A pair that an item repeats is one seed, which is worth the gains of all its places.
+        order = np.lexsort((-gains, owners[firsts], grams))
+        starts = _run_starts(grams[order], owners[firsts[order]])
+        worth = np.add.reduceat(gains[order], starts)
+        grams, firsts, lasts, gains = (c[order[starts]] for c in (grams, firsts, lasts, gains))
+        numbers, uses = owners[firsts], _frequencies(joined)
+
+        # Pairs earn all of a score but the first match. Up to half of that is given on credit.
+        earned = self.required - MATCH
+        order = np.lexsort((-uses[firsts] * uses[lasts], -_frequencies(grams), numbers))
+        spent = np.r_[0, worth[order].cumsum()]
+        spent = spent[1:] - spent[np.searchsorted(numbers[order], numbers[order])]
+        rare = np.empty(len(grams), bool)
+        rare[order] = spent > earned[numbers[order]] // 2
+        self._needed = earned - np.bincount(numbers[~rare], worth[~rare], len(lengths))
+
+        self._numbers, self._gains, self._worth = numbers[rare], gains[rare], worth[rare]
+        self._grams, self._firsts, self._counts = np.unique(
+            grams[rare], return_index=True, return_counts=True
+        )
+        self._filter = _GramFilter(self._grams)
+
+    def passages(self, words: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """The item, text and range of words of each passage that may hold a copy.
+
+        ``words`` are those of several texts. Text i has those from ``firsts[i]`` to the next.
+        """
+        if not self.items:
+            return
+        rows = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            piece = slice(start, start + _WORDS_AT_ONCE + self._reach.max())
+            seeds, places, gains = self._hits(words[piece], rows[piece])
+            numbers, places = self._numbers[seeds], places + start
+            reach, owners = self._reach[numbers], rows[places]
+            # If a hit is the first of a copy, all the others lie between it and its limit.
+            limits = np.minimum(places + reach, firsts[owners + 1])
+            ends = np.searchsorted(numbers << 32 | places, numbers << 32 | limits)
+            gained = np.r_[0, gains.cumsum()]
+            enough = gained[ends] - gained[:-1] >= self._needed[numbers]
+            heads = np.flatnonzero(enough & (places < start + _WORDS_AT_ONCE))
+            if not len(heads):
+                continue
+            apart = np.diff(places[heads], prepend=0) > 2 * reach[heads]
+            runs = _run_starts(numbers[heads], owners[heads], apart.cumsum())
+            for head, tail in zip(heads[runs], heads[np.r_[runs[1:], len(heads)] - 1]):
+                number, row = numbers[head], owners[head]
+                if self._worth[np.unique(seeds[head : ends[tail]])].sum() >= self._needed[number]:
+                    yield number, row, max(places[head] - reach[head], firsts[row]), limits[tail]
+
+    def _hits(self, words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each seed among the words, its place and the most it gains there, by item and place."""
+        grams, places, _, gains = map(np.concatenate, zip(*_pairs(words, rows, self._filter)))
+        at = np.searchsorted(self._grams, grams).clip(max=len(self._grams) - 1)
+        counts = self._counts[at] * (self._grams[at] == grams)
+        pairs = np.repeat(np.arange(len(grams)), counts)
+        seeds = np.arange(len(pairs)) + (self._firsts[at] - counts.cumsum() + counts)[pairs]
+        order = np.argsort(self._numbers[seeds] << 32 | places[pairs])
+        seeds, pairs = seeds[order], pairs[order]
+        return seeds, places[pairs], np.minimum(gains[pairs], self._gains[seeds])
+
+
+def _pairs(
+    words: np.ndarray, owners: np.ndarray, wanted: _GramFilter | None = None
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """By distance, the pairs of words of one owner: their hashes, both places and their gains."""
+    for distance in range(1, _SPREAD + 1):
+        grams = combined(words[:-distance], words[distance:])
+        places = wanted.find(grams) if wanted else np.arange(len(grams))
+        places = places[owners[places] == owners[places + distance]]
+        gains = np.full(len(places), MATCH - _SKIP * (distance - 1))
+        yield grams[places], places, places + distance, gains
+
+
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    changed = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.flatnonzero(np.r_[True, changed])
+
+
+def _frequencies(values: np.ndarray) -> np.ndarray:
+    _, codes, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[codes]
+
+
+def _copies(texts: DataFrame, index: _SeedIndex) -> DataFrame:
+    """The pairs of passage and item whose alignment makes a copy, with its score and its span."""
+    shared = texts.sparkSession.sparkContext.broadcast(index)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_blocks(batch["text"], _BLOCK_BYTES):
-                hits = _Hits.of(batch["text"][rows], seeds, length)
-                if found := list(_stretches(hits, reach, min_seeds)):
+                if found := list(_aligned(batch["text"][rows].to_pylist(), shared.value)):
                     owners, *columns = map(pa.array, zip(*found))
                     ids = batch[rows].select(["doc_id", "text_hash"]).take(owners)
-                    names = [*ids.column_names, "start", "text", "grams"]
+                    names = [*ids.column_names, "item", "item_words", "score", "span_start", "span"]
                     yield pa.record_batch([*ids.columns, *columns], names)
 
     identity = texts.select("doc_id", "text_hash").schema.toNullable().toDDL()
-    cuts = texts.mapInArrow(cut, f"{identity}, start BIGINT, text STRING, grams ARRAY<BIGINT>")
-    return cuts.withColumn("passage", F.monotonically_increasing_id())
-
-
-def _stretches(hits: _Hits, reach: int, min_seeds: int) -> Iterator[tuple[int, int, str, list]]:
-    apart = (np.diff(hits.row) != 0) | (np.diff(hits.place) > 2 * reach)
-    for members in np.split(np.arange(len(hits.row)), np.flatnonzero(apart) + 1):
-        if len(members) >= min_seeds:
-            head, tail = members[0], members[-1]
-            start = hits.words.starts[max(hits.place[head] - reach, hits.first[head])]
-            end = hits.words.ends[min(hits.place[tail] + reach, hits.end[head] - 1)]
-            row, grams = int(hits.row[head]), np.unique(hits.gram[members]).tolist()
-            yield row, int(start - hits.offset[row]), hits.text[start:end], grams
-
-
-def _aligned(candidates: DataFrame, rules: LeakRules) -> DataFrame:
-    """The pairs of passage and item whose alignment makes a copy, with its score and its span."""
-
-    @F.arrow_udf("score BIGINT, skipped BIGINT, span STRING")
-    def align(items: pa.Array, passages: pa.Array) -> pa.Array:
-        found = [_best_span(item.as_py(), text.as_py()) for item, text in zip(items, passages)]
-        fields = {"score": pa.int64(), "skipped": pa.int64(), "span": pa.string()}
-        return pa.array(found, pa.struct(fields))
-
-    share = f"least({rules.min_similarity} * item_words, {rules.sure_words})"
-    required = f"{MATCH} * least(item_words, greatest({share}, {rules.min_words}))"
-    # Without the mark, Spark would align once for the filter and again for the columns.
-    return (
-        candidates.withColumn("found", align.asNondeterministic()("item_text", "text"))
-        .where(f"found.score >= {required}")
-        .select("*", "found.score", "found.span", *named(span_start="start + found.skipped"))
-    )
-
-
-def _best_span(item: str, passage: str) -> tuple[int, int, str]:
-    words = Words.of(passage)
-    score, first, end = smith_waterman(Words.of(item).hashes, words.hashes)
-    start = int(words.starts[first])
-    return score, start, passage[start : words.ends[end - 1]] if score else ""
+    copy = "item BIGINT, item_words BIGINT, score BIGINT, span_start BIGINT, span STRING"
+    return texts.mapInArrow(align, f"{identity}, {copy}")
+
+
+def _aligned(texts: list[str], index: _SeedIndex) -> Iterator[tuple[int, int, int, int, int, str]]:
+    text, offsets = " ".join(texts), np.cumsum([0, *(len(each) + 1 for each in texts)])
+    words = Words.of(text)
+    firsts = np.searchsorted(words.starts, offsets)
+    for number, row, low, high in index.passages(words.hashes, firsts):
+        item = index.words[number]
+        score, first, end = smith_waterman(item, words.hashes[low:high])
+        if score >= index.required[number]:
+            start, stop = words.starts[low + first], words.ends[low + end - 1]
+            yield row, index.items[number], len(item), score, start - offsets[row], text[start:stop]

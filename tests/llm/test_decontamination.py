@@ -78,6 +78,24 @@ def test_a_leak_in_very_many_documents_is_still_rare(spark):
     assert find_leaks(documents(spark, texts), benchmark(spark, [ITEM])).count() == 500
 
 
+def test_a_part_of_an_item_is_found_in_a_thousand_edited_copies(spark):
+    item = prose(48, "question and answer")
+    part = item.split()[:20]
+    # The edits are made up for the test: each copy has a word of its own.
+    copies = [part] + [[*part[: n % 20], f"edit{n}", *part[n % 20 + 1 :]] for n in range(1000)]
+    texts = [f"{prose(5, n)} {' '.join(copy)} {prose(5, -n)}" for n, copy in enumerate(copies)]
+    assert find_leaks(documents(spark, texts), benchmark(spark, [item])).count() == 1001
+
+
+def test_a_benchmark_in_several_parts_gives_the_same_leaks(spark, monkeypatch):
+    items = [prose(30, n) for n in range(3)]
+    docs = documents(spark, [amid(item) for item in items])
+    table = benchmark(spark, [*items, items[0], "one"])
+    whole = rows(find_leaks(docs, table))
+    monkeypatch.setattr(decontamination, "_PART_CHARACTERS", 1)
+    assert rows(find_leaks(docs, table)) == whole and len(whole) == 4
+
+
 def test_a_phrase_that_many_items_and_documents_share_is_no_leak(spark):
     phrase = "which of the following is true"
     items = [f"{phrase} {prose(20, n)}" for n in range(50)]
