@@ -5,6 +5,10 @@ noise. A signature is the hash of a text's sorted distinct terms from the lexico
 changes it, so there are further signatures over random subsets of the lexicon, each of which
 survives the edits that miss its subset. The subsets range from large, for short texts and small
 edits, to tiny, for long texts and heavy edits. A fingerprint is all the signatures side by side.
+
+A large group of near copies makes its own terms too common for the band, which then holds only the
+words in which they differ. So a text with too few terms in the band is also signed from a secondary
+lexicon, that of all terms outside it.
 """
 
 import math
@@ -17,22 +21,25 @@ from pyspark.sql import functions as F
 from matchlake.functions.columns import named, quoted
 from matchlake.scratch import materialize
 
-# Terms in at most a tenth and at least a ten-thousandth of the documents.
+# Terms in at most a tenth and at least a ten-thousandth of the distinct texts.
 IDF_BAND = (math.log(10), math.log(10_000))
 # The share of the lexicon that is in each subset.
 SUBSET_SHARES = (1, 2 / 3, *(2.0**-power for power in range(1, 11) for _ in range(3)))
 
 _TERMS = r"array_distinct(array_remove(split(lower(coalesce(text, '')), r'[^\pL\pM\pN]+'), ''))"
+_CONTENT = "xxhash64(coalesce(text, ''))"
+# The band stands for a text if it holds one in so many of the terms that are not noise.
+_ONE_TERM_IN = 4
 _BROADCAST_TERMS = 2_000_000
 _DIGITS = 16
 _NO_SIGNATURE = "'" + "-" * _DIGITS + "'"
 
 
 class Lexicon:
-    """The terms of a corpus within a band of ln(documents / documents with the term).
+    """The terms of a corpus within a band of ln(texts / texts with the term).
 
-    Terms are runs of letters and digits in lower case. Every row is a document, also a repeated
-    one and one without text. An empty table gives an empty lexicon.
+    Terms are runs of letters and digits in lower case. Equal texts count once, and a null text is
+    an empty one. An empty table gives an empty lexicon.
     """
 
     def __init__(
@@ -50,23 +57,30 @@ class Lexicon:
         lows = [dice.randint(-(2**63), 2**63 - width) for width in widths]
         self._subsets = [(low, low + width - 1) for low, width in zip(lows, widths)]
 
-        documents = corpus.count()
+        texts = materialize(corpus.groupBy(*named(content=_CONTENT)).agg(*named(copies="count(*)")))
+        documents = texts.count()
         most, fewest = (round(documents / math.exp(idf), 6) for idf in idf_band)
+        # The copies of a text share one vote, which spares shuffling the texts to drop them.
         terms = materialize(
-            corpus.select(*named(word=f"explode({_TERMS})"))
+            corpus.select("text", *named(content=_CONTENT))
+            .join(_broadcast_if_small(texts.where("copies > 1")), "content", "left")
+            .select(*named(vote="1 / coalesce(copies, 1)"), "text")
+            .select("vote", *named(word=f"explode({_TERMS})"))
             .groupBy(*named(term=self._term))
-            .count()
-            .where(F.col("count").between(fewest, most))
-            .select("term")
+            .agg(*named(texts="round(sum(vote))"))
+            .where(F.col("texts") >= fewest)
+            .select("term", (F.col("texts") > most).alias("is_common"))
         )
-        self._terms = F.broadcast(terms) if terms.count() <= _BROADCAST_TERMS else terms
+        self._terms = _broadcast_if_small(terms)
 
     def fingerprints(self, docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The rows of ``docs`` with a ``fingerprint`` in place of their ``text``.
 
-        A subset that has none of a text's terms gives no signature. A text without any signature
-        is signed by its exact content instead, a null one as if it were empty. Rows with
-        equal keys and equal texts give one row, and an empty table gives none.
+        A text is signed by all its terms if the band holds none of them, or less than a quarter
+        (rounded down) of those that are not noise. A subset that has none of a text's terms gives
+        no signature. A text without any signature, such as one without words, is signed by its
+        exact content instead, a null one as if it were empty. Rows with equal keys and equal texts
+        give one row, and an empty table gives none.
 
         Only hashes of terms are shuffled, and nothing if ``docs`` is partitioned by its ``keys``.
         """
@@ -76,17 +90,27 @@ class Lexicon:
         carried = F.struct(F.lit(0), *map(quoted, others))
         # Each text also gets one row without a term, which alone carries its other columns.
         words = docs.select(
-            *named(content="xxhash64(coalesce(text, ''))", **key_names),
+            *named(content=_CONTENT, **key_names),
             carried.alias("carried"),
             "text",
         ).select("*", *named(word=f"explode(array_append({_TERMS}, NULL))"))
         carried_once = named(carried="if(word IS NULL, carried, NULL)")
+        too_few = f"size(in_band) < greatest((size(in_band) + size(common)) div {_ONE_TERM_IN}, 1)"
+        signing = f"sort_array(if({too_few}, concat(in_band, common, noise), in_band))"
         kept = (
             words.join(self._terms, F.expr(f"term = {self._term}"), "left")
-            .where("term IS NOT NULL OR word IS NULL")
-            .select("content", *key_names, "term", *carried_once)
+            .withColumn("term", F.expr(f"if(word IS NULL, NULL, {self._term})"))
+            .select("content", *key_names, "term", "is_common", *carried_once)
             .groupBy("content", *key_names)
-            .agg(*named(terms="sort_array(collect_set(term))", carried="first(carried, true)"))
+            .agg(
+                *named(
+                    in_band="collect_set(if(NOT is_common, term, NULL))",
+                    common="collect_set(if(is_common, term, NULL))",
+                    noise="collect_set(if(is_common IS NULL, term, NULL))",
+                    carried="first(carried, true)",
+                )
+            )
+            .select("*", *named(terms=signing))
         )
         return kept.select(
             *(F.col(alias).alias(key) for alias, key in key_names.items()),
@@ -112,5 +136,9 @@ class Lexicon:
         return f"replace({signed}, repeat('-', {length}), rpad({_hex('content')}, {length}, '-'))"
 
 
+def _broadcast_if_small(hashes: DataFrame) -> DataFrame:
+    return F.broadcast(hashes) if hashes.count() <= _BROADCAST_TERMS else hashes
+
+
 def _hex(value: str) -> str:
     return f"lpad(lower(hex({value})), {_DIGITS}, '0')"

@@ -53,6 +53,23 @@ def test_likeness_falls_with_the_size_of_the_edit(spark):
     assert same == 1 > light > heavy > unrelated == 0
 
 
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["exact", "near"])
+def test_a_text_whose_copies_fill_a_third_of_the_table_has_near_copies(spark, ending):
+    text, others = prose(200, "popular"), [prose(200, n) for n in range(100)]
+    lexicon = Lexicon(numbered(spark, others + [text + ending.format(n) for n in range(50)]))
+    words, other = text.split(), others[0].split()
+    # The edits are made up for the test.
+    edits = [" ".join(words[:kept] + other[kept:]) for kept in (197, 150, 0)]
+    same, light, heavy, unrelated = likenesses(spark, lexicon, text, [text.upper(), *edits])
+    assert same == 1 > light > heavy > unrelated == 0
+
+
+def test_exact_copies_do_not_change_the_lexicon(spark):
+    texts = [prose(100, n) for n in range(40)]
+    docs, repeated = numbered(spark, texts), numbered(spark, texts + texts[:3] * 20)
+    assert rows(Lexicon(repeated).fingerprints(docs)) == rows(Lexicon(docs).fingerprints(docs))
+
+
 def test_texts_without_known_terms_are_alike_only_if_equal(spark, no_docs):
     assert likenesses(spark, Lexicon(no_docs), "", [None, "", "a", " "]) == [1, 1, 0, 0]
     assert rows(Lexicon(no_docs).fingerprints(no_docs)) == []
