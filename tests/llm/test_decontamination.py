@@ -1,5 +1,6 @@
 """Alignments against the full table, and leaks against copies that the tests plant."""
 
+import random
 import re
 
 import numpy as np
@@ -87,6 +88,41 @@ def test_a_part_of_an_item_is_found_in_a_thousand_edited_copies(spark):
     assert find_leaks(documents(spark, texts), benchmark(spark, [item])).count() == 1001
 
 
+def test_copies_that_keep_no_run_of_three_words_are_found(spark):
+    words = ITEM.split()
+    # The edits are made up for the test.
+    replaced = ["other" if n % 3 == 2 else word for n, word in enumerate(words)]
+    texts = [amid(" ".join(replaced)), amid(" well ".join(words))]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [ITEM]))
+    scores = [plain_score(words, text.split()) for text in texts]
+    assert rows(leaks, "doc_id", "score") == list(enumerate(scores))
+
+
+@pytest.mark.parametrize("vocabulary", [3, 10, 300])
+def test_the_seeds_lose_nothing_that_aligning_every_pair_finds(monkeypatch, vocabulary):
+    def drawn(count):
+        return [f"w{dice.randrange(vocabulary)}" for _ in range(count)]
+
+    dice, rules = random.Random(vocabulary), decontamination.LeakRules()
+    items, texts = [drawn(count) for count in (3, 4, 8, 12, 17, 26, 40)], []
+    for item in items * 12:
+        rate = dice.random() * 0.7
+        edits = (dice.choice([[], drawn(1), drawn(2), [word, *drawn(1)]]) for word in item)
+        copy = [edit if dice.random() < rate else [word] for word, edit in zip(item, edits)]
+        texts.append(sum(copy, drawn(dice.randrange(60))) + drawn(dice.randrange(60)))
+    monkeypatch.setattr(decontamination, "_WORDS_AT_ONCE", 37)
+    index, found = decontamination._SeedIndex(dict(enumerate(map(" ".join, items))), rules), {}
+    for row, item, _, score, *_ in decontamination._aligned(list(map(" ".join, texts)), index):
+        found[row, item] = max(score, found.get((row, item), 0))
+    assert len(found) > 20
+    assert found == {
+        (row, number): score
+        for row, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if (score := plain_score(item, text)) >= rules.required(len(item))
+    }
+
+
 def test_a_benchmark_in_several_parts_gives_the_same_leaks(spark, monkeypatch):
     items = [prose(30, n) for n in range(3)]
     docs = documents(spark, [amid(item) for item in items])
