@@ -73,6 +73,8 @@ def scan_licenses(
     The columns are ``doc_id``, ``text_hash``, ``license``, ``form``, ``containment`` (the share of
     the template's distinct shingles), ``first_word`` and ``end_word`` (from 0), and ``is_best``.
     That is false where an overlapping match shares more shingles, as among the GNU headers.
+    It is decided for each occurrence. A beaten one beats no other, and is returned only if all
+    occurrences of its template are beaten.
 
     Case, punctuation and line breaks play no part. Null and empty texts hold nothing. Null ids are
     reported as null, repeated rows once, and of equally good occurrences the first. Columns other
@@ -101,7 +103,8 @@ def scan_licenses(
         for numbers, scale, bands in _index_parts(lengths, min_containment, miss_chance)
     )
     stretches = functools.reduce(DataFrame.union, retrieved).distinct()
-    return _best_matches(_verify(stretches, catalog).where(f"containment >= {min_containment}"))
+    matches = _verify(stretches, catalog).where(f"containment >= {min_containment}")
+    return _best_matches(_locate(matches))
 
 
 def _index_parts(
@@ -161,38 +164,62 @@ def _verify(stretches: DataFrame, catalog: DataFrame) -> DataFrame:
     """Compare each stretch with its template, shingle by shingle and as text."""
     shingles = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
     wanted = catalog.select("template", "license", "form", *named(wanted=shingles))
-    places = "transform(found, (shingle, i) -> if(array_contains(wanted, shingle), i, NULL))"
     return (
         stretches.join(wanted, "template")
         .select("*", *named(found=shingles))
-        .select("*", *named(shared="size(array_intersect(wanted, found))", places=places))
-        .select(
-            "*",
-            *named(
-                containment="shared / size(array_distinct(wanted))",
-                first_word="start + array_min(places)",
-                end_word="start + array_max(places) + 2",
-            ),
-        )
+        .select("*", *named(shared="size(array_intersect(wanted, found))"))
+        .select("*", *named(containment="shared / size(array_distinct(wanted))"))
+    )
+
+
+def _locate(matches: DataFrame) -> DataFrame:
+    """The shortest run of each stretch that holds all the shingles it shares with the template.
+
+    This keeps an occurrence out of a like wording beside it. Runs count as no shorter than their
+    template, whose first or last shingle may also stand inside it.
+    """
+    places = "transform(found, (shingle, i) -> if(array_contains(wanted, shingle), i, NULL))"
+    # A run must reach the first use of every shingle, and the next use of each that it leaves out.
+    first_uses = "array_max(transform(places, i -> array_position(found, found[i])))"
+    next_use = "i + 1 + nullif(array_position(slice(found, i + 2, size(found)), found[i]), 0)"
+    ends = f"array_prepend(transform(places, i -> coalesce({next_use}, {2**32})), {first_uses})"
+    width = "greatest(array_max(slice(ends, 1, n + 1)) - i, size(wanted))"
+    runs = f"transform(slice(places, 1, size(ends)), (i, n) -> struct({width} AS width, i AS at))"
+    last = "array_max(filter(places, i -> i < run.at + run.width))"
+    return (
+        matches.select("*", *named(places=f"array_compact({places})"))
+        .select("*", *named(ends=ends))
+        .select("*", *named(run=f"array_min({runs})"))
+        .select("*", *named(first_word="start + run.at", end_word=f"start + {last} + 2"))
     )
 
 
 def _best_matches(matches: DataFrame) -> DataFrame:
-    """The best occurrence of each template. A document's list is bounded by the templates."""
-    match = "struct(license, form, containment, first_word, end_word, shared)"
-    overlap = "other.first_word < best.end_word AND best.first_word < other.end_word"
-    better = "(other.shared, other.containment) > (best.shared, best.containment)"
+    """The best occurrence of each template, among those that survive if there are any.
+
+    Each chain of overlapping occurrences is settled on its own, from the best to the worst. One
+    that is beaten beats no other, as it may be pieced together from the wordings on either side.
+    """
+    in_order = "PARTITION BY doc_id, text_hash ORDER BY first_word"
+    reached = f"max(end_word) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    match = (
+        "struct((-shared, -containment) AS loss, end_word - first_word AS width, template,"
+        " license, form, containment, first_word, end_word)"
+    )
+    overlap = "other.first_word < one.end_word AND one.first_word < other.end_word"
+    better = "(other.loss < one.loss OR other.template = one.template)"
+    settle = f"if(exists(kept, other -> {overlap} AND {better}), kept, array_append(kept, one))"
+    rank = "(NOT is_best, one.loss, one.first_word, one.end_word)"
     return (
-        matches.groupBy("doc_id", "text_hash", "template")
-        .agg(*named(best=f"min_by({match}, (-shared, first_word, end_word))"))
-        .groupBy("doc_id", "text_hash")
-        .agg(*named(matches="collect_list(best)"))
-        .select("*", *named(best="explode(matches)"))
-        .select(
-            "doc_id",
-            "text_hash",
-            "best.*",
-            *named(is_best=f"NOT exists(matches, other -> {overlap} AND {better})"),
-        )
-        .drop("shared")
+        matches.select("*", *named(opens=f"first_word >= {reached}"))
+        .select("*", *named(chain=f"count_if(opens) OVER ({in_order})"))
+        .groupBy("doc_id", "text_hash", "chain")
+        .agg(*named(matches=f"sort_array(collect_set({match}))"))
+        .select("*", *named(left=f"reduce(matches, slice(matches, 1, 0), (kept, one) -> {settle})"))
+        .select("*", *named(one="explode(matches)"))
+        .select("*", *named(is_best="array_contains(left, one)"))
+        .groupBy("doc_id", "text_hash", "one.template")
+        .agg(*named(best=f"min_by(one, {rank})", is_best="any(is_best)"))
+        .select("doc_id", "text_hash", "best.*", "is_best")
+        .drop("loss", "width", "template")
     )

@@ -67,6 +67,19 @@ def test_edited_copies_are_found_as_by_a_full_search(spark, monkeypatch, index_r
     assert plain_scan(texts, stretch=1) <= found <= plain_scan(texts, stretch=3)
 
 
+@pytest.mark.parametrize("clauses", [(3, 2), (2, 3)])
+def test_a_grant_is_found_beside_a_longer_one_that_contains_it(spark, clauses):
+    names = [f"BSD-{n}-Clause" for n in clauses]
+    first, second = (words_of(WORDING[name, "grant"]) for name in names)
+    texts, expected = [], []
+    for n, gap in enumerate([0, 1, 5, 20, 150, 300]):
+        texts.append(" ".join([*first, prose(gap, n), *second]))
+        start = len(first) + gap
+        expected += [(n, names[0], 0, len(first)), (n, names[1], start, start + len(second))]
+    best = scan_licenses(documents(spark, texts)).where("is_best")
+    assert rows(best, "doc_id", "license", "first_word", "end_word") == sorted(expected)
+
+
 def test_the_bands_keep_their_promise():
     assert Scale(2, 1).similarity(2, 0.85) == 1 and bands_for(1, 0.001) == 1
     assert Scale(8, 4).similarity(20, 0.85) == 7 / 9
