@@ -6,6 +6,7 @@ shorter one, where the bytes already ruled out are excluded. Escapes follow meth
 The statistics are frozen, so a text has one exact code length per language, and the shortest wins.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -101,8 +102,9 @@ def train_languages(docs: DataFrame, order: int = 3, max_grams: int = 4_000_000)
     Args:
         docs: The labelled documents.
         order: The longest context, in bytes.
-        max_grams: The most entries of all trees together, which bounds what is sent to tasks. A
-            language with more than its even part keeps its most frequent contexts.
+        max_grams: The most entries of all trees together, which bounds what is sent to tasks. Only
+            if they have more do the largest lose their rarest contexts, which changes the code
+            lengths and raises a warning.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {_MAX_ORDER}")
@@ -180,18 +182,24 @@ def keep_identified(
 
 
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """For each language, the highest tiers of contexts that fit into its part of ``max_grams``."""
+    """The highest tiers of contexts of each language that together fit into ``max_grams``."""
     tiers = counts.groupBy("lang", "tier").agg(*named(grams="count(*)"))
     languages = counts.where("depth = 0").select("lang").distinct().count()
     if languages * _BYTE_VALUES > max_grams:
         raise ValueError(f"{languages} languages need a max_grams of {languages * _BYTE_VALUES}")
-    filled = "sum(grams) OVER (PARTITION BY lang ORDER BY tier DESC)"
-    lowest = (
-        tiers.select("*", *named(filled=filled))
-        .where(f"filled * {languages} <= {max_grams}")
-        .groupBy("lang")
-        .agg(*named(lowest="min(tier)"))
-    )
+    if (total := counts.count()) <= max_grams:
+        return counts.drop("tier")
+    warnings.warn(f"Rare contexts are pruned; whole trees need max_grams of {total}", stacklevel=3)
+
+    # The trees grow side by side, so the room that one does not use is left to the larger ones.
+    filled = named(filled="sum(grams) OVER (PARTITION BY lang ORDER BY tier DESC)")
+    room, reached, closed = max_grams, {}, set()
+    for lang, tier, grams, _ in tiers.select("*", *filled).orderBy("filled", "lang").collect():
+        if grams > room:
+            closed.add(lang)
+        if lang not in closed:
+            room, reached[lang] = room - grams, tier
+    lowest = counts.sparkSession.createDataFrame(list(reached.items()), "lang STRING, lowest INT")
     return attach(counts, lowest, ["lang"]).where("tier >= lowest").drop("tier", "lowest")
 
 

@@ -69,6 +69,19 @@ def test_pruned_trees_are_bounded_and_still_distributions(awkward_docs):
         assert (2 ** (code_lengths(pruned, [start]) - longer)).sum(axis=0) == pytest.approx(1)
 
 
+def test_a_large_language_gets_the_room_that_small_ones_leave(spark):
+    def sizes(**limit):
+        trees = train_languages(docs, **limit).trees.values()
+        return [sum(len(level.grams) for level in tree._levels) for tree in trees]
+
+    docs = documents(spark, [(0, prose(2000, 0), "a"), (1, "tiny", "b"), (2, "small", "c")])
+    whole = sizes()
+    assert sizes(max_grams=sum(whole)) == whole
+    with pytest.warns(UserWarning, match="pruned"):
+        large, *small = sizes(max_grams=sum(whole) - 1)
+    assert sum(whole) / 3 < large < whole[0] and small == whole[1:]
+
+
 def test_awkward_rows(awkward_docs, models):
     judged = rows(identify_language(awkward_docs, models), "text", "lang", "lang_pred", "score")
     assert len(judged) == len(awkward_records())
