@@ -9,12 +9,16 @@ import functools
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchlake.functions.columns import named
 from matchlake.operators.skew import attach
 
 ARRIVAL = "_arrival"
 
+# At 64 bits a row, about a million rows are broadcast at most, however many keys come in.
+_BITMAP_BITS = 2**26
+
 
 def arrival_of(column: str) -> str:
     """The name of the column that tells when the value in ``column`` arrived."""
@@ -127,6 +131,24 @@ def rows_for(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     return stored.join(incoming.select(key).distinct(), key, "left_semi")
 
 
+def split_by_keys(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose key may come in and those whose key does not, without shuffling any.
+
+    Each incoming key sets one bit, chosen by its hash, in a bitmap of fixed size. So the first part
+    has every row whose key comes in, and also those that share a bit with one.
+    """
+    typed = (f"cast({key} AS {stored.schema[key].dataType.simpleString()})" for key in keys)
+    slot = f"pmod(xxhash64({', '.join(typed)}), {_BITMAP_BITS})"
+    word, bit = named(_word=f"{slot} div 64"), f"shiftleft(1L, int({slot} % 64))"
+    bitmap = incoming.groupBy(*word).agg(*named(_bits=f"bit_or({bit})"))
+    marked = stored.select("*", *word).join(F.broadcast(bitmap), "_word", "left")
+    is_clear = F.expr(f"(coalesce(_bits, 0) & {bit}) = 0")
+    columns = stored.columns
+    return marked.where(~is_clear).select(columns), marked.where(is_clear).select(columns)
+
+
 def unseen_first_arrivals(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """The rows to insert when the first write wins: the earliest of each key not yet stored."""
     known = rows_for(stored.select(key), incoming, key)

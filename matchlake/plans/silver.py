@@ -116,7 +116,7 @@ def merge_matches(draft: Draft, documents: DataFrame, run_time: datetime) -> Non
         latest = with_details(latest) if has_details(stored) else latest
         return merge.upsert(stored, latest, "match_id", stamp=clock_literal(run_time))
 
-    draft.merge(SILVER_MATCHES, documents, KEYS[SILVER_MATCHES], combine)
+    draft.merge(SILVER_MATCHES, documents, KEYS[SILVER_MATCHES], combine, key_by_key=True)
 
 
 def match_rows(documents: DataFrame) -> DataFrame:

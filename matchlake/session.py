@@ -55,11 +55,11 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=_SPARK_DEFAULTS | (settings or {})).getOrCreate()
 
 
-def copy_session(spark: SparkSession) -> SparkSession:
-    """A session with the same settings, which can be changed without affecting the original."""
+def copy_session(spark: SparkSession, settings: dict[str, str] | None = None) -> SparkSession:
+    """A session with the same settings, overridden by ``settings``. The original is unaffected."""
     copy = spark.newSession()
     inherited = copy.conf.getAll
-    for key, value in spark.conf.getAll.items():
+    for key, value in (spark.conf.getAll | (settings or {})).items():
         if inherited.get(key) != value:
             # Settings of the whole application are refused here, and are shared anyway.
             with contextlib.suppress(AnalysisException):

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructField, StructType
 
 from matchlake.folders import Folder
 from matchlake.functions.columns import bounds_reached
-from matchlake.operators.merge import replace_by_key
-from matchlake.session import KEYS_PER_RANGE, setting
+from matchlake.operators.merge import replace_by_key, split_by_keys
+from matchlake.session import KEYS_PER_RANGE, copy_session, setting
 from matchlake.sources.releases import latest_release, read_release, try_release
 
 log = logging.getLogger(__name__)
@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 _ATTEMPTS = 10
 # Bounds of ranges are noted as numbers or texts.
 _AS_BOUND = {"timestamp": "unix_micros({})", "date": "unix_date({})"}
+# A task fills up to this many ranges side by side. Only beyond that does it sort, and maybe spill.
+_OPEN_RANGES = 32
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_RANGES + 1)}
 
 
 class ConcurrentUpdateError(RuntimeError):
@@ -112,11 +115,15 @@ class Draft(Version):
         keys: Sequence[str],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         keys_per_range: int | None = None,
+        key_by_key: bool = False,
     ) -> None:
         """Replace the ranges that ``changes`` name by ``combine(their stored rows, changes)``.
 
         Loose folders are sorted into ranges on the way. About one in ``keys_per_range`` keys,
         chosen by its hash, starts a range, so ranges split as they grow without being measured.
+
+        Set ``key_by_key`` for a large table if ``combine`` treats each key on its own. The stored
+        rows whose key does not come in then go from the old files to the new without a shuffle.
         """
         stored, position = self.tables[table], _position(self.schema(table)[keys[0]])
         bounds, folders = [bound for bound, _ in stored["ranges"]], dict(stored["ranges"])
@@ -135,9 +142,16 @@ class Draft(Version):
         replaced = self._locate(*stored["loose"], *(folders.pop(bound) for bound in touched))
         bounds = [None, *sorted({*bounds[1:], *added})]
 
-        rows = combine(self._scan(table, replaced), changes)
         unwritten = [bound for bound in bounds if bound not in folders]
-        folders |= self._write_ranges(table, rows, position, unwritten)
+        if key_by_key:
+            affected, others = split_by_keys(self._scan(table, replaced), changes, keys)
+            # With nothing coming in, the optimizer drops the joins of ``combine``.
+            rows, staying = combine(affected, changes), combine(others, changes.limit(0))
+            if stored["loose"]:
+                rows, staying = rows.union(staying), None
+        else:
+            rows, staying = combine(self._scan(table, replaced), changes), None
+        folders |= self._write_ranges(table, rows, staying, position, unwritten)
         ranges = [[bound, folders.get(bound)] for bound in bounds]
         self.tables[table] = stored | {"loose": [], "ranges": ranges}
 
@@ -145,13 +159,22 @@ class Draft(Version):
         """Insert rows with unique keys, in place of any stored rows with the same keys."""
         self.merge(table, rows, keys, lambda stored, new: replace_by_key(stored, new, keys))
 
-    def _write_ranges(self, table: str, rows: DataFrame, position: str, bounds: list) -> dict:
-        """The folder of each of some ranges that gets any of the rows, by its lower bound."""
+    def _write_ranges(
+        self, table: str, rows: DataFrame, staying: DataFrame | None, position: str, bounds: list
+    ) -> dict:
+        """The folder of each of some ranges that gets any of the rows, by its lower bound.
+
+        ``rows`` are gathered by range first; ``staying`` ones are written where they are read.
+        """
         if len(bounds) == 1:
-            return {bounds[0]: self._write(table, rows)}
-        ranged = rows.selectExpr("*", f"{bounds_reached(bounds[1:], position)} AS key_range")
+            return {bounds[0]: self._write(table, rows if staying is None else rows.union(staying))}
+        key_range = f"{bounds_reached(bounds[1:], position)} AS key_range"
         # Without rebalancing, every task would write a file into every range.
-        name = self._write(table, ranged.hint("rebalance", "key_range"), "key_range")
+        ranged = rows.selectExpr("*", key_range).hint("rebalance", "key_range")
+        if staying is not None:
+            writer = copy_session(self._spark, _UNSORTED_WRITES)
+            ranged = in_session(writer, ranged.union(staying.selectExpr("*", key_range)))
+        name = self._write(table, ranged, "key_range")
         names = {bound: f"{name}/key_range={number}" for number, bound in enumerate(bounds)}
         return {bound: name for bound, name in names.items() if self._folder.exists(name)}
 
@@ -231,6 +254,11 @@ def no_rows(schema: StructType) -> str:
     return f"SELECT {', '.join(columns)} WHERE false"
 
 
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows as a DataFrame of another session of the application."""
+    return spark.sql(no_rows(rows.schema)).union(rows)
+
+
 def _table(schema: StructType) -> dict:
     return {"schema": schema.jsonValue(), "loose": [], "ranges": [[None, None]]}
 

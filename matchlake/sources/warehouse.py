@@ -46,6 +46,8 @@ _SILVER = {
     SILVER_REPORT: _REPORT,
     SILVER_QUARANTINE: schemas.QUARANTINE,
 }
+# Merges rewrite the retained JSON, which zstd stores in about half the space of Spark's default.
+_SILVER_FILES = {"compression": "zstd"}
 _GOLD = {
     GOLD_STATS: schemas.TEAM_STATS,
     GOLD_STANDINGS: schemas.STANDINGS,
@@ -65,7 +67,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self.silver = Layer(spark, self.folder.locate("silver"), _SILVER, self._renew_views)
+        self.silver = Layer(
+            spark, self.folder.locate("silver"), _SILVER, self._renew_views, _SILVER_FILES
+        )
         self.gold = Layer(spark, self.folder.locate("gold"), _GOLD, self._renew_views)
         self.raw = Layer(spark, self.folder.locate("raw"), _RAW, self._renew_views)
         self._catalog = Folder(spark, self.folder.locate("catalog"))
