@@ -147,7 +147,8 @@ class Draft(Version):
             affected, others = split_by_keys(self._scan(table, replaced), changes, keys)
             # With nothing coming in, the optimizer drops the joins of ``combine``.
             rows, staying = combine(affected, changes), combine(others, changes.limit(0))
-            if stored["loose"]:
+            # Loose rows belong to any range, and a task can fill only so many at once.
+            if stored["loose"] and len(unwritten) > _OPEN_RANGES:
                 rows, staying = rows.union(staying), None
         else:
             rows, staying = combine(self._scan(table, replaced), changes), None

@@ -7,7 +7,8 @@ import pytest
 from matchlake import schemas
 from matchlake.operators import merge
 from matchlake.plans.silver import load_silver
-from matchlake.session import KEYS_PER_RANGE
+from matchlake.session import KEYS_PER_RANGE, concurrently
+from matchlake.sources import layer
 from tests.builders import MONDAY, TUESDAY, frame, match, result, rows, snapshots
 
 STORED = 5000
@@ -84,3 +85,27 @@ def test_keys_that_share_a_bit_are_neither_lost_nor_repeated(spark, monkeypatch)
     affected, others = merge.split_by_keys(stored, incoming, ["key"])
     assert rows(affected.union(others)) == rows(stored)
     assert rows(others) and set(rows(others)).isdisjoint(rows(incoming))
+
+
+def test_overlapping_first_loads_do_not_shuffle_the_adopted_matches(
+    spark, filled, configure, match_writes
+):
+    def job(day):
+        feed = snapshots(spark, {day: [match(day, score=(day, 0)), match(99, score=(day, 0))]})
+        return lambda: load_silver(filled, feed, TUESDAY)
+
+    configure({KEYS_PER_RANGE: 1000})
+    concurrently(spark, job(2), job(3))
+    assert_only_marked_matches_move(match_writes())
+    expected = dict.fromkeys(range(1, STORED + 1), 1) | {2: 2, 3: 3, 99: 3}
+    assert rows(filled.table("silver_matches"), "match_id", "full_time_home") == [*expected.items()]
+    assert len(filled.silver.current().folders("silver_matches")) > 1
+
+
+def test_adopted_matches_of_many_ranges_are_gathered_first(spark, filled, configure, monkeypatch):
+    monkeypatch.setattr(layer, "_OPEN_RANGES", 1)
+    configure({KEYS_PER_RANGE: 1000})
+    load_silver(filled, snapshots(spark, {1: [match(1)]}), MONDAY)
+    table, folders = filled.table("silver_matches"), filled.silver.current().folders
+    assert rows(table, "match_id") == [(n,) for n in range(1, STORED + 1)]
+    assert len(table.inputFiles()) == len(folders("silver_matches")) > 1
