@@ -1,14 +1,16 @@
 """Loads move no more data than their work needs, and no task takes more than its share."""
 
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from matchlake import schemas
 from matchlake.operators import merge
 from matchlake.plans.silver import load_silver
 from matchlake.session import KEYS_PER_RANGE, concurrently
-from matchlake.sources import layer
+from matchlake.sources import layer, objects
 from tests.builders import MONDAY, TUESDAY, frame, match, result, rows, snapshots
 
 STORED = 5000
@@ -109,3 +111,25 @@ def test_adopted_matches_of_many_ranges_are_gathered_first(spark, filled, config
     table, folders = filled.table("silver_matches"), filled.silver.current().folders
     assert rows(table, "match_id") == [(n,) for n in range(1, STORED + 1)]
     assert len(table.inputFiles()) == len(folders("silver_matches")) > 1
+
+
+def test_a_task_holds_few_payloads_while_it_writes_objects(spark, tmp_path, monkeypatch):
+    count, size, unfinished_name = 6000, 20_000, objects.unfinished_name
+    held, note = [], tmp_path / "held"
+
+    def measuring(folder):
+        if not held:
+            tracemalloc.start()
+        held.append(tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes())
+        if len(held) == count:
+            tracemalloc.stop()
+            note.write_text(str(max(held)))
+        return unfinished_name(folder)
+
+    monkeypatch.setattr(objects, "unfinished_name", measuring)
+    feed = spark.range(0, count, numPartitions=1).selectExpr(
+        "'in/' || id AS object_name", f"rpad(id, {size}, ' ') AS payload"
+    )
+    objects.BronzeFolder(spark, str(tmp_path), "in").write(feed)
+    assert [file.stat().st_size for file in (tmp_path / "in").iterdir()] == [size] * count
+    assert int(note.read_text()) < count * size / 8
