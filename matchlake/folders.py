@@ -17,8 +17,6 @@ class Listing:
         self._jvm = scan.sparkSession._jvm
         index = scan._jdf.queryExecution().analyzed().relation().location()
         self._files = index.allFiles()
-        self.count: int = self._files.size()
-        self.size: int = index.sizeInBytes()
 
     def empty_files(self) -> list[tuple[str, int]]:
         """The URI and the time of last change, in milliseconds, of each file of length 0."""

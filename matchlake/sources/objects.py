@@ -12,14 +12,20 @@ from pyspark.sql.streaming import DataStreamReader
 from matchlake import schemas
 from matchlake.folders import Folder, Listing
 from matchlake.scratch import materialize
-from matchlake.sources.layer import no_rows
+from matchlake.session import copy_session
+from matchlake.sources.layer import in_session, no_rows
 from matchlake.sources.stores import Store, unfinished_name
 
 DEFAULT_PREFIX = "bronze/matches"
 
-# Left alone, Spark would start a task for every 32 files, however small they are.
 _OBJECTS_PER_TASK = 1000
-_BYTES_PER_TASK = 128 * 1024 * 1024
+_BYTES_PER_TASK = 64 * 1024 * 1024
+# Left alone, Spark would start a task for every 32 files, however small they are. Merging those
+# tasks afterwards would put all the largest files into one, since Spark orders files by size.
+_PACKING = {
+    "spark.sql.files.maxPartitionBytes": str(_BYTES_PER_TASK),
+    "spark.sql.files.openCostInBytes": str(_BYTES_PER_TASK // _OBJECTS_PER_TASK),
+}
 
 
 class BronzeFolder:
@@ -37,14 +43,9 @@ class BronzeFolder:
         """
         if not self.root.exists(self.prefix):
             return self.spark.sql(no_rows(schemas.SNAPSHOTS))
-        files = self._whole_files(self.spark.read)
-        listing = Listing(files)
-        tasks = max(
-            self.spark.sparkContext.defaultParallelism,
-            listing.count // _OBJECTS_PER_TASK,
-            listing.size // _BYTES_PER_TASK,
-        )
-        return self.with_empty(self._as_snapshots(files).coalesce(tasks), listing.empty_files())
+        files = self._whole_files(copy_session(self.spark, _PACKING).read)
+        snapshots = in_session(self.spark, self._as_snapshots(files))
+        return self.with_empty(snapshots, Listing(files).empty_files())
 
     def read_stream(self, files_per_batch: int = 100_000) -> "ObjectStream":
         """Each object as it appears. Objects replaced later are not read again."""

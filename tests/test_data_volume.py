@@ -133,3 +133,19 @@ def test_a_task_holds_few_payloads_while_it_writes_objects(spark, tmp_path, monk
     objects.BronzeFolder(spark, str(tmp_path), "in").write(feed)
     assert [file.stat().st_size for file in (tmp_path / "in").iterdir()] == [size] * count
     assert int(note.read_text()) < count * size / 8
+
+
+def test_the_largest_objects_are_read_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.minPartitionNum": 8})
+    sizes = [1_000_000] * 64 + [10] * 936
+    (tmp_path / "in").mkdir()
+    for number, size in enumerate(sizes):
+        (tmp_path / "in" / f"{number}.json").write_text("{}".ljust(size))
+
+    found = objects.BronzeFolder(spark, str(tmp_path), "in").read()
+    placed = found.selectExpr("spark_partition_id() AS task", "octet_length(payload) AS size")
+    per_task = [size for _, size in rows(placed.groupBy("task").sum("size"))]
+    assert sum(per_task) == sum(sizes)
+    assert max(per_task) < sum(sizes) / 3
+    assert len(per_task) < 16
+    assert found.sparkSession is spark
