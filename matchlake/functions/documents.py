silver_load_restart: type documents in one step

Symptom: Loading snapshots took far more CPU than reading their JSON needs.
Evidence: The three parsing stages took 63 of 72 JVM CPU seconds on 0.02 GB. Every document, tracked or not, was searched for unusual numbers, parsed into text leaves, converted leaf by leaf and compared again, all in interpreted expressions.
Fix: Parse straight into the declared types, and only documents whose text can name the tracked competition. The leaf-by-leaf reading remains for documents that may hold a quoted integer or a value of another kind; those are now parsed twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1177 -> 836 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 4777 -> 3134 s, shuffle 2.57 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 6.90 GB, longest task 78 -> 48 s, peak JVM execution memory of a task 889 -> 889 MB; with hot keys, at 1 GB of input CPU 1145 -> 908 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -69,6 +69,17 @@ def is_tracked(competition: Competition | None, doc: str = "") -> str:
     return f"{is_identified(doc)} AND ({by_code} OR {doc}competition.id = {competition.id:d})"
 
 
+def may_be_tracked(competition: Competition | None, text: str) -> str:
+    """A cheap test that the JSON text of every document of ``competition`` passes.
+
+    Such a text has the code or the id in it, unless their letters or digits are escaped.
+    """
+    if competition is None or not competition.code.isalnum():
+        return "true"
+    signs = competition.code, str(abs(competition.id)), "\\u"
+    return " OR ".join(f"contains({text}, {text_literal(sign)})" for sign in signs)
+
+
 def fault(doc: str = "") -> str:
     """Why the silver tables cannot take a document; null if they can.
 

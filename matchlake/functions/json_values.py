@@ -1,6 +1,6 @@
 """Strict, type-aware reading of JSON, on top of Spark's VARIANT type and ``from_json``."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import types as T
 
@@ -14,6 +14,10 @@ from matchlake.functions.json_source import (
 
 _NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
 
+# How a text field starts if ``from_json`` filled it from an object, an array or a fraction. A
+# number beyond the range of a double comes as "Infinity", with the quotes.
+_REWRITTEN = r'(?:[{\["]|-?\d++[.eE][-+\d])'
+
 _UNLIMITED = ", ".join(
     f"'{option}', '{2**31 - 1}'" for option in ("maxNestingDepth", "maxNumLen", "maxStringLen")
 )
@@ -141,11 +145,11 @@ class TypedReader:
     """Reads JSON objects into a declared struct and tells whether any field was mistyped.
 
     A quoted integer counts as that integer, and a number or boolean in a text field as its text.
-    Any other value of the wrong kind reads as null. ``from_json`` alone does neither, so every
-    leaf is first read as text and then converted.
+    Any other value of the wrong kind reads as null. ``from_json`` alone does neither, so an object
+    that may hold such a value is read again, leaf by leaf. All others are taken as it parses them.
 
     Args:
-        schema: The fields to read: structs, arrays of structs, integers and text.
+        schema: The fields to read: structs, arrays of structs without arrays, integers and text.
         keys: The JSON key of each field that is not spelt like its name.
     """
 
@@ -153,24 +157,56 @@ class TypedReader:
         self._schema = schema
         self._keys = keys
 
-    def read_all(self, texts: str) -> str:
-        """An array of texts as structs of ``pos``, ``raw_json``, ``mistyped`` and the fields."""
-        shape = _respelt(self._schema, self._keys, leaf=T.StringType())
-        shape = shape.add("_misshapen", T.StringType()).simpleString()
-        spelt = f"if({has_delicate_number('text')}, {with_fractions_quoted('text')}, text)"
-        leaves = f"from_json({spelt}, '{shape}', {_STRICT})"
-        as_text = f"transform({texts}, (text, pos) -> struct(pos, text, {leaves} AS leaves))"
-
-        values = self._convert("source.leaves", "'$'", self._schema)
-        converted = f"transform({as_text}, source -> struct(source, {values} AS typed))"
-
-        lost = self._lost_values("pair.source.leaves", "pair.typed", self._schema)
-        mistyped = " OR ".join(["pair.source.leaves._misshapen IS NOT NULL", *lost])
-        fields = ", ".join(f"pair.typed.{name} AS {name}" for name in self._schema.names)
-        return (
-            f"transform({converted}, pair -> struct(pair.source.pos AS pos, "
-            f"pair.source.text AS raw_json, coalesce({mistyped}, false) AS mistyped, {fields}))"
+    def read_all(self, texts: str, wanted: str = "true") -> str:
+        """An array of texts as structs of ``pos``, ``raw_json``, ``mistyped`` and the fields.
+
+        A ``text`` that does not meet the condition ``wanted`` is not parsed; its fields are null.
+        """
+        parsed = f"if({wanted}, {self._parse('text')}, NULL)"
+        values = (
+            f"cast(parsed.{self._key(field)} AS {field.dataType.simpleString()})"
+            for field in self._schema
         )
+        as_parsed = self._element("false", values)
+        element = f"if({self._is_doubtful('parsed')}, {self._read_by_leaf()}, {as_parsed})"
+        return f"transform({texts}, (text, pos) -> {let('parsed', parsed, element)})"
+
+    def _parse(self, text: str, leaf: T.DataType | None = None) -> str:
+        shape = _respelt(self._schema, self._keys, leaf).add("_misshapen", T.StringType())
+        return f"from_json({text}, '{shape.simpleString()}', {_STRICT})"
+
+    def _element(self, mistyped: str, values: Iterable[str]) -> str:
+        fields = ", ".join(f"{value} AS {name}" for value, name in zip(values, self._schema.names))
+        return f"struct(pos AS pos, text AS raw_json, {mistyped} AS mistyped, {fields})"
+
+    def _is_doubtful(self, parsed: str) -> str:
+        """Whether an object that was parsed into the declared types may have held other ones."""
+        doubts, texts = [f"{parsed}._misshapen IS NOT NULL"], ["''"]
+        for value, kind in self._members(parsed, self._schema):
+            if isinstance(kind, T.ArrayType):
+                doubts.append(f"exists({value}, item -> item IS NULL)")
+            elif isinstance(kind, T.StringType):
+                texts.append(value)
+        doubts.append(rf"concat_ws('\n', {', '.join(texts)}) RLIKE r'\n{_REWRITTEN}'")
+        return " OR ".join(doubts)
+
+    def _members(self, value: str, kind: T.DataType) -> Iterator[tuple[str, T.DataType]]:
+        """A parsed value and every field below it, each with its declared type."""
+        yield value, kind
+        inner = kind.elementType if isinstance(kind, T.ArrayType) else kind
+        if isinstance(inner, T.StructType):
+            for field in inner:
+                yield from self._members(f"{value}.{self._key(field)}", field.dataType)
+
+    def _read_by_leaf(self) -> str:
+        """The element for ``text``, with every leaf first read as text and then converted."""
+        spelt = f"if({has_delicate_number('text')}, {with_fractions_quoted('text')}, text)"
+        lost = self._lost_values("leaves", "converted", self._schema)
+        mistyped = " OR ".join(["leaves._misshapen IS NOT NULL", *lost])
+        values = (f"converted.{name}" for name in self._schema.names)
+        element = self._element(f"coalesce({mistyped}, false)", values)
+        converted = let("converted", self._convert("leaves", "'$'", self._schema), element)
+        return let("leaves", self._parse(spelt, leaf=T.StringType()), converted)
 
     def _key(self, field: T.StructField) -> str:
         return self._keys.get(field.name, field.name)
@@ -190,7 +226,7 @@ class TypedReader:
         if isinstance(kind, T.StringType):
             # An object or array read as text starts with a bracket, but so may a real string.
             bracketed = f"startswith({leaf}, '{{') OR startswith({leaf}, '[')"
-            real_kind = f"schema_of_variant(try_variant_get(try_parse_json(source.text), {path}))"
+            real_kind = f"schema_of_variant(try_variant_get(try_parse_json(text), {path}))"
             return f"if({bracketed}, if({real_kind} = 'STRING', {leaf}, NULL), {leaf})"
         return _digits(leaf, kind)
 

@@ -20,6 +20,7 @@ from matchlake.functions.documents import (
     fault,
     flat,
     is_tracked,
+    may_be_tracked,
 )
 from matchlake.functions.json_values import to_source_json
 from matchlake.operators import merge
@@ -46,6 +47,7 @@ def silver_rules(competition: Competition | None = TRACKED) -> LoadRules:
         fields=schemas.MATCH_FIELDS,
         keep=is_tracked(competition, "doc."),
         fault=f"if(doc.mistyped, 'a field has the wrong type', {fault('doc.')})",
+        may_keep=may_be_tracked(competition, "text"),
     )
 
 

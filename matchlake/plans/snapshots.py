@@ -45,11 +45,14 @@ class LoadRules:
         fields: The part of ``schemas.MATCH_FIELDS`` that the load needs.
         keep: A condition on ``doc``. Other documents are ignored and cannot reject a snapshot.
         fault: Why ``doc`` rejects its snapshot, or null. It may use ``doc.mistyped``.
+        may_keep: A condition on the JSON ``text`` that holds for every document to keep. The
+            fields of those that fail it are not read.
     """
 
     fields: StructType
     keep: str
     fault: str
+    may_keep: str = "true"
 
 
 def open_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -85,8 +88,8 @@ def unreadable_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _typed_elements(fields: StructType) -> str:
-    return TypedReader(fields, schemas.JSON_KEYS).read_all("texts")
+def _typed_elements(fields: StructType, wanted: str = "true") -> str:
+    return TypedReader(fields, schemas.JSON_KEYS).read_all("texts", wanted)
 
 
 def explode_documents(snapshots: DataFrame, fields: StructType = schemas.MATCH_FIELDS) -> DataFrame:
@@ -128,9 +131,10 @@ def _examine(snapshots: DataFrame, rules: LoadRules) -> DataFrame:
     cause = f"""CASE WHEN doc.raw_json IS NULL THEN 'not a JSON object'
                      WHEN {rules.keep} THEN {rules.fault} END"""
     located_cause = f"'element ' || doc.pos || ': ' || {cause}"
+    typed = _typed_elements(rules.fields, rules.may_keep)
     return (
         open_snapshots(snapshots)
-        .selectExpr("object_name", "unreadable", f"{_typed_elements(rules.fields)} AS typed")
+        .selectExpr("object_name", "unreadable", f"{typed} AS typed")
         .selectExpr("*", f"transform(typed, doc -> {located_cause}) AS causes")
         .selectExpr("*", "coalesce(array_size(array_compact(causes)), 0) AS violations")
     )

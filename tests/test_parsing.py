@@ -15,11 +15,13 @@ import pytest
 from pyspark.sql import types as T
 
 from matchlake import schemas
-from matchlake.functions import times
+from matchlake.functions import json_values, times
+from matchlake.functions.documents import TRACKED, Competition
 from matchlake.functions.json_values import is_valid
-from matchlake.plans.snapshots import explode_documents, open_snapshots
+from matchlake.plans.silver import silver_rules
+from matchlake.plans.snapshots import accepted_documents, explode_documents, open_snapshots, screen
 from matchlake.quality.profiles import schema_drift
-from tests.builders import frame, match, rows, snapshots, utc
+from tests.builders import frame, match, rows, snapshots, team, utc
 
 ISO_SHAPE = re.compile(
     r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d{1,6})?)?(Z|[+-]\d\d:[0-5]\d)?)?", re.ASCII
@@ -174,6 +176,54 @@ def test_every_field_with_every_kind_of_value(spark, referees_first):
         assert ({name: row[name] for name in fields}, row["mistyped"]) == (fields, mistyped), sent
 
 
+def test_sound_and_untracked_documents_are_not_converted_leaf_by_leaf(spark, monkeypatch):
+    def refusing(text, kind):
+        return f"cast(raise_error('converted leaf by leaf') AS {kind.simpleString()})"
+
+    monkeypatch.setattr(json_values, "_digits", refusing)
+    sound = match(7, team(1, name="1. FC Alder"), referees=[{"id": 3}], odds={"draw": 3.25})
+    untracked = match(8, competition={"id": 5, "code": "XY"}, matchday="two")
+    screened = screen(snapshots(spark, {1: [untracked, sound]}), silver_rules())
+    assert rows(accepted_documents(screened), "pos", "match_id", "home_team.name") == [
+        (1, 7, "1. FC Alder")
+    ]
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    numbers = ["1e5", "-1E+2", "1e400", "-1e400", "1e-400", "0.12345678901234567890", "12"]
+    shapes = '{"stage": %s}', '{"referees": [{"name": %s}]}'
+    texts = [shape % number for shape in shapes for number in numbers]
+    typed = explode_documents(snapshots(spark, {1: f'{{"matches": [{", ".join(texts)}]}}'}))
+    spelt = typed.selectExpr("pos", "coalesce(stage, get(referees, 0).name) AS text")
+    assert rows(spelt) == list(enumerate(numbers * 2))
+
+
+@pytest.mark.parametrize(
+    "competition, sent, kept",
+    [
+        (TRACKED, r'{"code": "\u0050L"}', 2),
+        (TRACKED, r'{"id": "20\u0032\u0031"}', 2),
+        (TRACKED, '{"id": "02021", "code": null}', 2),
+        (TRACKED, '{"id": 20210, "name": "PL"}', 0),
+        (TRACKED, "null", 0),
+        (Competition("A/B", -5), r'{"code": "A\/B"}', 2),
+        (Competition("AB", -5), '{"id": "-05"}', 2),
+        (None, "null", 2),
+    ],
+)
+def test_a_competition_is_found_however_it_is_spelt(spark, competition, sent, kept):
+    # The exponent makes the load keep every token as it was sent, escapes included.
+    texts = [f'{{"id": {key}, "competition": {sent}, "odds": 1e1}}' for key in (7, 7, "null")]
+    payloads = {"a": f'{{"matches": [{", ".join(texts)}, {{}}, null]}}', "b": "", "c": None}
+    feed = frame(spark, "object_name STRING, payload STRING", payloads.items())
+    screened = screen(feed, silver_rules(competition))
+    assert rows(screened, "outcome", "elements", "kept", "violations") == [
+        ("REJECTED", 5, kept, kept + 1),
+        ("SKIPPED", 0, 0, 0),
+        ("SKIPPED", 0, 0, 0),
+    ]
+
+
 def test_paths_and_types_at_any_depth(spark):
     dice = random.Random(8)
     kinds = {dict: "OBJECT", list: "ARRAY", str: "STRING", bool: "BOOLEAN", type(None): "NULL"}
