@@ -8,6 +8,7 @@ import bisect
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -156,9 +157,14 @@ class Draft(Version):
         ranges = [[bound, folders.get(bound)] for bound in bounds]
         self.tables[table] = stored | {"loose": [], "ranges": ranges}
 
-    def overwrite_keys(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows with unique keys, in place of any stored rows with the same keys."""
-        self.merge(table, rows, keys, lambda stored, new: replace_by_key(stored, new, keys))
+    def overwrite_keys(
+        self, table: str, rows: DataFrame, keys: Sequence[str], key_by_key: bool = False
+    ) -> None:
+        """Insert rows with unique keys, in place of any stored rows with the same keys.
+
+        Set ``key_by_key`` for a large table, as in :meth:`merge`.
+        """
+        self.merge(table, rows, keys, partial(replace_by_key, keys=keys), key_by_key=key_by_key)
 
     def _write_ranges(
         self, table: str, rows: DataFrame, staying: DataFrame | None, position: str, bounds: list

@@ -6,11 +6,12 @@ from pyspark.sql.types import StructType
 
 from matchlake import schemas
 from matchlake.functions.columns import named
+from matchlake.functions.documents import SIDES
 from matchlake.functions.scoring import SEASON
-from matchlake.operators.merge import ARRIVAL, rows_for
+from matchlake.operators.merge import ARRIVAL, rows_for, split_by_keys
 from matchlake.operators.ordered import Groups
 from matchlake.operators.skew import attach
-from matchlake.plans.documents import latest_versions
+from matchlake.plans.documents import PLACE, latest_versions
 from matchlake.plans.gold import RESULT_COLUMNS
 from matchlake.plans.results import TABLE_LINE, TABLE_ORDER, season_sides
 from matchlake.scratch import materialize
@@ -22,6 +23,14 @@ _MATCHES = "counted_matches"
 _TABLES = "season_tables"
 _TEAM = (*SEASON, "team_id")
 _MATCH_COLUMNS = ("match_id", *SEASON, *RESULT_COLUMNS)
+# The parts of a document that those columns and its arrival come from.
+_DOCUMENT_PARTS = (
+    *PLACE,
+    "match_id",
+    "status",
+    "struct(score.full_time) AS score",
+    *(f"struct({name}.id) AS {name}" for name in ("competition", "season", *SIDES)),
+)
 _SCHEMAS = {
     _MATCHES: schemas.extend(
         StructType([schemas.MATCHES[name] for name in _MATCH_COLUMNS]), **{ARRIVAL: schemas.ARRIVAL}
@@ -63,7 +72,8 @@ class SeasonTables:
 
     def start(self, documents: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of typed documents."""
-        return schedule.for_each_batch(documents, self.apply)
+        # Spark cannot prune the stream's columns from inside a batch.
+        return schedule.for_each_batch(documents.selectExpr(*_DOCUMENT_PARTS), self.apply)
 
     def apply(self, documents: DataFrame) -> None:
         """Count a batch of documents. Those no newer than the counted version change nothing."""
@@ -71,15 +81,18 @@ class SeasonTables:
         version = f"struct({', '.join(_SCHEMAS[_MATCHES].names)})"
 
         def count(draft: Draft) -> None:
-            counted = rows_for(draft.read(_MATCHES, bookkeeping=True), documents, "match_id")
+            stored = draft.read(_MATCHES, bookkeeping=True)
+            affected, _ = split_by_keys(stored, documents, ["match_id"])
+            counted = rows_for(affected, documents, "match_id")
             changes = materialize(
                 counted.selectExpr("match_id", f"{version} AS old")
                 .join(latest.selectExpr("match_id", f"{version} AS new"), "match_id", "right")
                 .where(f"old.{ARRIVAL} IS NULL OR new.{ARRIVAL} > old.{ARRIVAL}")
             )
+            newer = changes.select("new.*")
             concurrently(
                 self._layer.spark,
-                lambda: draft.overwrite_keys(_MATCHES, changes.select("new.*"), ["match_id"]),
+                lambda: draft.overwrite_keys(_MATCHES, newer, ["match_id"], key_by_key=True),
                 lambda: draft.merge(_TABLES, _differences(changes), _TEAM, _with_differences),
             )
 
