@@ -10,7 +10,6 @@ conventions keep the tables comparable with those that dashboards already show:
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -24,7 +23,6 @@ from matchlake.plans.documents import latest_versions
 from matchlake.plans.results import appearances
 from matchlake.plans.run_log import Run
 from matchlake.scratch import materialize
-from matchlake.session import concurrently
 from matchlake.sources.layer import Draft, Version
 from matchlake.sources.warehouse import (
     GOLD_STANDINGS,
@@ -190,24 +188,26 @@ def advance_gold(
 
     Gold keeps running tallies, and notes with them which release of silver they count. The folders
     that silver has dropped since then are taken off and its new ones are added. So a batch that is
-    repeated, interrupted or overtaken by another job is still counted exactly once.
+    repeated, interrupted or overtaken by another job is still counted exactly once. If silver has
+    dropped more folders than it has kept, counting afresh reads less, and the tallies start over.
     """
 
     def advance(draft: Draft) -> None:
         silver = warehouse.silver.current()
         counted = warehouse.silver.version(draft.facts.get(_TALLIED, 0))
-        if silver.folders(SILVER_MATCHES) != counted.folders(SILVER_MATCHES):
+        now, before = set(silver.folders(SILVER_MATCHES)), set(counted.folders(SILVER_MATCHES))
+        if len(before - now) > len(before & now):
+            draft.adopt(GOLD_TALLIES)
+            counted = warehouse.silver.version(0)
+        if now != before:
             new = silver.read_unshared(SILVER_MATCHES, counted)
             old = counted.read_unshared(SILVER_MATCHES, silver)
             draft.replace(GOLD_TALLIES, _with_differences(draft.read(GOLD_TALLIES), new, old))
         names = silver.read(SILVER_TEAMS).select("team_id", "team_name")
         stats = _as_stats(names.join(draft.read(GOLD_TALLIES), "team_id", "left"))
-        write = partial(_write, draft, run_time=run_time, competition_id=competition_id)
-        concurrently(
-            warehouse.spark,
-            lambda: write(GOLD_STATS, stats),
-            lambda: write(GOLD_STANDINGS, standings(stats, idle_points=idle_points)),
-        )
+        _write(draft, GOLD_STATS, stats, run_time, competition_id)
+        table = standings(draft.read(GOLD_STATS), idle_points=idle_points)
+        _write(draft, GOLD_STANDINGS, table, run_time, competition_id)
         draft.facts |= {_SHOWN: silver.number, _TALLIED: silver.number}
         if run:
             run.record(draft, refresh_report(warehouse, draft), run_time)

@@ -1,16 +1,20 @@
 """Every scheduled run leaves exactly one entry in the log, and readers see gold in step."""
 
+from pathlib import Path
+
 import pytest
 
+from matchlake import schemas
 from matchlake.plans import run_log
 from matchlake.plans.daily import replay
-from matchlake.plans.gold import refresh_gold
+from matchlake.plans.gold import advance_gold, full_table, refresh_gold
 from matchlake.plans.run_log import Run
+from matchlake.plans.silver import load_silver
 from matchlake.session import copy_session
 from matchlake.sources.objects import BronzeFolder
 from matchlake.streaming.loads import start_silver_gold
 from matchlake.streaming.runner import Schedule
-from tests.builders import MONDAY, TUESDAY, frame, match, rows, snapshots
+from tests.builders import MONDAY, TUESDAY, frame, match, result, rows, snapshot, snapshots
 
 
 def matches_logged(warehouse):
@@ -92,3 +96,38 @@ def test_recording_a_run_leaves_the_folders_of_older_ones(spark, warehouse, monk
     assert [rows(Run("gold", name).counts(later), "n") for name in "abc"] == [
         [(n,)] for n in (1, 2, 3)
     ]
+
+
+def test_gold_does_not_read_a_wholly_replaced_match_table_again(spark, warehouse, tmp_path):
+    stored = [
+        result(7, 1, 2),
+        *[result(8, 2, 2)] * 2,
+        result(None, None, 1, (None, None), competition_id=None),
+        result(9, None, None, match_status=None),
+    ]
+    frame(spark, schemas.MATCHES, stored).write.parquet(str(tmp_path / "stored"))
+    warehouse.adopt(silver_matches=str(tmp_path / "stored"))
+    load_silver(warehouse, snapshots(spark, {1: [match(1)]}), MONDAY)
+    advance_gold(warehouse, MONDAY)
+    [replaced] = warehouse.silver.current().folders("silver_matches")
+    load_silver(warehouse, snapshots(spark, {2: [match(7, status="CANCELLED")]}), TUESDAY)
+    for file in Path(replaced.removeprefix("file:")).glob("*.parquet"):
+        file.write_bytes(b"made unreadable by the test")
+
+    run = Run("stream", "a")
+    advanced = advance_gold(warehouse, TUESDAY, run=run)
+    rebuilt = refresh_gold(warehouse, TUESDAY, run=run)
+    assert rows(full_table(advanced)) == rows(full_table(rebuilt))
+    assert rows(run.counts(advanced)) == rows(run.counts(rebuilt))
+    assert [entry[2:] for entry in matches_logged(warehouse)] == [(None, 1), (1, 3), (2021, 2)]
+
+
+def test_a_load_counts_odd_snapshots_and_publishes_nothing_without_any(spark, warehouse, caplog):
+    full = snapshot(1, [match(7), match(8)])
+    feed = [full, full, snapshot(2, []), {"object_name": None, "payload": None}]
+    report = load_silver(warehouse, frame(spark, schemas.SNAPSHOTS, feed), MONDAY)
+    assert rows(report, "outcome", "kept") == [("LOADED", 0), *[("LOADED", 2)] * 2, ("SKIPPED", 0)]
+    assert rows(load_silver(warehouse, snapshots(spark, {}), TUESDAY)) == []
+    assert warehouse.silver.current().number == 1
+    logged = [record.args for record in caplog.records if record.name.startswith("matchlake")]
+    assert logged == [{"LOADED": 3, "SKIPPED": 1}]
